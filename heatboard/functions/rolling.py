@@ -1,66 +1,125 @@
-"""Expressions over the last n rows of a series.
+"""Expressions over the last n rows of a series, and the formulas of the indicators.
+
+Spark aggregates a sliding frame from scratch on every row, outside generated code. It is several
+times faster to put a column's last few values side by side once, with `lagged`, and to do plain
+arithmetic on them. The functions here take those values as `recent`, a list of SQL terms from the
+newest back. A frame longer than the list is put together from lagged blocks of the list's length.
+Unlike a difference of running totals, no result depends on a row outside its frame.
 
 `series` is a window that is partitioned by the series' key and ordered in time. Frames count rows,
-so calendar gaps are ignored, and a value is null until its frame holds n non-null inputs.
+so calendar gaps are ignored, and a sum is null until its frame holds n non-null values.
 """
 
-import math
+import operator
+from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from heatboard.functions.numeric import as_column, ratio_or_zero
 
+ROW_NO = "_row_no"
+
+Terms = Sequence[str]
+
 
 def so_far(series: WindowSpec) -> WindowSpec:
     """The frame from a series' first row up to and including the current one."""
     return series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _over_full_frame(aggregate, value: Column | str, n: int, series: WindowSpec) -> Column:
-    """Spark skips nulls but NaN spreads, which spares counting the values of every frame."""
-    spreading = F.coalesce(as_column(value).cast("double"), F.lit(math.nan))
-    result = aggregate(spreading).over(series.rowsBetween(1 - n, Window.currentRow))
-    return F.when(F.row_number().over(series) >= n, F.nanvl(result, F.lit(None)))
+def throughout(series: WindowSpec) -> WindowSpec:
+    """The frame of a whole series, in the order that its other windows have sorted it in."""
+    return series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def forward_fill(value: Column | str, series: WindowSpec) -> Column:
+    """The last non-null value so far, however old."""
+    return F.last(value, ignorenulls=True).over(so_far(series))
+
+
+def last_values(column: str, depth: int) -> list[str]:
+    """Names for the last `depth` values of a column: the column itself, then ever older ones."""
+    return [column, *(f"_{column}_{back}" for back in range(1, depth))]
+
+
+def lagged(series: WindowSpec, *recents: Terms) -> dict[str, Column]:
+    """The columns that lists of `last_values` name, and `ROW_NO`, all from one window pass."""
+    lags = {
+        name: F.lag(newest, back).over(series)
+        for newest, *older in recents
+        for back, name in enumerate(older, start=1)
+    }
+    return {**lags, ROW_NO: F.row_number().over(series)}
+
 
+def _blocks(recent: Terms, n: int, series: WindowSpec, fold: Callable[[Terms], str]) -> list[Column]:
+    """The frame of n rows in folded pieces: its newest rows, then whole blocks further back."""
+    newest = n % len(recent) or len(recent)
+    older = range(newest, n, len(recent))
+    block = F.expr(fold(recent))
+    return [F.expr(fold(recent[:newest])), *(F.lag(block, back).over(series) for back in older)]
 
-def sma(value: Column | str, n: int, series: WindowSpec) -> Column:
+
+def moving_sum(recent: Terms, n: int, series: WindowSpec) -> Column:
+    """The sum of the last n values."""
+    return reduce(operator.add, _blocks(recent, n, series, " + ".join))
+
+
+def moving_min(recent: Terms, n: int, series: WindowSpec) -> Column:
+    """The least of the last n values. Unlike the sums, it skips missing ones."""
+    pieces = _blocks(recent, n, series, lambda terms: f"least(NULL, {', '.join(terms)})")
+    return F.least(F.lit(None), *pieces)
+
+
+def sma(recent: Terms, n: int, series: WindowSpec) -> Column:
     """The simple moving average of the last n values."""
-    return _over_full_frame(F.sum, value, n, series) / n
+    return moving_sum(recent, n, series) / n
 
 
-def rolling_std(value: Column | str, n: int, series: WindowSpec) -> Column:
-    """The sample standard deviation of the last n values; exactly 0 if they are equal."""
-    return _over_full_frame(F.stddev_samp, value, n, series)
+def gap_sums(recent: Terms) -> tuple[Column, Column]:
+    """The sum and the sum of squares of the gaps between the newest value and the others."""
+    gaps = [f"({value} - {recent[0]})" for value in recent[1:]]
+    return F.expr(" + ".join(gaps)), F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
 
 
-def run_length(value: Column | str, series: WindowSpec) -> Column:
-    """For how many rows, this one included, the value has been the same. A null equals nothing."""
-    position = F.row_number().over(series)
-    continues = as_column(value) == F.lag(value).over(series)
-    return position - F.max(F.when(continues, 0).otherwise(position)).over(so_far(series)) + 1
+def std_of_gaps(total: Column, squares: Column, n: int) -> Column:
+    """The sample standard deviation of n values, from the sums of their gaps to one of them."""
+    return F.sqrt((n * squares - total * total) / (n * (n - 1)))
 
 
-def forward_fill(value: Column | str, series: WindowSpec) -> Column:
-    """The last non-null value so far, however old."""
-    return F.last(value, ignorenulls=True).over(so_far(series))
+def rolling_std(recent: Terms) -> Column:
+    """The sample standard deviation of the `recent` values; exactly 0 if they are equal.
+
+    Measured from one of the values, it loses no digits to the price level.
+    """
+    return std_of_gaps(*gap_sums(recent), len(recent))
+
+
+def run_length(recent: Terms, series: WindowSpec) -> Column:
+    """For how many rows, this one included, the value has been the same. A null equals nothing."""
+    start = F.expr(f"if({recent[0]} = {recent[1]}, 0, {ROW_NO})")
+    return F.col(ROW_NO) - F.max(start).over(so_far(series)) + 1
 
 
-def price_delta(close: Column | str, series: WindowSpec) -> Column:
-    """The difference from the previous row's close."""
-    return as_column(close) - F.lag(close).over(series)
+def price_delta(closes: Terms) -> Column:
+    """The difference from the previous close."""
+    return F.expr(f"{closes[0]} - {closes[1]}")
 
 
-def rise_and_fall(delta: Column | str) -> tuple[Column, Column]:
-    """The size of a rise and of a fall; the other of the two, and a missing delta, count 0."""
-    delta = as_column(delta)
-    return F.when(delta > 0, delta).otherwise(0.0), F.when(delta < 0, -delta).otherwise(0.0)
+def rises_and_falls(closes: Terms) -> tuple[Terms, Terms]:
+    """The sizes of the rises and falls between closes; other and missing moves count 0."""
+    moves = [f"({close} - {previous})" for close, previous in pairwise(closes)]
+    return [f"greatest(0D, {move})" for move in moves], [f"greatest(0D, -{move})" for move in moves]
 
 
-def avg_gain_loss(delta: Column | str, n: int, series: WindowSpec) -> tuple[Column, Column]:
+def avg_gain_loss(closes: Terms, n: int, series: WindowSpec) -> tuple[Column, Column]:
     """The plain means of the last n rises and falls. Both start on row n."""
-    rise, fall = rise_and_fall(delta)
-    return sma(rise, n, series), sma(fall, n, series)
+    gain, loss = (sma(moves, n, series) for moves in rises_and_falls(closes))
+    is_full = F.col(ROW_NO) >= n
+    return F.when(is_full, gain), F.when(is_full, loss)
 
 
 def rsi(gain: Column | str, loss: Column | str) -> Column:

@@ -43,7 +43,7 @@ class Tile(NamedTuple):
 def pack_changes(records: DataFrame) -> DataFrame:
     """One row per series with its dated daily changes as `points`, nulls included."""
     points = F.collect_list(F.struct("trade_date", "change_pct")).alias("points")
-    return records.repartition(*SERIES_KEY).groupBy(*SERIES_KEY).agg(points)
+    return records.groupBy(*SERIES_KEY).agg(points)
 
 
 def correlate_pairs(records: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:

@@ -93,7 +93,6 @@ def rank_monthly_returns(records: DataFrame) -> DataFrame:
 
     returns = (
         records.where(F.col("close_price") > 0)
-        .repartition(*SERIES_KEY)
         .groupBy(*SERIES_KEY, month_start("trade_date").alias("month_start"))
         .agg(F.max_by("close_price", "trade_date").alias("close"))
         .withColumn("return_pct", pct_change("close", last_month("close")))

@@ -3,14 +3,13 @@
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatboard.functions.dates import run_stamp
 from heatboard.functions.numeric import round_scaled
 from heatboard.functions.text import ticker
 from heatboard.operators.indicators import STANDARD_PERIODS, bar_series, with_indicators
-from heatboard.operators.skew import top_per_group
 from heatboard.operators.versions import current_bars
 from heatboard.schemas import INDICATORS, MEASURES, RECORD_FIELDS, SERIES_KEY
 
@@ -61,8 +60,9 @@ def tail_per_series(
     key: Sequence[str] = ("code",),
     order: str = "trade_date",
 ) -> DataFrame:
-    """The newest n rows of each series."""
-    return top_per_group(rows, key, [F.desc(order)], n)
+    """The newest n rows of each series, found in time order so that no further sort is needed."""
+    is_older = F.lead(F.lit(True), n, False).over(Window.partitionBy(*key).orderBy(order))
+    return rows.withColumn("_is_older", is_older).where("NOT _is_older").drop("_is_older")
 
 
 def to_records(frame: DataFrame, *extra: Column | str) -> DataFrame:
@@ -82,8 +82,7 @@ def records_from_bars(bars: DataFrame, instruments: DataFrame, as_of: Column) ->
     Incomplete rows are dropped before the newest are counted. `window_start` is the date of the
     oldest bar that a record depends on, which tells a later refresh when the record expires.
     """
-    window_start = F.lag("trade_date", STANDARD_PERIODS.warmup).over(bar_series())
-    frame = with_indicators(lookback(bars, as_of).withColumn("window_start", window_start))
+    frame = with_indicators(lookback(bars, as_of))
     newest = tail_per_series(drop_incomplete(frame, INDICATORS))
     return to_records(attach_names(newest, instruments), "window_start")
 

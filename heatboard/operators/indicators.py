@@ -3,13 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from heatboard.functions import rolling
 from heatboard.functions.numeric import pct_change, ratio_or_zero
 from heatboard.schemas import SERIES_KEY
 
+# How many closes are held side by side. Longer averages are made of blocks of this length.
+CLOSES_HELD = 25
+
 
 @dataclass(frozen=True)
 class Periods:
@@ -40,18 +43,21 @@ def record_series() -> WindowSpec:
     return Window.partitionBy(*SERIES_KEY).orderBy("trade_date")
 
 
-def with_moving_averages(bars: DataFrame, lengths: Sequence[int], series: WindowSpec) -> DataFrame:
-    """Add the mean close `ma_<n>` for each length.
+def with_moving_averages(
+    bars: DataFrame,
+    closes: rolling.Terms,
+    series: WindowSpec,
+    lengths: Sequence[int],
+    **others: Column,
+) -> DataFrame:
+    """Add the mean `ma_<n>` of the lagged `closes` for each length, and `others` in the same pass.
 
     The mean of equal closes is that close exactly, which a floating-point sum does not promise.
     """
-    means = {f"ma_{n}": rolling.sma("close_price", n, series) for n in lengths}
-    exact = {
-        f"ma_{n}": F.when(F.col("_flat") >= n, F.col("close_price")).otherwise(F.col(f"ma_{n}"))
-        for n in lengths
-    }
-    flat = rolling.run_length("close_price", series)
-    return bars.withColumns({**means, "_flat": flat}).withColumns(exact).drop("_flat")
+    means = {f"ma_{n}": rolling.sma(closes, n, series) for n in lengths}
+    exact = {f"ma_{n}": F.expr(f"if(_flat >= {n}, {closes[0]}, ma_{n})") for n in lengths}
+    flat = rolling.run_length(closes, series)
+    return bars.withColumns({**means, **others, "_flat": flat}).withColumns(exact).drop("_flat")
 
 
 def with_indicators(
@@ -59,23 +65,26 @@ def with_indicators(
 ) -> DataFrame:
     """Add every average, band and indicator, unrounded, keeping all rows.
 
-    `bars` has one row per series and step, with `close_price` and `volume`. All windows share one
-    partitioning and order, so this costs one shuffle and one sort.
+    `bars` has one row per series and step, with `trade_date`, `close_price` and `volume`. The added
+    `window_start` is the date of the oldest bar that a row depends on. All of it takes two window
+    passes over one partitioning and order.
     """
     series = series or bar_series()
-    band_mean = f"ma_{periods.band}"
-    gain, loss = rolling.avg_gain_loss("price_delta", periods.rsi, series)
-    lower, upper = rolling.bollinger_bands(band_mean, "bb_std", periods.band_reach)
-    steps = {
-        "price_delta": rolling.price_delta("close_price", series),
-        "change_pct": pct_change("close_price", F.lag("close_price").over(series)),
-    }
+    closes = rolling.last_values("close_price", max(CLOSES_HELD, periods.band))
+    volumes = rolling.last_values("volume", min(CLOSES_HELD, periods.volume))
+    lags = rolling.lagged(series, closes, volumes)
+    band_mean, volume_mean = f"ma_{periods.band}", f"volume_ma_{periods.volume}"
+    gain, loss = rolling.avg_gain_loss(closes, periods.rsi, series)
     frames = {
+        "window_start": F.lag("trade_date", periods.warmup).over(series),
+        "price_delta": rolling.price_delta(closes),
+        "change_pct": pct_change(closes[0], closes[1]),
         "avg_gain": gain,
         "avg_loss": loss,
-        "bb_std": rolling.rolling_std("close_price", periods.band, series),
-        f"volume_ma_{periods.volume}": rolling.sma("volume", periods.volume, series),
+        "bb_std": rolling.rolling_std(closes[: periods.band]),
+        volume_mean: rolling.sma([f"double({name})" for name in volumes], periods.volume, series),
     }
+    lower, upper = rolling.bollinger_bands(band_mean, "bb_std", periods.band_reach)
     derived = {
         **{f"dev_{n}": rolling.ma_deviation("close_price", f"ma_{n}") for n in periods.averages},
         "rsi": rolling.rsi("avg_gain", "avg_loss"),
@@ -83,11 +92,9 @@ def with_indicators(
         "bb_upper": upper,
         "bb_lower": lower,
         "pct_b": rolling.percent_b("close_price", lower, upper),
-        "volume_ratio": ratio_or_zero("volume", f"volume_ma_{periods.volume}"),
+        "volume_ratio": ratio_or_zero("volume", volume_mean),
     }
-    frame = (
-        with_moving_averages(bars.withColumns(steps), [*periods.averages, periods.band], series)
-        .withColumns(frames)
-        .withColumns(derived)
-    )
-    return frame if periods.band in periods.averages else frame.drop(band_mean)
+    lengths = [*periods.averages, periods.band]
+    frame = with_moving_averages(bars.withColumns(lags), closes, series, lengths, **frames)
+    helpers = lags if periods.band in periods.averages else [*lags, band_mean]
+    return frame.withColumns(derived).drop(*helpers)

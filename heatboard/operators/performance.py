@@ -1,8 +1,9 @@
 """Price performance of instruments against their universe and against the market benchmark.
 
-All operators take current bars with positive closes.
+Only current bars with a positive close take part.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +13,8 @@ from heatboard.functions import rolling
 from heatboard.functions.numeric import pct_change
 from heatboard.operators.indicators import bar_series
 from heatboard.operators.skew import with_standings
-from heatboard.schemas import BAR_KEY
+from heatboard.operators.versions import clean_bars, dedup_latest, priced_bars
+from heatboard.schemas import BAR_KEY, BAR_VERSION
 
 BENCHMARK_CODE = "0000001"
 
@@ -74,44 +76,60 @@ def chain_composite_index(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     )
 
 
-def against_benchmark(bars: DataFrame, benchmark: str = BENCHMARK_CODE, n: int = 75) -> DataFrame:
+def against_benchmark(deliveries: DataFrame, benchmark: str = BENCHMARK_CODE, n: int = 75) -> DataFrame:
     """Relative strength, and beta and correlation over n returns, on the dates shared with it."""
     series = bar_series()
-    whole_series = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    market_closes = bars.where(F.col("code") == benchmark).select(
-        "trade_date", F.col("close_price").alias("market_close")
+    is_benchmark = F.col("code") == benchmark
+    market_closes = (
+        clean_bars(dedup_latest(deliveries.where(is_benchmark), BAR_KEY, BAR_VERSION))
+        .where(F.col("close_price") > 0)
+        .select("trade_date", F.col("close_price").alias("market_close"))
     )
     quotient = F.col("close_price") / F.col("market_close")
+    first_quotient = F.first(quotient).over(rolling.so_far(series))
     # The benchmark has one current bar per trading day, whatever the size of the market.
     returns = (
-        bars.where(F.col("code") != benchmark)
+        priced_bars(deliveries.where(~is_benchmark))
         .join(F.broadcast(market_closes), "trade_date")
         .select(
             *BAR_KEY,
-            (100 * quotient / F.first(quotient).over(whole_series)).alias("relative_strength"),
+            (100 * quotient / first_quotient).alias("relative_strength"),
             (F.col("close_price") / F.lag("close_price").over(series) - 1).alias("own"),
             (F.col("market_close") / F.lag("market_close").over(series) - 1).alias("market"),
         )
     )
-
-    # Moving means are far cheaper than moving co-moments. Centring keeps a steady drift from
-    # cancelling their digits, and constant returns are told by comparison, not by a variance.
-    sides = ("own", "market")
-    centred = returns.withColumns(
-        {
-            **{f"{side}_is_flat": rolling.run_length(side, series) >= n for side in sides},
-            **{side: F.col(side) - F.avg(side).over(whole_series) for side in sides},
-        }
-    )
-    own, market = F.col("own"), F.col("market")
-    terms = {"x": own, "m": market, "xx": own * own, "mm": market * market, "xm": own * market}
-    means = centred.withColumns({name: rolling.sma(term, n, series) for name, term in terms.items()})
     covariance, market_variance = F.expr("xm - x * m"), F.expr("mm - m * m")
-    beta = F.when(F.col("own_is_flat"), 0.0).otherwise(F.try_divide(covariance, market_variance))
+    beta = F.when(F.col("own_run") >= n, 0.0).otherwise(F.try_divide(covariance, market_variance))
     correlation = F.try_divide(covariance, F.sqrt(market_variance * F.expr("xx - x * x")))
-    return means.select(
+    return _with_moments(returns, n).select(
         *BAR_KEY,
         "relative_strength",
-        F.when(~F.col("market_is_flat"), beta).alias("beta"),
-        F.when(~F.col("market_is_flat") & ~F.col("own_is_flat"), correlation).alias("correlation"),
+        F.when(F.col("market_run") < n, beta).alias("beta"),
+        F.when(F.greatest("market_run", "own_run") < n, correlation).alias("correlation"),
     )
+
+
+def _with_moments(returns: DataFrame, n: int) -> DataFrame:
+    """Add the moving means of the `own` (x) and `market` (m) returns and of their products.
+
+    The returns are centred first, so that a steady drift cancels no digits of a variance. Constant
+    returns are told by the lengths of their runs, because a variance from means is never exactly 0.
+    """
+    series = bar_series()
+    own, market = (rolling.last_values(side, math.isqrt(2 * n) + 1) for side in ("own", "market"))
+    terms = {
+        "x": own,
+        "m": market,
+        "xx": [f"{x} * {x}" for x in own],
+        "mm": [f"{m} * {m}" for m in market],
+        "xm": [f"{x} * {m}" for x, m in zip(own, market, strict=True)],
+    }
+    centred = {
+        side: F.col(side) - F.avg(side).over(rolling.throughout(series)) for side in ("own", "market")
+    }
+    moments = {
+        **{name: rolling.sma(recent, n, series) for name, recent in terms.items()},
+        "own_run": rolling.run_length(own, series),
+        "market_run": rolling.run_length(market, series),
+    }
+    return returns.withColumns(centred).withColumns(rolling.lagged(series, own, market)).withColumns(moments)

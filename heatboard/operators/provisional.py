@@ -8,6 +8,7 @@ from heatboard.functions.numeric import round_scaled
 from heatboard.functions.signals import classify_status
 from heatboard.operators.export import DECIMALS
 from heatboard.operators.indicators import STANDARD_PERIODS, Periods, bar_series
+from heatboard.operators.skew import salted_join
 from heatboard.operators.versions import clean_bars, current_bars
 from heatboard.schemas import BAR_KEY
 
@@ -18,23 +19,22 @@ def signal_per_delivery(deliveries: DataFrame, periods: Periods = STANDARD_PERIO
     The bars before a date are summed up once, and each delivery only adds its own close to the
     sums. A code's deliveries therefore never meet in a window, however many there are.
     """
-    n = periods.band
-    close, total = F.col("close_price"), F.col("total")
-    rise, fall = rolling.rise_and_fall(close - F.col("previous"))
+    close, gap, n = F.col("close_price"), F.col("close_price") - F.col("previous"), periods.band
+    rise, fall = (F.expr(move) for (move,) in rolling.rises_and_falls(["close_price", "previous"]))
     rsi = rolling.rsi((F.col("rises") + rise) / periods.rsi, (F.col("falls") + fall) / periods.rsi)
+    std = rolling.std_of_gaps(F.col("gaps") + gap, F.col("squares") + gap * gap, n)
+    bands = rolling.bollinger_bands((F.col("total") + close) / n, std, periods.band_reach)
 
-    earlier_mean = F.when(F.col("variance") == 0, F.col("previous")).otherwise(total / (n - 1))
-    squares = F.col("variance") * (n - 1) + F.pow(close - earlier_mean, 2) * (n - 1) / n
-    bands = rolling.bollinger_bands((total + close) / n, F.sqrt(squares / (n - 1)), periods.band_reach)
-
-    prices = clean_bars(deliveries).select("bar_id", *BAR_KEY, "close_price").dropna().distinct()
+    prices = clean_bars(deliveries).select("bar_id", *BAR_KEY, "close_price").dropna()
+    earlier = _earlier_bars(current_bars(deliveries), periods)
     return (
-        prices.join(_earlier_bars(current_bars(deliveries), periods), list(BAR_KEY))
+        salted_join(prices, earlier, BAR_KEY, ["bar_id"])
         .select(
             *prices.columns,
             round_scaled(rsi, DECIMALS["rsi"]).alias("rsi"),
             round_scaled(rolling.percent_b(close, *bands), DECIMALS["pct_b"]).alias("pct_b"),
         )
+        .dropDuplicates(["bar_id", *BAR_KEY])
         .withColumn("status", classify_status())
     )
 
@@ -42,18 +42,20 @@ def signal_per_delivery(deliveries: DataFrame, periods: Periods = STANDARD_PERIO
 def _earlier_bars(bars: DataFrame, periods: Periods) -> DataFrame:
     """For each date with a full history, the sums of its windows without its own close."""
     series = bar_series()
-    band, moves = series.rowsBetween(1 - periods.band, -1), series.rowsBetween(1 - periods.rsi, -1)
-    rise, fall = rolling.rise_and_fall(F.col("close_price") - F.col("previous"))
+    closes = rolling.last_values("close_price", periods.band - 1)
+    gaps, squares = rolling.gap_sums(closes)
+    rises, falls = rolling.rises_and_falls(closes)
     return (
-        bars.withColumn("previous", F.lag("close_price").over(series))
+        bars.withColumns(rolling.lagged(series, closes))
         .select(
-            *BAR_KEY,
-            "previous",
-            F.count("close_price").over(band).alias("n_closes"),
-            F.sum("close_price").over(band).alias("total"),
-            F.var_pop("close_price").over(band).alias("variance"),
-            F.sum(rise).over(moves).alias("rises"),
-            F.sum(fall).over(moves).alias("falls"),
+            "code",
+            F.lead("trade_date").over(series).alias("trade_date"),
+            F.col("close_price").alias("previous"),
+            gaps.alias("gaps"),
+            squares.alias("squares"),
+            rolling.moving_sum(closes, periods.band - 1, series).alias("total"),
+            rolling.moving_sum(rises, periods.rsi - 1, series).alias("rises"),
+            rolling.moving_sum(falls, periods.rsi - 1, series).alias("falls"),
         )
-        .where(F.col("n_closes") == periods.band - 1)
+        .dropna()
     )

@@ -167,8 +167,7 @@ def find_name_clashes(records: DataFrame) -> DataFrame:
     """The names that two codes of a universe carry on one date, with those codes and dates."""
     cell = ["universe_id", "sector_name", "trade_date"]
     series = materialize(
-        records.repartition("universe_id", "code")
-        .groupBy("universe_id", "code", "sector_name")
+        records.groupBy("universe_id", "code", "sector_name")
         .agg(F.collect_list("trade_date").alias("dates"))
     )
     shared_names = series.groupBy("universe_id", "sector_name").count().where("count > 1")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatboard.operators.skew import heavy_groups, with_row_number
-from heatboard.operators.versions import clean_bars, union_records
+from heatboard.functions.rolling import throughout
+from heatboard.operators.skew import split_heavy, with_row_number
+from heatboard.operators.versions import clean_bars
 from heatboard.schemas import BAR_KEY, BAR_VERSION
 from heatboard.workspace import materialize
 
@@ -17,25 +18,17 @@ def revision_history(deliveries: DataFrame) -> DataFrame:
     Nearly all bars have a few deliveries and need one window. A bar that was polled more often
     than one task should handle gives the same rows by way of joins on delivery numbers.
     """
-    deliveries = clean_bars(deliveries)
-    flooded = materialize(heavy_groups(deliveries, BAR_KEY))
-    if flooded.isEmpty():
-        return _history_by_window(deliveries)
-    return union_records(
-        _history_by_window(deliveries.join(flooded, list(BAR_KEY), "left_anti")),
-        _history_by_joins(deliveries.join(flooded, list(BAR_KEY), "left_semi")),
-    )
+    return split_heavy(clean_bars(deliveries), BAR_KEY, _history_by_window, _history_by_joins)
 
 
 def _history_by_window(deliveries: DataFrame) -> DataFrame:
     bar = Window.partitionBy(*BAR_KEY).orderBy(*BAR_VERSION)
-    whole_bar = bar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # Copies of a delivery share their position, and only the first of them can start a version.
     starts = (
         deliveries.withColumns(
             {"position": F.dense_rank().over(bar), "previous": F.lag(F.struct(*VALUES)).over(bar)}
         )
-        .withColumn("end", F.max("position").over(whole_bar) + 1)
+        .withColumn("end", F.max("position").over(throughout(bar)) + 1)
         .where(~F.struct(*VALUES).eqNullSafe(F.col("previous")))
     )
     return _as_history(

@@ -5,7 +5,7 @@ small. A universe, a market day or the deliveries of one bar have no such bound,
 operators here instead of a bare window or join.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,19 +13,51 @@ from pyspark.sql import functions as F
 from heatboard.functions.rolling import so_far
 from heatboard.workspace import materialize
 
-GROUP_LIMIT_SETTING = "spark.heatboard.maxGroupRows"
-DEFAULT_GROUP_LIMIT = 1_000_000
+MIN_HEAVY_SETTING = "spark.heatboard.minHeavyRows"
+MIN_HEAVY_ROWS = 50_000
 SALTS = 1024
+MAX_BROADCAST_ROWS = 100_000
+
+# A probe is large enough to hold this many rows of the smallest heavy group.
+PROBED_ROWS = 100
 
 Order = Sequence[Column | str]
+Step = Callable[[DataFrame], DataFrame]
+
 
+def heavy_groups(rows: DataFrame, by: Sequence[str], min_rows: int = MIN_HEAVY_ROWS) -> Column | None:
+    """A condition that holds for the rows of heavy groups, or None if no group is heavy.
 
-def heavy_groups(rows: DataFrame, by: Sequence[str], limit: int | None = None) -> DataFrame:
-    """The groups that have more rows than one task should take, with their `group_rows`."""
-    if limit is None:
-        limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-    sizes = rows.groupBy(*by).agg(F.count("*").alias("group_rows"))
-    return sizes.where(F.col("group_rows") > limit)
+    A group is heavy if it has more than `min_rows` rows and would fill half a shuffle partition on
+    its own, so there are at most two per partition. Sizes are estimated from a random probe. They
+    only choose between two ways of computing the same rows.
+    """
+    settings = rows.sparkSession.conf
+    min_rows = min(min_rows, int(settings.get(MIN_HEAVY_SETTING, str(min_rows))))
+    most = 2 * int(settings.get("spark.sql.shuffle.partitions"))
+    fraction = min(PROBED_ROWS / min_rows, 1.0)
+    group = F.xxhash64(*by)
+    sizes = rows.select(group.alias("group")).sample(fraction, seed=0).rollup("group").count()
+    largest = dict(sizes.orderBy(F.desc("count")).take(most + 1))
+    limit = max(min_rows * fraction, largest.pop(None, 0) / most)
+    heavy = [key for key, size in largest.items() if size > limit]
+    return group.isin(heavy) if heavy else None
+
+
+def split_heavy(rows: DataFrame, by: Sequence[str], light: Step, heavy: Step) -> DataFrame:
+    """Apply the step `heavy` to the rows of heavy groups, and the cheaper `light` to all others."""
+    is_heavy = heavy_groups(rows, by)
+    if is_heavy is None:
+        return light(rows)
+    return light(rows.where(~is_heavy)).unionByName(heavy(rows.where(is_heavy)))
+
+
+def aggregate_within(rows: DataFrame, by: Sequence[str], aggregates: Step) -> DataFrame:
+    """Run a chain of aggregates, all of whose keys include `by`, on a single shuffle.
+
+    Heavy groups keep the chain's own shuffles, before each of which they are pre-aggregated.
+    """
+    return split_heavy(rows, by, lambda light: aggregates(light.repartition(*by)), aggregates)
 
 
 def salted_join(
@@ -35,13 +67,17 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """Attach a group's one row to each of its `rows`, spreading a large group over many tasks.
+    """Attach a group's one row to each of its `rows`, spreading a heavy group over many tasks.
 
-    A group's row is copied only to the salts that its members use, so the copies never outnumber
-    the members. `rows` is read twice and should be cheap to read.
+    Only the rows of groups with more members than there are salts get copied, so the copies never
+    outnumber the members. `rows` is read twice and should be cheap to read.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), SALTS))
-    copies = salted.select(*by, "_salt").distinct().join(per_group, list(by))
+    is_heavy = heavy_groups(rows, by, SALTS)
+    if is_heavy is None:
+        return rows.join(per_group, list(by), how)
+    n_salts = F.when(is_heavy, SALTS).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), n_salts))
+    copies = per_group.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [*by, "_salt"], how).drop("_salt")
 
 
@@ -68,7 +104,7 @@ def with_running_total(
     the total of the group's earlier ranges.
     """
     rows = materialize(rows)
-    if heavy_groups(rows, by).isEmpty():
+    if heavy_groups(rows, by) is None:
         group = Window.partitionBy(*by).orderBy(*order)
         return rows.withColumn(name, F.sum(amount).over(so_far(group)))
 
@@ -109,7 +145,7 @@ def with_standings(rows: DataFrame, by: Sequence[str], scores: Mapping[str, Colu
     and its struct is null. In heavy groups only the distinct scores are put in order.
     """
     rows = materialize(rows.withColumns(dict(scores)))
-    if heavy_groups(rows, by).isEmpty():
+    if heavy_groups(rows, by) is None:
         group = Window.partitionBy(*by)
         standings = {}
         for name in scores:
@@ -144,7 +180,7 @@ def exact_median(rows: DataFrame, by: Sequence[str], value: str, name: str) -> D
     )
     clamped = F.least(F.greatest(value, F.col("_bracket")[0]), F.col("_bracket")[1])
     ties = (
-        rows.join(materialize(brackets), list(by))
+        rows.join(_broadcast_if_few(brackets), list(by))
         .groupBy(*by, "_size", clamped.alias(value))
         .agg(F.count("*").alias("_ties"))
     )
@@ -155,3 +191,8 @@ def exact_median(rows: DataFrame, by: Sequence[str], value: str, name: str) -> D
         .groupBy(*by)
         .agg(F.avg(value).alias(name))
     )
+
+
+def _broadcast_if_few(narrow_rows: DataFrame) -> DataFrame:
+    stored = materialize(narrow_rows)
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored

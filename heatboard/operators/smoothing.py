@@ -38,8 +38,7 @@ def with_smoothed(bars: DataFrame, averages: Mapping[str, tuple[str, float]]) ->
     carried = [name for name in bars.columns if name not in BAR_KEY]
     history = F.sort_array(F.collect_list(F.struct("trade_date", *carried)))
     return (
-        bars.repartition("code")
-        .groupBy("code")
+        bars.groupBy("code")
         .agg(history.alias("bar"))
         .withColumns({name: smoothed(f"bar.{of}", weight) for name, (of, weight) in averages.items()})
         .select("code", F.posexplode(F.arrays_zip("bar", *averages)))
@@ -63,15 +62,16 @@ def exponential_means(bars: DataFrame, periods: Periods = STANDARD_PERIODS) -> D
 def smoothed_rsi(bars: DataFrame, n: int = STANDARD_PERIODS.rsi) -> DataFrame:
     """Wilder's RSI: gain and loss start as plain means of n moves and then decay by 1/n a bar."""
     series = bar_series()
-    n_moves = F.row_number().over(series) - 1
+    closes = rolling.last_values("close_price", 2)
+    n_moves = F.col(rolling.ROW_NO) - 1
 
     def seeded(move: Column) -> Column:
         first_mean = F.sum(move).over(rolling.so_far(series)) / n
         return F.when(n_moves == n, first_mean).when(n_moves > n, move)
 
-    rise, fall = rolling.rise_and_fall("delta")
-    moves = bars.withColumn("delta", rolling.price_delta("close_price", series)).select(
-        *BAR_KEY, seeded(rise).alias("rise"), seeded(fall).alias("fall")
+    rise, fall = (seeded(F.expr(move)) for (move,) in rolling.rises_and_falls(closes))
+    moves = bars.withColumns(rolling.lagged(series, closes)).select(
+        *BAR_KEY, rise.alias("rise"), fall.alias("fall")
     )
     rsi = F.try_divide(100 * F.col("avg_gain"), F.col("avg_gain") + F.col("avg_loss"))
     return with_smoothed(moves, {"avg_gain": ("rise", 1 / n), "avg_loss": ("fall", 1 / n)}).select(

@@ -3,13 +3,14 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatboard.functions import rolling
 from heatboard.functions.numeric import pct_change, round_scaled
 from heatboard.functions.signals import STANDARD_THRESHOLDS, Thresholds
 from heatboard.operators.indicators import (
+    CLOSES_HELD,
     STANDARD_PERIODS,
     Periods,
     bar_series,
@@ -35,20 +36,21 @@ def sweep_rsi_periods(
         return round_scaled(rolling.rsi(f"gain_{n}", f"loss_{n}"), 1)
 
     def tally(n: int) -> Column:
-        rsi = F.col(f"rsi_{n}")
+        value = F.col(f"rsi_{n}")
         return F.struct(
             F.lit(n).alias("period"),
-            F.count(rsi).alias("n_valid"),
-            F.count_if(rsi >= limits.rsi_high).alias("n_high"),
-            F.count_if(rsi <= limits.rsi_low).alias("n_low"),
-            F.max_by(rsi, "trade_date").alias("latest_rsi"),
+            F.count(value).alias("n_valid"),
+            F.count_if(value >= limits.rsi_high).alias("n_high"),
+            F.count_if(value <= limits.rsi_low).alias("n_low"),
+            F.max_by(value, "trade_date").alias("latest_rsi"),
         )
 
+    closes = rolling.last_values("close_price", min(periods) + 1)
     means = {}
     for n in periods:
-        means[f"gain_{n}"], means[f"loss_{n}"] = rolling.avg_gain_loss("delta", n, series)
+        means[f"gain_{n}"], means[f"loss_{n}"] = rolling.avg_gain_loss(closes, n, series)
     return (
-        bars.withColumn("delta", rolling.price_delta("close_price", series))
+        bars.withColumns(rolling.lagged(series, closes))
         .withColumns(means)
         .withColumns({f"rsi_{n}": rounded_rsi(n) for n in periods})
         .groupBy("code")
@@ -77,8 +79,9 @@ def find_crosses(
             slow.alias("slow_ma"),
         )
 
+    closes = rolling.last_values("close_price", CLOSES_HELD)
     return (
-        with_moving_averages(bars, lengths, series)
+        with_moving_averages(bars.withColumns(rolling.lagged(series, closes)), closes, series, lengths)
         .withColumns({f"was_{n}": F.lag(f"ma_{n}").over(series) for n in lengths})
         .select(*BAR_KEY, F.inline(F.array(*(cross(*pair) for pair in pairs))))
         .where(F.isnotnull("kind"))
@@ -93,18 +96,20 @@ def find_squeezes(
     `later_close`, one band length on, shows which way the price broke out.
     """
     series = bar_series()
-    width = F.try_divide(
-        2 * periods.band_reach * rolling.rolling_std("close_price", periods.band, series),
-        rolling.sma("close_price", periods.band, series),
-    )
-    prior_min = F.when(
-        F.row_number().over(series) >= periods.band + compared_bars,
-        F.min("band_width").over(series.rowsBetween(-compared_bars, -1)),
-    )
-    later_close = F.lead("close_price", periods.band).over(series)
+    closes, widths = rolling.last_values("close_price", periods.band), rolling.last_values("band_width", 10)
+    width = 2 * periods.band_reach * rolling.rolling_std(closes) / rolling.sma(closes, periods.band, series)
+    is_warm = F.col(rolling.ROW_NO) >= periods.band + compared_bars
     return (
-        bars.select(*BAR_KEY, "close_price", width.alias("band_width"))
-        .withColumns({"prior_min": prior_min, "later_close": later_close})
+        bars.withColumns(rolling.lagged(series, closes))
+        .select(*BAR_KEY, "close_price", width.alias("band_width"))
+        .withColumns(rolling.lagged(series, widths))
+        .select(
+            *BAR_KEY,
+            "close_price",
+            "band_width",
+            F.when(is_warm, rolling.moving_min(widths[1:], compared_bars, series)).alias("prior_min"),
+            F.lead("close_price", periods.band).over(series).alias("later_close"),
+        )
         .where(F.col("band_width") < SQUEEZE_MARGIN * F.col("prior_min"))
     )
 
@@ -112,10 +117,8 @@ def find_squeezes(
 def resample_weekly(bars: DataFrame, rsi_length: int = STANDARD_PERIODS.rsi) -> DataFrame:
     """One row per code and week from Monday on, with change and RSI over the weekly closes."""
     series = bar_series("week_start")
-    gain, loss = rolling.avg_gain_loss(F.col("last_close") - F.col("previous"), rsi_length, series)
     weeks = (
-        bars.repartition("code")
-        .groupBy("code", F.trunc("trade_date", "week").alias("week_start"))
+        bars.groupBy("code", F.trunc("trade_date", "week").alias("week_start"))
         .agg(
             F.min_by("close_price", "trade_date").alias("first_close"),
             F.max("close_price").alias("high_close"),
@@ -125,21 +128,19 @@ def resample_weekly(bars: DataFrame, rsi_length: int = STANDARD_PERIODS.rsi) ->
             F.count("*").cast("int").alias("n_bars"),
         )
     )
+    closes = rolling.last_values("last_close", rsi_length + 1)
+    gain, loss = rolling.avg_gain_loss(closes, rsi_length, series)
     return (
-        weeks.withColumn("previous", F.lag("last_close").over(series))
-        .withColumns({"gain": gain, "loss": loss})
-        .select(
-            *weeks.columns,
-            pct_change("last_close", "previous").alias("change_pct"),
-            rolling.rsi("gain", "loss").alias("rsi"),
-        )
+        weeks.withColumns(rolling.lagged(series, closes))
+        .withColumns({"change_pct": pct_change(*closes[:2]), "gain": gain, "loss": loss})
+        .select(*weeks.columns, "change_pct", rolling.rsi("gain", "loss").alias("rsi"))
     )
 
 
 def summarise_risk(bars: DataFrame) -> DataFrame:
     """Per code: annualised volatility, and the deepest fall from a peak with its dates."""
     series = bar_series()
-    whole_series = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole_series = rolling.throughout(series)
     close, day = F.col("close_price"), F.col("trade_date")
     at_peak = close == F.col("peak")
     is_deepest = (F.col("drawdown") == F.max("drawdown").over(whole_series)) & (F.col("drawdown") > 0)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatboard.operators.skew import heavy_groups, salted_join
+from heatboard.operators.skew import salted_join
 from heatboard.workspace import materialize
 
 BLOCK_SIZE = 512
@@ -20,7 +20,8 @@ def tile_groups(members: DataFrame, by: Sequence[str], block_size: int = BLOCK_S
     """
     members = materialize(members)
     member = F.struct(*(name for name in members.columns if name not in by))
-    oversized = materialize(heavy_groups(members, by, block_size))
+    sizes = members.groupBy(*by).agg(F.count("*").alias("group_rows"))
+    oversized = materialize(sizes.where(F.col("group_rows") > block_size))
     if oversized.isEmpty():
         sized = members.withColumn("n_blocks", F.lit(1))
     else:

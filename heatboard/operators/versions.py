@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatboard.functions.numeric import finite
-from heatboard.operators.skew import top_per_group
-from heatboard.schemas import BAR_KEY, BAR_VERSION, MEASURES, RECORD_KEY, RECORD_VERSION
+from heatboard.operators.skew import split_heavy, top_per_group
+from heatboard.schemas import BAR_VERSION, MEASURES, RECORD_VERSION, SERIES_KEY
 
 
 def dedup_latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -19,6 +19,19 @@ def dedup_latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -
     return top_per_group(rows, keys, [F.desc_nulls_first(name) for name in version], 1)
 
 
+def latest_per_day(rows: DataFrame, series: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """The latest version of each series and `trade_date`, partitioned and sorted for windows.
+
+    One shuffle by series serves both this choice and the windows that follow. A series that floods
+    the feed is cut down to one row per day beforehand, spread over all tasks.
+    """
+
+    def resolve(versions: DataFrame) -> DataFrame:
+        return dedup_latest(versions, [*series, "trade_date"], version)
+
+    return resolve(split_heavy(rows, series, lambda light: light, resolve).repartition(*series))
+
+
 def latest_values(values: Sequence[str], version: Sequence[str]) -> Column:
     """The choice of `dedup_latest` as an aggregate: a struct of the winning row's `values`."""
     order = [part for name in version for part in (F.isnull(name), F.col(name))]
@@ -31,12 +44,24 @@ def compact(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Dat
     The id is the last `version` column, and rows that share an id are copies.
     """
     values = [name for name in rows.columns if name not in keys]
-    return (
-        rows.dropDuplicates([version[-1], *keys])
-        .groupBy(*keys)
-        .agg(latest_values(values, version).alias("latest"), F.count("*").alias("n_versions"))
-        .select(*keys, "latest.*", "n_versions")
-    )
+
+    def by_window(light: DataFrame) -> DataFrame:
+        oldest_first = Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, version))
+        marks = {
+            "n_versions": F.dense_rank().over(oldest_first).cast("long"),
+            "is_latest": F.lead(version[-1]).over(oldest_first).isNull(),
+        }
+        return light.withColumns(marks).where("is_latest").select(*keys, *values, "n_versions")
+
+    def by_aggregates(heavy: DataFrame) -> DataFrame:
+        return (
+            heavy.dropDuplicates([version[-1], *keys])
+            .groupBy(*keys)
+            .agg(latest_values(values, version).alias("latest"), F.count("*").alias("n_versions"))
+            .select(*keys, "latest.*", "n_versions")
+        )
+
+    return split_heavy(rows, keys, by_window, by_aggregates)
 
 
 def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
@@ -58,7 +83,7 @@ def clean_bars(deliveries: DataFrame) -> DataFrame:
 
 def current_bars(deliveries: DataFrame) -> DataFrame:
     """The latest delivery of each code and day, even if an older one had better values."""
-    return clean_bars(dedup_latest(deliveries, BAR_KEY, BAR_VERSION))
+    return clean_bars(latest_per_day(deliveries, ["code"], BAR_VERSION))
 
 
 def priced_bars(deliveries: DataFrame) -> DataFrame:
@@ -80,7 +105,7 @@ def validate_records(records: DataFrame) -> DataFrame:
 
 def current_records(records: DataFrame) -> DataFrame:
     """The latest version of each universe, code and day."""
-    return dedup_latest(validate_records(records), RECORD_KEY, RECORD_VERSION)
+    return latest_per_day(validate_records(records), SERIES_KEY, RECORD_VERSION)
 
 
 def latest_snapshot(

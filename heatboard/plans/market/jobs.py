@@ -67,7 +67,7 @@ def universe_composite_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each code's strength against the market benchmark and its rolling beta."""
-    return performance.against_benchmark(read_priced_bars(spark, data_dir))
+    return performance.against_benchmark(read_table(spark, data_dir, "daily_bars"))
 
 
 def pair_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
