@@ -22,6 +22,10 @@ from heatboard.functions.numeric import as_column, ratio_or_zero
 
 ROW_NO = "_row_no"
 
+# Each rise and fall is a branch in generated code, and the JVM does not compile a method beyond
+# 8,000 bytes. Longer frames of moves are therefore made of blocks of this length.
+MOVES_HELD = 7
+
 Terms = Sequence[str]
 
 
@@ -111,7 +115,7 @@ def price_delta(closes: Terms) -> Column:
 
 def rises_and_falls(closes: Terms) -> tuple[Terms, Terms]:
     """The sizes of the rises and falls between closes; other and missing moves count 0."""
-    moves = [f"({close} - {previous})" for close, previous in pairwise(closes)]
+    moves = [f"({close} - {previous})" for close, previous in pairwise(closes[: MOVES_HELD + 1])]
     return [f"greatest(0D, {move})" for move in moves], [f"greatest(0D, -{move})" for move in moves]
 
 

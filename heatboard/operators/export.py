@@ -1,13 +1,16 @@
 """From price bars to the rounded indicator records that reports are made from."""
 
 import datetime
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from heatboard.functions.dates import run_stamp
 from heatboard.functions.numeric import round_scaled
+from heatboard.functions.rolling import so_far, throughout
 from heatboard.functions.text import ticker
 from heatboard.operators.indicators import STANDARD_PERIODS, bar_series, with_indicators
 from heatboard.operators.versions import current_bars
@@ -65,6 +68,27 @@ def tail_per_series(
     return rows.withColumn("_is_older", is_older).where("NOT _is_older").drop("_is_older")
 
 
+def is_complete(columns: Sequence[str]) -> Column:
+    """Whether a row has a value in all of these columns."""
+    return reduce(operator.and_, map(F.isnotnull, columns))
+
+
+def newest_complete(frame: DataFrame, series: WindowSpec, columns: Sequence[str]) -> DataFrame:
+    """The rows that are exported: incomplete ones are dropped first, then the newest are kept.
+
+    Both happen in one filter after a window, because a filter right on computed columns would have
+    Spark work out every indicator twice.
+    """
+    count = F.count_if("_complete")
+    n_newer = count.over(throughout(series)) - count.over(so_far(series))
+    return (
+        frame.withColumn("_complete", is_complete(columns))
+        .withColumn("_exported", F.col("_complete") & (n_newer < RECORDS_PER_CODE))
+        .where("_exported")
+        .drop("_complete", "_exported")
+    )
+
+
 def to_records(frame: DataFrame, *extra: Column | str) -> DataFrame:
     """Reduce a named indicator frame to the rounded fields of a record, followed by `extra`."""
     rounded = [round_scaled(name, digits).alias(name) for name, digits in DECIMALS.items()]
@@ -79,11 +103,10 @@ def export_order() -> list[Column]:
 def records_from_bars(bars: DataFrame, instruments: DataFrame, as_of: Column) -> DataFrame:
     """Each listed code's newest complete records, from its current bars inside the lookback.
 
-    Incomplete rows are dropped before the newest are counted. `window_start` is the date of the
-    oldest bar that a record depends on, which tells a later refresh when the record expires.
+    `window_start` tells a later refresh when the lookback no longer covers a record.
     """
     frame = with_indicators(lookback(bars, as_of))
-    newest = tail_per_series(drop_incomplete(frame, INDICATORS))
+    newest = newest_complete(frame, bar_series(), INDICATORS)
     return to_records(attach_names(newest, instruments), "window_start")
 
 
@@ -103,17 +126,16 @@ def records_from_quotes(quotes: DataFrame) -> DataFrame:
 
     A bar that misses any of its fields gives no record, but still counts in the windows.
     """
-    frame = with_indicators(quotes, bar_series("bar_no"))
-    newest = tail_per_series(drop_incomplete(frame, [*quotes.columns, *INDICATORS]), order="bar_no")
+    series = bar_series("bar_no")
+    newest = newest_complete(with_indicators(quotes, series), series, [*quotes.columns, *INDICATORS])
     return to_records(newest, run_stamp(F.col("requested_at")).alias("updated_at"), "bar_no")
 
 
 def explain_coverage(bars: DataFrame, instruments: DataFrame, as_of: Column) -> DataFrame:
     """Account for each instrument's bars as warm-up, incomplete, trimmed or exported."""
-    complete = F.array_size(F.array_compact(F.array(*INDICATORS))) == len(INDICATORS)
     tallies = (
         with_indicators(lookback(bars, as_of))
-        .withColumn("complete", complete)
+        .withColumn("complete", is_complete(INDICATORS))
         .groupBy("code")
         .agg(
             F.count("*").alias("n_bars"),

@@ -45,17 +45,17 @@ def _earlier_bars(bars: DataFrame, periods: Periods) -> DataFrame:
     closes = rolling.last_values("close_price", periods.band - 1)
     gaps, squares = rolling.gap_sums(closes)
     rises, falls = rolling.rises_and_falls(closes)
+    sums = {
+        "previous": F.col("close_price"),
+        "gaps": gaps,
+        "squares": squares,
+        "total": rolling.moving_sum(closes, periods.band - 1, series),
+        "rises": rolling.moving_sum(rises, periods.rsi - 1, series),
+        "falls": rolling.moving_sum(falls, periods.rsi - 1, series),
+    }
     return (
         bars.withColumns(rolling.lagged(series, closes))
-        .select(
-            "code",
-            F.lead("trade_date").over(series).alias("trade_date"),
-            F.col("close_price").alias("previous"),
-            gaps.alias("gaps"),
-            squares.alias("squares"),
-            rolling.moving_sum(closes, periods.band - 1, series).alias("total"),
-            rolling.moving_sum(rises, periods.rsi - 1, series).alias("rises"),
-            rolling.moving_sum(falls, periods.rsi - 1, series).alias("falls"),
-        )
-        .dropna()
+        .withColumns({**sums, "trade_date": F.lead("trade_date").over(series)})
+        .where(F.isnotnull("total"))
+        .select(*BAR_KEY, *sums)
     )

@@ -1,11 +1,12 @@
 """Checks on bars and records that explain a wrong or missing signal before it is published."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatboard.functions.dates import month_start
 from heatboard.functions.signals import classify_status
 from heatboard.operators.indicators import STANDARD_PERIODS, bar_series
+from heatboard.operators.skew import aggregate_within
 from heatboard.operators.timeline import runs, with_universe_axis
 from heatboard.operators.versions import (
     clean_bars,
@@ -20,9 +21,15 @@ from heatboard.workspace import materialize
 
 def profile_feed(deliveries: DataFrame, instruments: DataFrame) -> DataFrame:
     """Per code: how many rows were repeats, revisions or late, and how many bars lack values."""
+    profile = aggregate_within(clean_bars(deliveries), ["code"], _profile_codes)
+    return profile.join(instruments, "code", "left").select(
+        "code", F.isnotnull("universe_id").alias("is_listed"), *profile.columns[1:]
+    )
+
+
+def _profile_codes(deliveries: DataFrame) -> DataFrame:
     days = (
-        clean_bars(deliveries)
-        .groupBy(*BAR_KEY, *BAR_VERSION, "close_price", "volume")
+        deliveries.groupBy(*BAR_KEY, *BAR_VERSION, "close_price", "volume")
         .count()
         .groupBy(*BAR_KEY)
         .agg(
@@ -32,7 +39,7 @@ def profile_feed(deliveries: DataFrame, instruments: DataFrame) -> DataFrame:
             latest_values(["close_price", "volume"], BAR_VERSION).alias("bar"),
         )
     )
-    profile = days.groupBy("code").agg(
+    return days.groupBy("code").agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum("n_deliveries").alias("n_deliveries"),
         F.count("*").alias("n_dates"),
@@ -45,9 +52,6 @@ def profile_feed(deliveries: DataFrame, instruments: DataFrame) -> DataFrame:
         F.count_if(F.isnull("bar.volume")).alias("n_missing_volume"),
         F.count_if(F.col("bar.volume") == 0).alias("n_zero_volume"),
     )
-    return profile.join(instruments, "code", "left").select(
-        "code", F.isnotnull("universe_id").alias("is_listed"), *profile.columns[1:]
-    )
 
 
 def find_calendar_gaps(deliveries: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -95,7 +99,7 @@ def find_price_jumps(bars: DataFrame, factor: float = 1.5) -> DataFrame:
     unadjusted split. A jump on a code's newest bar is still `unconfirmed`.
     """
 
-    def far_apart(one: str, other: str):
+    def far_apart(one: str, other: str) -> Column:
         return (F.col(one) >= factor * F.col(other)) | (F.col(other) >= factor * F.col(one))
 
     neighbours = {"earlier_close": 2, "previous_close": 1, "next_close": -1}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from heatboard.functions import rolling
 from heatboard.functions.numeric import pct_change, round_scaled
 from heatboard.functions.signals import STANDARD_THRESHOLDS, Thresholds
+from heatboard.operators.export import DECIMALS
 from heatboard.operators.indicators import (
     CLOSES_HELD,
     STANDARD_PERIODS,
@@ -31,31 +32,23 @@ def sweep_rsi_periods(
 ) -> DataFrame:
     """Per code and RSI length: how often the rounded RSI was high or low, and its last value."""
     series = bar_series()
-
-    def rounded_rsi(n: int) -> Column:
-        return round_scaled(rolling.rsi(f"gain_{n}", f"loss_{n}"), 1)
-
-    def tally(n: int) -> Column:
-        value = F.col(f"rsi_{n}")
-        return F.struct(
-            F.lit(n).alias("period"),
-            F.count(value).alias("n_valid"),
-            F.count_if(value >= limits.rsi_high).alias("n_high"),
-            F.count_if(value <= limits.rsi_low).alias("n_low"),
-            F.max_by(value, "trade_date").alias("latest_rsi"),
-        )
-
-    closes = rolling.last_values("close_price", min(periods) + 1)
+    closes = rolling.last_values("close_price", rolling.MOVES_HELD + 1)
     means = {}
     for n in periods:
         means[f"gain_{n}"], means[f"loss_{n}"] = rolling.avg_gain_loss(closes, n, series)
+    per_period = [F.expr(f"struct({n} AS period, gain_{n} AS gain, loss_{n} AS loss)") for n in periods]
     return (
         bars.withColumns(rolling.lagged(series, closes))
         .withColumns(means)
-        .withColumns({f"rsi_{n}": rounded_rsi(n) for n in periods})
-        .groupBy("code")
-        .agg(F.array(*map(tally, periods)).alias("tallies"))
-        .select("code", F.inline_outer("tallies"))
+        .select(*BAR_KEY, F.inline(F.array(*per_period)))
+        .withColumn("rsi", round_scaled(rolling.rsi("gain", "loss"), DECIMALS["rsi"]))
+        .groupBy("code", "period")
+        .agg(
+            F.count("rsi").alias("n_valid"),
+            F.count_if(F.col("rsi") >= limits.rsi_high).alias("n_high"),
+            F.count_if(F.col("rsi") <= limits.rsi_low).alias("n_low"),
+            F.max_by("rsi", "trade_date").alias("latest_rsi"),
+        )
     )
 
 

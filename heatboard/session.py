@@ -9,6 +9,14 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Packed series are small in bytes but much work, so small partitions are worth a task each.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Rows arrive sorted by series, so packing them needs no hash table.
+    "spark.sql.execution.replaceHashWithSortAgg": "true",
+    # The default of 100 generated classes is too few to reuse those of one batch in the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Long custom periods can generate a method that is too large for the JVM to compile.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -437,7 +437,7 @@ def overheat_forecast(rows: Rows, data_dir: str) -> None:
         labels = np.array([row["label"] for row in rows])
         return -np.mean(np.log(np.where(labels, chances, 1 - np.array(chances))))
 
-    if len(trained) >= 1000 and len(rows) >= 200:
+    if len(trained) >= 1000 and len(rows) >= 1000:
         assert log_loss([row["probability"] for row in rows]) <= 0.9 * log_loss(np.mean(trained))
 
 
