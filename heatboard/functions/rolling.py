@@ -59,7 +59,9 @@ def lagged(series: WindowSpec, *recents: Terms) -> dict[str, Column]:
     return {**lags, ROW_NO: F.row_number().over(series)}
 
 
-def _blocks(recent: Terms, n: int, series: WindowSpec, fold: Callable[[Terms], str]) -> list[Column]:
+def _blocks(
+    recent: Terms, n: int, series: WindowSpec, fold: Callable[[Terms], str]
+) -> list[Column]:
     """The frame of n rows in folded pieces: its newest rows, then whole blocks further back."""
     newest = n % len(recent) or len(recent)
     older = range(newest, n, len(recent))

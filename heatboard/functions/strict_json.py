@@ -6,7 +6,7 @@ parsed together with an unmarked end token that it cannot imitate. Fields come o
 marked string, the spelling of any other value, or null.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,7 +29,8 @@ def parse_object(text: Column, keys: Iterable[str]) -> Column:
 
 def parse_array(text: Column, keys: Iterable[str]) -> Column:
     """The elements if the text is exactly one JSON array of objects or nulls, else null."""
-    return _parse(text, ArrayType(_object_type(keys)), f"[{_END}]", lambda end: F.get(end, 0)["end"])
+    elements = ArrayType(_object_type(keys))
+    return _parse(text, elements, f"[{_END}]", lambda end: F.get(end, 0)["end"])
 
 
 def token(parsed: Column, key: str) -> Column:
@@ -52,7 +53,9 @@ def _object_type(keys: Iterable[str]) -> StructType:
     return StructType([*tokens, StructField("end", BooleanType())])
 
 
-def _parse(text: Column, value_type: DataType, end: str, is_end) -> Column:
+def _parse(
+    text: Column, value_type: DataType, end: str, is_end: Callable[[Column], Column]
+) -> Column:
     marked = F.regexp_replace(F.regexp_replace(text, _MISREAD, "$1.0"), _STRING, f'"{_MARK}$1"')
     envelope = F.concat(F.lit('{"values":['), marked, F.lit(f",{end}]}}"))
     schema = StructType().add("values", ArrayType(value_type)).add("error", StringType())

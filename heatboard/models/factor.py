@@ -37,7 +37,9 @@ def leading_factor(records: DataFrame, block_size: int = BLOCK_SIZE) -> DataFram
         salted_join(series, sizes, universe, ["code"])
         .select(*universe, "n_codes", shard.alias("shard"), "row", F.lit(1.0).alias("weight"))
         .groupBy(*universe, "n_codes", "shard")
-        .applyInArrow(_shrink, "universe_id bigint, n_codes bigint, row array<double>, weight double")
+        .applyInArrow(
+            _shrink, "universe_id bigint, n_codes bigint, row array<double>, weight double"
+        )
         .groupBy(*universe, "n_codes")
         .applyInArrow(
             _solve, "universe_id bigint, n_codes bigint, eigenvalue double, direction array<double>"
@@ -64,7 +66,9 @@ def _standardised(points: str, axis: str) -> Column:
 
     @F.arrow_udf("array<double>")
     def standardise_all(series: pa.Array, axes: pa.Array) -> pa.Array:
-        rows = [standardise(one.values, days.values) for one, days in zip(series, axes, strict=True)]
+        rows = [
+            standardise(one.values, days.values) for one, days in zip(series, axes, strict=True)
+        ]
         return pa.array(rows, pa.list_(pa.float64()))
 
     return standardise_all(points, axis)
@@ -92,11 +96,15 @@ def _shrink(
     yield _keyed(key, len(rows), row=list(rows), weight=weights)
 
 
-def _solve(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _solve(
+    key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     rows, weights = _triangle(batches)
     _, singular, directions = np.linalg.svd(rows, full_matrices=False)
     sign = -1.0 if weights @ rows @ directions[0] < 0 else 1.0
-    yield _keyed(key, 1, eigenvalue=[singular[0] ** 2], direction=[sign * directions[0] / singular[0]])
+    yield _keyed(
+        key, 1, eigenvalue=[singular[0] ** 2], direction=[sign * directions[0] / singular[0]]
+    )
 
 
 def _keyed(key: tuple[pa.Scalar, ...], length: int, **columns) -> pa.RecordBatch:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatboard.schemas import INDICATORS
+from heatboard.workspace import materialize
 
 SEEDING_POINTS = 10_000
 MAX_PASSES = 50
@@ -83,7 +84,8 @@ def fit_regimes(records: DataFrame, k: int = 6) -> Regimes:
             if outlier is None:
                 break
             previous, centres = [], [*centres, outlier]
-    by_rsi = sorted(zip(previous_means, previous), key=lambda pair: pair[0][INDICATORS.index("rsi")])
+    rsi_at = INDICATORS.index("rsi")
+    by_rsi = sorted(zip(previous_means, previous), key=lambda pair: pair[0][rsi_at])
     return Regimes(offsets, scales, [centre for _, centre in by_rsi], [mean for mean, _ in by_rsi])
 
 
@@ -99,7 +101,9 @@ def _scaling(records: DataFrame) -> tuple[Point, Point]:
 
 def _standardised(offsets: Point, scales: Point) -> Column:
     scaled = zip(INDICATORS, offsets, scales, strict=True)
-    return F.struct(*(((F.col(name) - offset) * scale).alias(name) for name, offset, scale in scaled))
+    return F.struct(
+        *(((F.col(name) - offset) * scale).alias(name) for name, offset, scale in scaled)
+    )
 
 
 def _distances(centres: Sequence[Point]) -> Column:
@@ -116,11 +120,12 @@ def _nearest(centres: Sequence[Point]) -> Column:
 
 
 def _seed_centres(points: DataFrame, k: int) -> list[Point]:
-    sample = points.orderBy(F.xxhash64("_point")).limit(SEEDING_POINTS)
-    vectors = sample.select(array_to_vector(F.array("_point.*")).alias("features"))
     if points.isEmpty():
         return []
-    return [centre.tolist() for centre in KMeans(k=k, seed=0, maxIter=40, tol=0.005).fit(vectors).clusterCenters()]
+    sample = points.orderBy(F.xxhash64("_point")).limit(SEEDING_POINTS)
+    vectors = materialize(sample.select(array_to_vector(F.array("_point.*")).alias("features")))
+    seeded = KMeans(k=k, seed=0, maxIter=40, tol=0.005).fit(vectors)
+    return [centre.tolist() for centre in seeded.clusterCenters()]
 
 
 def _lloyd_pass(points: DataFrame, centres: Sequence[Point], previous: Sequence[Point]) -> list:

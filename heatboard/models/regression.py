@@ -78,7 +78,9 @@ def fit_monthly_ridge(
         .where(F.col("n_train") >= min_examples)
         .withColumn("fit", _solve_ridge("moments", len(terms), penalty))
         .select(
-            "month_start", "n_train", *(F.col("fit")[at].alias(name) for at, name in enumerate(fitted))
+            "month_start",
+            "n_train",
+            *(F.col("fit")[at].alias(name) for at, name in enumerate(fitted)),
         )
     )
 

@@ -79,8 +79,10 @@ def spanning_trees(records: DataFrame, block_size: int = BLOCK_SIZE) -> DataFram
 
     columns = "code_a string, code_b string, correlation double"
     winners = materialize(_map_tiles(records, block_size, tree, columns))
-    merged = maximum_spanning_forest(winners.where("NOT is_whole"), "universe_id", "correlation")
-    return winners.where("is_whole").drop("is_whole").unionByName(merged.edges)
+    whole, split = winners.where("is_whole").drop("is_whole"), winners.where("NOT is_whole")
+    if split.isEmpty():
+        return whole
+    return whole.unionByName(maximum_spanning_forest(split, "universe_id", "correlation").edges)
 
 
 def cluster_codes(

@@ -44,7 +44,8 @@ def horizon(as_of: Column, months: int = LOOKBACK_MONTHS) -> Column:
 
 def lookback(bars: DataFrame, as_of: Column, months: int = LOOKBACK_MONTHS) -> DataFrame:
     """The bars of the `months` that end on `as_of`."""
-    return bars.where((F.col("trade_date") > horizon(as_of, months)) & (F.col("trade_date") <= as_of))
+    day = F.col("trade_date")
+    return bars.where((day > horizon(as_of, months)) & (day <= as_of))
 
 
 def attach_names(rows: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -127,7 +128,9 @@ def records_from_quotes(quotes: DataFrame) -> DataFrame:
     A bar that misses any of its fields gives no record, but still counts in the windows.
     """
     series = bar_series("bar_no")
-    newest = newest_complete(with_indicators(quotes, series), series, [*quotes.columns, *INDICATORS])
+    newest = newest_complete(
+        with_indicators(quotes, series), series, [*quotes.columns, *INDICATORS]
+    )
     return to_records(newest, run_stamp(F.col("requested_at")).alias("updated_at"), "bar_no")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatboard.operators.versions import union_records
-from heatboard.workspace import materialize
+from heatboard.workspace import stage
 
 
 class Forest(NamedTuple):
@@ -27,11 +27,11 @@ def maximum_spanning_forest(edges: DataFrame, by: str, weight: str) -> Forest:
         F.struct(F.col("code_a").alias("part"), F.col("code_b").alias("other")),
         F.struct(F.col("code_b").alias("part"), F.col("code_a").alias("other")),
     )
-    links = materialize(edges.select(by, ranked, F.inline(directions)))
+    links = stage(edges.select(by, ranked, F.inline(directions)))
     members = links.select(by, F.col("part").alias("code"), "part").distinct()
     chosen = [links.limit(0)]
     while not links.isEmpty():
-        best = materialize(
+        best = stage(
             links.groupBy(by, "part").agg(
                 F.min("edge").alias("edge"), F.min_by("other", "edge").alias("other")
             )
@@ -39,7 +39,7 @@ def maximum_spanning_forest(edges: DataFrame, by: str, weight: str) -> Forest:
         chosen.append(best)
         roots = _roots(best.select(by, "part", F.col("other").alias("root")), by)
         members = _follow(members, roots, by, "part")
-        links = materialize(
+        links = stage(
             _follow(_follow(links, roots, by, "part"), roots, by, "other")
             .where(F.col("part") != F.col("other"))
             .groupBy(by, "part", "other")
@@ -64,9 +64,9 @@ def _roots(pointers: DataFrame, by: str) -> DataFrame:
     before = pointers.withColumn("before", F.col("root"))
     is_root = (F.col("root") == F.col("part")) & (F.col("part") < F.col("before"))
     root = F.when(is_root, F.col("part")).otherwise(F.col("before"))
-    pointers = materialize(_follow(before, pointers, by, "root").withColumn("root", root))
+    pointers = stage(_follow(before, pointers, by, "root").withColumn("root", root))
     while True:
         before = pointers.withColumn("before", F.col("root"))
-        pointers = materialize(_follow(before, pointers, by, "root"))
+        pointers = stage(_follow(before, pointers, by, "root"))
         if pointers.where(F.col("root") != F.col("before")).isEmpty():
             return pointers

@@ -38,10 +38,12 @@ def find_lookalikes(
     band_bits = min(max(math.ceil(math.log2(vectors.count() + 1)) + 2, 8), 32)
     n_bands = math.ceil(math.log(1 - RECALL) / math.log1p(-min((1 - differing) ** band_bits, 0.5)))
 
-    members = vectors.select(
-        "code",
-        _signature("points", SCREEN_WORDS, 64, seed=1).alias("screen"),
-        F.posexplode(_signature("points", n_bands, band_bits, seed=2)).alias("band", "bits"),
+    signatures = {
+        "screen": _signature("points", SCREEN_WORDS, 64, seed=1),
+        "bands": _signature("points", n_bands, band_bits, seed=2),
+    }
+    members = vectors.withColumns(signatures).select(
+        "code", "screen", F.posexplode_outer("bands").alias("band", "bits")
     )
     screen_bits = 64 * SCREEN_WORDS
     allowed = screen_bits * differing + 4 * math.sqrt(screen_bits * differing * (1 - differing))
@@ -95,10 +97,10 @@ def _signature(points: str, n_words: int, word_bits: int, seed: int) -> Column:
         vectors = np.zeros((len(series), len(days)), np.float32)
         vectors[series.value_parent_indices().to_numpy(), column] = flat.field("change").to_numpy()
         draws = [np.random.default_rng([seed, day]) for day in days.astype(np.uint32)]
-        planes = np.stack([draw.standard_normal((n_words, word_bits), np.float32) for draw in draws])
-        weights = np.left_shift(1, np.arange(word_bits, dtype=np.int64))
-        words = np.stack([(vectors @ planes[:, at] > 0) @ weights for at in range(n_words)], axis=1)
-        return pa.ListArray.from_arrays(np.arange(len(series) + 1) * n_words, words.ravel())
+        planes = np.stack([draw.standard_normal(n_words * word_bits, np.float32) for draw in draws])
+        sides = (vectors @ planes > 0).reshape(-1, word_bits)
+        words = sides @ np.left_shift(1, np.arange(word_bits, dtype=np.int64))
+        return pa.ListArray.from_arrays(np.arange(len(series) + 1) * n_words, words)
 
     return sign(points)
 
@@ -111,11 +113,14 @@ def _close_signatures(tiles: DataFrame, allowed: float) -> DataFrame:
         words = (one["screen"][at].bitwiseXOR(other["screen"][at]) for at in range(SCREEN_WORDS))
         return sum(map(F.bit_count, words)) <= allowed
 
-    partners = F.when(F.size("right") > 0, F.col("right")).otherwise(F.slice("left", 1, F.col("at")))
+    earlier_in_block = F.slice("left", 1, F.col("at"))
+    partners = F.when(F.size("right") > 0, F.col("right")).otherwise(earlier_in_block)
     return (
         tiles.where(F.size("left") + F.size("right") > 1)
         .select("left", "right", F.posexplode("left").alias("at", "one"))
         .select("one.code", F.explode(F.filter(partners, is_close)["code"]).alias("other"))
-        .select(F.least("code", "other").alias("code_a"), F.greatest("code", "other").alias("code_b"))
+        .select(
+            F.least("code", "other").alias("code_a"), F.greatest("code", "other").alias("code_b")
+        )
         .distinct()
     )

@@ -151,14 +151,17 @@ def _charts(report: Report, sheet_size: int) -> DataFrame:
     return _gather(scaled, F.col("series_no"), html, sheet_size, "charts")
 
 
-def _gather(rows: DataFrame, position: Column, html: Column, sheet_size: int, name: str) -> DataFrame:
+def _gather(
+    rows: DataFrame, position: Column, html: Column, sheet_size: int, name: str
+) -> DataFrame:
     sheet_no = (F.floor(position / sheet_size) + 1).cast("int").alias("sheet_no")
     pieces = rows.select(*_UNIVERSE, sheet_no, position.alias("position"), html.alias("html"))
     return pieces.groupBy(*_SHEET).agg(_joined("position", F.col("html")).alias(name))
 
 
 def _joined(order: str, html: Column) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, html.alias("html"))))["html"], "")
+    pieces = F.sort_array(F.collect_list(F.struct(order, html.alias("html"))))
+    return F.array_join(pieces["html"], "")
 
 
 def _notice(kind: str) -> Column:

@@ -28,8 +28,9 @@ def rank_trailing_returns(
     """Each instrument's return since each span of months before `as_of`, ranked in its universe."""
 
     def trailing(months: int) -> Column:
-        old_enough = F.when(F.col("trade_date") <= F.add_months(as_of, -months), F.col("trade_date"))
-        change = pct_change(F.max_by("close_price", "trade_date"), F.max_by("close_price", old_enough))
+        day = F.col("trade_date")
+        old_enough = F.when(day <= F.add_months(as_of, -months), day)
+        change = pct_change(F.max_by("close_price", day), F.max_by("close_price", old_enough))
         return F.struct(
             F.lit(months).alias("months"),
             F.max(old_enough).alias("base_date"),
@@ -76,7 +77,9 @@ def chain_composite_index(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     )
 
 
-def against_benchmark(deliveries: DataFrame, benchmark: str = BENCHMARK_CODE, n: int = 75) -> DataFrame:
+def against_benchmark(
+    deliveries: DataFrame, benchmark: str = BENCHMARK_CODE, n: int = 75
+) -> DataFrame:
     """Relative strength, and beta and correlation over n returns, on the dates shared with it."""
     series = bar_series()
     is_benchmark = F.col("code") == benchmark
@@ -124,12 +127,12 @@ def _with_moments(returns: DataFrame, n: int) -> DataFrame:
         "mm": [f"{m} * {m}" for m in market],
         "xm": [f"{x} * {m}" for x, m in zip(own, market, strict=True)],
     }
-    centred = {
-        side: F.col(side) - F.avg(side).over(rolling.throughout(series)) for side in ("own", "market")
-    }
+    whole_series = rolling.throughout(series)
+    centred = {side: F.col(side) - F.avg(side).over(whole_series) for side in ("own", "market")}
     moments = {
         **{name: rolling.sma(recent, n, series) for name, recent in terms.items()},
         "own_run": rolling.run_length(own, series),
         "market_run": rolling.run_length(market, series),
     }
-    return returns.withColumns(centred).withColumns(rolling.lagged(series, own, market)).withColumns(moments)
+    lags = rolling.lagged(series, own, market)
+    return returns.withColumns(centred).withColumns(lags).withColumns(moments)

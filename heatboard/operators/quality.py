@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatboard.functions.dates import month_start
+from heatboard.functions.rolling import so_far, throughout
 from heatboard.functions.signals import classify_status
 from heatboard.operators.indicators import STANDARD_PERIODS, bar_series
-from heatboard.operators.skew import aggregate_within
+from heatboard.operators.skew import aggregate_within, salted_join
 from heatboard.operators.timeline import runs, with_universe_axis
 from heatboard.operators.versions import (
     clean_bars,
@@ -18,6 +19,8 @@ from heatboard.operators.versions import (
 from heatboard.schemas import BAR_KEY, BAR_VERSION, RECORD_KEY, RECORD_VERSION
 from heatboard.workspace import materialize
 
+JUMP_FACTOR = 1.5
+
 
 def profile_feed(deliveries: DataFrame, instruments: DataFrame) -> DataFrame:
     """Per code: how many rows were repeats, revisions or late, and how many bars lack values."""
@@ -92,8 +95,8 @@ def find_stale_prices(bars: DataFrame, min_bars: int = STANDARD_PERIODS.rsi + 1)
     )
 
 
-def find_price_jumps(bars: DataFrame, factor: float = 1.5) -> DataFrame:
-    """Positive closes that are `factor` times the previous one or more, up or down.
+def with_jump_kind(bars: DataFrame, factor: float = JUMP_FACTOR) -> DataFrame:
+    """Add each positive close's `ratio` to the previous one, and a `kind` if it jumped by `factor`.
 
     A `spike` is undone by the next bar, and that bar is a `return`. A `shift` lasts, as after an
     unadjusted split. A jump on a code's newest bar is still `unconfirmed`.
@@ -102,20 +105,46 @@ def find_price_jumps(bars: DataFrame, factor: float = 1.5) -> DataFrame:
     def far_apart(one: str, other: str) -> Column:
         return (F.col(one) >= factor * F.col(other)) | (F.col(other) >= factor * F.col(one))
 
-    neighbours = {"earlier_close": 2, "previous_close": 1, "next_close": -1}
+    neighbours = {
+        f"{name}_close": F.lag("close_price", back).over(bar_series())
+        for name, back in (("earlier", 2), ("previous", 1), ("next", -1))
+    }
     kind = (
         F.when(~far_apart("earlier_close", "close_price"), "return")
         .when(F.isnull("next_close"), "unconfirmed")
         .when(~far_apart("next_close", "previous_close"), "spike")
         .otherwise("shift")
     )
-    ratio = F.col("close_price") / F.col("previous_close")
+    jump = {
+        "ratio": F.col("close_price") / F.col("previous_close"),
+        "kind": F.when(far_apart("close_price", "previous_close"), kind),
+    }
+    return bars.withColumns(neighbours).withColumns(jump)
+
+
+def find_price_jumps(bars: DataFrame, factor: float = JUMP_FACTOR) -> DataFrame:
+    """The bars whose close is `factor` times the previous one or more, up or down."""
+    jumps = with_jump_kind(bars, factor).where(F.isnotnull("kind"))
+    return jumps.select(*BAR_KEY, "close_price", "previous_close", "ratio", "kind")
+
+
+def adjust_for_splits(bars: DataFrame, tolerance: float = 0.1) -> DataFrame:
+    """Restate closes and volumes in today's units, so that a split does not look like a crash.
+
+    A lasting shift counts as an n-for-1 split, or a 1-for-n reverse split, if it is within
+    `tolerance` of a whole number n. The rest of the shift is that day's true move and stays.
+    """
+    series, ratio = bar_series(), F.col("ratio")
+    size = F.greatest(ratio, 1 / ratio)
+    is_split = (F.col("kind") == "shift") & (F.abs(size / F.rint(size) - 1) <= tolerance)
+    split = F.when(is_split, F.when(ratio < 1, F.rint(size)).otherwise(1 / F.rint(size)))
+    units = F.product(F.coalesce("split", F.lit(1.0)))
     return (
-        bars.withColumns(
-            {name: F.lag("close_price", back).over(bar_series()) for name, back in neighbours.items()}
-        )
-        .where(far_apart("close_price", "previous_close"))
-        .select(*BAR_KEY, "close_price", "previous_close", ratio.alias("ratio"), kind.alias("kind"))
+        with_jump_kind(bars)
+        .select(*BAR_KEY, "close_price", "volume", split.alias("split"))
+        .withColumn("factor", units.over(throughout(series)) / units.over(so_far(series)))
+        .withColumn("adjusted_close", F.col("close_price") / F.col("factor"))
+        .withColumn("adjusted_volume", F.col("volume") * F.col("factor"))
     )
 
 
@@ -169,19 +198,18 @@ def find_heavy_codes(deliveries: DataFrame, share: float = 0.02) -> DataFrame:
 
 def find_name_clashes(records: DataFrame) -> DataFrame:
     """The names that two codes of a universe carry on one date, with those codes and dates."""
-    cell = ["universe_id", "sector_name", "trade_date"]
-    series = materialize(
-        records.groupBy("universe_id", "code", "sector_name")
-        .agg(F.collect_list("trade_date").alias("dates"))
-    )
-    shared_names = series.groupBy("universe_id", "sector_name").count().where("count > 1")
-    suspects = series.join(shared_names, ["universe_id", "sector_name"], "left_semi").select(
-        "universe_id", "sector_name", "code", F.explode("dates").alias("trade_date")
-    )
-    clashes = suspects.groupBy(*cell).count().where("count > 1")
+    name, cell = ["universe_id", "sector_name"], ["universe_id", "sector_name", "trade_date"]
+
+    def sharing(rows: DataFrame, key: list[str]) -> DataFrame:
+        shared = rows.groupBy(*key).count().where("count > 1")
+        return salted_join(rows, shared, key, ["code"], "left_semi")
+
+    series = records.groupBy(*name, "code").agg(F.collect_list("trade_date").alias("dates"))
+    suspects = sharing(materialize(series), name)
+    suspects = suspects.select(*name, "code", F.explode("dates").alias("trade_date"))
     return (
-        suspects.join(clashes, cell, "left_semi")
-        .groupBy("universe_id", "sector_name")
+        sharing(materialize(suspects), cell)
+        .groupBy(*name)
         .agg(
             F.sort_array(F.collect_set("code")).alias("codes"),
             F.size(F.collect_set("trade_date")).cast("long").alias("n_dates"),
@@ -205,6 +233,10 @@ def find_status_flips(versions: DataFrame) -> DataFrame:
         .where(F.col("first.status") != F.col("final.status"))
         .select(
             *RECORD_KEY,
-            *(F.col(end)[name].alias(f"{end}_{name}") for end in ("first", "final") for name in shown),
+            *(
+                F.col(end)[name].alias(f"{end}_{name}")
+                for end in ("first", "final")
+                for name in shown
+            ),
         )
     )

@@ -28,10 +28,6 @@ class Refresh(NamedTuple):
     fresh: DataFrame
     stale: DataFrame
 
-    def apply_to(self, records: DataFrame) -> DataFrame:
-        """The refreshed table."""
-        return records.join(self.stale, list(BAR_KEY), "left_anti").unionByName(self.fresh)
-
 
 def refresh_records(
     records: DataFrame, bars: DataFrame, arrived: DataFrame, instruments: DataFrame, as_of: Column
@@ -47,11 +43,12 @@ def refresh_records(
     tips = held.groupBy("code").agg(
         F.max("trade_date").alias("held_until"), F.max("window_start").alias("resume_at")
     )
+    rebuild = F.coalesce(F.col("changed_from") <= F.col("held_until"), F.lit(True))
     touched = materialize(
         arrived.groupBy("code")
         .agg(F.min("trade_date").alias("changed_from"))
         .join(tips, "code", "left")
-        .withColumn("rebuild", F.coalesce(F.col("changed_from") <= F.col("held_until"), F.lit(True)))
+        .withColumn("rebuild", rebuild)
     )
 
     needed = lookback(bars, as_of).join(touched, "code").where("rebuild OR trade_date >= resume_at")
@@ -61,12 +58,12 @@ def refresh_records(
     # A continued code computes its newest record again, so that one is superseded as well.
     superseded = F.col("rebuild") | (F.col("trade_date") == F.col("held_until"))
     is_stale = F.coalesce(superseded | (F.col("window_start") <= horizon(as_of)), F.lit(False))
-    place = F.row_number().over(Window.partitionBy("code", "is_stale").orderBy(F.desc("trade_date")))
+    newest_first = Window.partitionBy("code", "is_stale").orderBy(F.desc("trade_date"))
     stale = (
         held.join(touched, "code", "left")
         .select(*BAR_KEY, is_stale.alias("is_stale"))
         .unionByName(fresh.select(*BAR_KEY, F.lit(False).alias("is_stale")))
-        .withColumn("is_surplus", place > RECORDS_PER_CODE)
+        .withColumn("is_surplus", F.row_number().over(newest_first) > RECORDS_PER_CODE)
         .where("is_stale OR is_surplus")
     )
     return Refresh(fresh, stale.select(*BAR_KEY))

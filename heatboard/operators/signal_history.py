@@ -110,9 +110,8 @@ def panels_as_known(versions: DataFrame) -> DataFrame:
     far then holds for every month end until the next month that brought news.
     """
     shown = ("record_id", "trade_date", "close_price", "rsi", "pct_b")
-    precedence = F.struct(
-        "trade_date", F.isnull("updated_at"), "updated_at", "record_id", "close_price", "rsi", "pct_b"
-    )
+    version = ("trade_date", F.isnull("updated_at"), "updated_at", "record_id")
+    precedence = F.struct(*version, "close_price", "rsi", "pct_b")
     known_from = F.last_day(F.greatest("trade_date", F.col("updated_at").cast("date")))
     months = Window.partitionBy(*SERIES_KEY).orderBy("known_from")
     spells = (

@@ -25,7 +25,9 @@ Order = Sequence[Column | str]
 Step = Callable[[DataFrame], DataFrame]
 
 
-def heavy_groups(rows: DataFrame, by: Sequence[str], min_rows: int = MIN_HEAVY_ROWS) -> Column | None:
+def heavy_groups(
+    rows: DataFrame, by: Sequence[str], min_rows: int = MIN_HEAVY_ROWS
+) -> Column | None:
     """A condition that holds for the rows of heavy groups, or None if no group is heavy.
 
     A group is heavy if it has more than `min_rows` rows and would fill half a shuffle partition on
@@ -110,9 +112,8 @@ def with_running_total(
 
     # Range bounds come from a sample, so they are fixed before two branches rely on them.
     ranges = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
-    return with_total_across_parts(materialize(ranges), by, ["_range"], order, amount, name).drop(
-        "_range"
-    )
+    totalled = with_total_across_parts(materialize(ranges), by, ["_range"], order, amount, name)
+    return totalled.drop("_range")
 
 
 def with_total_across_parts(
@@ -126,11 +127,8 @@ def with_total_across_parts(
         .select(*by, *part, (earlier_parts - F.col("_total")).alias("_offset"))
     )
     within_part = F.sum(amount).over(so_far(Window.partitionBy(*by, *part).orderBy(*order)))
-    return (
-        rows.join(offsets, [*by, *part])
-        .withColumn(name, F.col("_offset") + within_part)
-        .drop("_offset")
-    )
+    total = (F.col("_offset") + within_part).alias(name)
+    return rows.join(offsets, [*by, *part]).select(*rows.columns, total)
 
 
 def with_row_number(rows: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:

@@ -24,7 +24,9 @@ def smoothed(values: Column | str, weight: float) -> Column:
         for step in range(1, lengths.max(initial=0)):
             at = starts[lengths > step] + step
             previous, value = averages[at - 1], averages[at]
-            averages[at] = np.where(np.isnan(previous), value, previous + (value - previous) * weight)
+            averages[at] = np.where(
+                np.isnan(previous), value, previous + (value - previous) * weight
+            )
         return pa.ListArray.from_arrays(offsets, pa.array(averages, from_pandas=True))
 
     return smooth(values)
@@ -40,7 +42,9 @@ def with_smoothed(bars: DataFrame, averages: Mapping[str, tuple[str, float]]) ->
     return (
         bars.groupBy("code")
         .agg(history.alias("bar"))
-        .withColumns({name: smoothed(f"bar.{of}", weight) for name, (of, weight) in averages.items()})
+        .withColumns(
+            {name: smoothed(f"bar.{of}", weight) for name, (of, weight) in averages.items()}
+        )
         .select("code", F.posexplode(F.arrays_zip("bar", *averages)))
         .select(
             "code",

@@ -36,7 +36,9 @@ def sweep_rsi_periods(
     means = {}
     for n in periods:
         means[f"gain_{n}"], means[f"loss_{n}"] = rolling.avg_gain_loss(closes, n, series)
-    per_period = [F.expr(f"struct({n} AS period, gain_{n} AS gain, loss_{n} AS loss)") for n in periods]
+    per_period = [
+        F.expr(f"struct({n} AS period, gain_{n} AS gain, loss_{n} AS loss)") for n in periods
+    ]
     return (
         bars.withColumns(rolling.lagged(series, closes))
         .withColumns(means)
@@ -73,8 +75,9 @@ def find_crosses(
         )
 
     closes = rolling.last_values("close_price", CLOSES_HELD)
+    side_by_side = bars.withColumns(rolling.lagged(series, closes))
     return (
-        with_moving_averages(bars.withColumns(rolling.lagged(series, closes)), closes, series, lengths)
+        with_moving_averages(side_by_side, closes, series, lengths)
         .withColumns({f"was_{n}": F.lag(f"ma_{n}").over(series) for n in lengths})
         .select(*BAR_KEY, F.inline(F.array(*(cross(*pair) for pair in pairs))))
         .where(F.isnotnull("kind"))
@@ -89,8 +92,11 @@ def find_squeezes(
     `later_close`, one band length on, shows which way the price broke out.
     """
     series = bar_series()
-    closes, widths = rolling.last_values("close_price", periods.band), rolling.last_values("band_width", 10)
-    width = 2 * periods.band_reach * rolling.rolling_std(closes) / rolling.sma(closes, periods.band, series)
+    closes = rolling.last_values("close_price", periods.band)
+    widths = rolling.last_values("band_width", math.isqrt(compared_bars) + 1)
+    std, mean = rolling.rolling_std(closes), rolling.sma(closes, periods.band, series)
+    width = 2 * periods.band_reach * std / mean
+    prior_min = rolling.moving_min(widths[1:], compared_bars, series)
     is_warm = F.col(rolling.ROW_NO) >= periods.band + compared_bars
     return (
         bars.withColumns(rolling.lagged(series, closes))
@@ -100,7 +106,7 @@ def find_squeezes(
             *BAR_KEY,
             "close_price",
             "band_width",
-            F.when(is_warm, rolling.moving_min(widths[1:], compared_bars, series)).alias("prior_min"),
+            F.when(is_warm, prior_min).alias("prior_min"),
             F.lead("close_price", periods.band).over(series).alias("later_close"),
         )
         .where(F.col("band_width") < SQUEEZE_MARGIN * F.col("prior_min"))
@@ -134,9 +140,9 @@ def summarise_risk(bars: DataFrame) -> DataFrame:
     """Per code: annualised volatility, and the deepest fall from a peak with its dates."""
     series = bar_series()
     whole_series = rolling.throughout(series)
-    close, day = F.col("close_price"), F.col("trade_date")
+    close, day, drawdown = F.col("close_price"), F.col("trade_date"), F.col("drawdown")
     at_peak = close == F.col("peak")
-    is_deepest = (F.col("drawdown") == F.max("drawdown").over(whole_series)) & (F.col("drawdown") > 0)
+    is_deepest = (drawdown == F.max(drawdown).over(whole_series)) & (drawdown > 0)
     volatility = F.stddev_samp("change") * math.sqrt(TRADING_DAYS_PER_YEAR)
     return (
         bars.withColumns(

@@ -26,7 +26,8 @@ def tile_groups(members: DataFrame, by: Sequence[str], block_size: int = BLOCK_S
         sized = members.withColumn("n_blocks", F.lit(1))
     else:
         n_blocks = F.coalesce(F.ceil(F.col("group_rows") / block_size), F.lit(1))
-        sized = salted_join(members, oversized, by, ["code"], "left").withColumn("n_blocks", n_blocks)
+        sized = salted_join(members, oversized, by, ["code"], "left")
+        sized = sized.withColumn("n_blocks", n_blocks)
 
     block, partner = F.col("block"), F.col("partner")
     return (

@@ -98,7 +98,9 @@ def validate_records(records: DataFrame) -> DataFrame:
     """
     present = records.columns
     optional = {"trade_date": "date", "updated_at": "timestamp_ntz"}
-    absent = {name: F.lit(None).cast(kind) for name, kind in optional.items() if name not in present}
+    absent = {
+        name: F.lit(None).cast(kind) for name, kind in optional.items() if name not in present
+    }
     numbers = {name: finite(name) for name in MEASURES if name in present}
     return records.withColumns({**absent, **numbers}).where(F.isnotnull("trade_date"))
 

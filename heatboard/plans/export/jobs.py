@@ -41,12 +41,9 @@ def export_from_responses(
     responses = read_table(spark, data_dir, "quote_responses")
     instruments = read_table(spark, data_dir, "instruments")
     answers = materialize(quotes.latest_answers(responses, instruments))
-    failed = F.isnotnull("error_text")
-    publish(answers.where(failed).select("code", "ticker", "error_text"), f"{out_dir}/errors")
-
-    # Shuffled while they are still one row per code, the bars need no shuffle for their windows.
-    bars = quotes.answer_rows(answers.where(~failed).repartition("code")).drop("error_text")
-    records = materialize(export.records_from_quotes(bars))
+    failures = answers.where(F.isnotnull("error_text")).select("code", "ticker", "error_text")
+    publish(failures, f"{out_dir}/errors")
+    records = materialize(export.records_from_quotes(quotes.fetched_bars(answers)))
     write_records(records, Output(spark, f"{out_dir}/export"), tie_break=[F.desc("bar_no")])
     return records.select("code", "bar_no", *RECORD_FIELDS[1:])
 

@@ -105,6 +105,7 @@ def compact_records(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def merge_record_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the records of newly arrived export files into the stored record archive."""
     archive = LiveArchive(spark, output_folder(spark, out_dir))
-    for name, merge in (("archived_records", archive.load_archive), ("record_files", archive.apply)):
+    feeds = {"archived_records": archive.load_archive, "record_files": archive.apply}
+    for name, merge in feeds.items():
         merge(read_table(spark, data_dir, name), fingerprint(spark, table_path(data_dir, name)))
     return archive.read()

@@ -26,7 +26,8 @@ def overheat_forecast(
     weights = overheating.fit_overheating(examples.where(F.col("known_on") < forecast_from))
     model = publish(weights, f"{output_folder(spark, out_dir)}/model")
     held_out = examples.where(F.col("trade_date") >= forecast_from)
-    return overheating.score_overheating(held_out, model).select(*RECORD_KEY, "label", "probability")
+    scored = overheating.score_overheating(held_out, model)
+    return scored.select(*RECORD_KEY, "label", "probability")
 
 
 def forward_return_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,6 +67,11 @@ def price_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.find_price_jumps(read_priced_bars(spark, data_dir))
 
 
+def split_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restate each code's history for the splits that its feed left unadjusted."""
+    return quality.adjust_for_splits(read_priced_bars(spark, data_dir))
+
+
 def heavy_codes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the codes that make up 2% or more of a month's deliveries."""
     return quality.find_heavy_codes(read_table(spark, data_dir, "daily_bars"))

@@ -19,7 +19,11 @@ PRICES = ("open_price", "high_price", "low_price", "close_price")
 QUOTE_FIELDS = ("trade_date", *PRICES, "volume")
 
 _QUOTE_ARROW = pa.schema(
-    [("trade_date", pa.date32()), *((name, pa.float64()) for name in PRICES), ("volume", pa.int64())]
+    [
+        ("trade_date", pa.date32()),
+        *((name, pa.float64()) for name in PRICES),
+        ("volume", pa.int64()),
+    ]
 )
 
 Fetcher = Callable[[str], pd.DataFrame]
@@ -98,6 +102,11 @@ def answer_rows(answers: DataFrame) -> DataFrame:
     )
 
 
+def fetched_bars(answers: DataFrame) -> DataFrame:
+    """The bars of the successful answers, shuffled by code while they are still one row each."""
+    return answer_rows(answers.where(F.isnull("error_text")).repartition("code")).drop("error_text")
+
+
 def summarise_attempts(responses: DataFrame, instruments: DataFrame) -> DataFrame:
     """Per instrument: how its latest attempt ended, and how many attempts and errors there were."""
     n_bars = F.when(F.isnull("error_text"), F.array_size("bars"))

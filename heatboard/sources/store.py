@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from heatboard.operators.skew import salted_join
 from heatboard.operators.versions import dedup_latest, union_records
 from heatboard.sources.files import Folder
 
@@ -53,6 +54,10 @@ class Output:
         """Whether a write with this label has been committed."""
         return any(commit.label == label for commit in self.commits())
 
+    def is_at(self, label: str) -> bool:
+        """Whether the newest commit has this label."""
+        return any(commit.label == label for commit in self.commits()[-1:])
+
     def live_paths(self) -> list[str]:
         """The subfolders in force. Raises if one has lost or gained bytes since its commit."""
         commits = self.commits()
@@ -72,11 +77,15 @@ class Output:
     def commit(
         self, write: Callable[[str], None], label: str | None = None, kind: str = "full"
     ) -> None:
-        """Let `write` fill a new subfolder, and put that in force unless `write` raises."""
+        """Let `write` fill a new subfolder, and put that in force unless `write` raises.
+
+        A `delta` is skipped if its label was ever committed, a `full` write if it is in force.
+        """
         if label is not None and not re.fullmatch(r"[\w.-]+", label, re.ASCII):
             raise ValueError(f"A label is made of letters, digits, '_', '.' and '-': {label!r}")
         commits = self.commits()
-        if any(commit.label == label for commit in commits):
+        compared = commits[-1:] if kind == "full" else commits
+        if any(commit.label == label for commit in compared):
             return
         number = commits[-1].number + 1 if commits else 1
         path = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}-{label or 'unlabelled'}"
@@ -115,6 +124,13 @@ class Table(Output):
 
         self.commit(write, label)
 
+    def replace_groups(self, rows: DataFrame, groups: DataFrame, label: str | None = None) -> None:
+        """Make `rows` the content of the `groups`, and keep the stored rows of all others."""
+        if self.commits():
+            others = salted_join(self.read(), groups, groups.columns, rows.columns, "left_anti")
+            rows = rows.unionByName(others)
+        self.replace(rows, label)
+
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add `rows`."""
         self.commit(lambda path: self._write(rows, path), label, "delta")

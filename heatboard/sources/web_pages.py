@@ -8,7 +8,7 @@ from heatboard.sources.store import Output
 def write_pages(pages: DataFrame, site: Output) -> None:
     """Replace `site` with one `.htm` file in each `universe_id=<id>/sheet_no=<n>` folder."""
     sheets = pages.select("universe_id", "sheet_no", "html")
-    # With one column and no quoting the CSV writer writes plain text, and it can name the extension.
+    # Unquoted one-column CSV is plain text, and only this writer lets us name the extension.
     writer = sheets.write.partitionBy("universe_id", "sheet_no").options(
         extension="htm", quote="", escape="", sep="\x01"
     )

@@ -22,7 +22,9 @@ from heatboard.streaming.feed import LiveTable
 from heatboard.workspace import materialize
 
 
-def advancing_rows(batch: DataFrame, tails: DataFrame, key: Sequence[str], arrival: str) -> DataFrame:
+def advancing_rows(
+    batch: DataFrame, tails: DataFrame, key: Sequence[str], arrival: str
+) -> DataFrame:
     """The `tails`, and those rows of `batch` that bring their series a date later than all before.
 
     `is_new` tells the two apart.
@@ -48,7 +50,9 @@ class LiveIndicators(LiveTable):
         delivery = f"bar_id bigint, {schemas.BAR}"
         results = ", ".join(f"{name} double" for name in INDICATORS)
         self.tails = Table(spark, f"{folder}/tails", delivery)
-        self.emitted = Table(spark, f"{folder}/indicators", f"{delivery}, is_late boolean, {results}")
+        self.emitted = Table(
+            spark, f"{folder}/indicators", f"{delivery}, is_late boolean, {results}"
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return clean_bars(stream).drop("fetched_at")

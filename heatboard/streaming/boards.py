@@ -59,7 +59,8 @@ class LivePanel(LiveTable):
         self.panel = KeyedTable(spark, f"{folder}/panel", schema, SERIES_KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        shown = ("record_id", "sector_name", "trade_date", "close_price", "change_pct", "rsi", "pct_b")
+        numbers = ("close_price", "change_pct", "rsi", "pct_b")
+        shown = ("record_id", "sector_name", "trade_date", *numbers)
         return (
             validate_records(stream)
             .groupBy(*SERIES_KEY)

@@ -77,7 +77,8 @@ def _land(rows: DataFrame, inbox: Table, n_batches: int) -> Iterator[None]:
         return rows if landed is None else rows.where(arrival > landed)
 
     levels = [step / n_batches for step in range(1, n_batches + 1)]
-    quantiles, last = waiting().agg(F.percentile_approx(arrival, levels, 100), F.max(arrival)).first()
+    backlog = waiting().agg(F.percentile_approx(arrival, levels, 100), F.max(arrival))
+    quantiles, last = backlog.first()
     if last is None:
         if landed is not None:
             yield

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from heatboard import schemas
 from heatboard.operators.export import as_of_date, records_from_bars
-from heatboard.operators.refresh import feed_bars, refresh_records
+from heatboard.operators.refresh import MERGE_ORDER, feed_bars, refresh_records
 from heatboard.operators.versions import current_records, dedup_latest
 from heatboard.schemas import BAR_KEY, MEASURES, RECORD_KEY
 from heatboard.sources.record_files import accepted_records, parse_record_files, rejected_files
@@ -26,19 +26,19 @@ class LiveExport(LiveTable):
         measures = ", ".join(f"{name} double" for name in MEASURES)
         record = f"code string, sector_name string, trade_date date, {measures}, window_start date"
         self.instruments = instruments
-        self.bars = Table(spark, f"{folder}/bars", schemas.MERGED_BAR)
+        self.bars = KeyedTable(spark, f"{folder}/bars", schemas.MERGED_BAR, BAR_KEY, MERGE_ORDER)
         self.records = KeyedTable(spark, f"{folder}/records", record, BAR_KEY)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         if self.records.log.has(label):
             return
-        self.bars.append(feed_bars(batch), label)
-        bars = self.bars.read()
+        self.bars.upsert(feed_bars(batch), label)
+        bars = self.bars.log.read()
         as_of = as_of_date(bars)
-        if len(self.bars.commits()) == 1:
+        if len(self.bars.log.commits()) == 1:
             self.records.upsert(records_from_bars(bars, self.instruments, as_of), label)
             return
-        arrived = self.bars.read_commit(label)
+        arrived = self.bars.log.read_commit(label)
         changes = refresh_records(self.records.read(), bars, arrived, self.instruments, as_of)
         self.records.upsert(changes.fresh, label, delete=changes.stale)
 

@@ -13,6 +13,7 @@ from heatboard import schemas
 from heatboard.functions.dates import floor_minutes
 from heatboard.functions.signals import STATUSES, classify_status, status_counts
 from heatboard.operators.export import RUN_TIME
+from heatboard.operators.skew import salted_join
 from heatboard.operators.versions import clean_bars, dedup_latest, validate_records
 from heatboard.schemas import BAR_VERSION, RECORD_KEY, RECORD_VERSION
 from heatboard.sources.store import KeyedTable, Table
@@ -44,7 +45,8 @@ class LiveSummary(LiveTable):
         days = [day for (day,) in arrived.select(self.day).distinct().collect()]
         rows = self.ledger.read().where(F.col(self.day).isin(days))
         if self.scope:
-            rows = rows.join(arrived.select(*self.scope).distinct(), list(self.scope), "left_semi")
+            touched = arrived.select(*self.scope).distinct()
+            rows = salted_join(rows, touched, self.scope, rows.columns, "left_semi")
         self.figures.upsert(self.summarise(rows), label)
 
     def read(self) -> DataFrame:

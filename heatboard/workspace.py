@@ -32,3 +32,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, for results that are read more than once."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Write `rows` as a table in the shared folder and read them back, for loops of joins.
+
+    A checkpoint keeps the size estimate of its plan, and each join multiplies estimates. In a loop
+    they gain so many digits that planning takes longer than the work. A table has its true size.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/stage-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

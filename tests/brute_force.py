@@ -130,7 +130,8 @@ def read_body(body: str | None) -> tuple[str | None, Rows]:
         return "missing", []
     try:
         lines = [line for line in body.split("\n") if line.strip(" \t\r")]
-        objects = json.loads(body) if body.lstrip().startswith("[") else list(map(json.loads, lines))
+        is_array = body.lstrip().startswith("[")
+        objects = json.loads(body) if is_array else [json.loads(line) for line in lines]
     except ValueError:
         return "malformed", []
     if not lines or not all(isinstance(fields, dict) for fields in objects):
@@ -202,7 +203,9 @@ def stream_record_files(rows: Rows, data_dir: str) -> None:
 def merge_record_feeds(rows: Rows, data_dir: str) -> None:
     archived = run_statement("current_records", data_dir)
     both = [record | {"origin": "archive", "is_file": False} for record in archived]
-    both += [record | {"origin": "file", "is_file": True} for record in current_file_records(data_dir)]
+    both += [
+        record | {"origin": "file", "is_file": True} for record in current_file_records(data_dir)
+    ]
     columns = (*RECORD_KEY, "sector_name", *MEASURES, "updated_at", "origin", "file_id")
     winners = newest_versions(both, RECORD_KEY, "is_file")
     assert_same_rows(rows, [pick(record, *columns) for record in winners])
@@ -210,11 +213,15 @@ def merge_record_feeds(rows: Rows, data_dir: str) -> None:
 
 def summarise_file(records: Rows) -> dict:
     kept = newest_versions(records, ("code", "trade_date"), "record_no")
-    closes = {(record["sector_name"], record["trade_date"]): record["close_price"] for record in kept}
+    closes = {
+        (record["sector_name"], record["trade_date"]): record["close_price"] for record in kept
+    }
     if len(closes) < len(kept) or not kept:
         return {"state": "name_clash" if kept else "no_data"}
     axis = sorted({day for _, day in closes})[-300:]
-    newest = [max(own, key=lambda record: record["trade_date"]) for own in grouped(kept, "code").values()]
+    newest = [
+        max(own, key=lambda record: record["trade_date"]) for own in grouped(kept, "code").values()
+    ]
     indexes = {}
     for record in filter(is_overheated, newest):
         first, last = (closes.get((record["sector_name"], day)) for day in (axis[0], axis[-1]))
@@ -255,7 +262,9 @@ def chart_payload_json(rows: Rows, data_dir: str) -> None:
         colors = [PALETTE[line["series_no"] % 20] for line in lines]
         assert row["colors"] == colors
         assert row["labels_json"] == json.dumps(labels, separators=(",", ":"))
-        assert row["datasets_json"].isascii() == all(line["sector_name"].isascii() for line in lines)
+        assert row["datasets_json"].isascii() == all(
+            line["sector_name"].isascii() for line in lines
+        )
         assert json.loads(row["datasets_json"]) == [
             {"label": line["sector_name"], "data": line["index_values"]}
             | {"borderColor": color, "backgroundColor": color}
@@ -272,7 +281,9 @@ def render_report_pages(rows: Rows, data_dir: str) -> None:
     reports = run_statement("sector_report", data_dir)
     assert len(sheets) == len(reports)
     for report in reports:
-        pages = [ElementTree.fromstring(sheet["html"]) for sheet in sheets[(report["universe_id"],)]]
+        pages = [
+            ElementTree.fromstring(sheet["html"]) for sheet in sheets[(report["universe_id"],)]
+        ]
         cards = [name.text.strip() for page in pages for name in page.iter("h3")]
         captions = [name.text.strip() for page in pages for name in page.iter("figcaption")]
         points = [line.get("points").split() for page in pages for line in page.iter("polyline")]
@@ -336,7 +347,8 @@ def overheated_codes_approx(rows: Rows, data_dir: str) -> None:
 @check
 def correlation_spanning_tree(rows: Rows, data_dir: str) -> None:
     edges = [
-        pick(pair, "universe_id", "code_a", "code_b") | {"correlation": round(pair["correlation"], 6)}
+        pick(pair, "universe_id", "code_a", "code_b")
+        | {"correlation": round(pair["correlation"], 6)}
         for pair in run_statement("pair_correlations", data_dir)
         if pair["correlation"] is not None
     ]
@@ -358,7 +370,9 @@ def lookalike_series_approx(rows: Rows, data_dir: str) -> None:
     vectors = {}
     for (code,), bars in histories.items():
         steps = zip(bars, bars[1:], strict=False)
-        returns = {new["trade_date"]: new["close_price"] / old["close_price"] - 1 for old, new in steps}
+        returns = {
+            new["trade_date"]: new["close_price"] / old["close_price"] - 1 for old, new in steps
+        }
         if len(returns) >= 75 and any(returns.values()):
             vector = np.array([returns.get(day, 0.0) for day in days])
             vectors[code] = vector / np.linalg.norm(vector)
@@ -372,9 +386,12 @@ def lookalike_series_approx(rows: Rows, data_dir: str) -> None:
 @check
 def universe_leading_factor(rows: Rows, data_dir: str) -> None:
     found = grouped(sorted(rows, key=lambda row: row["code"]), "universe_id")
-    for universe, records in grouped(run_statement("current_records", data_dir), "universe_id").items():
+    universes = grouped(run_statement("current_records", data_dir), "universe_id")
+    for universe, records in universes.items():
         days = {record["trade_date"] for record in records}
-        changes = {(record["code"], record["trade_date"]): record["change_pct"] for record in records}
+        changes = {
+            (record["code"], record["trade_date"]): record["change_pct"] for record in records
+        }
         codes = sorted({code for code, _ in changes})
         series = {code: [changes.get((code, day)) or 0.0 for day in days] for code in codes}
         varying = [code for code in codes if len(set(series[code])) > 1]
@@ -387,7 +404,9 @@ def universe_leading_factor(rows: Rows, data_dir: str) -> None:
             assert np.allclose(matrix @ loadings, eigenvalue * loadings)
             assert np.isclose(loadings @ loadings, 1) and loadings.sum() >= -1e-12
             assert {row["n_codes"] for row in members} == {len(varying)}
-            assert np.allclose([row["explained_share"] for row in members], eigenvalue / len(varying))
+            assert np.allclose(
+                [row["explained_share"] for row in members], eigenvalue / len(varying)
+            )
     assert not found
 
 
@@ -408,7 +427,8 @@ def forward_return_model(rows: Rows, data_dir: str) -> None:
             targets.append((later["close_price"] / record["close_price"] - 1) * 100)
             known_on.append(later["trade_date"])
     expected = []
-    for month in {row["trade_date"].replace(day=1) for row in run_statement("current_records", data_dir)}:
+    records = run_statement("current_records", data_dir)
+    for month in {record["trade_date"].replace(day=1) for record in records}:
         known = np.array([day < month for day in known_on], dtype=bool)
         if known.sum() >= 100:
             x, y = np.array(features)[known], np.array(targets)[known]
@@ -416,7 +436,9 @@ def forward_return_model(rows: Rows, data_dir: str) -> None:
             fit = np.linalg.lstsq(np.vstack([x, penalty]), np.append(y, np.zeros(7)))[0]
             names = ("intercept", *(f"w_{name}" for name in INDICATORS), "rmse")
             values = [*fit.tolist(), math.sqrt(np.mean((x @ fit - y) ** 2))]
-            expected.append({"month_start": month, "n_train": len(y)} | dict(zip(names, values, strict=True)))
+            expected.append(
+                {"month_start": month, "n_train": len(y)} | dict(zip(names, values, strict=True))
+            )
     assert_same_rows(rows, expected)
 
 
@@ -444,18 +466,24 @@ def overheat_forecast(rows: Rows, data_dir: str) -> None:
 @check
 def indicator_regimes(rows: Rows, data_dir: str) -> None:
     records = run_statement("current_records", data_dir)
-    complete = [record for record in records if all(record[name] is not None for name in INDICATORS)]
+    complete = [
+        record for record in records if all(record[name] is not None for name in INDICATORS)
+    ]
     assigned = grouped(rows, *RECORD_KEY)
     assert len(rows) == len(complete)
     if not complete:
         return
-    regimes = np.array([assigned[tuple(map(record.get, RECORD_KEY))][0]["regime"] for record in complete])
+    regimes = np.array(
+        [assigned[tuple(map(record.get, RECORD_KEY))][0]["regime"] for record in complete]
+    )
     values = np.array([[record[name] for name in INDICATORS] for record in complete])
     points = (values - values.mean(0)) / np.where(np.ptp(values, axis=0), values.std(0), np.inf)
     rsi = values[:, INDICATORS.index("rsi")]
 
     def scatter(groups: np.ndarray) -> float:
-        return sum(points[groups == group].var(0).sum() * np.sum(groups == group) for group in set(groups))
+        return sum(
+            points[groups == group].var(0).sum() * np.sum(groups == group) for group in set(groups)
+        )
 
     n_regimes = min(6, len(np.unique(values, axis=0)))
     assert set(regimes) == set(range(n_regimes))
@@ -470,7 +498,9 @@ def bad_bar_detector(rows: Rows, data_dir: str) -> None:
     bars = run_statement("current_bars", data_dir)
     scored = grouped(rows, "code", "trade_date")
     assert len(rows) == len(scored) == len(bars)
-    jumps = [jump for jump in run_statement("price_jump_alerts", data_dir) if jump["kind"] != "return"]
+    jumps = [
+        jump for jump in run_statement("price_jump_alerts", data_dir) if jump["kind"] != "return"
+    ]
     unusable = [bar for bar in bars if (bar["close_price"] or 0) <= 0 or bar["volume"] is None]
     assert all(scored[bar["code"], bar["trade_date"]][0]["is_suspect"] for bar in jumps + unusable)
     assert sum(row["is_suspect"] for row in rows) <= len(jumps + unusable) + 0.05 * len(bars)

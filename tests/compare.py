@@ -1,6 +1,8 @@
 """Comparing results as unordered rows, with a small tolerance for floats."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -15,6 +17,13 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """What `explain` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> list[dict]:
     """The result of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as database:

@@ -2,12 +2,15 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
 import pytest
 from pyspark.sql import SparkSession
 
 from heatboard.operators.skew import MIN_HEAVY_SETTING
 from heatboard.session import build_session
+from heatboard.sources.store import Output
 from tests.market import awkward_market, write_tables
 
 
@@ -48,6 +51,29 @@ def split_early(configure) -> None:
     configure(MIN_HEAVY_SETTING, "2")
 
 
+@pytest.fixture
+def stop_before(monkeypatch):
+    """Stop a job after it has written the files of a table's n-th write, but before the commit."""
+
+    @contextmanager
+    def stopping(table: str, write_no: int = 1) -> Iterator[None]:
+        commit, writes = Output.commit, count(1)
+
+        def failing_commit(output: Output, write: Callable[[str], None], *options) -> None:
+            def failing_write(path: str) -> None:
+                write(path)
+                if output.path.endswith(f"/{table}") and next(writes) == write_no:
+                    raise RuntimeError("stopped by the test")
+
+            commit(output, failing_write, *options)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Output, "commit", failing_commit)
+            yield
+
+    return stopping
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest set of sample tables."""

@@ -36,7 +36,13 @@ INSTRUMENTS = [
     ("steady", "Steel", 5),
     ("stray", "迷子", 99),
 ]
-UNIVERSES = [(1, "<Main & co>", 11), (2, "Twins", 12), (3, None, 13), (4, "", 14), (5, "Solo", None)]
+UNIVERSES = [
+    (1, "<Main & co>", 11),
+    (2, "Twins", 12),
+    (3, None, 13),
+    (4, "", 14),
+    (5, "Solo", None),
+]
 
 _ID, _TEXT, _NUMBER, _STAMP = pa.int64(), pa.string(), pa.float64(), pa.timestamp("us")
 _BAR = {"code": _TEXT, "trade_date": pa.date32(), "close_price": _NUMBER, "volume": _ID}
@@ -100,7 +106,8 @@ def awkward_market(seed: int = 7) -> dict[str, list[tuple]]:
         "bar_lines": [(n, *line) for n, line in enumerate(_lines(dice, histories))],
         "archived_records": _delivered(dice, _record_versions(dice)),
         "record_files": [
-            (n, 1 + n % 2, evening(date(2022, 6, 1), n), body) for n, body in enumerate(_bodies(dice))
+            (n, 1 + n % 2, evening(date(2022, 6, 1), n), body)
+            for n, body in enumerate(_bodies(dice))
         ],
     }
 
@@ -157,7 +164,9 @@ def _bar_versions(dice: random.Random, histories: dict[str, list[tuple]]) -> lis
     arrivals = []
     for code, bars in histories.items():
         for day, close, volume in bars:
-            final = evening(day, dice.choice([0, 0, 1.5, 3, 1440 * 9] if dice.random() < 0.2 else [0]))
+            final = evening(
+                day, dice.choice([0, 0, 1.5, 3, 1440 * 9] if dice.random() < 0.2 else [0])
+            )
             arrivals.append((final, (code, day, close, volume, final)))
             if dice.random() < 0.1:
                 draft = final - timedelta(minutes=dice.choice([0, 0.5, 200]))
@@ -179,7 +188,9 @@ def _updates(dice: random.Random, histories: dict[str, list[tuple]]) -> list[tup
         for day in (first, second, third)
         for code in (BENCHMARK, "0042", "young", "A7", "brand new")
     ]
-    rows += [("～1", day, close / 2, volume, evening(first)) for day, close, volume in histories["～1"]]
+    rows += [
+        ("～1", day, close / 2, volume, evening(first)) for day, close, volume in histories["～1"]
+    ]
     rows += [
         ("0042", histories["0042"][-100][0], None, 5, evening(second)),
         ("twin1", *histories["twin1"][-3], evening(second)),
@@ -235,7 +246,8 @@ def _lines(dice: random.Random, histories: dict[str, list[tuple]]) -> list[tuple
         "}", "} x", "}{}", ",}", "", ', "close": "1.5"}', ', "close": "NaN"}', ', "close": true}',
         ', "close": NaN}', ', "close": -Infinity}', ', "close": 1e999}', ', "close": +INF}',
         ', "close": 1E+2, "volume": 0}', ', "volume": -0}', ', "volume": 1e2}', ', "volume": 2.0}',
-        ', "volume": "2"}', f', "volume": {"1" * 19}}}', ', "code": ""}', ', "code": "\\u0030\\"9 "}',
+        ', "volume": "2"}', f', "volume": {"1" * 19}}}',
+        ', "code": ""}', ', "code": "\\u0030\\"9 "}',
         ', "code": 8}', ', "Code": 8, "end": 1, "x": [{"code": 1}]}', ', "date": "2024-02-30"}',
         ', "date": null}', ', "close": [1]}', ', "close": 01}',
     ]
@@ -282,10 +294,14 @@ def _record_versions(dice: random.Random) -> list[tuple]:
             pct_b = round(rsi / 70 - 0.2 + dice.gauss(0, 0.2), 1) if day != dates[-1] else 1.01
             values = [close, change, *deviations, rsi, pct_b, round(dice.uniform(0, 3), 1)]
             if dice.random() < 0.15:
-                values[dice.randrange(len(values))] = dice.choice(DEFECTS[:4] if pull is None else DEFECTS)
+                values[dice.randrange(len(values))] = dice.choice(
+                    DEFECTS[:4] if pull is None else DEFECTS
+                )
             arrivals.append((day, (universe_id, code, name, day, *values, evening(day, 0.75))))
             if dice.random() < 0.1:
-                stamp = dice.choice([None, evening(day, 0.75), evening(day, -5), evening(day, 50_000)])
+                stamp = dice.choice(
+                    [None, evening(day, 0.75), evening(day, -5), evening(day, 50_000)]
+                )
                 revised = (*values[:5], dice.choice([20.0, 70.0, None]), *values[6:])
                 dated = dice.choice([day] * 9 + [None])
                 late = day + timedelta(dice.choice([-3, 1, 200]))
@@ -321,7 +337,8 @@ def _bodies(dice: random.Random) -> list[str | None]:
 
     good = record_object()
     wrong = [
-        {"code": 42}, {"code": None}, {"sector_name": ["x"]}, {"day": "2022-02-30"}, {"day": 20220531},
+        {"code": 42}, {"code": None}, {"sector_name": ["x"]},
+        {"day": "2022-02-30"}, {"day": 20220531},
         {"day": None, "rsi": "high"}, {"rsi": True}, {"rsi": "NaN"}, {"rsi": ""}, {"rsi": {}},
         {"updated_at": "2022-05-31 24:00"}, {"updated_at": "2022-05-31 15:40:00"},
     ]

@@ -2,7 +2,9 @@
 
 import pytest
 
+from heatboard.__main__ import main
 from heatboard.catalog import JOBS
+from heatboard.sources.store import Output
 from tests.brute_force import check_job
 from tests.compare import rows_of
 
@@ -12,3 +14,60 @@ def test_job_on_awkward_rows(spark, awkward_dir, name):
     rows = rows_of(JOBS[name](spark, awkward_dir))
     assert rows
     check_job(name, rows, awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "export_indicator_records",
+        "export_from_responses",
+        "sector_report",
+        "load_record_files",
+        "feed_reconciliation",
+    ],
+)
+def test_job_on_sample_tables(spark, sample_dir, name):
+    check_job(name, rows_of(JOBS[name](spark, sample_dir)), sample_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "daily_run",
+        "records_json_round_trip",
+        "feed_reconciliation",
+        "threshold_sweep",
+        "lookalike_series_approx",
+        "overheat_forecast",
+        "indicator_regimes",
+        "stream_indicators",
+    ],
+)
+def test_job_on_empty_tables(spark, empty_dir, name):
+    check_job(name, rows_of(JOBS[name](spark, empty_dir)), empty_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "indicator_frame",
+        "compact_bars",
+        "bar_quality_profile",
+        "bar_revision_history",
+        "provisional_signals",
+        "status_panel",
+        "chart_series",
+        "calendar_gaps",
+        "trailing_returns",
+        "signal_forward_returns",
+    ],
+)
+def test_splitting_heavy_groups_changes_no_row(spark, awkward_dir, split_early, name):
+    check_job(name, rows_of(JOBS[name](spark, awkward_dir)), awkward_dir)
+
+
+def test_command_line_stores_the_result(spark, awkward_dir, tmp_path, capsys):
+    main(["status_panel", "--data", awkward_dir, "--out", str(tmp_path)])
+    stored = spark.read.parquet(Output(spark, f"{tmp_path}/status_panel/result").current_path())
+    check_job("status_panel", rows_of(stored), awkward_dir)
+    assert "overheated" in capsys.readouterr().out
