@@ -43,7 +43,7 @@ def compact(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Dat
 
     The id is the last `version` column, and rows that share an id are copies.
     """
-    values = [name for name in rows.columns if name not in keys]
+    values = [name for name in rows.columns if name not in (*keys, "n_versions")]
 
     def by_window(light: DataFrame) -> DataFrame:
         oldest_first = Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, version))

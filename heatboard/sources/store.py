@@ -167,6 +167,10 @@ class KeyedTable:
         self.key = key
         self.version = version
 
+    def has(self, label: str) -> bool:
+        """Whether an upsert with this label has been committed."""
+        return self.log.has(label)
+
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The rows in force. `narrow` selects whole keys before their versions are resolved."""
         rows = narrow(self.log.read()) if narrow else self.log.read()

@@ -1,9 +1,4 @@
-"""Results that depend on the order of arrival: live indicators and status alerts.
-
-The state of a series is its last few rows, kept in a table instead of a per-key state function.
-A batch can then be cut down to one row per series and date before it is grouped by series, so a
-code that floods the feed never lands in one task.
-"""
+"""Results that depend on the order of arrival: live indicators and status alerts."""
 
 from collections.abc import Sequence
 
@@ -12,13 +7,13 @@ from pyspark.sql import functions as F
 
 from heatboard import schemas
 from heatboard.functions.signals import NORMAL, classify_status
-from heatboard.operators.export import tail_per_series
 from heatboard.operators.indicators import STANDARD_PERIODS, record_series, with_indicators
 from heatboard.operators.skew import top_per_group
 from heatboard.operators.versions import clean_bars, union_records, validate_records
 from heatboard.schemas import INDICATORS, SERIES_KEY
 from heatboard.sources.store import Table
 from heatboard.streaming.feed import LiveTable
+from heatboard.streaming.tails import Tails
 from heatboard.workspace import materialize
 
 
@@ -49,7 +44,7 @@ class LiveIndicators(LiveTable):
         super().__init__(spark, folder)
         delivery = f"bar_id bigint, {schemas.BAR}"
         results = ", ".join(f"{name} double" for name in INDICATORS)
-        self.tails = Table(spark, f"{folder}/tails", delivery)
+        self.tails = Tails(spark, f"{folder}/tails", delivery, ["code"], STANDARD_PERIODS.warmup)
         self.emitted = Table(
             spark, f"{folder}/indicators", f"{delivery}, is_late boolean, {results}"
         )
@@ -58,9 +53,9 @@ class LiveIndicators(LiveTable):
         return clean_bars(stream).drop("fetched_at")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        if self.tails.has(label):
+        if self.tails.table.has(label):
             return
-        line = advancing_rows(batch, self.tails.read(), ["code"], "bar_id")
+        line = advancing_rows(batch, self.tails.of(batch), ["code"], "bar_id")
         frame = materialize(with_indicators(line).select(*line.columns, *INDICATORS))
         on_time = frame.where("is_new")
 
@@ -68,11 +63,11 @@ class LiveIndicators(LiveTable):
         lowest_id = batch.agg(F.min("bar_id")).first()[0]
         recent = self.emitted.read().where(F.col("bar_id") >= lowest_id)
         taken = union_records(on_time.select("bar_id"), recent.select("bar_id"))
-        late = batch.distinct().join(taken, "bar_id", "left_anti")
+        late = batch.join(taken, "bar_id", "left_anti").distinct()
 
         rows = union_records(on_time, late).withColumn("is_late", F.isnull("is_new"))
         self.emitted.append(rows, label)
-        self.tails.replace(tail_per_series(frame, STANDARD_PERIODS.warmup), label)
+        self.tails.save(frame, label)
 
     def read(self) -> DataFrame:
         return self.emitted.read()
@@ -85,7 +80,7 @@ class LiveAlerts(LiveTable):
         super().__init__(spark, folder)
         record = "record_id bigint, universe_id bigint, code string, trade_date date"
         alert = f"{record}, previous_status string, status string, rsi double, pct_b double"
-        self.tails = Table(spark, f"{folder}/tails", f"{record}, status string")
+        self.tails = Tails(spark, f"{folder}/tails", f"{record}, status string", SERIES_KEY, 1)
         self.alerts = Table(spark, f"{folder}/alerts", alert)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -93,13 +88,13 @@ class LiveAlerts(LiveTable):
         return records.withColumn("status", classify_status())
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        if self.tails.has(label):
+        if self.tails.table.has(label):
             return
         previous_status = F.lag("status", default=NORMAL).over(record_series())
-        line = advancing_rows(batch, self.tails.read(), SERIES_KEY, "record_id")
+        line = advancing_rows(batch, self.tails.of(batch), SERIES_KEY, "record_id")
         line = materialize(line.withColumn("previous_status", previous_status))
         self.alerts.append(line.where("is_new AND status != previous_status"), label)
-        self.tails.replace(tail_per_series(line, 1, SERIES_KEY), label)
+        self.tails.save(line, label)
 
     def read(self) -> DataFrame:
         return self.alerts.read()

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from heatboard.functions.numeric import pct_change
 from heatboard.functions.signals import classify_status
-from heatboard.operators.export import tail_per_series
-from heatboard.operators.versions import current_bars, latest_values, validate_records
-from heatboard.schemas import RECORD_VERSION, SERIES_KEY
+from heatboard.operators.versions import clean_bars, dedup_latest, latest_values, validate_records
+from heatboard.schemas import BAR_KEY, BAR_VERSION, RECORD_VERSION, SERIES_KEY, TABLES
 from heatboard.sources.store import KeyedTable
 from heatboard.streaming.feed import LiveTable
+from heatboard.streaming.tails import Tails
 
 
 class LiveQuotes(LiveTable):
@@ -17,25 +17,17 @@ class LiveQuotes(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        bar = (
-            "trade_date date, close_price double, volume bigint, "
-            "fetched_at timestamp_ntz, bar_id bigint"
-        )
-        schema = f"code string, bars array<struct<{bar}>>"
-        self.board = KeyedTable(spark, f"{folder}/board", schema, ["code"])
+        self.board = Tails(spark, f"{folder}/board", TABLES["daily_bars"], ["code"], 2)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        touched = batch.select("code").distinct()
-        held = self.board.read(lambda rows: rows.join(touched, "code", "left_semi"))
-        held = held.select("code", F.inline("bars"))
-        newest_two = tail_per_series(current_bars(held.unionByName(batch)), 2)
-        bars = F.sort_array(F.collect_list(F.struct(*held.columns[1:])), asc=False)
-        self.board.upsert(newest_two.groupBy("code").agg(bars.alias("bars")), label)
+        arrived = dedup_latest(clean_bars(batch), BAR_KEY, BAR_VERSION)
+        known = self.board.of(batch).unionByName(arrived).repartition("code")
+        self.board.save(dedup_latest(known, BAR_KEY, BAR_VERSION), label)
 
     def read(self) -> DataFrame:
-        newest, previous = F.get("bars", 0), F.get("bars", 1)
+        newest, previous = F.get("newest_first", 0), F.get("newest_first", 1)
         shown = ("trade_date", "close_price", "volume", "fetched_at")
-        return self.board.read().select(
+        return self.board.table.read().select(
             "code",
             *(newest[name].alias(name) for name in shown),
             previous["trade_date"].alias("previous_date"),

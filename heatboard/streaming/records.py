@@ -30,7 +30,7 @@ class LiveExport(LiveTable):
         self.records = KeyedTable(spark, f"{folder}/records", record, BAR_KEY)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        if self.records.log.has(label):
+        if self.records.has(label):
             return
         self.bars.upsert(feed_bars(batch), label)
         bars = self.bars.log.read()
@@ -72,7 +72,7 @@ class LiveArchive(LiveTable):
         self.records.upsert(current.withColumns(source), label)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        if self.records.log.has(label):
+        if self.records.has(label):
             return
         parsed = materialize(parse_record_files(batch))
         self.quarantine.append_new(rejected_files(parsed), ["file_id"], label)

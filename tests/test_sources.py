@@ -11,18 +11,18 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from heatboard import schemas
-from heatboard.operators.versions import require_unique
+from heatboard.operators.versions import clean_bars, compact, require_unique
 from heatboard.plans.export.jobs import export_from_responses
 from heatboard.plans.ingest.jobs import ingest_csv_bars
 from heatboard.sources import store
 from heatboard.sources.quotes import QUOTE_FIELDS, fetch_bars
 from heatboard.sources.record_json import JSON_KEYS, read_records
 from heatboard.sources.store import KeyedTable, Output, Table
-from heatboard.sources.tables import scan_bars
+from heatboard.sources.tables import read_table, scan_bars
 from heatboard.sources.universe import universe
 from heatboard.workspace import shared_folder
 from tests.brute_force import check_job
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.market import record_object
 
 PAIR = "key int, value int"
@@ -80,6 +80,13 @@ def test_an_older_version_never_wins_an_upsert(spark, tmp_path):
     assert content(table) == [(1, 5), (2, 6)]
 
 
+def test_compacting_twice_keeps_the_same_bars(spark, awkward_dir):
+    key, version = schemas.BAR_KEY, schemas.BAR_VERSION
+    once = compact(clean_bars(read_table(spark, awkward_dir, "daily_bars")), key, version)
+    expected = [bar | {"n_versions": 1} for bar in rows_of(once)]
+    assert_same_rows(rows_of(compact(once, key, version)), expected)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
