@@ -13,13 +13,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
 _MARK = "~"
-_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _END = '{"end":true}'
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"}
 
+# How the token of a number can start. Spark spells NaN and the infinities in quotes.
+_NUMBER_STARTS = '0123456789-"'
+
+# The rest of a string after its opening quote. The closing quote is optional, or else a file that
+# was cut inside a string would be searched again from each of its escaped quotes.
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"?'
+
 # Outside strings, what Spark's parser would misreport: it reads the integer -0 as 0, and takes
 # +INF, -INF and +Infinity for numbers. Appending ".0" keeps the sign of one and breaks the others.
-_MISREAD = rf'\G((?:{_STRING}|[eE][-+]|-(?!0[^.eE0-9]|INF)|[^-+"])*+(?:-0|-INF|\+))'
+_HARMLESS = rf'"{_STRING_REST}|[eE][-+]?|-(?!0[^.eE0-9]|INF)|[^-+"eE]++'
+_UP_TO_MISREAD = rf"\G(?:{_HARMLESS})*+(?:-0|-INF|\+)"
 
 
 def parse_object(text: Column, keys: Iterable[str]) -> Column:
@@ -45,7 +52,7 @@ def string_value(value: Column) -> Column:
 
 def is_number(value: Column) -> Column:
     """Whether a token is an unquoted number, a bare NaN or a bare Infinity."""
-    return F.btrim(value, F.lit('"')).try_cast("double").isNotNull()
+    return F.contains(F.lit(_NUMBER_STARTS), F.left(value, F.lit(1)))
 
 
 def _object_type(keys: Iterable[str]) -> StructType:
@@ -56,7 +63,8 @@ def _object_type(keys: Iterable[str]) -> StructType:
 def _parse(
     text: Column, value_type: DataType, end: str, is_end: Callable[[Column], Column]
 ) -> Column:
-    marked = F.regexp_replace(F.regexp_replace(text, _MISREAD, "$1.0"), _STRING, f'"{_MARK}$1"')
+    corrected = F.regexp_replace(text, _UP_TO_MISREAD, "$0.0")
+    marked = F.regexp_replace(corrected, f'"({_STRING_REST})', f'"{_MARK}$1')
     envelope = F.concat(F.lit('{"values":['), marked, F.lit(f",{end}]}}"))
     schema = StructType().add("values", ArrayType(value_type)).add("error", StringType())
 

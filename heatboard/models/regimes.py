@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heatboard.functions.numeric import finite
 from heatboard.schemas import INDICATORS
 from heatboard.workspace import materialize
 
@@ -91,12 +92,16 @@ def fit_regimes(records: DataFrame, k: int = 6) -> Regimes:
 
 def _scaling(records: DataFrame) -> tuple[Point, Point]:
     """Each indicator's mean, and the factor that gives it variance 1, or 0 if it is constant."""
-    means = [F.coalesce(F.avg(name), F.lit(0.0)) for name in INDICATORS]
+    means = [F.avg(name) for name in INDICATORS]
     factors = [
-        F.when(F.min(name) < F.max(name), F.try_divide(F.lit(1), F.stddev_pop(name))).otherwise(0.0)
+        F.when(F.min(name) < F.max(name), F.try_divide(F.lit(1), F.stddev_pop(name)))
         for name in INDICATORS
     ]
-    return tuple(records.agg(F.array(*means), F.array(*factors)).first())
+
+    def or_zeros(values: list[Column]) -> Column:
+        return F.array(*(F.zeroifnull(finite(value)) for value in values))
+
+    return tuple(records.agg(or_zeros(means), or_zeros(factors)).first())
 
 
 def _standardised(offsets: Point, scales: Point) -> Column:

@@ -131,7 +131,7 @@ def _charts(report: Report, sheet_size: int) -> DataFrame:
 
     def height_of(value: Column) -> Column:
         share = F.try_divide(F.col("top") - value, F.col("top") - F.col("bottom"))
-        return F.rint(F.coalesce(share, F.lit(0.5)) * CHART_HEIGHT).cast("int")
+        return F.rint(F.coalesce(share, F.lit(0.5)) * CHART_HEIGHT).try_cast("int")
 
     def point(value: Column, at: Column) -> Column:
         return F.when(value.isNotNull(), F.concat_ws(",", at, height_of(value)))

@@ -17,6 +17,7 @@ from heatboard.operators.versions import clean_bars, dedup_latest, priced_bars
 from heatboard.schemas import BAR_KEY, BAR_VERSION
 
 BENCHMARK_CODE = "0000001"
+ORDINARY_RETURN = 0.1
 
 
 def rank_trailing_returns(
@@ -127,8 +128,7 @@ def _with_moments(returns: DataFrame, n: int) -> DataFrame:
         "mm": [f"{m} * {m}" for m in market],
         "xm": [f"{x} * {m}" for x, m in zip(own, market, strict=True)],
     }
-    whole_series = rolling.throughout(series)
-    centred = {side: F.col(side) - F.avg(side).over(whole_series) for side in ("own", "market")}
+    centred = {side: F.col(side) - _drift(side) for side in ("own", "market")}
     moments = {
         **{name: rolling.sma(recent, n, series) for name, recent in terms.items()},
         "own_run": rolling.run_length(own, series),
@@ -136,3 +136,9 @@ def _with_moments(returns: DataFrame, n: int) -> DataFrame:
     }
     lags = rolling.lagged(series, own, market)
     return returns.withColumns(centred).withColumns(lags).withColumns(moments)
+
+
+def _drift(returns: str) -> Column:
+    """A series' mean ordinary return. A bad print must not shift the frames that it is not in."""
+    ordinary = F.when(F.abs(returns) < ORDINARY_RETURN, F.col(returns))
+    return F.coalesce(F.avg(ordinary).over(rolling.throughout(bar_series())), F.lit(0.0))

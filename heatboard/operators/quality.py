@@ -135,7 +135,7 @@ def adjust_for_splits(bars: DataFrame, tolerance: float = 0.1) -> DataFrame:
     `tolerance` of a whole number n. The rest of the shift is that day's true move and stays.
     """
     series, ratio = bar_series(), F.col("ratio")
-    size = F.greatest(ratio, 1 / ratio)
+    size = F.greatest(ratio, F.col("previous_close") / F.col("close_price"))
     is_split = (F.col("kind") == "shift") & (F.abs(size / F.rint(size) - 1) <= tolerance)
     split = F.when(is_split, F.when(ratio < 1, F.rint(size)).otherwise(1 / F.rint(size)))
     units = F.product(F.coalesce("split", F.lit(1.0)))

@@ -28,8 +28,10 @@ def parse_record_files(files: DataFrame) -> DataFrame:
         .when(records.isNull() | F.exists(records, F.isnull), "malformed")
         .when(F.array_contains(records["is_valid"], False), "bad_value")
     )
+    # Parsing costs far more than moving the text, so the files are first spread over all tasks.
     return (
-        files.withColumn("records", F.transform(_objects(body), _typed_record))
+        files.repartition("file_id")
+        .withColumn("records", F.transform(_objects(body), _typed_record))
         .select("file_id", "universe_id", "records", problem.alias("problem"))
         .withColumn("records", F.when(F.isnull("problem"), records))
     )

@@ -59,7 +59,7 @@ def finite(value) -> float | None:
 
 def strict_time(text, pattern: str) -> datetime:
     parsed = datetime.strptime(text, pattern)
-    if parsed.strftime(pattern) != text:
+    if text not in (parsed.date().isoformat(), parsed.isoformat(" ", "minutes")):
         raise ValueError(text)
     return parsed
 

@@ -1,5 +1,7 @@
 """Every job against its SQL statement or brute-force check."""
 
+from datetime import date
+
 import pytest
 
 from heatboard.__main__ import main
@@ -7,6 +9,7 @@ from heatboard.catalog import JOBS
 from heatboard.sources.store import Output
 from tests.brute_force import check_job
 from tests.compare import rows_of
+from tests.market import awkward_market, write_tables
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -66,6 +69,15 @@ def test_splitting_heavy_groups_changes_no_row(spark, awkward_dir, split_early,
     check_job(name, rows_of(JOBS[name](spark, awkward_dir)), awkward_dir)
 
 
+def test_one_absurd_price_spoils_no_other_frame_of_the_beta(spark, tmp_path):
+    def misprinted(bar: tuple) -> tuple:
+        return (*bar[:3], 1e-6, *bar[4:]) if bar[1:3] == ("0042", date(2022, 6, 1)) else bar
+
+    bars = [misprinted(bar) for bar in awkward_market()["daily_bars"]]
+    data_dir = write_tables(tmp_path, {"daily_bars": bars})
+    check_job("benchmark_beta", rows_of(JOBS["benchmark_beta"](spark, data_dir)), data_dir)
+
+
 def test_command_line_stores_the_result(spark, awkward_dir, tmp_path, capsys):
     main(["status_panel", "--data", awkward_dir, "--out", str(tmp_path)])
     stored = spark.read.parquet(Output(spark, f"{tmp_path}/status_panel/result").current_path())

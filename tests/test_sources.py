@@ -16,6 +16,7 @@ from heatboard.plans.export.jobs import export_from_responses
 from heatboard.plans.ingest.jobs import ingest_csv_bars
 from heatboard.sources import store
 from heatboard.sources.quotes import QUOTE_FIELDS, fetch_bars
+from heatboard.sources.record_files import parse_record_files
 from heatboard.sources.record_json import JSON_KEYS, read_records
 from heatboard.sources.store import KeyedTable, Output, Table
 from heatboard.sources.tables import read_table, scan_bars
@@ -135,6 +136,16 @@ def test_a_missing_or_cut_export_raises(spark, tmp_path):
         read_records(spark, f"{tmp_path}/cut.json", array_files=True).collect()
 
 
+def test_long_strings_are_parsed_whole_and_in_linear_time(spark):
+    # Made up for the test: a name of nothing but quotes, in a whole file and in a cut one.
+    name = '"' * 300_000
+    body = json.dumps([record_object(sector_name=name)])
+    rows = [(1, 1, None, body), (2, 1, None, body[:500_000])]
+    files = spark.createDataFrame(rows, schemas.TABLES["record_files"])
+    whole, cut = rows_of(parse_record_files(files).sort("file_id"))
+    assert (whole["records"][0]["sector_name"], cut["problem"]) == (name, "malformed")
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "csv", "json"])
 def test_bar_files_of_any_format(spark, tmp_path, file_format):
     day, path = date(2024, 1, 4), f"{tmp_path}/bars"
