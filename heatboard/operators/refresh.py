@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatboard.operators.export import RECORDS_PER_CODE, horizon, lookback, records_from_bars
@@ -23,7 +23,7 @@ def feed_bars(deliveries: DataFrame) -> DataFrame:
 
 
 class Refresh(NamedTuple):
-    """What changes in a record table: first remove the keys in `stale`, then add `fresh`."""
+    """What changes in a record table: `fresh` records to insert or replace, and `stale` keys."""
 
     fresh: DataFrame
     stale: DataFrame
@@ -39,34 +39,58 @@ def refresh_records(
     again in full, since trimmed records may come back. Other codes can only lose records, those
     whose window the lookback no longer covers.
     """
-    held = materialize(records.select(*BAR_KEY, "window_start"))
-    tips = held.groupBy("code").agg(
-        F.max("trade_date").alias("held_until"), F.max("window_start").alias("resume_at")
+    codes = materialize(_actions(records, arrived))
+    touched = codes.where("action != 'keep'")
+    needed = (
+        lookback(bars, as_of)
+        .join(touched.select("code", "resume_at"), "code")
+        .where("resume_at IS NULL OR trade_date >= resume_at")
     )
-    rebuild = F.coalesce(F.col("changed_from") <= F.col("held_until"), F.lit(True))
-    touched = materialize(
-        arrived.groupBy("code")
-        .agg(F.min("trade_date").alias("changed_from"))
-        .join(tips, "code", "left")
-        .withColumn("rebuild", rebuild)
+    current = dedup_latest(needed.repartition("code"), BAR_KEY, MERGE_ORDER)
+    computed = materialize(records_from_bars(current, instruments, as_of))
+
+    # A held record from before the first changed bar has come out the same, and stays as it is.
+    fresh = (
+        computed.join(touched.select("code", "held_from", "changed_from"), "code")
+        .where("trade_date >= changed_from OR held_from IS NULL OR trade_date < held_from")
+        .select(*computed.columns)
     )
+    return Refresh(fresh, _stale_keys(codes, computed, as_of))
 
-    needed = lookback(bars, as_of).join(touched, "code").where("rebuild OR trade_date >= resume_at")
-    current = dedup_latest(needed.repartition("code"), BAR_KEY, MERGE_ORDER)
-    fresh = materialize(records_from_bars(current, instruments, as_of))
-
-    # A continued code computes its newest record again, so that one is superseded as well.
-    superseded = F.col("rebuild") | (F.col("trade_date") == F.col("held_until"))
-    is_stale = F.coalesce(superseded | (F.col("window_start") <= horizon(as_of)), F.lit(False))
-    newest_first = Window.partitionBy("code", "is_stale").orderBy(F.desc("trade_date"))
-    stale = (
-        held.join(touched, "code", "left")
-        .select(*BAR_KEY, is_stale.alias("is_stale"))
-        .unionByName(fresh.select(*BAR_KEY, F.lit(False).alias("is_stale")))
-        .withColumn("is_surplus", F.row_number().over(newest_first) > RECORDS_PER_CODE)
-        .where("is_stale OR is_surplus")
+
+def _actions(records: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Per code: its `held` records, newest first, and whether to keep, continue or rebuild them."""
+    newest_first = F.sort_array(F.collect_list(F.struct("trade_date", "window_start")), asc=False)
+    held = records.groupBy("code").agg(
+        newest_first.alias("held"), F.min("trade_date").alias("held_from")
+    )
+    changed = arrived.groupBy("code").agg(F.min("trade_date").alias("changed_from"))
+    newest = F.get("held", 0)
+    is_later = F.col("changed_from") > newest["trade_date"]
+    action = F.when(F.isnull("changed_from"), "keep").when(is_later, "continue")
+    return held.join(changed, "code", "full").withColumns(
+        {
+            "action": action.otherwise("rebuild"),
+            "resume_at": F.when(is_later, newest["window_start"]),
+        }
+    )
+
+
+def _stale_keys(codes: DataFrame, computed: DataFrame, as_of: Column) -> DataFrame:
+    """The held records that expired, were pushed out, or are gone after being computed again."""
+    action, day = F.col("action"), F.col("record.trade_date")
+    # A continued code has computed its newest held record again, whose age is 0.
+    is_recomputed = (action == "rebuild") | ((action == "continue") & (F.col("age") == 0))
+    is_dropped = is_recomputed & (F.isnull("dates") | ~F.array_contains("dates", day))
+    is_pushed_out = (action == "continue") & (F.col("age") + F.size("dates") > RECORDS_PER_CODE)
+    is_expired = F.col("record.window_start") <= horizon(as_of)
+    dates = computed.groupBy("code").agg(F.collect_list("trade_date").alias("dates"))
+    return (
+        codes.join(dates, "code", "left")
+        .select("code", "action", "dates", F.posexplode("held").alias("age", "record"))
+        .where(is_expired | is_pushed_out | is_dropped)
+        .select("code", day)
     )
-    return Refresh(fresh, stale.select(*BAR_KEY))
 
 
 def record_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -104,8 +128,10 @@ def with_update_outcome(updates: DataFrame, first_load: DataFrame) -> DataFrame:
         .when(F.col("loaded") == values, "confirmed")
         .otherwise("corrected")
     )
+    # An outer join cannot broadcast its outer side, but the semi join before it can.
+    matching = first_load.join(updates, list(BAR_KEY), "left_semi")
     return (
-        updates.join(first_load.select(*BAR_KEY, values.alias("loaded")), list(BAR_KEY), "left")
+        updates.join(matching.select(*BAR_KEY, values.alias("loaded")), list(BAR_KEY), "left")
         .withColumn("outcome", outcome)
         .drop("loaded")
     )

@@ -73,7 +73,8 @@ def refresh_change_feed(
 
     old = materialize(export.records_from_bars(loaded, instruments, export.as_of_date(deliveries)))
     changes = refresh.refresh_records(old, merged, updates, instruments, export.as_of_date(merged))
-    replaced = old.join(changes.stale, list(BAR_KEY), "left_semi")
+    affected = union_records(changes.stale, changes.fresh.select(*BAR_KEY))
+    replaced = old.join(affected, list(BAR_KEY), "left_semi")
     feed = refresh.record_changes(replaced, changes.fresh)
     return publish(feed, f"{output_folder(spark, out_dir)}/changes")
 

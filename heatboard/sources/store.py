@@ -171,9 +171,9 @@ class KeyedTable:
         """Whether an upsert with this label has been committed."""
         return self.log.has(label)
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The rows in force. `narrow` selects whole keys before their versions are resolved."""
-        rows = narrow(self.log.read()) if narrow else self.log.read()
+    def read(self, before: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The rows in force. `before` may select or repartition keys ahead of resolving them."""
+        rows = before(self.log.read()) if before else self.log.read()
         if any(commit.kind == "delta" for commit in self.log.commits()[-1:]):
             rows = dedup_latest(rows, self.key, [*self.version, "_sequence", "_present"])
         return rows.where("_present").drop("_sequence", "_present")

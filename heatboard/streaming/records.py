@@ -39,7 +39,8 @@ class LiveExport(LiveTable):
             self.records.upsert(records_from_bars(bars, self.instruments, as_of), label)
             return
         arrived = self.bars.log.read_commit(label)
-        changes = refresh_records(self.records.read(), bars, arrived, self.instruments, as_of)
+        stored = self.records.read(lambda versions: versions.repartition("code"))
+        changes = refresh_records(stored, bars, arrived, self.instruments, as_of)
         self.records.upsert(changes.fresh, label, delete=changes.stale)
 
     def read(self) -> DataFrame:

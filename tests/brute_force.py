@@ -293,6 +293,7 @@ def render_report_pages(rows: Rows, data_dir: str) -> None:
         assert list(map(len, points)) == [
             sum(value is not None for value in line["index_values"]) for line in report["series"]
         ]
+        assert all(0 <= int(point.split(",")[1]) <= 100 for line in points for point in line)
         has_notice = "データがありません" in "".join(pages[0].itertext())
         assert has_notice == (report["state"] == "no_data")
 

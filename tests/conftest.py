@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from heatboard.operators.skew import MIN_HEAVY_SETTING
 from heatboard.session import build_session
 from heatboard.sources.store import Output
-from tests.market import awkward_market, write_tables
+from tests.market import awkward_market, crowded_market, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -85,6 +85,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_market())
 
 
+@pytest.fixture(scope="session")
+def crowded_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("crowded"), crowded_market())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})

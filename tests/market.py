@@ -1,4 +1,4 @@
-"""A small market with every kind of awkward row.
+"""Small markets with every kind of awkward row.
 
 All codes, names, prices and error texts are made up for the tests, and the broken lines and files
 are broken on purpose.
@@ -8,6 +8,7 @@ import json
 import math
 import random
 from datetime import date, datetime, time, timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -112,6 +113,49 @@ def awkward_market(seed: int = 7) -> dict[str, list[tuple]]:
     }
 
 
+def crowded_market(seed: int = 5, n_codes: int = 120) -> dict[str, list[tuple]]:
+    """Many series of random lengths and gaps, over so few values that ties are everywhere.
+
+    The updates come in four batches, from one new day to more than a year of them.
+    """
+    dice = random.Random(seed)
+    calendar = weekdays(date(2022, 1, 3), date(2025, 8, 29))
+    days, batch_ends = calendar[:560], (560, 561, 564, 650, len(calendar))
+    instruments, bars, updates, records = [], [], [], []
+    for number in range(n_codes):
+        code, universe_id = str(number), dice.choice([0, 1 + number % 20, 1 + number % 20])
+        name = dice.choice([code] * 9 + ["shared"]) if universe_id else code
+        flaw_rate, density = dice.choice([0, 0, 0.003, 0.02]), dice.choice([1, 1, 0.6, 0.2])
+        closes = dice.sample([64.0, 96.0, 96.0, 100.0, 100.25, 128.0], dice.choice([1, 2, 6, 6]))
+        first, last = dice.choice([(0, 560), sorted(dice.sample(range(561), 2))])
+
+        def draw(*values, flaw_rate=flaw_rate):
+            return dice.choice(DEFECTS if dice.random() < flaw_rate else values)
+
+        instruments.append((code, name, universe_id))
+        for day in (day for day in days[first:last] if dice.random() < density):
+            bars.append((code, day, draw(*closes), dice.choice([0, 0, 7]), evening(day)))
+            for _ in range(dice.choice([1, 1, 1, 2]) if day > days[220] else 0):
+                signs = [draw(-1.5, 0.0, 0.25, 2.0) for _ in range(4)]
+                signal = draw(30.0, 50.0, 55.5, 70.0), draw(-0.1, 0.0, 0.5, 0.8, 1.0, 1.1)
+                stamp = dice.choice([None, evening(day), evening(day, 30_000)])
+                values = draw(*closes), *signs, *signal, draw(1.0, 1.5)
+                records.append((universe_id, code, name, day, *values, stamp))
+        for start, end in pairwise(batch_ends):
+            new_days = calendar[start:end] if dice.random() < 0.6 else []
+            corrected = dice.sample(calendar[:start], dice.choice([0, 0, 1, 5]))
+            stamp = evening(calendar[end - 1])
+            updates += [(code, day, draw(*closes), 7, stamp) for day in new_days]
+            updates += [(code, day, dice.choice([None, 99.0]), 7, stamp) for day in corrected]
+    return {
+        "universes": [(universe_id, None, 1) for universe_id in range(22)],
+        "instruments": instruments,
+        "daily_bars": _delivered(dice, sorted(bars, key=lambda bar: bar[1])),
+        "bar_updates": _delivered(dice, updates),
+        "archived_records": _delivered(dice, sorted(records, key=lambda record: record[3])),
+    }
+
+
 def _delivered(dice: random.Random, rows: list[tuple]) -> list[tuple]:
     """Number rows in order of arrival, deliver some twice, and forget the order."""
     numbered = [(2**40 + 3 * n, *row) for n, row in enumerate(rows)]

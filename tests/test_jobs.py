@@ -69,6 +69,21 @@ def test_splitting_heavy_groups_changes_no_row(spark, awkward_dir, split_early,
     check_job(name, rows_of(JOBS[name](spark, awkward_dir)), awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "refresh_indicator_records",
+        "refresh_change_feed",
+        "chart_payload_json",
+        "top_three_history",
+        "sector_rotation",
+        "correlation_spanning_tree",
+    ],
+)
+def test_job_on_many_tied_series(spark, crowded_dir, name):
+    check_job(name, rows_of(JOBS[name](spark, crowded_dir)), crowded_dir)
+
+
 def test_one_absurd_price_spoils_no_other_frame_of_the_beta(spark, tmp_path):
     def misprinted(bar: tuple) -> tuple:
         return (*bar[:3], 1e-6, *bar[4:]) if bar[1:3] == ("0042", date(2022, 6, 1)) else bar

@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 
 from heatboard import schemas
 from heatboard.operators.versions import clean_bars, compact, require_unique
-from heatboard.plans.export.jobs import export_from_responses
+from heatboard.plans.export.jobs import export_from_responses, records_json_round_trip
 from heatboard.plans.ingest.jobs import ingest_csv_bars
 from heatboard.sources import store
 from heatboard.sources.quotes import QUOTE_FIELDS, fetch_bars
@@ -113,6 +113,14 @@ def test_export_files_are_ordered_utf8_json_lines(spark, configure, awkward_dir,
     assert sorted(row["code"] for row in rows_of(errors)) == ["42", "ended"]
 
 
+def test_line_numbers_run_on_across_files_and_splits(spark, configure, awkward_dir):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.files.maxRecordsPerFile", "100")
+    configure("spark.sql.files.maxPartitionBytes", "20000")
+    lines = rows_of(records_json_round_trip(spark, awkward_dir))
+    check_job("records_json_round_trip", lines, awkward_dir)
+
+
 def test_both_export_layouts_read_alike(spark, tmp_path):
     record = record_object(rsi=math.nan)
     (tmp_path / "array.json").write_text(json.dumps([record], indent=2))

@@ -9,14 +9,14 @@ import pytest
 from heatboard.catalog import JOBS
 from heatboard.schemas import TABLES
 from heatboard.sources.store import Output
-from heatboard.sources.tables import read_table, table_path
+from heatboard.sources.tables import read_table, read_update_batches, table_path
 from heatboard.streaming.arrivals import LiveIndicators
 from heatboard.streaming.boards import LiveQuotes
 from heatboard.streaming.records import LiveExport
 from heatboard.streaming.summaries import LiveBreadth, LiveCandles
 from tests.brute_force import check_job
 from tests.compare import rows_of
-from tests.market import awkward_market, write_tables
+from tests.market import BENCHMARK, awkward_market, write_tables
 
 
 @pytest.mark.parametrize(
@@ -78,6 +78,21 @@ def test_redelivery_across_batches(spark, awkward_dir, tmp_path, name, kind, tab
     check_job(name, feed(live, awkward_dir, table, tmp_path / "inbox", shuffle), awkward_dir)
 
 
+def test_a_refresh_equals_a_full_export_after_every_batch(spark, tmp_path):
+    market = awkward_market()
+    data_dir = write_tables(tmp_path / "all", market)
+    live = LiveExport(spark, f"{tmp_path}/out", read_table(spark, data_dir, "instruments"))
+    live.apply(read_table(spark, data_dir, "daily_bars"), "first")
+    for label, batch in read_update_batches(spark, data_dir):
+        live.apply(batch, label)
+        until = batch.agg({"fetched_at": "max"}).first()[0]
+        so_far = {"bar_updates": [row for row in market["bar_updates"] if row[-1] <= until]}
+        known = write_tables(tmp_path / label, market | so_far)
+        check_job("refresh_indicator_records", rows_of(live.read()), known)
+        written = live.records.log.read_commit(label).where(f"code = '{BENCHMARK}'")
+        assert written.count() == 2, "a new day inserts one record and deletes one"
+
+
 def test_records_are_repaired_when_bars_come_in_any_order(spark, awkward_dir, tmp_path):
     live = LiveExport(spark, f"{tmp_path}/out", read_table(spark, awkward_dir, "instruments"))
     records = feed(live, awkward_dir, "daily_bars", tmp_path / "inbox", shuffle=True)
