@@ -149,3 +149,8 @@ def percent_b(close: Column | str, lower: Column | str, upper: Column | str) ->
     """The close's place between the bands, 0 at the lower and 1 at the upper; 0 if they meet."""
     lower = as_column(lower)
     return ratio_or_zero(as_column(close) - lower, as_column(upper) - lower)
+
+
+def volume_ratio(volume: Column | str, mean_volume: Column | str) -> Column:
+    """The volume as a multiple of its moving average; 0 if nothing was traded in the frame."""
+    return ratio_or_zero(volume, mean_volume)

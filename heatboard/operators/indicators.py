@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from heatboard.functions import rolling
-from heatboard.functions.numeric import pct_change, ratio_or_zero
+from heatboard.functions.numeric import pct_change
 from heatboard.schemas import SERIES_KEY
 
 # How many closes are held side by side. Longer averages are made of blocks of this length.
@@ -92,7 +92,7 @@ def with_indicators(
         "bb_upper": upper,
         "bb_lower": lower,
         "pct_b": rolling.percent_b("close_price", lower, upper),
-        "volume_ratio": ratio_or_zero("volume", volume_mean),
+        "volume_ratio": rolling.volume_ratio("volume", volume_mean),
     }
     lengths = [*periods.averages, periods.band]
     frame = with_moving_averages(bars.withColumns(lags), closes, series, lengths, **frames)

@@ -24,6 +24,9 @@ RECALL = 0.995
 # The second, longer signature that screens the codes of a band, in 64-bit words.
 SCREEN_WORDS = 8
 
+# Series are projected this many at a time, which bounds a worker's memory for long signatures.
+SERIES_PER_PRODUCT = 256
+
 
 def find_lookalikes(
     bars: DataFrame, similarity: float = 0.9, block_size: int = BLOCK_SIZE
@@ -98,8 +101,11 @@ def _signature(points: str, n_words: int, word_bits: int, seed: int) -> Column:
         vectors[series.value_parent_indices().to_numpy(), column] = flat.field("change").to_numpy()
         draws = [np.random.default_rng([seed, day]) for day in days.astype(np.uint32)]
         planes = np.stack([draw.standard_normal(n_words * word_bits, np.float32) for draw in draws])
-        sides = (vectors @ planes > 0).reshape(-1, word_bits)
-        words = sides @ np.left_shift(1, np.arange(word_bits, dtype=np.int64))
+        bit_values = np.left_shift(1, np.arange(word_bits, dtype=np.int64))
+        chunks = np.array_split(vectors, math.ceil(len(vectors) / SERIES_PER_PRODUCT))
+        words = np.concatenate(
+            [(chunk @ planes > 0).reshape(-1, word_bits) @ bit_values for chunk in chunks]
+        )
         return pa.ListArray.from_arrays(np.arange(len(series) + 1) * n_words, words)
 
     return sign(points)

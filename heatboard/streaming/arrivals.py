@@ -40,6 +40,8 @@ def advancing_rows(
 class LiveIndicators(LiveTable):
     """One row per delivery: its indicators, or `is_late` if its day had already been passed."""
 
+    needs_arrival_order = True
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         delivery = f"bar_id bigint, {schemas.BAR}"
@@ -76,6 +78,8 @@ class LiveIndicators(LiveTable):
 class LiveAlerts(LiveTable):
     """One alert per new trading day that changes a series' status; revisions raise none."""
 
+    needs_arrival_order = True
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         record = "record_id bigint, universe_id bigint, code string, trade_date date"

@@ -1,5 +1,6 @@
 """Running a stream into stored tables, and following an input table as a stream."""
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from heatboard import schemas
 from heatboard.sources.files import Folder
 from heatboard.sources.store import Table
-from heatboard.sources.tables import read_table
+from heatboard.sources.tables import read_table, table_path
 
 BACKFILL_BATCHES = 3
 
+# By default a file stream silently skips a new file that is dated a week before the newest one.
+ANY_AGE = "36500d"
+
 
 class LiveTable:
     """A result that is stored in `folder` and brought up to date after every micro-batch.
@@ -22,10 +26,12 @@ class LiveTable:
     """
 
     output_mode = "append"
+    needs_arrival_order = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.checkpoint = f"{folder}/checkpoint"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs on the stream itself."""
@@ -44,7 +50,7 @@ class LiveTable:
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", self.checkpoint)
             .foreachBatch(lambda batch, number: self.apply(batch, f"batch-{number}"))
         )
 
@@ -54,36 +60,45 @@ def follow(
 ) -> DataFrame:
     """Stream the rows of an input table that `live` has not seen yet, and return its result.
 
-    Rows land in an inbox in the order of the table's first column, its arrival id. The first call
-    works off the backlog in `n_batches` even batches; a later one takes all that is new as one.
+    The first call works off the backlog in `n_batches` batches. A table of many files is streamed
+    where it lies. One that has too few, or whose rows are needed in order, goes through an inbox.
     """
     spark, schema = live.spark, schemas.TABLES[table]
+    rows = read_table(spark, data_dir, table)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     inbox = Table(spark, f"{live.folder}/inbox", schema)
-    writer = None
-    for _ in _land(read_table(spark, data_dir, table), inbox, n_batches):
-        writer = writer or live.writer(spark.readStream.schema(schema).parquet(f"{inbox.path}/*"))
-        writer.trigger(availableNow=True).start().awaitTermination()
+    n_files = len(rows.inputFiles())
+    has_inbox = Folder(spark, inbox.path).exists()
+    fits_in_place = n_files >= n_batches or Folder(spark, live.checkpoint).exists()
+
+    if fits_in_place and not (has_inbox or live.needs_arrival_order):
+        reader = reader.option("maxFilesPerTrigger", max(math.ceil(n_files / n_batches), 1))
+        _drain(live.writer(reader.parquet(table_path(data_dir, table))))
+    else:
+        # After a stop, one batch must cover whatever an unfinished copy left in the inbox.
+        for _ in _land(rows, inbox, 1 if has_inbox else n_batches):
+            _drain(live.writer(reader.parquet(f"{inbox.path}/*")))
     return live.read()
 
 
+def _drain(writer: DataStreamWriter) -> None:
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
 def _land(rows: DataFrame, inbox: Table, n_batches: int) -> Iterator[None]:
-    """Copy new rows to the inbox, pausing whenever it may hold rows that are not processed yet."""
+    """Copy the new rows to the inbox in even ranges of their first column, the arrival id.
+
+    Pauses whenever the inbox may hold rows that have not been processed.
+    """
     arrival = F.col(rows.columns[0])
     landed = max((int(commit.label) for commit in inbox.commits()), default=None)
-    # After a stop, one batch must cover whatever an unfinished copy left in the inbox.
-    n_batches = 1 if Folder(inbox.spark, inbox.path).exists() else n_batches
-
-    def waiting() -> DataFrame:
-        return rows if landed is None else rows.where(arrival > landed)
-
+    waiting = rows if landed is None else rows.where(arrival > landed)
     levels = [step / n_batches for step in range(1, n_batches + 1)]
-    backlog = waiting().agg(F.percentile_approx(arrival, levels, 100), F.max(arrival))
-    quantiles, last = backlog.first()
-    if last is None:
-        if landed is not None:
+    cuts, last = waiting.agg(F.percentile_approx(arrival, levels, 100), F.max(arrival)).first()
+    if last is not None:
+        for cut in sorted({*(min(cut, last) for cut in cuts[:-1]), last}):
+            inbox.append(waiting.where(arrival <= cut), str(cut))
+            waiting = rows.where(arrival > cut)
             yield
-        return
-    for cut in sorted({*(min(quantile, last) for quantile in quantiles[:-1]), last}):
-        inbox.append(waiting().where(arrival <= cut), str(cut))
-        landed = cut
+    elif landed is not None:
         yield

@@ -8,7 +8,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from heatboard.schemas import TABLES
 from heatboard.statements import statement
 
 
@@ -27,10 +26,9 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
 def run_sql(sql: str, data_dir: str) -> list[dict]:
     """The result of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(name)
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(sql).to_arrow_table().to_pylist()
 
 

@@ -49,6 +49,15 @@ def test_a_later_run_takes_only_what_arrived_since(spark, awkward_dir, tmp_path)
     assert len(Output(spark, f"{out}/alerts").commits()) == 4
 
 
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_dir, tmp_path):
+    name, out = "stream_latest_quotes", tmp_path / "out"
+    bars = read_table(spark, awkward_dir, "daily_bars")
+    for arrived in (bars.where("volume > 1000"), bars.where("volume IS NULL OR volume <= 1000")):
+        arrived.repartition(3).write.mode("append").parquet(table_path(str(tmp_path), "daily_bars"))
+        check_job(name, rows_of(JOBS[name](spark, str(tmp_path), str(out))), str(tmp_path))
+    assert len(Output(spark, f"{out}/board").commits()) == 5 and not (out / "inbox").exists()
+
+
 def feed(live, data_dir: str, table: str, inbox: Path, shuffle: bool):
     """Stream a table as three overlapping files, so that some rows come in two batches."""
     rows = pq.read_table(table_path(data_dir, table))
