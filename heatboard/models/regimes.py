@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from heatboard.functions.numeric import finite
@@ -71,23 +71,27 @@ def fit_regimes(records: DataFrame, k: int = 6) -> Regimes:
     """
     offsets, scales = _scaling(records)
     points = records.select(_standardised(offsets, scales).alias("_point"))
-    centres = _seed_centres(points, k)
-    previous, previous_means = [], []
+    centres, means = _settle(points, _seed_centres(points, k))
     for _ in range(MAX_PASSES):
-        regimes = _lloyd_pass(points, centres, previous)
+        stray = _farthest_stray(points, centres) if len(centres) < k else None
+        if stray is None:
+            break
+        centres, means = _settle(points, [*means, stray])
+    order = sorted(range(len(means)), key=lambda regime: means[regime][INDICATORS.index("rsi")])
+    return Regimes(offsets, scales, [centres[at] for at in order], [means[at] for at in order])
+
+
+def _settle(points: DataFrame, centres: list[Point]) -> tuple[list[Point], list[Point]]:
+    """Lloyd's algorithm: the centres of the non-empty regimes, and the means of their points."""
+    regimes = _lloyd_pass(points, centres, [])
+    for _ in range(MAX_PASSES):
+        settled = [centres[regime.regime] for regime in regimes]
+        centres = [regime.mean for regime in regimes]
+        regimes = _lloyd_pass(points, centres, settled)
         moved, total = (sum(regime[name] for regime in regimes) for name in ("moved", "size"))
-        if previous and moved <= SETTLED_SHARE * total:
+        if moved <= SETTLED_SHARE * total:
             break
-        previous = [centres[regime.regime] for regime in regimes]
-        previous_means = centres = [regime.mean for regime in regimes]
-        if len(regimes) < k:
-            outlier = _farthest_stray(points, previous)
-            if outlier is None:
-                break
-            previous, centres = [], [*centres, outlier]
-    rsi_at = INDICATORS.index("rsi")
-    by_rsi = sorted(zip(previous_means, previous), key=lambda pair: pair[0][rsi_at])
-    return Regimes(offsets, scales, [centre for _, centre in by_rsi], [mean for mean, _ in by_rsi])
+    return settled, centres
 
 
 def _scaling(records: DataFrame) -> tuple[Point, Point]:
@@ -133,7 +137,9 @@ def _seed_centres(points: DataFrame, k: int) -> list[Point]:
     return [centre.tolist() for centre in seeded.clusterCenters()]
 
 
-def _lloyd_pass(points: DataFrame, centres: Sequence[Point], previous: Sequence[Point]) -> list:
+def _lloyd_pass(
+    points: DataFrame, centres: Sequence[Point], previous: Sequence[Point]
+) -> list[Row]:
     """Per non-empty regime: its size, its mean, and how many points `previous` put elsewhere."""
     regimes = (
         points.withColumns({"regime": _nearest(centres), "before": _nearest(previous)})

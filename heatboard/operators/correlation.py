@@ -143,36 +143,56 @@ def _map_tiles(
 def _correlate(left: pa.StructArray, right: pa.StructArray) -> Tile:
     """Compare each series of `left` with each of `right`, or with the others of `left`."""
     members = pa.concat_arrays([left, right])
-    points = members.field("points").flatten()
+    changes = _change_matrix(members.field("points"))
+    right_from = len(left) if len(right) else 0
+    x, y = changes[: len(left)], changes[right_from:]
+
+    shared = _count_both(~np.isnan(x), ~np.isnan(y))
+    a, b = np.nonzero((shared if len(right) else np.triu(shared, 1)) >= MIN_SHARED_DATES)
+    same_sign = _count_both(x > 0, y > 0) + _count_both(x < 0, y < 0)
+
+    codes = members.field("code")
+    place = pc.rank(codes).to_numpy().astype(int) - 1
+    lesser, greater = np.sort([place[a], place[right_from + b]], axis=0)
+    return Tile(codes.sort(), lesser, greater, shared[a, b], _pearson(x, y, a, b), same_sign[a, b])
+
+
+def _change_matrix(series: pa.ListArray) -> np.ndarray:
+    """One row per series and one column per date, with NaN where a series has no change."""
+    points = series.flatten()
     days, column = np.unique(points.field("trade_date").cast(pa.int32()), return_inverse=True)
-    changes = np.full((len(members), len(days)), np.nan)
-    row = members.field("points").value_parent_indices().to_numpy()
+    changes = np.full((len(series), len(days)), np.nan)
+    row = series.value_parent_indices().to_numpy()
     changes[row, column] = points.field("change_pct").to_numpy(zero_copy_only=False)
+    return changes
+
 
-    offset = len(left) if len(right) else 0
-    x, y = np.nan_to_num(changes[: len(left)]), np.nan_to_num(changes[offset:]).T
-    has_x, has_y = 1.0 - np.isnan(changes[: len(left)]), 1.0 - np.isnan(changes[offset:]).T
-    shared = has_x @ has_y
-    a, b = np.nonzero((shared if offset else np.triu(shared, 1)) >= MIN_SHARED_DATES)
+def _count_both(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """For each row of `x` and each of `y`, the number of columns in which both are true."""
+    return (x.astype(float) @ y.T).astype(int)
 
-    n, sum_x, sum_y = shared[a, b], (x @ has_y)[a, b], (has_x @ y)[a, b]
-    squares_x, squares_y = (x**2 @ has_y)[a, b], (has_x @ y**2)[a, b]
+
+def _pearson(x: np.ndarray, y: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The correlations of the rows `x[a]` and `y[b]`, each over the columns that both have."""
+    has_x, has_y = 1.0 - np.isnan(x), 1.0 - np.isnan(y)
+    xs, ys = np.nan_to_num(x), np.nan_to_num(y)
+
+    def total(of_x: np.ndarray, of_y: np.ndarray) -> np.ndarray:
+        return (of_x @ of_y.T)[a, b]
+
+    n, sum_x, sum_y = total(has_x, has_y), total(xs, has_y), total(has_x, ys)
+    squares_x, squares_y = total(xs**2, has_y), total(has_x, ys**2)
     spread_x, spread_y = squares_x - sum_x**2 / n, squares_y - sum_y**2 / n
     with np.errstate(invalid="ignore", divide="ignore"):
-        correlation = ((x @ y)[a, b] - sum_x * sum_y / n) / np.sqrt(spread_x * spread_y)
-    same_sign = ((x > 0) * 1.0 @ (y > 0) + (x < 0) * 1.0 @ (y < 0))[a, b]
+        correlation = (total(xs, ys) - sum_x * sum_y / n) / np.sqrt(spread_x * spread_y)
 
-    b = b + offset
+    # Sums cannot tell a constant series from a nearly constant one, so those are done one by one.
     doubtful = (spread_x < _CANCELLATION * squares_x) | (spread_y < _CANCELLATION * squares_y)
     for pair in np.flatnonzero(doubtful):
-        both = changes[[a[pair], b[pair]]]
+        both = np.stack([x[a[pair]], y[b[pair]]])
         both = both[:, ~np.isnan(both).any(axis=0)]
         correlation[pair] = np.corrcoef(both)[0, 1] if np.ptp(both, axis=1).all() else np.nan
-
-    place = pc.rank(members.field("code")).to_numpy().astype(int) - 1
-    a, b = np.minimum(place[a], place[b]), np.maximum(place[a], place[b])
-    codes = members.field("code").sort()
-    return Tile(codes, a, b, n.astype(int), correlation.clip(-1, 1), same_sign.astype(int))
+    return correlation.clip(-1, 1)
 
 
 def _local_forest(tile: Tile, weakest: float) -> tuple[np.ndarray, np.ndarray]:

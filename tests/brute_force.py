@@ -262,9 +262,8 @@ def chart_payload_json(rows: Rows, data_dir: str) -> None:
         colors = [PALETTE[line["series_no"] % 20] for line in lines]
         assert row["colors"] == colors
         assert row["labels_json"] == json.dumps(labels, separators=(",", ":"))
-        assert row["datasets_json"].isascii() == all(
-            line["sector_name"].isascii() for line in lines
-        )
+        names = "".join(line["sector_name"] for line in lines)
+        assert all(letter.isascii() or letter in row["datasets_json"] for letter in names)
         assert json.loads(row["datasets_json"]) == [
             {"label": line["sector_name"], "data": line["index_values"]}
             | {"borderColor": color, "backgroundColor": color}

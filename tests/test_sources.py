@@ -106,6 +106,7 @@ def test_export_files_are_ordered_utf8_json_lines(spark, configure, awkward_dir,
     records = [json.loads(line) for line in lines]
     order = [(record["日付"], record["コード"]) for record in records]
     assert len(files) > 1 and len(records) == n_records and "コード" in lines[0]
+    assert any("𠮟" in line for line in lines)
     assert order == sorted(order, reverse=True)
     assert {tuple(record) for record in records} == {tuple(JSON_KEYS.values())}
     assert {record["更新日時"] for record in records} == {"2024-03-10 02:30"}
