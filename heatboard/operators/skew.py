@@ -102,18 +102,21 @@ def with_running_total(
 ) -> DataFrame:
     """Add the sum of `amount` over a group's rows up to this one. `order` must have no ties.
 
-    If some group is heavy, the rows are cut into even ranges. Each range sums on its own and adds
-    the total of the group's earlier ranges.
+    Heavy groups are cut into even ranges. Each range sums on its own and adds the total of the
+    group's earlier ranges.
     """
-    rows = materialize(rows)
-    if heavy_groups(rows, by) is None:
+
+    def by_window(light: DataFrame) -> DataFrame:
         group = Window.partitionBy(*by).orderBy(*order)
-        return rows.withColumn(name, F.sum(amount).over(so_far(group)))
+        return light.withColumn(name, F.sum(amount).over(so_far(group)))
+
+    def by_ranges(heavy: DataFrame) -> DataFrame:
+        # Range bounds come from a sample, so they are fixed before two branches rely on them.
+        ranges = heavy.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+        totalled = with_total_across_parts(materialize(ranges), by, ["_range"], order, amount, name)
+        return totalled.drop("_range")
 
-    # Range bounds come from a sample, so they are fixed before two branches rely on them.
-    ranges = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
-    totalled = with_total_across_parts(materialize(ranges), by, ["_range"], order, amount, name)
-    return totalled.drop("_range")
+    return split_heavy(materialize(rows), by, by_window, by_ranges)
 
 
 def with_total_across_parts(
@@ -142,24 +145,31 @@ def with_standings(rows: DataFrame, by: Sequence[str], scores: Mapping[str, Colu
     The lowest score has rank 1 and ties share a rank. A row with a null score is nobody's peer,
     and its struct is null. In heavy groups only the distinct scores are put in order.
     """
-    rows = materialize(rows.withColumns(dict(scores)))
-    if heavy_groups(rows, by) is None:
-        group = Window.partitionBy(*by)
-        standings = {}
+
+    def by_window(light: DataFrame) -> DataFrame:
+        group, standings = Window.partitionBy(*by), {}
         for name in scores:
             rank = F.rank().over(group.orderBy(F.asc_nulls_last(name)))
             standings[name] = F.when(F.isnotnull(name), _standing(rank, F.count(name).over(group)))
-        return rows.withColumns(standings)
-
-    for name in scores:
-        ties = rows.where(F.isnotnull(name)).groupBy(*by, name).agg(F.count("*").alias("_ties"))
-        ties = materialize(with_running_total(ties, by, [name], F.col("_ties"), "_reached"))
-        peers = ties.groupBy(*by).agg(F.max("_reached").alias("_peers"))
-        standing = _standing(F.col("_reached") - F.col("_ties") + 1, F.col("_peers"))
-        per_score = salted_join(ties, peers, by, [name]).select(*by, name, standing.alias("_place"))
-        placed = salted_join(rows, per_score, [*by, name], rows.columns, "left")
-        rows = materialize(placed.withColumn(name, F.col("_place")).select(*rows.columns))
-    return rows
+        return light.withColumns(standings)
+
+    def by_distinct_scores(heavy: DataFrame) -> DataFrame:
+        for name in scores:
+            heavy = materialize(_standings_from_counts(heavy, by, name))
+        return heavy
+
+    scored = materialize(rows.withColumns(dict(scores)))
+    return split_heavy(scored, by, by_window, by_distinct_scores)
+
+
+def _standings_from_counts(rows: DataFrame, by: Sequence[str], score: str) -> DataFrame:
+    ties = rows.where(F.isnotnull(score)).groupBy(*by, score).agg(F.count("*").alias("_ties"))
+    ties = materialize(with_running_total(ties, by, [score], F.col("_ties"), "_reached"))
+    peers = ties.groupBy(*by).agg(F.max("_reached").alias("_peers"))
+    standing = _standing(F.col("_reached") - F.col("_ties") + 1, F.col("_peers"))
+    per_score = salted_join(ties, peers, by, [score]).select(*by, score, standing.alias("_place"))
+    placed = salted_join(rows, per_score, [*by, score], rows.columns, "left")
+    return placed.withColumn(score, F.col("_place")).select(*rows.columns)
 
 
 def _standing(rank: Column, peers: Column) -> Column:
