@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatboard.functions.rolling import so_far
-from heatboard.workspace import materialize
+from heatboard.workspace import materialize, stage
 
 MIN_HEAVY_SETTING = "spark.heatboard.minHeavyRows"
 MIN_HEAVY_ROWS = 50_000
@@ -188,7 +188,7 @@ def exact_median(rows: DataFrame, by: Sequence[str], value: str, name: str) -> D
     )
     clamped = F.least(F.greatest(value, F.col("_bracket")[0]), F.col("_bracket")[1])
     ties = (
-        rows.join(_broadcast_if_few(brackets), list(by))
+        rows.join(broadcast_if_few(brackets), list(by))
         .groupBy(*by, "_size", clamped.alias(value))
         .agg(F.count("*").alias("_ties"))
     )
@@ -201,6 +201,7 @@ def exact_median(rows: DataFrame, by: Sequence[str], value: str, name: str) -> D
     )
 
 
-def _broadcast_if_few(narrow_rows: DataFrame) -> DataFrame:
-    stored = materialize(narrow_rows)
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+def broadcast_if_few(narrow_rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """A join side that is broadcast if a count shows it to be small, and shuffled otherwise."""
+    stored = stage(narrow_rows)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
