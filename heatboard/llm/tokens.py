@@ -29,7 +29,8 @@ class WordMemo(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         stem = word.rstrip(PUNCTUATION)
-        if stem != word and stem[-1:].isalpha():
+        # Punctuation within the stem could begin a special token, which must stay whole.
+        if stem != word and stem[-1:].isalpha() and stem.translate(None, PUNCTUATION) == stem:
             ids = self[stem] + self[word[len(stem) :]]
         else:
             ids = self._encode(word)
