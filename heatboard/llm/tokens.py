@@ -1,7 +1,9 @@
 """Turn documents into pieces of token ids."""
 
+import re
 import string
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from pathlib import Path
 from struct import pack
 
@@ -14,55 +16,68 @@ from heatboard.llm.batches import small_slices
 from heatboard.llm.columns import text_or_empty
 
 ID_BYTES = 4
-MAX_REMEMBERED_WORDS = 600_000
-PUNCTUATION = string.punctuation.encode()
-PROBE = "It's one\tword, (two)  words...\n\nThree: 3.14 été!!".encode()
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
+# What a worker remembers, in about 150 MB. Frequent words come early and so are among them.
+MAX_WORDS = 1_000_000
+MAX_WORD_BYTES = 32
+
+LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+LATIN_WORD = re.compile(f"[{LATIN_LETTERS}]+")
+MARK_AFTER_LETTER = re.compile(f"[{re.escape(string.punctuation)}](?<=[A-Za-z].)".encode())
+PROBE = "It's one\tword, (two)  words...\n\nThree: 3.14 Été!! größer".encode()
+
 
 class WordMemo(dict):
-    """The ids of the words seen so far. A few words make up most of a text, and come early."""
+    """The ids of words, for a tokenizer that drops white space and splits letters from marks.
+
+    A word of Latin letters is then one pre-token, normalised letter by letter in a way that the
+    tokenizer is asked for once. Such words go straight to its model; all else takes the full way.
+    """
 
-    def __init__(self, encode: Callable[[bytes], bytes]):
+    def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self._encode = encode
+        self._tokenizer, self._tokens_of = tokenizer, tokenizer.model.tokenize
+        self._spelling = {ord(letter): self._prepared(letter) for letter in LATIN_LETTERS}
+        self._ignores_case = self._prepared("A") == self._prepared("a")
+        added = tokenizer.get_added_tokens_decoder().values()
+        self._special = [token.content.encode().lower() for token in added]
+
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a text. Without case and marks, far fewer of its words are new."""
+        lowered = text.lower()
+        if not any(token in lowered for token in self._special):
+            text = MARK_AFTER_LETTER.sub(rb" \g<0>", lowered if self._ignores_case else text)
+        return b"".join(map(self.__getitem__, text.split()))
 
     def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(PUNCTUATION)
-        # Punctuation within the stem could begin a special token, which must stay whole.
-        if stem != word and stem[-1:].isalpha() and stem.translate(None, PUNCTUATION) == stem:
-            ids = self[stem] + self[word[len(stem) :]]
+        if letters := LATIN_WORD.fullmatch(word.decode(errors="replace")):
+            tokens = self._tokens_of(letters[0].translate(self._spelling))
+            ids = _as_bytes([token.id for token in tokens])
         else:
-            ids = self._encode(word)
-        if len(self) < MAX_REMEMBERED_WORDS and len(word) <= 32:
+            ids = _encode(self._tokenizer, word)
+        if len(word) <= MAX_WORD_BYTES and len(self) < MAX_WORDS:
             self[word] = ids
         return ids
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of all words of the text."""
-        return b"".join(map(self.__getitem__, text.split()))
+    def _prepared(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(part for part, _ in splitter.pre_tokenize_str(normal))
 
 
 def make_encoder(definition: str, by_word: bool) -> Callable[[bytes], bytes]:
     """A function from UTF-8 text to its ids, as little-endian unsigned 32-bit integers.
 
-    `by_word` is several times faster, and is for tokenizers that drop white space and split letters
-    from punctuation. It raises for a tokenizer that is seen not to.
+    `by_word` is several times faster. It raises for a tokenizer that is seen not to suit it.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode(text: bytes) -> bytes:
-        ids = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return pack(f"<{len(ids)}I", *ids)
-
-    if not by_word:
-        return encode
-    memo = WordMemo(encode)
-    if memo.encode(PROBE) != encode(PROBE):
+    encode = WordMemo(tokenizer).encode if by_word else partial(_encode, tokenizer)
+    if encode(PROBE) != _encode(tokenizer, PROBE):
         raise ValueError("This tokenizer does not encode words independently")
-    return memo.encode
+    return encode
 
 
 def tokenize(
@@ -82,7 +97,7 @@ def tokenize(
         # A worker keeps a broadcast value between tasks, and with it the encoder and its memo.
         if "encode" not in shared.value:
             shared.value["encode"] = make_encoder(shared.value["definition"], by_word)
-        encode, end = shared.value["encode"], pack("<I", end_id)
+        encode, end = shared.value["encode"], _as_bytes([end_id])
         for rows in small_slices(batches, "text"):
             encoded = [encode(text) + end for text in rows["text"].to_pylist()]
             places = [
@@ -104,3 +119,11 @@ def tokenize(
         (F.octet_length("ids") / ID_BYTES).cast("long").alias("length"),
         "ids",
     )
+
+
+def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
+    return _as_bytes(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+
+
+def _as_bytes(ids: list[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
