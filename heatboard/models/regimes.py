@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 
 from heatboard.functions.numeric import finite
 from heatboard.schemas import INDICATORS
-from heatboard.workspace import materialize
 
-SEEDING_POINTS = 10_000
 MAX_PASSES = 50
 
 # The fit stands once fewer than this share of all points would change regime in another pass.
@@ -66,8 +64,9 @@ class Regimes:
 def fit_regimes(records: DataFrame, k: int = 6) -> Regimes:
     """Fit k regimes to complete records, which are read once per pass and should be cheap to read.
 
-    Centres are seeded from a bounded sample, after which a few passes of Lloyd's algorithm over all
-    records suffice. While a regime is empty, the point farthest from its centre starts a new one.
+    Every step sees all records. MLlib's k-means finds the centres, and Lloyd passes go on until
+    the regimes stand; a fit that does not settle raises. While a regime is empty, the point
+    farthest from its centre starts a new one.
     """
     offsets, scales = _scaling(records)
     points = records.select(_standardised(offsets, scales).alias("_point"))
@@ -90,8 +89,8 @@ def _settle(points: DataFrame, centres: list[Point]) -> tuple[list[Point], list[
         regimes = _lloyd_pass(points, centres, settled)
         moved, total = (sum(regime[name] for regime in regimes) for name in ("moved", "size"))
         if moved <= SETTLED_SHARE * total:
-            break
-    return settled, centres
+            return settled, centres
+    raise ArithmeticError(f"The regimes did not settle in {MAX_PASSES} passes")
 
 
 def _scaling(records: DataFrame) -> tuple[Point, Point]:
@@ -131,8 +130,7 @@ def _nearest(centres: Sequence[Point]) -> Column:
 def _seed_centres(points: DataFrame, k: int) -> list[Point]:
     if points.isEmpty():
         return []
-    sample = points.orderBy(F.xxhash64("_point")).limit(SEEDING_POINTS)
-    vectors = materialize(sample.select(array_to_vector(F.array("_point.*")).alias("features")))
+    vectors = points.select(array_to_vector(F.array("_point.*")).alias("features"))
     seeded = KMeans(k=k, seed=0, maxIter=40, tol=0.005).fit(vectors)
     return [centre.tolist() for centre in seeded.clusterCenters()]
 

@@ -10,15 +10,17 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from heatboard.models import anomalies, overheating
+from heatboard.models import anomalies, overheating, regimes
 from heatboard.models.factor import leading_factor
 from heatboard.models.regimes import fit_regimes
 from heatboard.operators.lookalikes import find_lookalikes
+from heatboard.plans.learning.jobs import indicator_regimes
 from heatboard.schemas import INDICATORS
 from heatboard.sources.tables import read_current_records
 from heatboard.workspace import materialize
+from tests.brute_force import check_job
 from tests.compare import assert_same_rows, rows_of
-from tests.market import weekdays
+from tests.market import weekdays, write_tables
 
 DAYS = weekdays(date(2023, 1, 2), date(2023, 12, 29))
 
@@ -63,6 +65,22 @@ def test_rare_points_get_regimes_of_their_own(spark, n_rare):
     assert [row.regime for row in sorted(assigned.collect())] == list(range(n_rare + 1))
 
 
+def test_regimes_of_many_distinct_points_are_tight_and_settled(spark, tmp_path):
+    dice = np.random.default_rng(11)
+    points = dice.normal(size=(15_000, 7)) + dice.normal(size=(15_000, 1))
+    points[:, INDICATORS.index("rsi")] = 50 + 10 * points[:, INDICATORS.index("rsi")]
+    records = [(n, 1, str(n), "name", DAYS[0], 1.0, *point, None) for n, point in enumerate(points)]
+    data_dir = write_tables(tmp_path, {"archived_records": records})
+    check_job("indicator_regimes", rows_of(indicator_regimes(spark, data_dir)), data_dir)
+
+
+def test_regimes_that_do_not_settle_raise(spark, monkeypatch):
+    monkeypatch.setattr(regimes, "MAX_PASSES", 1)
+    monkeypatch.setattr(regimes, "SETTLED_SHARE", -1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        fit_regimes(spark.range(50).withColumns(dict.fromkeys(INDICATORS, F.col("id") * 1.0)))
+
+
 def test_planted_bad_bars_are_found_with_profiles_from_earlier_days(spark):
     dice = np.random.default_rng(8)
     volatility = np.geomspace(0.003, 0.04, 20)[:, None]
