@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatboard.functions.dates import month_start
-from heatboard.functions.rolling import so_far, throughout
 from heatboard.functions.signals import classify_status
 from heatboard.operators.indicators import STANDARD_PERIODS, bar_series
 from heatboard.operators.skew import aggregate_within, salted_join
@@ -128,26 +127,6 @@ def find_price_jumps(bars: DataFrame, factor: float = JUMP_FACTOR) -> DataFrame:
     return jumps.select(*BAR_KEY, "close_price", "previous_close", "ratio", "kind")
 
 
-def adjust_for_splits(bars: DataFrame, tolerance: float = 0.1) -> DataFrame:
-    """Restate closes and volumes in today's units, so that a split does not look like a crash.
-
-    A lasting shift counts as an n-for-1 split, or a 1-for-n reverse split, if it is within
-    `tolerance` of a whole number n. The rest of the shift is that day's true move and stays.
-    """
-    series, ratio = bar_series(), F.col("ratio")
-    size = F.greatest(ratio, F.col("previous_close") / F.col("close_price"))
-    is_split = (F.col("kind") == "shift") & (F.abs(size / F.rint(size) - 1) <= tolerance)
-    split = F.when(is_split, F.when(ratio < 1, F.rint(size)).otherwise(1 / F.rint(size)))
-    units = F.product(F.coalesce("split", F.lit(1.0)))
-    return (
-        with_jump_kind(bars)
-        .select(*BAR_KEY, "close_price", "volume", split.alias("split"))
-        .withColumn("factor", units.over(throughout(series)) / units.over(so_far(series)))
-        .withColumn("adjusted_close", F.col("close_price") / F.col("factor"))
-        .withColumn("adjusted_volume", F.col("volume") * F.col("factor"))
-    )
-
-
 def reconcile_feeds(deliveries: DataFrame, backup_lines: DataFrame) -> DataFrame:
     """The bars on which the main feed and the backup's good lines differ, on the backup's dates."""
     backup = materialize(dedup_latest(backup_lines, BAR_KEY, ["line_id"]))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heatboard.operators import export, quality
+from heatboard.operators import export, quality, splits
 from heatboard.operators.revisions import revision_history
 from heatboard.operators.versions import union_records
 from heatboard.sources import bar_lines, quotes
@@ -69,7 +69,8 @@ def price_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate each code's history for the splits that its feed left unadjusted."""
-    return quality.adjust_for_splits(read_priced_bars(spark, data_dir))
+    notices = read_table(spark, data_dir, "corporate_actions")
+    return splits.adjust_for_splits(read_priced_bars(spark, data_dir), notices)
 
 
 def heavy_codes_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,4 +36,8 @@ TABLES = {
     "bar_lines": "line_id bigint, file_name string, raw_line string",
     "archived_records": f"record_id bigint, universe_id bigint, {RECORD}",
     "record_files": "file_id bigint, universe_id bigint, written_at timestamp_ntz, body string",
+    "corporate_actions": (
+        "action_id bigint, code string, ex_date date, split_factor double, "
+        "announced_at timestamp_ntz"
+    ),
 }

@@ -72,6 +72,13 @@ COLUMNS = {
         "updated_at": _STAMP,
     },
     "record_files": {"file_id": _ID, "universe_id": _ID, "written_at": _STAMP, "body": _TEXT},
+    "corporate_actions": {
+        "action_id": _ID,
+        "code": _TEXT,
+        "ex_date": pa.date32(),
+        "split_factor": _NUMBER,
+        "announced_at": _STAMP,
+    },
 }
 
 
@@ -94,7 +101,7 @@ def evening(day: date, minutes_late: float = 0) -> datetime:
 
 
 def awkward_market(seed: int = 7) -> dict[str, list[tuple]]:
-    """The rows of all eight tables."""
+    """The rows of all nine tables."""
     dice = random.Random(seed)
     days = weekdays(date(2022, 1, 3), date(2024, 2, 29))
     histories = _histories(dice, days)
@@ -110,6 +117,14 @@ def awkward_market(seed: int = 7) -> dict[str, list[tuple]]:
             (n, 1 + n % 2, evening(date(2022, 6, 1), n), body)
             for n, body in enumerate(_bodies(dice))
         ],
+        "corporate_actions": _delivered(
+            dice,
+            [
+                *(("0042", days[420], factor, evening(days[400])) for factor in (3.0, 2.0)),
+                *(("a7", day, factor, evening(day)) for day, factor in zip(days[300:], DEFECTS)),
+                ("steady", days[-50], 10.0, evening(days[-70])),
+            ],
+        ),
     }
 
 
