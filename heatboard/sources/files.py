@@ -1,8 +1,9 @@
 """The little file-system access that Spark's readers and writers do not cover."""
 
-import hashlib
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pyspark.sql import SparkSession
+FILE_LIST = "path string, length bigint, modificationTime timestamp"
 
 
 class Folder:
@@ -13,9 +14,9 @@ class Folder:
         self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def exists(self) -> bool:
-        """Whether anything lies at the path."""
-        return self._system.exists(self._path)
+    def is_file(self) -> bool:
+        """Whether the path is a single file. Raises if nothing lies there."""
+        return self._system.getFileStatus(self._path).isFile()
 
     def glob(self, pattern: str) -> list[str]:
         """The paths below this one that match a pattern."""
@@ -26,17 +27,18 @@ class Folder:
         """The bytes in all files at or below the path."""
         return self._system.getContentSummary(self._path).getLength()
 
-    def modified(self) -> int:
-        """When the path was last changed, in milliseconds since the epoch."""
-        return self._system.getFileStatus(self._path).getModificationTime()
-
     def touch(self, name: str) -> None:
         """Create an empty file in the folder. Raises if it exists."""
         self._system.create(self._new_path(self._path, name), False).close()
 
 
+def list_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The path, size and time of every data file at or below these paths. No file is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load(list(paths)).select("path", "length", "modificationTime")
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A label that stays the same until files at these paths are added, removed or rewritten."""
-    folders = [Folder(spark, path) for path in paths]
-    state = [paths, [(folder.size(), folder.modified()) for folder in folders]]
-    return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
+    combined = list_files(spark, *paths).agg(F.bit_xor(F.xxhash64("*"))).first()[0]
+    return f"{(combined or 0) % (1 << 64):016x}"

@@ -15,16 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from heatboard.operators.skew import salted_join
+from heatboard.operators.skew import Step, salted_join
 from heatboard.operators.versions import dedup_latest, union_records
 from heatboard.sources.files import Folder
 
 MARKER = "_COMMITTED"
-MAX_UPSERTS = 20
+MAX_LIVE_COMMITS = 20
+SECTION = "section"
+
+Sections = Sequence[int] | None
 
 
 class Commit(NamedTuple):
-    """One finished write. A `full` one supersedes all before it, a `delta` adds to them."""
+    """One finished write. A `full` one supersedes all before it, and a `delta` adds to them.
+
+    A `merged` one supersedes all since the last full one.
+    """
 
     number: int
     kind: str
@@ -39,9 +45,13 @@ class Output:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._own_log: list[Commit] = []
+        self._intact: set[Commit] = set()
 
     def commits(self) -> list[Commit]:
-        """Every commit, oldest first."""
+        """Every commit, oldest first. The one writer knows them without listing the folder."""
+        if self._own_log:
+            return self._own_log
         found = []
         for marker in Folder(self.spark, self.path).glob(f"*/{MARKER}-*"):
             *_, name, marker_name = marker.split("/")
@@ -58,14 +68,22 @@ class Output:
         """Whether the newest commit has this label."""
         return any(commit.label == label for commit in self.commits()[-1:])
 
-    def live_paths(self) -> list[str]:
-        """The subfolders in force. Raises if one has lost or gained bytes since its commit."""
-        commits = self.commits()
-        start = max((at for at, commit in enumerate(commits) if commit.kind == "full"), default=0)
-        for commit in commits[start:]:
+    def live_commits(self) -> list[Commit]:
+        """The commits in force. Raises if one, when first met, has lost or gained bytes."""
+        live = []
+        for commit in self.commits():
+            if commit.kind != "delta":
+                live = [base for base in live if commit.kind == "merged" and base.kind == "full"]
+            live.append(commit)
+        for commit in set(live) - self._intact:
             if Folder(self.spark, commit.path).size() != commit.size:
                 raise OSError(f"Files in {commit.path} are missing or were changed")
-        return [commit.path for commit in commits[start:]]
+            self._intact.add(commit)
+        return live
+
+    def live_paths(self) -> list[str]:
+        """The subfolders in force."""
+        return [commit.path for commit in self.live_commits()]
 
     def current_path(self) -> str:
         """The subfolder of the newest commit. Raises if nothing has been committed."""
@@ -91,23 +109,41 @@ class Output:
         path = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}-{label or 'unlabelled'}"
         write(path)
         folder = Folder(self.spark, path)
-        folder.touch(f"{MARKER}-{folder.size()}")
+        done = Commit(number, kind, label or "unlabelled", path, folder.size())
+        folder.touch(f"{MARKER}-{done.size}")
+        self._own_log = [*commits, done]
+        self._intact.add(done)
 
 
 class Table(Output):
-    """A Parquet table that is replaced whole or appended to."""
+    """A Parquet table that is replaced whole or appended to.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    `section` is SQL for an integer by which rows go to separate folders, to be read selectively.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, section: str | None = None
+    ):
         super().__init__(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.section = section
 
-    def read(self) -> DataFrame:
-        """The rows in force; none before the first commit."""
-        return self._scan(self.live_paths())
+    def read(self, sections: Sections = None) -> DataFrame:
+        """The rows in force, of all sections or of some; none before the first commit."""
+        return self._scan(self.live_paths(), sections)
 
-    def read_commit(self, label: str) -> DataFrame:
+    def read_commit(self, label: str, sections: Sections = None) -> DataFrame:
         """The rows that the write with this label brought."""
-        return self._scan([commit.path for commit in self.commits() if commit.label == label])
+        paths = [commit.path for commit in self.commits() if commit.label == label]
+        return self._scan(paths, sections)
+
+    def sections_of(self, commit: Commit) -> list[int]:
+        """The sections in which a commit has rows, ascending."""
+        return sorted(self._section_folders(commit.path))
+
+    def sections_for(self, rows: DataFrame) -> list[int]:
+        """The sections that `rows` belong in."""
+        return [section for (section,) in rows.selectExpr(self.section).distinct().collect()]
 
     def replace(
         self,
@@ -139,20 +175,46 @@ class Table(Output):
         """Add those of `rows` whose key the table does not hold yet."""
         self.append(rows.join(self.read(), list(key), "left_anti"), label)
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        rows.select(*self.schema.names).write.parquet(path)
+    def fold(self, resolve: Step = lambda rows: rows) -> None:
+        """Merge the appended commits into one, if more than `MAX_LIVE_COMMITS` are in force.
+
+        The whole table is rewritten, through `resolve`, only once they outweigh its full commit.
+        """
+        live = self.live_commits()
+        if len(live) <= MAX_LIVE_COMMITS:
+            return
+        appended = [commit for commit in live if commit.kind != "full"]
+        if 2 * sum(commit.size for commit in appended) >= sum(commit.size for commit in live):
+            self.replace(resolve(self.read()))
+        else:
+            rows = self._scan([commit.path for commit in appended])
+            self.commit(lambda path: self._write(rows, path), None, "merged")
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows = rows.select(*self.schema.names)
+        if self.section:
+            rows.withColumn(SECTION, F.expr(self.section)).write.parquet(path, partitionBy=SECTION)
+        else:
+            rows.write.parquet(path)
+
+    def _scan(self, paths: Sequence[str], sections: Sections = None) -> DataFrame:
+        if sections is not None:
+            folders = map(self._section_folders, paths)
+            paths = [found[one] for found in folders for one in sections if one in found]
         if not paths:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _section_folders(self, path: str) -> dict[int, str]:
+        folders = Folder(self.spark, path).glob(f"{SECTION}=*")
+        return {int(folder.rpartition("=")[2]): folder for folder in folders}
 
 
 class KeyedTable:
     """A table with one row per key, in which an upsert writes only the rows that it brings.
 
     The row in force is the one that is greatest in the `version` columns, and among equals the
-    last one written. Upserts are folded into one full commit once `MAX_UPSERTS` have piled up.
+    last one written. A `section` must follow from the key.
     """
 
     def __init__(
@@ -162,8 +224,9 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         version: Sequence[str] = (),
+        section: str | None = None,
     ):
-        self.log = Table(spark, path, f"{schema}, _sequence int, _present boolean")
+        self.log = Table(spark, path, f"{schema}, _sequence int, _present boolean", section)
         self.key = key
         self.version = version
 
@@ -171,12 +234,9 @@ class KeyedTable:
         """Whether an upsert with this label has been committed."""
         return self.log.has(label)
 
-    def read(self, before: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(self, before: Step = lambda rows: rows, sections: Sections = None) -> DataFrame:
         """The rows in force. `before` may select or repartition keys ahead of resolving them."""
-        rows = before(self.log.read()) if before else self.log.read()
-        if any(commit.kind == "delta" for commit in self.log.commits()[-1:]):
-            rows = dedup_latest(rows, self.key, [*self.version, "_sequence", "_present"])
-        return rows.where("_present").drop("_sequence", "_present")
+        return self._resolve(before(self.log.read(sections))).drop("_sequence", "_present")
 
     def upsert(
         self, rows: DataFrame, label: str | None = None, delete: DataFrame | None = None
@@ -192,8 +252,12 @@ class KeyedTable:
         if delete is not None:
             entries = union_records(entries, _entries(delete, commits[-1].number, present=False))
         self.log.append(entries, label)
-        if len(self.log.live_paths()) > MAX_UPSERTS:
-            self.log.replace(_entries(self.read(), 0))
+        self.log.fold(self._resolve)
+
+    def _resolve(self, entries: DataFrame) -> DataFrame:
+        if len(self.log.live_commits()) > 1:
+            entries = dedup_latest(entries, self.key, [*self.version, "_sequence", "_present"])
+        return entries.where("_present")
 
 
 def _entries(rows: DataFrame, sequence: int, present: bool = True) -> DataFrame:

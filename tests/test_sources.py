@@ -15,6 +15,7 @@ from heatboard.operators.versions import clean_bars, compact, require_unique
 from heatboard.plans.export.jobs import export_from_responses, records_json_round_trip
 from heatboard.plans.ingest.jobs import ingest_csv_bars
 from heatboard.sources import store
+from heatboard.sources.files import fingerprint
 from heatboard.sources.quotes import QUOTE_FIELDS, fetch_bars
 from heatboard.sources.record_files import parse_record_files
 from heatboard.sources.record_json import JSON_KEYS, read_records
@@ -63,7 +64,7 @@ def test_a_labelled_write_happens_once(spark, tmp_path):
 
 
 def test_upserts_and_deletes_survive_being_folded(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "MAX_UPSERTS", 2)
+    monkeypatch.setattr(store, "MAX_LIVE_COMMITS", 2)
     table = KeyedTable(spark, str(tmp_path), PAIR, ["key"])
     table.upsert(pairs(spark, (1, 1), (2, 2), (3, 3)))
     table.upsert(pairs(spark, (2, 0)), "second", delete=pairs(spark, (2, 2), (3, 3)).select("key"))
@@ -74,6 +75,28 @@ def test_upserts_and_deletes_survive_being_folded(spark, tmp_path, monkeypatch):
     assert len(table.log.live_paths()) == 1
 
 
+def test_small_upserts_are_folded_without_rewriting_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_LIVE_COMMITS", 2)
+    table = KeyedTable(spark, str(tmp_path), PAIR, ["key"], section="key % 2")
+    table.upsert(spark.range(20_000).selectExpr("int(id) key", "hash(id) value"))
+    table.upsert(pairs(spark, (1, 0)), delete=pairs(spark, (3, 3)).select("key"))
+    for value in (1, 2):
+        table.upsert(pairs(spark, (1, value)))
+    reopened = KeyedTable(spark, str(tmp_path), PAIR, ["key"])
+    assert [commit[:2] for commit in reopened.log.live_commits()] == [(1, "full"), (6, "merged")]
+    assert reopened.read(sections=[1]).where("key < 5").collect() == [(1, 2)]
+
+
+def test_a_rewrite_of_the_same_size_deep_in_a_table_changes_its_fingerprint(spark, tmp_path):
+    file = tmp_path / "day=1" / "part-0"
+    file.parent.mkdir()
+    file.write_text("old")
+    before = fingerprint(spark, str(tmp_path))
+    assert fingerprint(spark, str(tmp_path)) == before
+    file.write_text("new")
+    assert fingerprint(spark, str(tmp_path)) != before
+
+
 def test_an_older_version_never_wins_an_upsert(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIR, ["key"], version=["value"])
     table.upsert(pairs(spark, (1, 5), (2, 5)))
