@@ -12,10 +12,12 @@ from heatboard.operators.skew import top_per_group
 from heatboard.operators.versions import clean_bars, union_records, validate_records
 from heatboard.schemas import INDICATORS, SERIES_KEY
 from heatboard.sources.store import Table
-from heatboard.streaming.feed import LiveTable
+from heatboard.streaming.feed import OrderedTable
 from heatboard.streaming.tails import Tails
 from heatboard.workspace import materialize
 
+_RECORD = "record_id bigint, universe_id bigint, code string, trade_date date"
+
 
 def advancing_rows(
     batch: DataFrame, tails: DataFrame, key: Sequence[str], arrival: str
@@ -37,14 +39,15 @@ def advancing_rows(
     )
 
 
-class LiveIndicators(LiveTable):
+class LiveIndicators(OrderedTable):
     """One row per delivery: its indicators, or `is_late` if its day had already been passed."""
 
-    needs_arrival_order = True
+    arrival = "bar_id"
+    row_schema = f"bar_id bigint, {schemas.BAR}"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        delivery = f"bar_id bigint, {schemas.BAR}"
+        delivery = self.row_schema
         results = ", ".join(f"{name} double" for name in INDICATORS)
         self.tails = Tails(spark, f"{folder}/tails", delivery, ["code"], STANDARD_PERIODS.warmup)
         self.emitted = Table(
@@ -54,51 +57,47 @@ class LiveIndicators(LiveTable):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return clean_bars(stream).drop("fetched_at")
 
-    def apply(self, batch: DataFrame, label: str) -> None:
+    def advance(self, rows: DataFrame, label: str) -> None:
         if self.tails.table.has(label):
             return
-        line = advancing_rows(batch, self.tails.of(batch), ["code"], "bar_id")
+        line = advancing_rows(rows, self.tails.of(rows), ["code"], "bar_id")
         frame = materialize(with_indicators(line).select(*line.columns, *INDICATORS))
         on_time = frame.where("is_new")
-
-        # Ids rise with arrival, so this filter lets the scan skip all but the newest stored files.
-        lowest_id = batch.agg(F.min("bar_id")).first()[0]
-        recent = self.emitted.read().where(F.col("bar_id") >= lowest_id)
-        taken = union_records(on_time.select("bar_id"), recent.select("bar_id"))
-        late = batch.join(taken, "bar_id", "left_anti").distinct()
-
-        rows = union_records(on_time, late).withColumn("is_late", F.isnull("is_new"))
-        self.emitted.append(rows, label)
+        late = rows.join(on_time, "bar_id", "left_anti").distinct()
+        flagged = union_records(on_time, late).withColumn("is_late", F.isnull("is_new"))
+        self.emitted.append(flagged, label)
         self.tails.save(frame, label)
+        self.emitted.fold()
 
     def read(self) -> DataFrame:
         return self.emitted.read()
 
 
-class LiveAlerts(LiveTable):
+class LiveAlerts(OrderedTable):
     """One alert per new trading day that changes a series' status; revisions raise none."""
 
-    needs_arrival_order = True
+    arrival = "record_id"
+    row_schema = f"{_RECORD}, status string, rsi double, pct_b double"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        record = "record_id bigint, universe_id bigint, code string, trade_date date"
-        alert = f"{record}, previous_status string, status string, rsi double, pct_b double"
-        self.tails = Tails(spark, f"{folder}/tails", f"{record}, status string", SERIES_KEY, 1)
+        alert = f"{_RECORD}, previous_status string, status string, rsi double, pct_b double"
+        self.tails = Tails(spark, f"{folder}/tails", f"{_RECORD}, status string", SERIES_KEY, 1)
         self.alerts = Table(spark, f"{folder}/alerts", alert)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         records = validate_records(stream).select("record_id", *schemas.RECORD_KEY, "rsi", "pct_b")
         return records.withColumn("status", classify_status())
 
-    def apply(self, batch: DataFrame, label: str) -> None:
+    def advance(self, rows: DataFrame, label: str) -> None:
         if self.tails.table.has(label):
             return
         previous_status = F.lag("status", default=NORMAL).over(record_series())
-        line = advancing_rows(batch, self.tails.of(batch), SERIES_KEY, "record_id")
+        line = advancing_rows(rows, self.tails.of(rows), SERIES_KEY, "record_id")
         line = materialize(line.withColumn("previous_status", previous_status))
         self.alerts.append(line.where("is_new AND status != previous_status"), label)
         self.tails.save(line, label)
+        self.alerts.fold()
 
     def read(self) -> DataFrame:
         return self.alerts.read()

@@ -20,6 +20,8 @@ class LiveQuotes(LiveTable):
         self.board = Tails(spark, f"{folder}/board", TABLES["daily_bars"], ["code"], 2)
 
     def apply(self, batch: DataFrame, label: str) -> None:
+        if self.board.table.has(label):
+            return
         arrived = dedup_latest(clean_bars(batch), BAR_KEY, BAR_VERSION)
         known = self.board.of(batch).unionByName(arrived).repartition("code")
         self.board.save(dedup_latest(known, BAR_KEY, BAR_VERSION), label)

@@ -1,18 +1,21 @@
 """Running a stream into stored tables, and following an input table as a stream."""
 
+import hashlib
 import math
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from heatboard import schemas
-from heatboard.sources.files import Folder
+from heatboard.sources.files import FILE_LIST, Folder, list_files
 from heatboard.sources.store import Table
-from heatboard.sources.tables import read_table, table_path
+from heatboard.sources.tables import table_path
 
-BACKFILL_BATCHES = 3
+BATCH_BYTES_SETTING = "spark.heatboard.batchBytes"
+BATCH_BYTES = 64 << 30
+BATCH_ROWS_SETTING = "spark.heatboard.batchRows"
+BATCH_ROWS = 4_000_000_000
 
 # By default a file stream silently skips a new file that is dated a week before the newest one.
 ANY_AGE = "36500d"
@@ -22,16 +25,19 @@ class LiveTable:
     """A result that is stored in `folder` and brought up to date after every micro-batch.
 
     Spark hands a batch over again after a failure. Every write carries the batch's label, so the
-    writes that had finished are skipped and the others are made up.
+    writes that had finished are skipped and the others are made up. A row that comes again in a
+    later batch changes nothing.
     """
 
     output_mode = "append"
-    needs_arrival_order = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.checkpoint = f"{folder}/checkpoint"
+
+    def source_options(self) -> dict[str, str]:
+        """How a file stream is to be cut into batches for this table."""
+        return {"maxBytesPerTrigger": self.spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES))}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs on the stream itself."""
@@ -45,60 +51,99 @@ class LiveTable:
         """The result as of the last finished batch."""
         raise NotImplementedError
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """A writer that feeds `stream` into this table; give it a trigger and start it."""
+    def writer(self, stream: DataFrame, source: str = "batch") -> DataStreamWriter:
+        """A writer that feeds `stream` into this table; give it a trigger and start it.
+
+        Each `source` name has a checkpoint of its own.
+        """
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.checkpoint)
-            .foreachBatch(lambda batch, number: self.apply(batch, f"batch-{number}"))
+            .option("checkpointLocation", f"{self.folder}/checkpoints/{source}")
+            .foreachBatch(lambda batch, number: self.apply(batch, f"{source}-{number}"))
         )
 
 
-def follow(
-    live: LiveTable, data_dir: str, table: str, n_batches: int = BACKFILL_BATCHES
-) -> DataFrame:
-    """Stream the rows of an input table that `live` has not seen yet, and return its result.
+class OrderedTable(LiveTable):
+    """A result that needs its rows in the order of their `arrival` id, which files do not keep.
 
-    The first call works off the backlog in `n_batches` batches. A table of many files is streamed
-    where it lies. One that has too few, or whose rows are needed in order, goes through an inbox.
+    All new files form one batch, which a single pass deals into an inbox by ranges of ids of
+    bounded size. The ranges are then taken in order. An id that was never seen and is lower than
+    one already taken raises, because what has been emitted cannot be withdrawn.
     """
-    spark, schema = live.spark, schemas.TABLES[table]
-    rows = read_table(spark, data_dir, table)
-    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
-    inbox = Table(spark, f"{live.folder}/inbox", schema)
-    n_files = len(rows.inputFiles())
-    has_inbox = Folder(spark, inbox.path).exists()
-    fits_in_place = n_files >= n_batches or Folder(spark, live.checkpoint).exists()
-
-    if fits_in_place and not (has_inbox or live.needs_arrival_order):
-        reader = reader.option("maxFilesPerTrigger", max(math.ceil(n_files / n_batches), 1))
-        _drain(live.writer(reader.parquet(table_path(data_dir, table))))
-    else:
-        # After a stop, one batch must cover whatever an unfinished copy left in the inbox.
-        for _ in _land(rows, inbox, 1 if has_inbox else n_batches):
-            _drain(live.writer(reader.parquet(f"{inbox.path}/*")))
-    return live.read()
 
+    arrival: str
+    row_schema: str
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        schema = f"{self.row_schema}, range_no int"
+        self.inbox = Table(spark, f"{folder}/inbox", schema, section="range_no")
+
+    def source_options(self) -> dict[str, str]:
+        return {}
+
+    def advance(self, rows: DataFrame, label: str) -> None:
+        """Take rows whose ids are above all earlier ones, unless this label is done already."""
+        raise NotImplementedError
 
-def _drain(writer: DataStreamWriter) -> None:
+    def apply(self, batch: DataFrame, label: str) -> None:
+        self._work_off_inbox()
+        if not self.inbox.has(label):
+            self.inbox.append(self._new_rows_in_ranges(batch), label)
+            self._work_off_inbox()
+
+    def _work_off_inbox(self) -> None:
+        """Only the newest commit can hold ranges that a stop has left undone."""
+        for commit in self.inbox.commits()[-1:]:
+            for range_no in self.inbox.sections_of(commit) if commit.kind == "delta" else ():
+                rows = self.inbox.read_commit(commit.label, [range_no]).drop("range_no")
+                self.advance(rows, f"{commit.label}.{range_no}")
+        self.inbox.fold()
+
+    def _new_rows_in_ranges(self, batch: DataFrame) -> DataFrame:
+        arrival = F.col(self.arrival)
+        lowest, n_rows = batch.agg(F.min(arrival), F.count("*")).first()
+        taken = self.inbox.read().select(arrival).where(arrival >= F.lit(lowest))
+        reached = taken.agg(F.max(arrival)).first()[0]
+        if reached is not None:
+            stray = batch.where(arrival <= reached).join(taken, self.arrival, "left_anti").first()
+            if stray:
+                raise ValueError(
+                    f"{self.arrival} {stray[self.arrival]} came after {reached} had been taken; "
+                    "run the job into a new folder to include it"
+                )
+            batch = batch.where(arrival > reached)
+        n_ranges = math.ceil(n_rows / int(self.spark.conf.get(BATCH_ROWS_SETTING, str(BATCH_ROWS))))
+        levels = [step / n_ranges for step in range(1, n_ranges)]
+        cuts = levels and batch.agg(F.percentile_approx(arrival, levels)).first()[0]
+        passed = F.filter(F.lit(cuts or []).cast("array<bigint>"), lambda cut: cut < arrival)
+        return batch.withColumn("range_no", F.size(passed))
+
+
+def follow(live: LiveTable, data_dir: str, table: str) -> DataFrame:
+    """Stream, where they lie, the files of an input table that `live` has not seen yet."""
+    spark, path = live.spark, table_path(data_dir, table)
+    reader = spark.readStream.schema(schemas.TABLES[table])
+    # A file stream takes a folder or a pattern, so a single file is named as a pattern.
+    pattern = f"{path[:-1]}[{path[-1]}]" if Folder(spark, path).is_file() else path
+    stream = reader.options(maxFileAge=ANY_AGE, **live.source_options()).parquet(pattern)
+    writer = live.writer(stream, _source_name(live, path))
     writer.trigger(availableNow=True).start().awaitTermination()
+    return live.read()
 
 
-def _land(rows: DataFrame, inbox: Table, n_batches: int) -> Iterator[None]:
-    """Copy the new rows to the inbox in even ranges of their first column, the arrival id.
+def _source_name(live: LiveTable, path: str) -> str:
+    """A name for the table at `path` that changes whenever one of its known files is rewritten.
 
-    Pauses whenever the inbox may hold rows that have not been processed.
+    Spark tracks progress by file name and would overlook the new content. Under a new name the
+    table is streamed again, and the rows that were there before change nothing.
     """
-    arrival = F.col(rows.columns[0])
-    landed = max((int(commit.label) for commit in inbox.commits()), default=None)
-    waiting = rows if landed is None else rows.where(arrival > landed)
-    levels = [step / n_batches for step in range(1, n_batches + 1)]
-    cuts, last = waiting.agg(F.percentile_approx(arrival, levels, 100), F.max(arrival)).first()
-    if last is not None:
-        for cut in sorted({*(min(cut, last) for cut in cuts[:-1]), last}):
-            inbox.append(waiting.where(arrival <= cut), str(cut))
-            waiting = rows.where(arrival > cut)
-            yield
-    elif landed is not None:
-        yield
+    table = hashlib.sha256(path.encode()).hexdigest()[:12]
+    known = Table(live.spark, f"{live.folder}/sources/{table}", FILE_LIST)
+    files, commits, edition = list_files(live.spark, path), known.commits(), 0
+    if commits:
+        rewritten = files.join(known.read(), "path", "left_semi").subtract(known.read())
+        edition = int(commits[-1].label.split(".")[0]) + (not rewritten.isEmpty())
+    known.replace(files, f"{edition}.{len(commits)}")
+    return f"{table}.{edition}"

@@ -31,7 +31,8 @@ class LiveSummary(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.ledger = Table(spark, f"{folder}/ledger", self.ledger_schema)
+        month = f"year({self.day}) * 100 + month({self.day})"
+        self.ledger = Table(spark, f"{folder}/ledger", self.ledger_schema, section=month)
         self.figures = KeyedTable(spark, f"{folder}/figures", self.figure_schema, self.key)
 
     def summarise(self, rows: DataFrame) -> DataFrame:
@@ -39,15 +40,18 @@ class LiveSummary(LiveTable):
         raise NotImplementedError
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.ledger.append(batch.sortWithinPartitions(self.day), label)
+        if self.figures.has(label):
+            return
+        self.ledger.append(batch.hint("rebalance", self.day), label)
         arrived = self.ledger.read_commit(label)
-        # As literals, the batch's calendar days let the scan skip the rest of the ledger.
-        days = [day for (day,) in arrived.select(self.day).distinct().collect()]
-        rows = self.ledger.read().where(F.col(self.day).isin(days))
+        # The batch's calendar days choose the ledger's months, and within them its row groups.
+        months = dict(arrived.selectExpr(self.day, self.ledger.section).distinct().collect())
+        rows = self.ledger.read(sorted({*months.values()})).where(F.col(self.day).isin([*months]))
         if self.scope:
             touched = arrived.select(*self.scope).distinct()
             rows = salted_join(rows, touched, self.scope, rows.columns, "left_semi")
         self.figures.upsert(self.summarise(rows), label)
+        self.ledger.fold(lambda copies: copies.distinct().hint("rebalance", self.day))
 
     def read(self) -> DataFrame:
         return self.figures.read()
