@@ -101,14 +101,10 @@ def export_order() -> list[Column]:
     return [F.desc("trade_date"), F.desc("code")]
 
 
-def records_from_bars(bars: DataFrame, instruments: DataFrame, as_of: Column) -> DataFrame:
-    """Each listed code's newest complete records, from its current bars inside the lookback.
-
-    `window_start` tells a later refresh when the lookback no longer covers a record.
-    """
-    frame = with_indicators(lookback(bars, as_of))
-    newest = newest_complete(frame, bar_series(), INDICATORS)
-    return to_records(attach_names(newest, instruments), "window_start")
+def records_from_bars(bars: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Each listed code's newest complete records. Unlisted codes leave before the windows."""
+    frame = with_indicators(attach_names(bars, instruments))
+    return to_records(newest_complete(frame, bar_series(), INDICATORS))
 
 
 def daily_export(deliveries: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -117,7 +113,7 @@ def daily_export(deliveries: DataFrame, instruments: DataFrame) -> DataFrame:
     They are stamped with that run's scheduled time, so that a rerun gives the same export.
     """
     as_of = as_of_date(deliveries)
-    records = records_from_bars(current_bars(deliveries), instruments, as_of)
+    records = records_from_bars(current_bars(lookback(deliveries, as_of)), instruments)
     stamp = as_of.cast("timestamp_ntz") + F.lit(RUN_TIME)
     return records.withColumn("updated_at", stamp).select(*RECORD_FIELDS)
 

@@ -2,122 +2,157 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatboard.operators.export import RECORDS_PER_CODE, horizon, lookback, records_from_bars
+from heatboard.functions.rolling import throughout
+from heatboard.operators.export import (
+    RECORDS_PER_CODE,
+    as_of_date,
+    attach_names,
+    horizon,
+    lookback,
+    newest_complete,
+    to_records,
+)
+from heatboard.operators.indicators import bar_series, with_indicators
+from heatboard.operators.skew import split_heavy
 from heatboard.operators.versions import clean_bars, dedup_latest
-from heatboard.schemas import BAR_KEY, MEASURES
+from heatboard.schemas import BAR_KEY, INDICATORS, MEASURES
 from heatboard.workspace import materialize
 
 # An update beats every bar of the first load, whatever their stamps.
 MERGE_ORDER = ("is_update", "fetched_at", "arrival_id")
 
-
-def feed_bars(deliveries: DataFrame) -> DataFrame:
-    """The latest row per bar of `daily_bars` or of `bar_updates`, in one shape for merging."""
-    is_update = "update_id" in deliveries.columns
-    rows = deliveries.withColumnRenamed("update_id" if is_update else "bar_id", "arrival_id")
-    latest = dedup_latest(rows, BAR_KEY, ["fetched_at", "arrival_id"])
-    return clean_bars(latest).withColumn("is_update", F.lit(is_update))
+# What a refresh remembers of a code that has bars: the name under which its records are held (null
+# if it is not listed), its newest record with that record's first bar, and the oldest bar in use.
+CODE_SUMMARY = (
+    "code string, sector_name string, last_bar_date date, "
+    "newest_date date, newest_window date, oldest_window date"
+)
 
 
 class Refresh(NamedTuple):
-    """What changes in a record table: `fresh` records to insert or replace, and `stale` keys."""
+    """`fresh` records to insert or replace, `stale` keys to delete, and new code `summaries`."""
 
     fresh: DataFrame
     stale: DataFrame
+    summaries: DataFrame
 
 
-def refresh_records(
-    records: DataFrame, bars: DataFrame, arrived: DataFrame, instruments: DataFrame, as_of: Column
-) -> Refresh:
-    """The changes that make `records` equal a full export of `bars`, which now include `arrived`.
+def feed_bars(deliveries: DataFrame) -> DataFrame:
+    """The latest row per bar of `daily_bars` or of `bar_updates`, in one shape for merging."""
+    return dedup_latest(_as_feed(deliveries), BAR_KEY, MERGE_ORDER[1:])
 
-    `bars` may hold several versions of a bar, in the shape of `feed_bars`. A code that only gained
-    later bars is continued from its newest record's window. A code whose past changed is computed
-    again in full, since trimmed records may come back. Other codes can only lose records, those
-    whose window the lookback no longer covers.
-    """
-    codes = materialize(_actions(records, arrived))
-    touched = codes.where("action != 'keep'")
-    needed = (
-        lookback(bars, as_of)
-        .join(touched.select("code", "resume_at"), "code")
-        .where("resume_at IS NULL OR trade_date >= resume_at")
-    )
-    current = dedup_latest(needed.repartition("code"), BAR_KEY, MERGE_ORDER)
-    computed = materialize(records_from_bars(current, instruments, as_of))
 
-    # A held record from before the first changed bar has come out the same, and stays as it is.
-    fresh = (
-        computed.join(touched.select("code", "held_from", "changed_from"), "code")
-        .where("trade_date >= changed_from OR held_from IS NULL OR trade_date < held_from")
-        .select(*computed.columns)
-    )
-    return Refresh(fresh, _stale_keys(codes, computed, as_of))
+def plan_refresh(summaries: DataFrame, arrived: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Add to each code's summary its present name and its `action`, without reading any record.
 
-
-def _actions(records: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Per code: its `held` records, newest first, and whether to keep, continue or rebuild them."""
-    newest_first = F.sort_array(F.collect_list(F.struct("trade_date", "window_start")), asc=False)
-    held = records.groupBy("code").agg(
-        newest_first.alias("held"), F.min("trade_date").alias("held_from")
+    A code that only gained later bars is to `continue` from its newest record's window. One whose
+    past or listing changed is to `rebuild`, since trimmed records may come back. All others `keep`
+    their records, as far as the lookback still covers them.
+    """
+    changed = arrived.groupBy("code").agg(
+        F.min("trade_date").alias("changed_from"), F.max("trade_date").alias("changed_to")
     )
-    changed = arrived.groupBy("code").agg(F.min("trade_date").alias("changed_from"))
-    newest = F.get("held", 0)
-    is_later = F.col("changed_from") > newest["trade_date"]
-    action = F.when(F.isnull("changed_from"), "keep").when(is_later, "continue")
-    return held.join(changed, "code", "full").withColumns(
-        {
-            "action": action.otherwise("rebuild"),
-            "resume_at": F.when(is_later, newest["window_start"]),
-        }
+    is_relisted = ~F.equal_null("sector_name", "held_name")
+    action = (
+        F.when(is_relisted, "rebuild")
+        .when(F.isnull("changed_from"), "keep")
+        .when(F.col("changed_from") > F.col("newest_date"), "continue")
+        .otherwise("rebuild")
     )
-
-
-def _stale_keys(codes: DataFrame, computed: DataFrame, as_of: Column) -> DataFrame:
-    """The held records that expired, were pushed out, or are gone after being computed again."""
-    action, day = F.col("action"), F.col("record.trade_date")
-    # A continued code has computed its newest held record again, whose age is 0.
-    is_recomputed = (action == "rebuild") | ((action == "continue") & (F.col("age") == 0))
-    is_dropped = is_recomputed & (F.isnull("dates") | ~F.array_contains("dates", day))
-    is_pushed_out = (action == "continue") & (F.col("age") + F.size("dates") > RECORDS_PER_CODE)
-    is_expired = F.col("record.window_start") <= horizon(as_of)
-    dates = computed.groupBy("code").agg(F.collect_list("trade_date").alias("dates"))
     return (
-        codes.join(dates, "code", "left")
-        .select("code", "action", "dates", F.posexplode("held").alias("age", "record"))
-        .where(is_expired | is_pushed_out | is_dropped)
-        .select("code", day)
+        summaries.withColumnRenamed("sector_name", "held_name")
+        .join(changed, "code", "full")
+        .join(instruments.select("code", "sector_name"), "code", "left")
+        .withColumn("last_bar_date", F.greatest("last_bar_date", "changed_to"))
+        .withColumns({"action": action, "is_relisted": is_relisted})
     )
 
 
-def record_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """One row per record that was inserted, deleted or updated, naming the updated fields."""
-    before, after = (
-        side.select(*BAR_KEY, F.struct(*MEASURES).alias(name))
-        for name, side in (("old", old), ("new", new))
-    )
-    differing = [F.when(F.col("old")[name] != F.col("new")[name], name) for name in MEASURES]
-    kind = (
-        F.when(F.isnull("old"), "insert")
-        .when(F.isnull("new"), "delete")
-        .when(F.col("old") != F.col("new"), "update")
+def due_codes(plan: DataFrame, as_of: Column) -> DataFrame:
+    """The planned codes that were touched or have a record that expires."""
+    return plan.where((F.col("action") != "keep") | (F.col("oldest_window") <= horizon(as_of)))
+
+
+def refresh_records(records: DataFrame, bars: DataFrame, due: DataFrame, as_of: Column) -> Refresh:
+    """The changes that make the `records` of the `due` codes equal a full export of `bars`.
+
+    `bars` may hold several versions of a bar, in the shape of `feed_bars`.
+    """
+    action = F.col("action")
+    resume_at = F.when(action == "continue", F.col("newest_window")).alias("resume_at")
+    touched = due.where((action != "keep") & F.isnotnull("sector_name"))
+    needed = (
+        lookback(bars, as_of)
+        .join(touched.select("code", "sector_name", resume_at), "code")
+        .where("resume_at IS NULL OR trade_date >= resume_at")
     )
-    return (
-        before.join(after, list(BAR_KEY), "full")
-        .where(kind.isNotNull())
+    current = dedup_latest(needed.repartition("code"), BAR_KEY, MERGE_ORDER)
+    exported = newest_complete(with_indicators(current), bar_series(), INDICATORS)
+    computed = _packed(to_records(exported, "window_start"), "computed", *MEASURES)
+
+    def still_stands(record: Column) -> Column:
+        is_before_resuming = (action == "continue") & (record.trade_date < F.col("newest_date"))
+        return ((action == "keep") | is_before_resuming) & (record.window_start > horizon(as_of))
+
+    def is_fresh(record: Column) -> Column:
+        is_held = F.array_contains("held.trade_date", record.trade_date)
+        return F.col("is_relisted") | (record.trade_date >= F.col("changed_from")) | ~is_held
+
+    renewed = F.arrays_zip("computed.trade_date", "computed.window_start")
+    wanted = F.slice(F.concat(renewed, F.filter("held", still_stands)), 1, RECORDS_PER_CODE)
+    codes = materialize(
+        due.join(computed, "code", "left")
+        .join(_packed(records, "held"), "code", "left")
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("computed", "held")})
+        .withColumn("wanted", wanted)
         .select(
-            *BAR_KEY,
-            kind.alias("change_kind"),
-            F.array_compact(F.array(*differing)).alias("changed_fields"),
-            F.col("old.close_price").alias("old_close"),
-            F.col("new.close_price").alias("new_close"),
-            F.col("old.rsi").alias("old_rsi"),
-            F.col("new.rsi").alias("new_rsi"),
+            "code",
+            "sector_name",
+            "last_bar_date",
+            F.get("wanted", 0).trade_date.alias("newest_date"),
+            F.get("wanted", 0).window_start.alias("newest_window"),
+            F.array_min("wanted.window_start").alias("oldest_window"),
+            F.filter("computed", is_fresh).alias("fresh"),
+            F.array_except("held.trade_date", "wanted.trade_date").alias("stale"),
         )
     )
+    return Refresh(
+        codes.select("code", "sector_name", F.inline("fresh")),
+        codes.select("code", F.explode("stale").alias("trade_date")),
+        codes.drop("fresh", "stale"),
+    )
+
+
+def pending_changes(deliveries: DataFrame, updates: DataFrame, instruments: DataFrame) -> DataFrame:
+    """One row per record that `updates` insert, delete or update, naming the updated fields.
+
+    The bars inside the lookback are shuffled once, by code. The old export is computed for codes
+    that are touched or lose bars to the lookback, and the new one only for those that are touched.
+    """
+    old_as_of = as_of_date(deliveries)
+    new_as_of = F.greatest(old_as_of, as_of_date(updates))
+    day, new_horizon = F.col("trade_date"), horizon(new_as_of)
+    feed = _as_feed(deliveries).unionByName(_as_feed(updates))
+    recent = feed.where(day > horizon(F.coalesce(old_as_of, new_as_of)))
+    thinned = split_heavy(
+        recent,
+        ["code"],
+        lambda light: light,
+        lambda heavy: dedup_latest(heavy, [*BAR_KEY, "is_update"], MERGE_ORDER[1:]),
+    )
+    sides = _old_and_new_bars(attach_names(thinned.repartition("code"), instruments), new_horizon)
+
+    series = Window.partitionBy("code", "side").orderBy("trade_date")
+    exported = newest_complete(with_indicators(sides, series), series, INDICATORS)
+    compared = exported.where(F.col("is_touched") | (F.col("window_start") <= new_horizon))
+    values = [
+        F.any_value(F.when(F.col("side") == side, F.struct(*MEASURES)), True).alias(side)
+        for side in ("old", "new")
+    ]
+    return _differences(to_records(compared, "side").groupBy(*BAR_KEY).agg(*values))
 
 
 def with_update_outcome(updates: DataFrame, first_load: DataFrame) -> DataFrame:
@@ -135,3 +170,51 @@ def with_update_outcome(updates: DataFrame, first_load: DataFrame) -> DataFrame:
         .withColumn("outcome", outcome)
         .drop("loaded")
     )
+
+
+def _as_feed(deliveries: DataFrame) -> DataFrame:
+    is_update = "update_id" in deliveries.columns
+    rows = deliveries.withColumnRenamed("update_id" if is_update else "bar_id", "arrival_id")
+    return clean_bars(rows).withColumn("is_update", F.lit(is_update))
+
+
+def _packed(records: DataFrame, name: str, *values: str) -> DataFrame:
+    entries = F.collect_list(F.struct("trade_date", "window_start", *values))
+    return records.groupBy("code").agg(F.sort_array(entries, asc=False).alias(name))
+
+
+def _old_and_new_bars(versions: DataFrame, new_horizon: Column) -> DataFrame:
+    """Each version once for every `side` on which it is the current bar and is needed."""
+    in_order = Window.partitionBy("code").orderBy("trade_date", *MERGE_ORDER)
+    day, is_update, is_touched = F.col("trade_date"), F.col("is_update"), F.col("is_touched")
+    marks = {
+        "is_last": ~F.equal_null(F.lead(day).over(in_order), day),
+        "precedes_update": F.lead(is_update, 1, False).over(in_order),
+        "is_touched": F.max(is_update).over(throughout(in_order)),
+        "first_day": F.min(day).over(throughout(in_order)),
+    }
+    is_old = ~is_update & (F.col("is_last") | F.col("precedes_update"))
+    sides = F.array(
+        F.when(is_old & (is_touched | (F.col("first_day") <= new_horizon)), "old"),
+        F.when(F.col("is_last") & is_touched & (day > new_horizon), "new"),
+    )
+    both = versions.withColumns(marks).withColumn("side", F.explode(sides))
+    return both.where(F.isnotnull("side"))
+
+
+def _differences(records: DataFrame) -> DataFrame:
+    differing = [F.when(F.col("old")[name] != F.col("new")[name], name) for name in MEASURES]
+    kind = (
+        F.when(F.isnull("old"), "insert")
+        .when(F.isnull("new"), "delete")
+        .when(F.col("old") != F.col("new"), "update")
+    )
+    return records.where(kind.isNotNull()).select(
+        *BAR_KEY,
+        kind.alias("change_kind"),
+        F.array_compact(F.array(*differing)).alias("changed_fields"),
+        F.col("old.close_price").alias("old_close"),
+        F.col("new.close_price").alias("new_close"),
+        F.col("old.rsi").alias("old_rsi"),
+        F.col("new.rsi").alias("new_rsi"),
+    )

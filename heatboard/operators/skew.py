@@ -32,18 +32,23 @@ def heavy_groups(
 
     A group is heavy if it has more than `min_rows` rows and would fill half a shuffle partition on
     its own, so there are at most two per partition. Sizes are estimated from a random probe. They
-    only choose between two ways of computing the same rows.
+    only choose between two ways of computing the same rows. A single text or integer key is named
+    by its values, so that the condition and its opposite reach the scan.
     """
     settings = rows.sparkSession.conf
     min_rows = min(min_rows, int(settings.get(MIN_HEAVY_SETTING, str(min_rows))))
     most = 2 * int(settings.get("spark.sql.shuffle.partitions"))
     fraction = min(PROBED_ROWS / min_rows, 1.0)
-    group = F.xxhash64(*by)
-    sizes = rows.select(group.alias("group")).sample(fraction, seed=0).rollup("group").count()
-    largest = dict(sizes.orderBy(F.desc("count")).take(most + 1))
+    is_plain = len(by) == 1 and dict(rows.dtypes)[by[0]] in ("string", "int", "bigint")
+    group = F.col(by[0]) if is_plain else F.xxhash64(*by)
+    probe = rows.select(F.struct(group).alias("group")).sample(fraction, seed=0)
+    largest = dict(probe.rollup("group").count().orderBy(F.desc("count")).take(most + 1))
     limit = max(min_rows * fraction, largest.pop(None, 0) / most)
-    heavy = [key for key, size in largest.items() if size > limit]
-    return group.isin(heavy) if heavy else None
+    heavy = [key for (key,), size in largest.items() if size > limit]
+    if not heavy:
+        return None
+    named = group.isin([key for key in heavy if key is not None])
+    return named | group.isNull() if None in heavy else named & group.isNotNull()
 
 
 def split_heavy(rows: DataFrame, by: Sequence[str], light: Step, heavy: Step) -> DataFrame:

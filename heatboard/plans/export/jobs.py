@@ -1,13 +1,12 @@
 """The daily export of indicator records, and its incremental refresh."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from heatboard.operators import export, refresh
 from heatboard.operators.indicators import with_indicators
-from heatboard.operators.versions import current_bars, union_records
+from heatboard.operators.versions import current_bars
 from heatboard.schemas import BAR_KEY, MEASURES, RECORD_FIELDS, RECORD_KEY
-from heatboard.sources import quotes
+from heatboard.sources.fetched_export import export_answers
 from heatboard.sources.files import fingerprint
 from heatboard.sources.record_json import read_universe_exports, write_records
 from heatboard.sources.store import Output, publish
@@ -40,11 +39,7 @@ def export_from_responses(
     out_dir = output_folder(spark, out_dir)
     responses = read_table(spark, data_dir, "quote_responses")
     instruments = read_table(spark, data_dir, "instruments")
-    answers = materialize(quotes.latest_answers(responses, instruments))
-    failures = answers.where(F.isnotnull("error_text")).select("code", "ticker", "error_text")
-    publish(failures, f"{out_dir}/errors")
-    records = materialize(export.records_from_quotes(quotes.fetched_bars(answers)))
-    write_records(records, Output(spark, f"{out_dir}/export"), tie_break=[F.desc("bar_no")])
+    records = export_answers(responses, instruments, out_dir)
     return records.select("code", "bar_no", *RECORD_FIELDS[1:])
 
 
@@ -58,6 +53,7 @@ def refresh_indicator_records(
     stored.apply(read_table(spark, data_dir, "daily_bars"), first_load)
     for label, batch in read_update_batches(spark, data_dir):
         stored.apply(batch, label)
+    stored.follow_instruments()
     return stored.read()
 
 
@@ -67,15 +63,8 @@ def refresh_change_feed(
     """List the records that the pending bar updates insert, change or delete."""
     deliveries = read_table(spark, data_dir, "daily_bars")
     instruments = read_table(spark, data_dir, "instruments")
-    loaded = materialize(refresh.feed_bars(deliveries))
-    updates = refresh.feed_bars(read_table(spark, data_dir, "bar_updates"))
-    merged = union_records(loaded, updates)
-
-    old = materialize(export.records_from_bars(loaded, instruments, export.as_of_date(deliveries)))
-    changes = refresh.refresh_records(old, merged, updates, instruments, export.as_of_date(merged))
-    affected = union_records(changes.stale, changes.fresh.select(*BAR_KEY))
-    replaced = old.join(affected, list(BAR_KEY), "left_semi")
-    feed = refresh.record_changes(replaced, changes.fresh)
+    updates = read_table(spark, data_dir, "bar_updates")
+    feed = refresh.pending_changes(deliveries, updates, instruments)
     return publish(feed, f"{output_folder(spark, out_dir)}/changes")
 
 

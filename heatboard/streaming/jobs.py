@@ -1,6 +1,6 @@
 """Jobs that follow an input table as a stream.
 
-Called again with the same `out_dir`, a job resumes from its checkpoint and takes in only the rows
+Called again with the same `out_dir`, a job resumes from its checkpoint and takes in only the files
 that have arrived since. For another source, pass any stream to the live table's `writer`.
 """
 
@@ -27,7 +27,9 @@ def stream_export_records(
     """Keep the export's records current, repairing earlier ones after late or corrected bars."""
     instruments = read_table(spark, data_dir, "instruments")
     live = LiveExport(spark, output_folder(spark, out_dir), instruments)
-    return follow(live, data_dir, "daily_bars")
+    follow(live, data_dir, "daily_bars")
+    live.follow_instruments()
+    return live.read()
 
 
 def stream_latest_quotes(

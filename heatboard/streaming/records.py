@@ -4,48 +4,75 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatboard import schemas
-from heatboard.operators.export import as_of_date, records_from_bars
-from heatboard.operators.refresh import MERGE_ORDER, feed_bars, refresh_records
+from heatboard.operators.export import as_of_date
+from heatboard.operators.refresh import (
+    CODE_SUMMARY,
+    MERGE_ORDER,
+    due_codes,
+    feed_bars,
+    plan_refresh,
+    refresh_records,
+)
 from heatboard.operators.versions import current_records, dedup_latest
 from heatboard.schemas import BAR_KEY, MEASURES, RECORD_KEY
 from heatboard.sources.record_files import accepted_records, parse_record_files, rejected_files
 from heatboard.sources.store import KeyedTable, Table
 from heatboard.streaming.feed import LiveTable
-from heatboard.workspace import materialize
+from heatboard.workspace import materialize, stage
+
+CODE_SECTION = "pmod(xxhash64(code), 16)"
 
 
 class LiveExport(LiveTable):
     """Indicator records that equal a full export of all bars so far, in whatever order they came.
 
-    A batch holds rows of `daily_bars` or of `bar_updates`. Only the records that it changes are
-    written. The instrument list is taken to stay the same from batch to batch.
+    A batch holds rows of `daily_bars` or of `bar_updates`. A summary of one row per code tells
+    which codes it affects, and which were listed, delisted or renamed since. Bars and records lie
+    in sections by a hash of the code. Only the sections of those codes are read, and only the
+    records that change are written.
     """
 
     def __init__(self, spark: SparkSession, folder: str, instruments: DataFrame):
         super().__init__(spark, folder)
         measures = ", ".join(f"{name} double" for name in MEASURES)
         record = f"code string, sector_name string, trade_date date, {measures}, window_start date"
+        bar = schemas.MERGED_BAR
         self.instruments = instruments
-        self.bars = KeyedTable(spark, f"{folder}/bars", schemas.MERGED_BAR, BAR_KEY, MERGE_ORDER)
-        self.records = KeyedTable(spark, f"{folder}/records", record, BAR_KEY)
+        self.bars = KeyedTable(spark, f"{folder}/bars", bar, BAR_KEY, MERGE_ORDER, CODE_SECTION)
+        self.records = KeyedTable(spark, f"{folder}/records", record, BAR_KEY, (), CODE_SECTION)
+        self.codes = KeyedTable(spark, f"{folder}/codes", CODE_SUMMARY, ["code"])
+        self._follows_instruments = False
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        if self.records.has(label):
-            return
-        self.bars.upsert(feed_bars(batch), label)
-        bars = self.bars.log.read()
-        as_of = as_of_date(bars)
-        if len(self.bars.log.commits()) == 1:
-            self.records.upsert(records_from_bars(bars, self.instruments, as_of), label)
-            return
-        arrived = self.bars.log.read_commit(label)
-        stored = self.records.read(lambda versions: versions.repartition("code"))
-        changes = refresh_records(stored, bars, arrived, self.instruments, as_of)
-        self.records.upsert(changes.fresh, label, delete=changes.stale)
+        if not self.codes.has(label):
+            if not self.bars.has(label):
+                self.bars.upsert(feed_bars(batch), label)
+            self._refresh(self.bars.log.read_commit(label), label)
+
+    def follow_instruments(self) -> None:
+        """Bring the records in line with the instrument list, unless a batch has done that."""
+        if not self._follows_instruments:
+            self._refresh(self.bars.log.read(sections=()), None)
 
     def read(self) -> DataFrame:
         return self.records.read().drop("window_start")
 
+    def _refresh(self, arrived: DataFrame, label: str | None) -> None:
+        plan = stage(plan_refresh(self.codes.read(), arrived, self.instruments))
+        as_of = as_of_date(plan.selectExpr("last_bar_date AS trade_date"))
+        due = due_codes(plan, as_of)
+        sections = self.records.log.sections_for(due)
+        if not sections:
+            return
+        held = self.records.read(
+            lambda versions: versions.join(due, "code", "left_semi").repartition("code"), sections
+        )
+        changes = refresh_records(held, self.bars.log.read(sections), due, as_of)
+        # After a stop between these writes the first is repeated, as the list may have changed.
+        unused_label = None if self.records.has(label) else label
+        self.records.upsert(changes.fresh, unused_label, delete=changes.stale)
+        self.codes.upsert(changes.summaries, label)
+
 
 class LiveArchive(LiveTable):
     """The current record of every universe, code and date, merged from export files.

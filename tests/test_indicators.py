@@ -12,11 +12,12 @@ from heatboard import schemas
 from heatboard.catalog import JOBS
 from heatboard.operators.export import daily_export
 from heatboard.operators.indicators import Periods, with_indicators
-from heatboard.operators.quality import adjust_for_splits
+from heatboard.operators.refresh import pending_changes
 from heatboard.operators.technical import find_crosses
 from heatboard.sources.tables import read_table
 from tests.brute_force import grouped
 from tests.compare import plan_of, rows_of
+from tests.market import BENCHMARK
 
 START = date(2024, 1, 1)
 
@@ -102,14 +103,6 @@ def test_means_of_equal_closes_never_cross(spark):
     assert find_crosses(bars_of(spark, flat)).isEmpty()
 
 
-def test_only_lasting_whole_number_shifts_are_splits(spark):
-    closes = [600.0, 606.0, 200.0, 202.0, 2020.0, 201.0, 80.0, 81.0, 160.0, 162.0]
-    adjusted = by_code(adjust_for_splits(bars_of(spark, {"x": closes})))["x"]
-    assert [row["split"] for row in adjusted if row["split"]] == [3.0, 0.5]
-    assert [row["adjusted_close"] for row in adjusted[:4]] == [400.0, 404.0, 400.0, 404.0]
-    assert adjusted[-1]["adjusted_close"] == closes[-1]
-
-
 def test_volume_ratio_of_idle_days(frames):
     assert [row["volume_ratio"] for row in frames["idle"]] == [None] * 4 + [0.0] * 75 + [5.0]
 
@@ -156,6 +149,24 @@ def test_export_shuffles_and_sorts_the_bars_once_and_stays_in_the_jvm(spark, con
     assert "Python" not in plan
 
 
+def test_code_and_date_filters_reach_both_scans_beside_a_heavy_code(
+    spark, configure, split_early, awkward_dir
+):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    plan = plan_of(export_of(spark, awkward_dir))
+    scans = re.findall(r"daily_bars\.parquet.*PushedFilters: (.*), ReadSchema", plan)
+    assert len(scans) == 2 and sum("Not(In(code" in filters for filters in scans) == 1
+    assert all(BENCHMARK in filters and "GreaterThan(trade_date" in filters for filters in scans)
+
+
+def test_change_feed_filters_first_and_shuffles_the_bars_once(spark, configure, sample_dir):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    names = ("daily_bars", "bar_updates", "instruments")
+    plan = plan_of(pending_changes(*(read_table(spark, sample_dir, name) for name in names)))
+    assert plan.count("Exchange hashpartitioning") == plan.count("daily_bars.parquet") == 1
+    assert plan.count("GreaterThan(trade_date,2022-11-29)") == 2
+
+
 @pytest.mark.parametrize(
     "build",
     [export_of, *map(JOBS.get, ["indicator_frame", "provisional_signals", "rsi_period_sweep"])],

@@ -1,17 +1,20 @@
 """Stored tables end up the same whatever the stops, batch boundaries and order of arrival."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from heatboard.catalog import JOBS
 from heatboard.schemas import TABLES
-from heatboard.sources.store import Output
+from heatboard.sources.store import Output, Table
 from heatboard.sources.tables import read_table, read_update_batches, table_path
 from heatboard.streaming.arrivals import LiveIndicators
 from heatboard.streaming.boards import LiveQuotes
+from heatboard.streaming.feed import BATCH_BYTES_SETTING, BATCH_ROWS_SETTING
 from heatboard.streaming.records import LiveExport
 from heatboard.streaming.summaries import LiveBreadth, LiveCandles
 from tests.brute_force import check_job
@@ -19,43 +22,93 @@ from tests.compare import rows_of
 from tests.market import BENCHMARK, awkward_market, write_tables
 
 
+# Each stream that takes rows in any order: its input, and the table that a batch writes last.
+ORDER_FREE = {
+    "stream_export_records": ("daily_bars", "codes"),
+    "stream_latest_quotes": ("daily_bars", "board"),
+    "stream_intraday_candles": ("daily_bars", "figures"),
+    "stream_feed_health": ("daily_bars", "figures"),
+    "stream_record_files": ("record_files", "records"),
+    "stream_status_panel": ("archived_records", "panel"),
+    "stream_market_breadth": ("archived_records", "figures"),
+}
+
+
+def split_by_id(data_dir: str, table: str, n_parts: int) -> list:
+    """The rows of a table in parts whose ids interleave."""
+    rows = pq.read_table(table_path(data_dir, table))
+    rows = rows.sort_by(rows.column_names[0])
+    return [rows[part::n_parts] for part in range(n_parts)]
+
+
+@pytest.fixture
+def data_dir(awkward_dir, tmp_path) -> str:
+    """A folder that holds only the instruments so far."""
+    (tmp_path / "data").mkdir()
+    shutil.copy(table_path(awkward_dir, "instruments"), tmp_path / "data")
+    return str(tmp_path / "data")
+
+
 @pytest.mark.parametrize(
     ("name", "table"),
     [
         ("stream_indicators", "tails"),
         ("stream_status_alerts", "tails"),
-        ("stream_status_panel", "panel"),
-        ("stream_feed_health", "figures"),
-        ("stream_record_files", "records"),
         ("refresh_indicator_records", "records"),
         ("upsert_bar_updates", "bars"),
         ("merge_record_feeds", "records"),
     ],
 )
 def test_resuming_after_a_stop_inside_a_batch(
-    spark, awkward_dir, tmp_path, stop_before, name, table
+    spark, awkward_dir, tmp_path, configure, stop_before, name, table
 ):
+    configure(BATCH_ROWS_SETTING, "1500")
     with stop_before(table, write_no=2):
         JOBS[name](spark, awkward_dir, str(tmp_path))
     check_job(name, rows_of(JOBS[name](spark, awkward_dir, str(tmp_path))), awkward_dir)
 
 
+@pytest.mark.parametrize("name", ORDER_FREE)
+def test_many_files_with_a_stop_inside_a_batch_and_lower_ids_afterwards(
+    spark, awkward_dir, data_dir, tmp_path, configure, stop_before, name
+):
+    configure(BATCH_BYTES_SETTING, "1")
+    (table, last_written), out = ORDER_FREE[name], tmp_path / "out"
+    *early, late = split_by_id(awkward_dir, table, 3)
+    for rows in early:
+        pq.write_to_dataset(rows, table_path(data_dir, table))
+    with stop_before(last_written, write_no=2):
+        JOBS[name](spark, data_dir, str(out))
+    pq.write_to_dataset(late, table_path(data_dir, table))
+    check_job(name, rows_of(JOBS[name](spark, data_dir, str(out))), awkward_dir)
+    assert len(Output(spark, f"{out}/{last_written}").commits()) == 3
+    assert not (out / "inbox").exists()
+
+
+@pytest.mark.parametrize("name", ORDER_FREE)
+def test_one_file_that_is_rewritten_with_lower_ids(spark, awkward_dir, data_dir, tmp_path, name):
+    table, out = ORDER_FREE[name][0], f"{tmp_path}/out"
+    pq.write_table(split_by_id(awkward_dir, table, 2)[1], table_path(data_dir, table))
+    JOBS[name](spark, data_dir, out)
+    shutil.copy(table_path(awkward_dir, table), data_dir)
+    check_job(name, rows_of(JOBS[name](spark, data_dir, out)), awkward_dir)
+
+
 def test_a_later_run_takes_only_what_arrived_since(spark, awkward_dir, tmp_path):
     name, out = "stream_status_alerts", f"{tmp_path}/out"
     arrived = sorted(awkward_market()["archived_records"], key=lambda row: row[0])[:900]
     JOBS[name](spark, write_tables(tmp_path / "earlier", {"archived_records": arrived}), out)
     for _ in range(2):
         check_job(name, rows_of(JOBS[name](spark, awkward_dir, out)), awkward_dir)
-    assert len(Output(spark, f"{out}/alerts").commits()) == 4
+    assert len(Output(spark, f"{out}/alerts").commits()) == 2
 
 
-def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_dir, tmp_path):
-    name, out = "stream_latest_quotes", tmp_path / "out"
-    bars = read_table(spark, awkward_dir, "daily_bars")
-    for arrived in (bars.where("volume > 1000"), bars.where("volume IS NULL OR volume <= 1000")):
-        arrived.repartition(3).write.mode("append").parquet(table_path(str(tmp_path), "daily_bars"))
-        check_job(name, rows_of(JOBS[name](spark, str(tmp_path), str(out))), str(tmp_path))
-    assert len(Output(spark, f"{out}/board").commits()) == 5 and not (out / "inbox").exists()
+def test_an_ordered_stream_refuses_an_unseen_lower_id(spark, awkward_dir, data_dir, tmp_path):
+    job, table, out = JOBS["stream_status_alerts"], "archived_records", f"{tmp_path}/out"
+    pq.write_table(split_by_id(awkward_dir, table, 2)[1], table_path(data_dir, table))
+    job(spark, data_dir, out)
+    with pytest.raises(StreamingQueryException, match="had been taken"):
+        job(spark, awkward_dir, out)
 
 
 def feed(live, data_dir: str, table: str, inbox: Path, shuffle: bool):
@@ -106,3 +159,38 @@ def test_records_are_repaired_when_bars_come_in_any_order(spark, awkward_dir, tm
     live = LiveExport(spark, f"{tmp_path}/out", read_table(spark, awkward_dir, "instruments"))
     records = feed(live, awkward_dir, "daily_bars", tmp_path / "inbox", shuffle=True)
     check_job("stream_export_records", records, awkward_dir)
+
+
+@pytest.mark.parametrize("has_new_batch", [False, True])
+def test_a_refresh_follows_the_instrument_list(spark, tmp_path, has_new_batch):
+    name, out, market = "refresh_indicator_records", f"{tmp_path}/out", awkward_market()
+    first_day = min(row[-1] for row in market["bar_updates"]).date()
+    batch = [row for row in market["bar_updates"] if has_new_batch and row[-1].date() == first_day]
+    data_dir = write_tables(tmp_path / "data", market | {"bar_updates": []})
+    JOBS[name](spark, data_dir, out)
+
+    others = [row for row in market["instruments"] if row[0] not in ("0042", BENCHMARK)]
+    listed = [*others, (BENCHMARK, "renamed", 1), ("unlisted", "now listed", 1)]
+    changed = write_tables(tmp_path / "changed", {"instruments": listed, "bar_updates": batch})
+    for table in ("instruments", "bar_updates"):
+        shutil.copy(table_path(changed, table), data_dir)
+    check_job(name, rows_of(JOBS[name](spark, data_dir, out)), data_dir)
+
+
+def test_an_update_of_one_code_reads_a_small_part_of_the_tables(
+    spark, crowded_dir, tmp_path, monkeypatch
+):
+    live = LiveExport(spark, str(tmp_path), read_table(spark, crowded_dir, "instruments"))
+    bars = read_table(spark, crowded_dir, "daily_bars")
+    live.apply(bars, "first")
+    stored = {*live.bars.log.read().inputFiles(), *live.records.log.read().inputFiles()}
+    scan, opened = Table._scan, set()
+
+    def watched_scan(*arguments):
+        rows = scan(*arguments)
+        opened.update(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Table, "_scan", watched_scan)
+    live.apply(bars.where("code = '7'").withColumnRenamed("bar_id", "update_id"), "second")
+    assert 0 < len(opened & stored) <= len(stored) / 8
