@@ -3,13 +3,16 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatboard.functions.numeric import price_return
-from heatboard.functions.signals import classify_status
+from heatboard.functions.rolling import forward_fill, so_far
+from heatboard.functions.signals import NORMAL, UNDERVALUED, classify_status
 from heatboard.operators.indicators import record_series
 from heatboard.operators.skew import exact_median
+from heatboard.operators.timeline import with_universe_axis
+from heatboard.schemas import SERIES_KEY
 from heatboard.workspace import materialize
 
 
@@ -94,3 +97,63 @@ def sweep_thresholds(
             F.try_divide(fired("total_return"), fired("cases")).alias("mean_return"),
         )
     )
+
+
+def with_accounts(records: DataFrame) -> DataFrame:
+    """Trade each series of positive closes from cash 1, one record after each signal.
+
+    `undervalued` invests everything and `overheated` sells it. Adds `is_invested` after the record,
+    its `trade` (1 buys, -1 sells), the account's `worth`, and `held`, that of buying and holding.
+    """
+    series, close, trade = record_series(), F.col("close_price"), F.col("trade")
+    last_signal = forward_fill(F.nullif(classify_status(), F.lit(NORMAL)), series)
+    is_invested, was_invested = (F.lag("wants", back, False).over(series) for back in (1, 2))
+    gain = close / F.col("bought_at")
+    cash = F.product(F.when(trade < 0, gain).otherwise(1.0)).over(so_far(series))
+    return (
+        records.withColumn("wants", F.equal_null(last_signal, F.lit(UNDERVALUED)))
+        .withColumn("is_invested", is_invested)
+        .withColumn("trade", is_invested.cast("int") - was_invested.cast("int"))
+        .withColumn("bought_at", forward_fill(F.when(trade > 0, close), series))
+        .withColumn("worth", cash * F.when(F.col("is_invested"), gain).otherwise(1.0))
+        .withColumn("held", close / F.first(close).over(so_far(series)))
+        .drop("wants", "bought_at")
+    )
+
+
+def backtest_signals(records: DataFrame) -> DataFrame:
+    """Per universe and date: its trades, and the mean worth of trading and of holding its series.
+
+    An account keeps its worth over its gaps, and is worth 1 before its first record. Worths are
+    summed anew for each date, so that one absurd price cannot spoil the dates after it.
+    """
+    state = F.struct("trade_date", "next_date", "trade", "is_invested", "worth", "held")
+    accounts = (
+        with_accounts(records.where(F.col("close_price") > 0))
+        .withColumn("next_date", F.lead("trade_date").over(record_series()))
+        .groupBy(*SERIES_KEY)
+        .agg(F.collect_list(state).alias("states"))
+    )
+    start, end = (F.array_position("axis", F.col(name)) for name in ("trade_date", "next_date"))
+    days_in_force = F.slice("axis", start, F.coalesce(end, F.size("axis") + 1) - start)
+    traded = F.when(F.col("day") == F.col("trade_date"), F.col("trade"))
+    n_series = F.max("n_begun").over(Window.partitionBy("universe_id"))
+    means = [
+        ((F.col(total) + (n_series - F.col("n_begun"))) / n_series).alias(name)
+        for total, name in (("worth", "equity"), ("held", "hold_equity"))
+    ]
+    return (
+        with_universe_axis(accounts, "states.trade_date")
+        .select("universe_id", "axis", F.inline("states"))
+        .withColumn("day", F.explode(days_in_force))
+        .groupBy("universe_id", "day")
+        .agg(
+            F.count_if(traded > 0).alias("n_buys"),
+            F.count_if(traded < 0).alias("n_sells"),
+            F.count_if("is_invested").alias("n_invested"),
+            F.count("*").alias("n_begun"),
+            *(F.sum(total).alias(total) for total in ("worth", "held")),
+        )
+        .withColumnRenamed("day", "trade_date")
+        .select("universe_id", "trade_date", "n_buys", "n_sells", "n_invested", *means)
+    )

@@ -39,3 +39,8 @@ def signal_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try a grid of overheating limits, and count how often each fires and a fall follows."""
     return backtest.sweep_thresholds(read_current_records(spark, data_dir))
+
+
+def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buy when undervalued and sell when overheated, and compare each universe with holding."""
+    return backtest.backtest_signals(read_current_records(spark, data_dir))
