@@ -1,43 +1,32 @@
-"""Reports as self-contained HTML pages, put together by Spark's string functions.
+"""Report sheets as self-contained HTML pages, put together by Spark's string functions.
 
-Cards and charts are rendered one row at a time, and only then gathered into pages. A universe that
-outgrows one page continues on further sheets, so no row ever holds more than a sheet.
+A sheet holds a bounded part of its universe, so rendering is a projection that needs no shuffle.
 """
 
-from string import Formatter
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatboard.functions.dates import LABEL_PATTERN, format_date
-from heatboard.functions.numeric import as_column
 from heatboard.functions.text import escape_html, fixed_text
-from heatboard.operators.chart import series_ordinal
-from heatboard.operators.panel import with_card_texts
-from heatboard.operators.report import Report
-from heatboard.operators.skew import salted_join, with_row_number
+from heatboard.operators import figures
+from heatboard.operators.markup import each, fill
+from heatboard.operators.report import SHEET_SIZE, Report
 
-SHEET_SIZE = 500
-MISSING = "–"
-CHART_HEIGHT = 100
+# Where a sheet is found, relative to the other sheets of its page.
+SHEET_LINK = "?sheet={number}"
 
 NOTICES = {
-    "no_data": "データがありません。",
+    "no_data": "このレポートに使える価格はまだ届いていません。",
     "name_clash": "同じ日に同じ名前の銘柄があるため、レポートを作成できません。",
-    "calm": "現在、過熱圏にある業種はありません。",
+    "calm": "過熱の基準を超えた銘柄は見つかりませんでした。",
 }
 
 STYLE = (
     "body{max-width:56rem;margin:auto;padding:1rem;font:15px/1.5 system-ui,sans-serif;"
-    "color:#0b0b0b;background:#fcfcfb}"
+    "color:#0b0b0b;background:#fcfcfb}nav{display:flex;gap:1rem}"
     ".grid{display:grid;grid-template-columns:repeat(auto-fill,minmax(13rem,1fr));gap:.75rem}"
-    "article,figure{margin:0;padding:.75rem;border:1px solid #e1e0d9;border-radius:.5rem;"
-    "overflow-wrap:anywhere}"
+    "article{padding:.75rem;border:1px solid #e1e0d9;border-radius:.5rem;overflow-wrap:anywhere}"
     "article h3,article p{margin:0}article b{font-size:1.4rem}article strong{float:right}"
     "small,.note{color:#52514e}"
-    "svg{display:block;width:100%;height:6rem;margin:.5rem 0;overflow:visible}"
-    "svg *{fill:none;vector-effect:non-scaling-stroke}line{stroke:#c3c2b7}"
-    "polyline{stroke:#2a78d6;stroke-width:2;stroke-linejoin:round;stroke-linecap:round}"
 )
 PAGE = (
     '<!DOCTYPE html><html lang="ja"><head><meta charset="utf-8"/>'
@@ -45,11 +34,11 @@ PAGE = (
     "<style>{style}</style></head><body><h1>{title}</h1>{body}</body></html>"
 )
 BODY = (
-    '<p class="note">データ更新日: {report_date}</p>'
+    '<p class="note">データ更新日: {report_date}</p>{navigation}'
     '<h2>過熱・割安パネル</h2><div class="grid">{cards}</div><p class="note">{legend}</p>'
     "<h2>過熱ランキング</h2>{ranking}"
-    '<h2>指数チャート</h2><p class="note">{first_date} の終値を 100（横線）とした推移。'
-    '縦軸はすべて共通です。</p><div class="grid">{charts}</div>'
+    '<h2>指数チャート</h2><p class="note">{first_date} の終値を 100（濃い横線）とした推移。</p>'
+    "{figures}"
 )
 LEGEND = (
     "過熱: RSI が {0.rsi_high:g} 以上、または %B が {0.band_high:g} より上。"
@@ -60,28 +49,30 @@ CARD = (
     '<p><b style="color:{change_color}">{change_text}%</b><strong>{status_label}</strong></p>'
     "<small>RSI {rsi_text} / %B {pct_b_text} / {trade_date}</small></article>"
 )
-RANKED = "<li><strong>{name}</strong> <small>指数 {index_text} / RSI {rsi_text}</small></li>"
-FIGURE = (
-    "<figure><figcaption>{name} <strong>{last}</strong></figcaption>"
-    '<svg role="img" viewBox="0 0 {width} {height}" preserveAspectRatio="none">'
-    '<title>{name}: {last}</title><line x2="{width}" y1="{base}" y2="{base}"/>'
-    '<polyline points="{points}"/></svg><small>高値 {high} / 安値 {low}</small></figure>'
+CARD_FIELDS = (
+    "code", "sector_name", "trade_date", "status_label", "card_color",
+    "change_text", "change_color", "rsi_text", "pct_b_text",
 )
+RANKED = "<li><strong>{name}</strong> <small>指数 {index_text} / RSI {rsi_text}</small></li>"
+NAVIGATION = "<nav>{previous}<b>{sheet_no} / {n_sheets}</b>{next}</nav>"
 NOTICE = '<p class="note">{}</p>'
 
-_UNIVERSE = ["universe_id"]
-_SHEET = ["universe_id", "sheet_no"]
 
+def render_pages(
+    report: Report, universes: DataFrame, sheet_size: int = SHEET_SIZE, sheet_link: str = SHEET_LINK
+) -> DataFrame:
+    """One row per universe and sheet with its `html`; a universe without a report gets a notice.
 
-def render_pages(report: Report, universes: DataFrame, sheet_size: int = SHEET_SIZE) -> DataFrame:
-    """One row per universe and sheet with its `html`; a universe without a report gets a notice."""
-    sheets = _cards(report, sheet_size).join(_charts(report, sheet_size), _SHEET, "full")
-    body = _fill(
+    Each of a universe's `n_sheets` sheets links to its neighbours by `sheet_link`.
+    """
+    body = fill(
         BODY,
-        cards=F.coalesce("cards", F.lit("")),
-        charts=F.coalesce("charts", F.lit("")),
-        legend=F.lit(LEGEND.format(report.limits)),
-        ranking=F.coalesce("ranking", _notice("calm")),
+        navigation=_navigation(sheet_link),
+        cards=each("panel", _card),
+        legend=LEGEND.format(report.limits),
+        ranking=_ranking(),
+        first_date=F.get("labels", 0),
+        figures=figures.figures(F.col("series"), F.col("labels")),
     )
     content = (
         F.when(F.col("state") == "ok", body)
@@ -89,91 +80,41 @@ def render_pages(report: Report, universes: DataFrame, sheet_size: int = SHEET_S
         .otherwise(_notice("no_data"))
     )
     title = escape_html(F.coalesce("title", F.col("universe_id").cast("string")))
+    html = fill(PAGE, title=title, style=STYLE + figures.STYLE, body=content).alias("html")
     return (
-        report.states(universes)
-        .withColumn("first_date", format_date(F.array_min("axis"), LABEL_PATTERN))
-        .join(_ranking(report), _UNIVERSE, "left")
-        .join(sheets, _UNIVERSE, "left")
-        .select(
-            "universe_id",
-            F.coalesce("sheet_no", F.lit(1)).alias("sheet_no"),
-            "page_id",
-            "state",
-            "report_date",
-            _fill(PAGE, title=title, style=F.lit(STYLE), body=content).alias("html"),
-        )
+        report.sheets(universes, sheet_size, CARD_FIELDS)
+        .withColumns(figures.scale_ends("series"))
+        .select("universe_id", "sheet_no", "n_sheets", "page_id", "state", "report_date", html)
     )
 
 
-def _cards(report: Report, sheet_size: int) -> DataFrame:
-    cards = with_row_number(with_card_texts(report.snapshot), _UNIVERSE, ["code"], "panel_no")
-    html = _fill(CARD, name=escape_html("sector_name"), code=escape_html("code"))
-    return _gather(cards, F.col("panel_no") - 1, html, sheet_size, "cards")
-
-
-def _ranking(report: Report) -> DataFrame:
-    item = _fill(
-        RANKED,
-        name=escape_html("sector_name"),
-        index_text=fixed_text("index_shown", 1),
-        rsi_text=fixed_text("rsi", 1),
-    )
-    items = report.ranking.groupBy(*_UNIVERSE).agg(_joined("rank_no", item).alias("items"))
-    return items.select(*_UNIVERSE, _fill("<ol>{items}</ol>").alias("ranking"))
+def _card(card: Column) -> Column:
+    return fill(CARD, card, name=escape_html(card["sector_name"]), code=escape_html(card["code"]))
 
 
-def _charts(report: Report, sheet_size: int) -> DataFrame:
-    """One small chart per series, all on one scale: dozens of lines in one chart cannot be read."""
-    lines = series_ordinal(report.series, _UNIVERSE).withColumns(
-        {"low": F.array_min("index_values"), "high": F.array_max("index_values")}
-    )
-    scales = lines.groupBy(*_UNIVERSE).agg(F.min("low").alias("bottom"), F.max("high").alias("top"))
-
-    def height_of(value: Column) -> Column:
-        share = F.try_divide(F.col("top") - value, F.col("top") - F.col("bottom"))
-        return F.rint(F.coalesce(share, F.lit(0.5)) * CHART_HEIGHT).try_cast("int")
-
-    def point(value: Column, at: Column) -> Column:
-        return F.when(value.isNotNull(), F.concat_ws(",", at, height_of(value)))
-
-    html = _fill(
-        FIGURE,
-        name=escape_html("sector_name"),
-        width=F.greatest(F.size("index_values") - 1, F.lit(1)),
-        height=F.lit(CHART_HEIGHT),
-        base=height_of(F.lit(100.0)),
-        points=F.array_join(F.transform("index_values", point), " "),
-        last=fixed_text(F.element_at("index_values", -1), 1),
-        high=fixed_text("high", 1),
-        low=fixed_text("low", 1),
-    )
-    scaled = salted_join(lines, scales, _UNIVERSE, ["sector_name"])
-    return _gather(scaled, F.col("series_no"), html, sheet_size, "charts")
+def _ranking() -> Column:
+    def item(entry: Column) -> Column:
+        return fill(
+            RANKED,
+            name=escape_html(entry["sector_name"]),
+            index_text=fixed_text(entry["index_value"], 1),
+            rsi_text=fixed_text(entry["rsi"], 1),
+        )
 
+    listed = fill("<ol>{items}</ol>", items=each("top", item))
+    return F.when(F.size("top") > 0, listed).otherwise(_notice("calm"))
 
-def _gather(
-    rows: DataFrame, position: Column, html: Column, sheet_size: int, name: str
-) -> DataFrame:
-    sheet_no = (F.floor(position / sheet_size) + 1).cast("int").alias("sheet_no")
-    pieces = rows.select(*_UNIVERSE, sheet_no, position.alias("position"), html.alias("html"))
-    return pieces.groupBy(*_SHEET).agg(_joined("position", F.col("html")).alias(name))
 
+def _navigation(sheet_link: str) -> Column:
+    def link(step: int, text: str) -> Column:
+        number = F.col("sheet_no") + step
+        address = escape_html(fill(sheet_link, number=number))
+        anchor = fill('<a href="{address}">{text}</a>', address=address, text=text)
+        return F.when(number.between(1, F.col("n_sheets")), anchor).otherwise("")
 
-def _joined(order: str, html: Column) -> Column:
-    pieces = F.sort_array(F.collect_list(F.struct(order, html.alias("html"))))
-    return F.array_join(pieces["html"], "")
+    links = fill(NAVIGATION, previous=link(-1, "前へ"), next=link(1, "次へ"))
+    return F.when(F.col("n_sheets") > 1, links).otherwise("")
 
 
 def _notice(kind: str) -> Column:
     return F.lit(NOTICE.format(NOTICES[kind]))
-
-
-def _fill(template: str, **values: Column) -> Column:
-    """A template with each `{field}` taken from `values`, or else from the column of that name."""
-    parts = []
-    for text, field, _, _ in Formatter().parse(template):
-        parts.append(F.lit(text))
-        if field:
-            value = as_column(values.get(field, field)).cast("string")
-            parts.append(F.coalesce(value, F.lit(MISSING)))
-    return F.concat(*parts)

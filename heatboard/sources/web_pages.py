@@ -1,15 +1,46 @@
 """Rendered pages as files, ready for whatever posts them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from heatboard.sources.store import Output
+from heatboard.sources.files import list_files
+from heatboard.sources.store import Output, Table
 
+SHEET_FOLDER = r"/universe_id=(-?\d+)/sheet_no=(\d+)/[^/]+$"
 
-def write_pages(pages: DataFrame, site: Output) -> None:
-    """Replace `site` with one `.htm` file in each `universe_id=<id>/sheet_no=<n>` folder."""
+
+def write_pages(pages: DataFrame, site: Output, keep_others: bool = False) -> None:
+    """Commit one `.htm` file in each `universe_id=<id>/sheet_no=<n>` folder.
+
+    That replaces `site`, unless earlier pages are to stay in force through `keep_others`.
+    """
     sheets = pages.select("universe_id", "sheet_no", "html")
     # Unquoted one-column CSV is plain text, and only this writer lets us name the extension.
     writer = sheets.write.partitionBy("universe_id", "sheet_no").options(
         extension="htm", quote="", escape="", sep="\x01"
     )
-    site.commit(writer.csv)
+    site.commit(writer.csv, None, "delta" if keep_others else "full")
+
+
+def queue_pages(pages: DataFrame, out_dir: str) -> DataFrame:
+    """Add the sheets to `pages`, and to `outbox` a row with all files of each report not yet in it.
+
+    Returns each sheet's `file_name`, a full path, and the JSON `post_body` that holds its HTML.
+    """
+    spark, sheet = pages.sparkSession, ["universe_id", "sheet_no"]
+    site = Output(spark, f"{out_dir}/pages")
+    write_pages(pages, site, keep_others=True)
+    filed = pages.join(_newest_files(site), sheet)
+    file_names = F.sort_array(F.collect_list(F.struct("sheet_no", "file_name")))["file_name"]
+    due = filed.groupBy("universe_id", "page_id", "report_date").agg(file_names.alias("file_names"))
+    Table(spark, f"{out_dir}/outbox", due.schema).append_new(due, ["universe_id", "report_date"])
+    post_body = F.to_json(F.struct(F.col("html").alias("content")))
+    return filed.select(*sheet, "file_name", post_body.alias("post_body"))
+
+
+def _newest_files(site: Output) -> DataFrame:
+    return list_files(site.spark, site.commits()[-1].path).select(
+        F.regexp_extract("path", SHEET_FOLDER, 1).cast("long").alias("universe_id"),
+        F.regexp_extract("path", SHEET_FOLDER, 2).cast("int").alias("sheet_no"),
+        F.col("path").alias("file_name"),
+    )

@@ -15,6 +15,8 @@ from xml.etree import ElementTree
 import numpy as np
 
 from heatboard.functions.text import PALETTE
+from heatboard.operators.figures import PLOT_HEIGHT
+from heatboard.operators.pages import NOTICES
 from heatboard.schemas import INDICATORS, MEASURES, RECORD_FIELDS, RECORD_KEY
 from heatboard.sources.record_json import JSON_KEYS
 from heatboard.statements import has_statement
@@ -271,30 +273,77 @@ def chart_payload_json(rows: Rows, data_dir: str) -> None:
         ]
 
 
-@check
-def render_report_pages(rows: Rows, data_dir: str) -> None:
+def assert_sheets_show(report: dict, sheets: dict[int, str]) -> None:
+    """Following the links from the first sheet shows the whole report."""
+
     def shown(entries: Rows) -> list[str]:
         return [re.sub(r"[\x00-\x1f]", " ", entry["sector_name"]).strip() for entry in entries]
 
-    sheets = grouped(sorted(rows, key=lambda row: row["sheet_no"]), "universe_id")
-    reports = run_statement("sector_report", data_dir)
+    def found(path: str) -> list:
+        return [element for page in pages for element in page.iterfind(f".//{path}")]
+
+    pages = [ElementTree.fromstring(sheets[1])]
+    while pages[-1].find(f".//nav/a[@href='?sheet={len(pages) + 1}']") is not None:
+        pages.append(ElementTree.fromstring(sheets[len(pages) + 1]))
+    assert len(pages) == len(sheets)
+    points = [line.get("points").split() for line in found("polyline")]
+    assert [name.text.strip() for name in found("h3")] == shown(report["panel"])
+    assert [name.text.strip() for name in found("td/span")] == shown(report["series"])
+    assert [item[0].text.strip() for item in pages[0].iter("li")] == shown(report["top"])
+    assert list(map(len, points)) == [
+        sum(value is not None for value in line["index_values"]) for line in report["series"]
+    ]
+    assert all(0 <= int(point.split(",")[1]) <= PLOT_HEIGHT for line in points for point in line)
+    for figure in found("figure"):
+        strokes, keys = (
+            [(mark.get("stroke"), mark.get("stroke-dasharray")) for mark in figure.iter(tag)]
+            for tag in ("polyline", "path")
+        )
+        dates = [label.text for label in figure.iterfind(".//text[@class='date']")]
+        assert strokes == keys and len(set(strokes)) == len(strokes)
+        assert (dates[0], dates[-1]) == (report["labels"][0], report["labels"][-1])
+    assert (NOTICES["no_data"] in sheets[1]) == (report["state"] == "no_data")
+
+
+@check
+def render_report_pages(rows: Rows, data_dir: str) -> None:
+    sheets, reports = grouped(rows, "universe_id"), run_statement("sector_report", data_dir)
     assert len(sheets) == len(reports)
     for report in reports:
-        pages = [
-            ElementTree.fromstring(sheet["html"]) for sheet in sheets[(report["universe_id"],)]
-        ]
-        cards = [name.text.strip() for page in pages for name in page.iter("h3")]
-        captions = [name.text.strip() for page in pages for name in page.iter("figcaption")]
-        points = [line.get("points").split() for page in pages for line in page.iter("polyline")]
-        assert cards == shown(report["panel"])
-        assert captions == shown(report["series"])
-        assert [item[0].text.strip() for item in pages[0].iter("li")] == shown(report["top"])
-        assert list(map(len, points)) == [
-            sum(value is not None for value in line["index_values"]) for line in report["series"]
-        ]
-        assert all(0 <= int(point.split(",")[1]) <= 100 for line in points for point in line)
-        has_notice = "データがありません" in "".join(pages[0].itertext())
-        assert has_notice == (report["state"] == "no_data")
+        own = sheets[(report["universe_id"],)]
+        assert {sheet["n_sheets"] for sheet in own} == {len(own)}
+        assert_sheets_show(report, {sheet["sheet_no"]: sheet["html"] for sheet in own})
+
+
+@check
+def publish_daily_pages(rows: Rows, data_dir: str) -> None:
+    sheets = grouped(rows, "universe_id")
+    reports = run_statement("documents_of_responses", data_dir)
+    page_ids = {row["universe_id"]: row["page_id"] for row in run_sql("FROM universes", data_dir)}
+    fetches = grouped(run_statement("fetch_outcomes", data_dir), "universe_id")
+    assert len(sheets) == len(reports)
+    for report in reports:
+        key, state = report["universe_id"], report["state"]
+        own, statuses = sheets[(key,)], Counter(card["status"] for card in report["panel"])
+        expected = {
+            "page_id": page_ids[key],
+            "decision": "no_page" if page_ids[key] is None else {"ok": "publish"}.get(state, state),
+            "report_date": report["report_date"],
+            "n_listed": len(fetches.get((key,), [])),
+            "n_unfetched": sum(fetch["outcome"] != "ok" for fetch in fetches.get((key,), [])),
+            "n_cards": len(report["panel"]),
+            "n_overheated": statuses["overheated"],
+            "n_undervalued": statuses["undervalued"],
+            "top_codes": [entry["code"] for entry in report["top"]],
+        }
+        assert [pick(sheet, *expected) for sheet in own] == [expected] * len(own)
+        if expected["decision"] == "publish":
+            pages = {sheet["sheet_no"]: json.loads(sheet["post_body"])["content"] for sheet in own}
+            assert_sheets_show(report, pages)
+            assert len({sheet["file_name"] for sheet in own}) == len(own)
+        else:
+            (row,) = own
+            assert (row["sheet_no"], row["file_name"], row["post_body"]) == (0, None, None)
 
 
 @check

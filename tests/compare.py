@@ -6,8 +6,9 @@ from io import StringIO
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from heatboard.sources.store import Output
 from heatboard.statements import statement
 
 
@@ -16,6 +17,11 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def stored_rows(spark: SparkSession, path: Path) -> list[dict]:
+    """The rows in force of a table that a job has written."""
+    return rows_of(spark.read.parquet(*Output(spark, str(path)).live_paths()))
+
+
 def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     """What `explain` prints."""
     with redirect_stdout(StringIO()) as printed:

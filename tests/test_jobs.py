@@ -44,6 +44,9 @@ def test_job_on_sample_tables(spark, sample_dir, name):
         "overheat_forecast",
         "indicator_regimes",
         "stream_indicators",
+        "refresh_indicator_records",
+        "publish_daily_pages",
+        "signal_backtest",
     ],
 )
 def test_job_on_empty_tables(spark, empty_dir, name):
@@ -63,6 +66,7 @@ def test_job_on_empty_tables(spark, empty_dir, name):
         "calendar_gaps",
         "trailing_returns",
         "signal_forward_returns",
+        "refresh_change_feed",
     ],
 )
 def test_splitting_heavy_groups_changes_no_row(spark, awkward_dir, split_early, name):
@@ -77,6 +81,7 @@ def test_splitting_heavy_groups_changes_no_row(spark, awkward_dir, split_early,
         "chart_payload_json",
         "top_three_history",
         "sector_rotation",
+        "signal_backtest",
         "correlation_spanning_tree",
     ],
 )

@@ -12,8 +12,8 @@ from heatboard.operators.versions import current_records, validate_records
 from heatboard.plans.report import jobs
 from heatboard.sources.store import Output
 from heatboard.sources.tables import read_current_records, read_table
-from tests.brute_force import check_job
-from tests.compare import assert_same_rows, rows_of
+from tests.brute_force import check_job, grouped
+from tests.compare import assert_same_rows, rows_of, run_statement, stored_rows
 from tests.market import awkward_market, write_tables
 
 DAYS = (date(2024, 1, 4), date(2024, 1, 5), date(2024, 1, 9))
@@ -61,10 +61,6 @@ def stored_files(spark, path: Path, pattern: str) -> list[Path]:
     return sorted(Path(Output(spark, str(path)).current_path()).rglob(pattern))
 
 
-def stored_rows(spark, path: Path) -> list[dict]:
-    return rows_of(spark.read.parquet(*Output(spark, str(path)).live_paths()))
-
-
 def test_panel_is_in_code_order(documents):
     statuses = [card["status"] for card in documents[0]["panel"]]
     assert statuses == ["overheated"] * 5 + ["normal", "undervalued", "normal"]
@@ -131,6 +127,20 @@ def test_a_large_universe_continues_on_further_sheets(spark, awkward_dir):
     check_job("render_report_pages", pages, awkward_dir)
 
 
+def test_sheets_bound_a_dominant_universe_and_lose_nothing(spark, crowded_dir, split_early):
+    universes = read_table(spark, crowded_dir, "universes").select("universe_id")
+    sheets = Report(read_current_records(spark, crowded_dir)).sheets(universes, size=4)
+    rows, joined = rows_of(sheets.sort("sheet_no")), []
+    assert max(len(row[part]) for row in rows for part in ("panel", "series")) == 4
+    assert max(row["n_sheets"] for row in rows) > 5
+    for own in grouped(rows, "universe_id").values():
+        numbers = [(sheet.pop("sheet_no"), sheet.pop("n_sheets")) for sheet in own]
+        assert numbers == [(at + 1, len(own)) for at in range(len(own))]
+        whole = {part: sum((sheet[part] for sheet in own), []) for part in ("panel", "series")}
+        joined.append(own[-1] | whole)
+    assert_same_rows(joined, run_statement("sector_report", crowded_dir))
+
+
 def test_daily_run_over_several_days(spark, awkward_dir, tmp_path, stop_before):
     out = tmp_path / "out"
     with stop_before("ranking"):
