@@ -1,35 +1,15 @@
 """Run one job: `python -m heatboard daily_run --data TABLES --out OUTPUT`."""
 
-import argparse
-import inspect
 from collections.abc import Sequence
 
 from heatboard.catalog import JOBS
-from heatboard.session import build_session
-from heatboard.sources.store import publish
+from heatboard.command_line import run_job
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run a job, store its result under `<out>/<job>/result` and show the first rows."""
-    listing = [
-        f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()
-    ]
-    parser = argparse.ArgumentParser(
-        prog="heatboard",
-        description="Turn daily price bars into indicators, statuses and sector reports.",
-        epilog="\n".join(["jobs:", *listing]),
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-    )
-    parser.add_argument("job", choices=JOBS, metavar="job", help="one of the jobs below")
-    parser.add_argument("--data", required=True, help="folder of the input tables")
-    parser.add_argument("--out", required=True, help="folder for outputs; reuse it to resume")
-    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    options = parser.parse_args(arguments)
-
-    job, out_dir = JOBS[options.job], f"{options.out}/{options.job}"
-    stores = {"out_dir": out_dir} if "out_dir" in inspect.signature(job).parameters else {}
-    result = job(build_session(options.master), options.data, **stores)
-    publish(result, f"{out_dir}/result").show()
+    """Run one of the market jobs."""
+    description = "Turn daily price bars into indicators, statuses and sector reports."
+    run_job("heatboard", description, JOBS, arguments)
 
 
 if __name__ == "__main__":
