@@ -7,8 +7,9 @@ import re
 from pyspark.sql import functions as F
 
 from heatboard.llm import jobs
+from heatboard.llm.__main__ import main
 from heatboard.llm.personal_data import find_personal_data, redact
-from tests.compare import plan_of, rows_of
+from tests.compare import plan_of, rows_of, stored_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, document, frame, write_corpus
 
 PATTERNS = {
@@ -102,3 +103,9 @@ def test_hostile_long_texts(spark):
 
 def test_empty_table(spark, no_corpus_dir):
     assert rows_of(jobs.personal_data_report(spark, no_corpus_dir)) == []
+
+
+def test_command_line_stores_the_report(spark, corpus, corpus_dir, tmp_path):
+    main(["personal_data_report", "--data", corpus_dir, "--out", str(tmp_path)])
+    stored = stored_rows(spark, tmp_path / "personal_data_report" / "result")
+    assert [row["spans"] for row in stored] == [""] * len(corpus["documents"])
