@@ -1,11 +1,12 @@
 """Column expressions and joins that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatboard.operators.skew import broadcast_if_few
+from heatboard.operators.skew import MAX_BROADCAST_ROWS, broadcast_if_few, salted_join
+from heatboard.workspace import stage
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_BROADCAST_IDS = 1_000_000
@@ -31,6 +32,23 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+class Lookup:
+    """A stored table of one narrow row per group, for joining onto rows of which one group is hot.
+
+    It is broadcast if its count shows it to be small. Otherwise heavy groups are salted.
+    """
+
+    def __init__(self, per_group: DataFrame, by: Sequence[str]):
+        self.rows, self.by = stage(per_group), list(by)
+        self.size = self.rows.count()
+
+    def onto(self, rows: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+        """Join `rows`, in which the column `spread_by` varies within a group, with this table."""
+        if self.size <= MAX_BROADCAST_ROWS:
+            return rows.join(F.broadcast(self.rows), self.by, how)
+        return salted_join(rows, self.rows, self.by, [spread_by], how)
+
+
 def only_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of `docs` whose `doc_id` is in `chosen`."""
     return _filter_by_ids(docs, chosen, "left_semi")

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatboard.llm.batches import byte_offsets, run_starts
-from heatboard.operators.skew import broadcast_if_few, top_per_group
+from heatboard.llm.columns import Lookup
+from heatboard.operators.skew import top_per_group
 from heatboard.workspace import stage
 
 # A member takes one place in a block, or one for each so many bytes of its payload.
@@ -36,10 +37,10 @@ def link_within_groups(members: DataFrame, test: PairTest, block_places: int) ->
     members = stage(members)
     places = F.greatest(F.octet_length("payload") / PLACE_BYTES, F.lit(1.0))
     sizes = members.groupBy("group").agg(F.ceil(F.sum(places) / block_places).alias("n_blocks"))
-    crowded = broadcast_if_few(sizes.where("n_blocks > 1"))
-    sized = members.join(crowded, "group", "left").withColumn("root", F.col("doc_id"))
+    crowded = Lookup(sizes.where("n_blocks > 1"), ["group"])
+    sized = crowded.onto(members, "doc_id", "left").withColumn("root", F.col("doc_id"))
     own_blocks = sized.withColumn("tile", _block(F.coalesce("n_blocks", F.lit(1))))
-    if crowded.isEmpty():
+    if not crowded.size:
         return _span_tiles(own_blocks, F.lit(0), test).drop("group")
 
     crowds = sized.where(F.isnotnull("n_blocks"))
@@ -47,7 +48,7 @@ def link_within_groups(members: DataFrame, test: PairTest, block_places: int) ->
     visits = anchors.withColumn("tile", _each_below(F.col("n_blocks")))
     first_links = stage(_span_tiles(own_blocks.unionByName(visits), F.lit(0), test))
     roots = (
-        first_links.join(crowded, "group", "left_semi")
+        crowded.onto(first_links, "doc_id")
         .groupBy("group", "doc_id")
         .agg(F.min("root").alias("found"))
     )
@@ -68,7 +69,8 @@ def _link_outsiders(rooted: DataFrame, test: PairTest, block_places: int) -> Dat
     in_core, n_inner, n_outer = F.col("root") == F.col("core"), F.col("n_inner"), F.col("n_outer")
     block, other = F.col("block"), F.col("other")
     tiles = (
-        rooted.join(broadcast_if_few(cores.where(n_outer > 0)), "group")
+        Lookup(cores.where(n_outer > 0), ["group"])
+        .onto(rooted, "doc_id")
         .withColumn("block", F.when(in_core, n_outer + _block(n_inner)).otherwise(_block(n_outer)))
         .withColumn("other", _each_below(F.when(in_core, n_outer).otherwise(n_outer + n_inner)))
         .withColumn("tile", F.array(F.least(block, other), F.greatest(block, other)))

@@ -21,7 +21,7 @@ from heatboard.llm.batches import (
     small_slices,
     softmax,
 )
-from heatboard.llm.columns import WORD, text_or_empty
+from heatboard.llm.columns import MAX_BROADCAST_IDS, WORD, text_or_empty
 from heatboard.operators.skew import broadcast_if_few, top_per_group
 from heatboard.workspace import stage
 
@@ -162,8 +162,8 @@ def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
     usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     drawn = usable.select("lang", "text", F.xxhash64("text", "lang").alias("draw"))
     draws = top_per_group(drawn.select("lang", "draw").distinct(), ["lang"], ["draw"], per_language)
-    chosen = drawn.join(broadcast_if_few(draws.select("draw")), "draw", "left_semi")
-    return chosen.select("lang", "text").distinct()
+    chosen = broadcast_if_few(draws.select("draw"), MAX_BROADCAST_IDS)
+    return drawn.join(chosen, "draw", "left_semi").select("lang", "text").distinct()
 
 
 def _with_excerpts(examples: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatboard.functions.rolling import so_far
-from heatboard.llm.columns import WORD, null_safe_key, text_or_empty
-from heatboard.operators.skew import broadcast_if_few, with_running_total
+from heatboard.llm.columns import WORD, Lookup, null_safe_key, text_or_empty
+from heatboard.operators.skew import with_running_total
 from heatboard.workspace import stage
 
 # The leading bits of a draw cut each source into this power of two of ordered parts.
@@ -119,20 +119,14 @@ def _source_plans(sized: DataFrame, mix: Mix) -> DataFrame:
 
     before = F.col("reached") - F.col("size")
     lacking = F.col("target") - F.col("epochs") * F.col("source_size") - before
-    last_parts = (
-        parts.join(targets, "key")
-        .where((lacking > 0) & (lacking <= F.col("size")))
-        .select("key", "part", lacking.alias("lacking"))
-    )
+    running_out = parts.join(targets, "key").where((lacking > 0) & (lacking <= F.col("size")))
+    last_parts = Lookup(running_out.select("key", "part", lacking.alias("lack")), ["key", "part"])
+    brings_nearer = before + F.col("size") / 2 <= F.col("lack")
     last_draws = (
-        _reached(drawn.join(broadcast_if_few(last_parts), ["key", "part"]), "draw")
-        .join(last_parts, "key")
+        _reached(last_parts.onto(drawn, "draw"), "draw")
+        .join(last_parts.rows, "key")
         .groupBy("key", F.col("part").alias("last_part"))
-        .agg(
-            F.max(F.when(before + F.col("size") / 2 <= F.col("lacking"), F.col("draw"))).alias(
-                "last_draw"
-            )
-        )
+        .agg(F.max(F.when(brings_nearer, F.col("draw"))).alias("last_draw"))
     )
     return targets.join(last_draws, "key", "left")
 
@@ -147,7 +141,7 @@ def _reached(drawn: DataFrame, step: str) -> DataFrame:
 def _with_copies(drawn: DataFrame, plans: DataFrame) -> DataFrame:
     in_earlier_part = F.shiftright("draw", 64 - PART_BITS) < F.col("last_part")
     once_more = F.when(in_earlier_part | (F.col("draw") <= F.col("last_draw")), 1).otherwise(0)
-    planned = drawn.join(broadcast_if_few(plans), "key")
+    planned = Lookup(plans, ["key"]).onto(drawn, "draw")
     return planned.withColumn("copies", F.col("epochs") + once_more)
 
 

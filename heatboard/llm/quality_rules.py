@@ -130,7 +130,7 @@ def calibrate_cutoffs(
     good ones the loosest. An infinite cutoff switches its rule off.
     """
     known = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1)).distinct()
-    holdout = stage(counts.where(~F.col("base_failed")).distinct().join(known, "doc_id"))
+    holdout = stage(counts.where(~F.col("base_failed")).join(known, "doc_id").distinct())
     n_families = len(rules) * (holdout.select("stratum").distinct().count() + 1)
     ladders = [
         F.struct(

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from heatboard.llm import jobs
+from heatboard.llm import columns, jobs
 from heatboard.llm.mixing import Mix, apply_mix, fill_targets, named_weights, plan_mix
 from tests.compare import plan_of, rows_of
 from tests.llm.corpus import by_id, document, frame, words_of
@@ -45,7 +45,11 @@ def test_every_source_comes_within_half_a_document_of_its_target(corpus, plan):
         assert abs(taken[source] - targets[source]) <= longest[source] / 2
 
 
-def test_applying_the_mix_repeats_rows_as_planned_on_any_partitioning(spark, corpus, plan):
+@pytest.mark.parametrize("broadcast_rows", [100, 0])
+def test_applying_the_mix_repeats_rows_as_planned_by_broadcast_or_salted_join(
+    spark, corpus, plan, monkeypatch, split_early, broadcast_rows
+):
+    monkeypatch.setattr(columns, "MAX_BROADCAST_ROWS", broadcast_rows)
     mixed = rows_of(apply_mix(frame(spark, corpus["documents"]).repartition(5), jobs.TRAINING_MIX))
     expected = [doc for doc in corpus["documents"] for _ in range(plan[doc["doc_id"]]["copies"])]
     assert sorted(mixed, key=lambda doc: doc["doc_id"]) == expected

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from heatboard.llm import jobs
+from heatboard.llm import columns, jobs
 from heatboard.llm.components import connected_components
 from heatboard.llm.group_links import link_within_groups
 from heatboard.llm.minhash import MinHash
@@ -61,7 +61,11 @@ def test_groups_equal_those_of_all_pairs(spark, copies, tmp_path):
     assert_same_rows(rows_of(groups), all_pairs_groups(copies, 3, 85))
 
 
-def test_cutting_crowds_into_blocks_loses_no_link(spark, copies, configure):
+def test_small_blocks_and_joins_without_broadcasts_lose_no_link(
+    spark, copies, configure, monkeypatch, split_early
+):
+    for limit in ("MAX_BROADCAST_ROWS", "MAX_BROADCAST_IDS"):
+        monkeypatch.setattr(columns, limit, 0)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
     groups = find_near_duplicates(frame(spark, copies), block_places=12)
     assert_same_rows(rows_of(groups), all_pairs_groups(copies, 5, 80))
