@@ -1,7 +1,5 @@
 """Bringing indicator records up to date without computing them all again."""
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,25 +17,21 @@ from heatboard.operators.indicators import bar_series, with_indicators
 from heatboard.operators.skew import split_heavy
 from heatboard.operators.versions import clean_bars, dedup_latest
 from heatboard.schemas import BAR_KEY, INDICATORS, MEASURES
-from heatboard.workspace import materialize
 
 # An update beats every bar of the first load, whatever their stamps.
 MERGE_ORDER = ("is_update", "fetched_at", "arrival_id")
 
 # What a refresh remembers of a code that has bars: the name under which its records are held (null
-# if it is not listed), its newest record with that record's first bar, and the oldest bar in use.
+# if it is not listed), its newest record with that record's first bar, the oldest bar in use, and
+# the dates of all its records, newest first.
 CODE_SUMMARY = (
-    "code string, sector_name string, last_bar_date date, "
-    "newest_date date, newest_window date, oldest_window date"
+    "code string, sector_name string, last_bar_date date, newest_date date, newest_window date, "
+    "oldest_window date, held array<struct<trade_date date, window_start date>>"
 )
-
-
-class Refresh(NamedTuple):
-    """`fresh` records to insert or replace, `stale` keys to delete, and new code `summaries`."""
-
-    fresh: DataFrame
-    stale: DataFrame
-    summaries: DataFrame
+RECORD_VALUES = ", ".join(
+    ["trade_date date", "window_start date", *(f"{name} double" for name in MEASURES)]
+)
+CODE_CHANGES = f"{CODE_SUMMARY}, fresh array<struct<{RECORD_VALUES}>>, stale array<date>"
 
 
 def feed_bars(deliveries: DataFrame) -> DataFrame:
@@ -63,7 +57,8 @@ def plan_refresh(summaries: DataFrame, arrived: DataFrame, instruments: DataFram
         .otherwise("rebuild")
     )
     return (
-        summaries.withColumnRenamed("sector_name", "held_name")
+        summaries.drop("held")
+        .withColumnRenamed("sector_name", "held_name")
         .join(changed, "code", "full")
         .join(instruments.select("code", "sector_name"), "code", "left")
         .withColumn("last_bar_date", F.greatest("last_bar_date", "changed_to"))
@@ -76,10 +71,13 @@ def due_codes(plan: DataFrame, as_of: Column) -> DataFrame:
     return plan.where((F.col("action") != "keep") | (F.col("oldest_window") <= horizon(as_of)))
 
 
-def refresh_records(records: DataFrame, bars: DataFrame, due: DataFrame, as_of: Column) -> Refresh:
-    """The changes that make the `records` of the `due` codes equal a full export of `bars`.
+def refresh_records(
+    summaries: DataFrame, bars: DataFrame, due: DataFrame, as_of: Column
+) -> DataFrame:
+    """The changes that make the records of the `due` codes equal a full export of `bars`.
 
-    `bars` may hold several versions of a bar, in the shape of `feed_bars`.
+    Each code gets its new summary, the `fresh` records to insert or replace, and the `stale` dates
+    to delete. `bars` may hold several versions of a bar, in the shape of `feed_bars`.
     """
     action = F.col("action")
     resume_at = F.when(action == "continue", F.col("newest_window")).alias("resume_at")
@@ -91,7 +89,8 @@ def refresh_records(records: DataFrame, bars: DataFrame, due: DataFrame, as_of:
     )
     current = dedup_latest(needed.repartition("code"), BAR_KEY, MERGE_ORDER)
     exported = newest_complete(with_indicators(current), bar_series(), INDICATORS)
-    computed = _packed(to_records(exported, "window_start"), "computed", *MEASURES)
+    packed = F.sort_array(F.collect_list(F.struct("trade_date", "window_start", *MEASURES)), False)
+    computed = to_records(exported, "window_start").groupBy("code").agg(packed.alias("computed"))
 
     def still_stands(record: Column) -> Column:
         is_before_resuming = (action == "continue") & (record.trade_date < F.col("newest_date"))
@@ -103,9 +102,9 @@ def refresh_records(records: DataFrame, bars: DataFrame, due: DataFrame, as_of:
 
     renewed = F.arrays_zip("computed.trade_date", "computed.window_start")
     wanted = F.slice(F.concat(renewed, F.filter("held", still_stands)), 1, RECORDS_PER_CODE)
-    codes = materialize(
+    return (
         due.join(computed, "code", "left")
-        .join(_packed(records, "held"), "code", "left")
+        .join(summaries.select("code", "held"), "code", "left")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("computed", "held")})
         .withColumn("wanted", wanted)
         .select(
@@ -115,14 +114,11 @@ def refresh_records(records: DataFrame, bars: DataFrame, due: DataFrame, as_of:
             F.get("wanted", 0).trade_date.alias("newest_date"),
             F.get("wanted", 0).window_start.alias("newest_window"),
             F.array_min("wanted.window_start").alias("oldest_window"),
+            "wanted",
             F.filter("computed", is_fresh).alias("fresh"),
             F.array_except("held.trade_date", "wanted.trade_date").alias("stale"),
         )
-    )
-    return Refresh(
-        codes.select("code", "sector_name", F.inline("fresh")),
-        codes.select("code", F.explode("stale").alias("trade_date")),
-        codes.drop("fresh", "stale"),
+        .withColumnRenamed("wanted", "held")
     )
 
 
@@ -178,11 +174,6 @@ def _as_feed(deliveries: DataFrame) -> DataFrame:
     return clean_bars(rows).withColumn("is_update", F.lit(is_update))
 
 
-def _packed(records: DataFrame, name: str, *values: str) -> DataFrame:
-    entries = F.collect_list(F.struct("trade_date", "window_start", *values))
-    return records.groupBy("code").agg(F.sort_array(entries, asc=False).alias(name))
-
-
 def _old_and_new_bars(versions: DataFrame, new_horizon: Column) -> DataFrame:
     """Each version once for every `side` on which it is the current bar and is needed."""
     in_order = Window.partitionBy("code").orderBy("trade_date", *MERGE_ORDER)

@@ -199,12 +199,16 @@ class Table(Output):
 
     def _scan(self, paths: Sequence[str], sections: Sections = None) -> DataFrame:
         if sections is not None:
-            folders = map(self._section_folders, paths)
-            paths = [found[one] for found in folders for one in sections if one in found]
+            paths = [folder for path in paths for folder in self._narrowed(path, sections)]
         if not paths:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
+    def _narrowed(self, path: str, sections: Sequence[int]) -> list[str]:
+        folders = self._section_folders(path)
+        wanted = [folder for section, folder in folders.items() if section in sections]
+        return [path] if len(wanted) == len(folders) else wanted
+
     def _section_folders(self, path: str) -> dict[int, str]:
         folders = Folder(self.spark, path).glob(f"{SECTION}=*")
         return {int(folder.rpartition("=")[2]): folder for folder in folders}

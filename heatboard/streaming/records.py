@@ -1,18 +1,12 @@
 """Stored record tables that take batches of bars or of export files, from a stream or not."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatboard import schemas
+from heatboard.operators import refresh
 from heatboard.operators.export import as_of_date
-from heatboard.operators.refresh import (
-    CODE_SUMMARY,
-    MERGE_ORDER,
-    due_codes,
-    feed_bars,
-    plan_refresh,
-    refresh_records,
-)
+from heatboard.operators.refresh import MERGE_ORDER, RECORD_VALUES
 from heatboard.operators.versions import current_records, dedup_latest
 from heatboard.schemas import BAR_KEY, MEASURES, RECORD_KEY
 from heatboard.sources.record_files import accepted_records, parse_record_files, rejected_files
@@ -27,51 +21,57 @@ class LiveExport(LiveTable):
     """Indicator records that equal a full export of all bars so far, in whatever order they came.
 
     A batch holds rows of `daily_bars` or of `bar_updates`. A summary of one row per code tells
-    which codes it affects, and which were listed, delisted or renamed since. Bars and records lie
-    in sections by a hash of the code. Only the sections of those codes are read, and only the
-    records that change are written.
+    which codes it affects, and which were listed, delisted or renamed since. Bars lie in sections
+    by a hash of the code, and only the sections of those codes are read. Stored records are never
+    read, and only those that change are written.
     """
 
     def __init__(self, spark: SparkSession, folder: str, instruments: DataFrame):
         super().__init__(spark, folder)
-        measures = ", ".join(f"{name} double" for name in MEASURES)
-        record = f"code string, sector_name string, trade_date date, {measures}, window_start date"
-        bar = schemas.MERGED_BAR
+        bar, record = schemas.MERGED_BAR, f"code string, sector_name string, {RECORD_VALUES}"
         self.instruments = instruments
         self.bars = KeyedTable(spark, f"{folder}/bars", bar, BAR_KEY, MERGE_ORDER, CODE_SECTION)
-        self.records = KeyedTable(spark, f"{folder}/records", record, BAR_KEY, (), CODE_SECTION)
-        self.codes = KeyedTable(spark, f"{folder}/codes", CODE_SUMMARY, ["code"])
+        self.records = KeyedTable(spark, f"{folder}/records", record, BAR_KEY)
+        self.codes = KeyedTable(spark, f"{folder}/codes", refresh.CODE_SUMMARY, ["code"])
+        self.journal = Table(spark, f"{folder}/journal", refresh.CODE_CHANGES)
         self._follows_instruments = False
 
     def apply(self, batch: DataFrame, label: str) -> None:
+        self._carry_out_journal()
         if not self.codes.has(label):
-            if not self.bars.has(label):
-                self.bars.upsert(feed_bars(batch), label)
+            self.bars.upsert(refresh.feed_bars(batch), label)
             self._refresh(self.bars.log.read_commit(label), label)
 
     def follow_instruments(self) -> None:
         """Bring the records in line with the instrument list, unless a batch has done that."""
         if not self._follows_instruments:
-            self._refresh(self.bars.log.read(sections=()), None)
+            self._carry_out_journal()
+            no_bars = self.bars.log.read().limit(0)
+            self._refresh(no_bars, f"instruments-{len(self.journal.commits())}")
 
     def read(self) -> DataFrame:
         return self.records.read().drop("window_start")
 
-    def _refresh(self, arrived: DataFrame, label: str | None) -> None:
-        plan = stage(plan_refresh(self.codes.read(), arrived, self.instruments))
+    def _refresh(self, arrived: DataFrame, label: str) -> None:
+        plan = stage(refresh.plan_refresh(self.codes.read(), arrived, self.instruments))
         as_of = as_of_date(plan.selectExpr("last_bar_date AS trade_date"))
-        due = due_codes(plan, as_of)
-        sections = self.records.log.sections_for(due)
-        if not sections:
-            return
-        held = self.records.read(
-            lambda versions: versions.join(due, "code", "left_semi").repartition("code"), sections
-        )
-        changes = refresh_records(held, self.bars.log.read(sections), due, as_of)
-        # After a stop between these writes the first is repeated, as the list may have changed.
-        unused_label = None if self.records.has(label) else label
-        self.records.upsert(changes.fresh, unused_label, delete=changes.stale)
-        self.codes.upsert(changes.summaries, label)
+        due = refresh.due_codes(plan, as_of)
+        if sections := self.bars.log.sections_for(due):
+            summaries = self.codes.read(lambda versions: versions.join(due, "code", "left_semi"))
+            changes = refresh.refresh_records(summaries, self.bars.log.read(sections), due, as_of)
+            self.journal.replace(changes, label)
+            self._carry_out_journal()
+        self._follows_instruments = True
+
+    def _carry_out_journal(self) -> None:
+        """Records and summaries change from one journal entry, so a stop cannot set them apart."""
+        for entry in self.journal.commits()[-1:]:
+            if not self.codes.has(entry.label):
+                changes = self.journal.read()
+                fresh = changes.select("code", "sector_name", F.inline("fresh"))
+                stale = changes.select("code", F.explode("stale").alias("trade_date"))
+                self.records.upsert(fresh, entry.label, delete=stale)
+                self.codes.upsert(changes, entry.label)
 
 
 class LiveArchive(LiveTable):
