@@ -1,18 +1,32 @@
 """NumPy and Arrow helpers that keep the work inside a task within bounded memory."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 1 << 22
 SLICE_BYTES = 1 << 18
 SLICE_ROWS = 2048
 PRODUCT_CELLS = 1 << 19
 
 
+def map_texts(texts: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """`mapInArrow` for wide rows. Unless the session limits the bytes of a batch, this does.
+
+    Spark's own limit lets every task hold several copies of 64 MB outside the executor's heap.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+    return texts.mapInArrow(function, schema)
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """The positions at which a run of equal values begins."""
     return np.flatnonzero(np.concatenate([[len(values) > 0], values[1:] != values[:-1]]))
@@ -24,10 +38,12 @@ def byte_offsets(values: pa.Array | pa.ChunkedArray, at_least: int = 0) -> np.nd
     return np.cumsum(sizes, dtype=np.int64) - sizes
 
 
-def small_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of at most `SLICE_ROWS` rows and about `SLICE_BYTES` of `column`."""
+def small_slices(
+    batches: Iterable[pa.RecordBatch], column: str, n_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of at most `SLICE_ROWS` rows and about `n_bytes` of `column`."""
     for batch in batches:
-        slice_numbers = byte_offsets(batch[column], SLICE_BYTES // SLICE_ROWS) // SLICE_BYTES
+        slice_numbers = byte_offsets(batch[column], n_bytes // SLICE_ROWS) // n_bytes
         for start, end in pairwise([*run_starts(slice_numbers), batch.num_rows]):
             yield batch.slice(start, end - start)
 

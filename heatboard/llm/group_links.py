@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatboard.llm.batches import byte_offsets, run_starts
+from heatboard.llm.batches import byte_offsets, map_texts, run_starts
 from heatboard.llm.columns import Lookup
 from heatboard.operators.skew import top_per_group
 from heatboard.workspace import stage
@@ -101,12 +101,12 @@ def _span_tiles(tiles: DataFrame, side: Column, test: PairTest) -> DataFrame:
             yield pa.record_batch(links).filter(least != roots)
 
     tile = F.xxhash64("group", "tile").alias("tile")
-    return (
+    by_tile = (
         tiles.select(tile, "group", "root", side.cast("byte").alias("side"), "payload")
         .repartition("tile")
         .sortWithinPartitions("tile", "root")
-        .mapInArrow(span, "group long, doc_id long, root long")
     )
+    return map_texts(by_tile, span, "group long, doc_id long, root long")
 
 
 def _runs_of_whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,7 @@ from heatboard.llm.batches import (
     SLICE_ROWS,
     Presence,
     list_column,
+    map_texts,
     run_starts,
     small_slices,
     softmax,
@@ -134,7 +135,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.record_batch({"doc_id": rows["doc_id"], "lang_pred": names, "score": scores})
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    return texts.mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    return map_texts(texts, predict, "doc_id long, lang_pred string, score double")
 
 
 def _projection(grams: np.ndarray, matrix: np.ndarray):

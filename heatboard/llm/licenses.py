@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatboard.llm import license_notices
-from heatboard.llm.batches import SLICE_ROWS, small_slices
+from heatboard.llm.batches import SLICE_ROWS, map_texts, small_slices
 from heatboard.llm.columns import text_or_empty
 from heatboard.llm.license_model import (
     UNKNOWN,
@@ -87,7 +87,7 @@ def scan_licenses(
     confirmed = F.filter("notices", lambda one: one["similarity"] >= min_similarity)
     probability = F.array_max(confirmed["probability"])
     place = F.array_position(confirmed["probability"], probability).cast("int")
-    return texts.mapInArrow(scan, f"doc_id long, notices array<{notice}>").select(
+    return map_texts(texts, scan, f"doc_id long, notices array<{notice}>").select(
         "doc_id",
         F.coalesce(F.get(confirmed, place - 1)["family"], F.lit(UNKNOWN)).alias("license"),
         probability.alias("probability"),

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatboard.llm.batches import small_slices
+from heatboard.llm.batches import map_texts, small_slices
 from heatboard.llm.columns import only_documents, text_or_empty, without_documents
 from heatboard.llm.components import connected_components
 from heatboard.llm.group_links import link_within_groups
@@ -82,7 +82,7 @@ def _sketches(docs: DataFrame, minhash: MinHash) -> DataFrame:
             )
 
     schema = "doc_id long, n_shingles long, fingerprint binary, signature binary"
-    return _texts(docs).mapInArrow(sketch, schema)
+    return map_texts(_texts(docs), sketch, schema)
 
 
 def _shared_buckets(distinct_sets: DataFrame, minhash: MinHash) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatboard.llm.columns import text_or_empty
-from heatboard.llm.tokens import PIECES, tokenize
+from heatboard.llm.tokens import tokenize
 
 # Only sizes the shards: a wrong guess makes them larger or smaller, never a sequence too long.
 BYTES_PER_TOKEN = 3
@@ -81,28 +81,29 @@ def pack_pieces(pieces: DataFrame, n_runs: int, capacity: int, open_bins: int) -
     Pieces are dealt by hash into runs, each of which should about fill the open bins. A shard
     streams a few runs, each longest piece first, through one set of bins, so that short pieces
     close the gaps that long ones leave. Ties go by id, so the result ignores the partitioning.
+    Only the lengths pass through Python.
     """
 
-    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         current, bins = None, None
-        for batch in batches:
-            places = np.zeros((2, batch.num_rows), np.int64)
-            arrivals = zip(batch["shard"].to_pylist(), batch["length"].to_pylist(), strict=True)
-            for row, (shard, length) in enumerate(arrivals):
+        for shards, lengths in batches:
+            places = np.zeros((2, len(shards)), np.int64)
+            for row, (shard, length) in enumerate(zip(shards.to_pylist(), lengths.to_pylist())):
                 if shard != current:
                     current, bins = shard, OpenBins(capacity, open_bins)
                 number, offset = bins.place(length)
                 places[:, row] = shard << 32 | number, offset
-            placed = batch.drop_columns("shard").append_column("sequence_id", pa.array(places[0]))
-            yield placed.append_column("offset", pa.array(places[1]))
+            yield pa.StructArray.from_arrays(list(places), ["sequence_id", "offset"])
 
+    # A place depends on the rows before it, so the optimizer must not move a filter below it.
+    place_of = F.arrow_udf(place, "sequence_id long, offset long").asNondeterministic()
     run = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_runs))
+    shard, columns = F.floor(run / RUNS_PER_SHARD), ("doc_id", "piece", "start", "length", "ids")
     return (
-        pieces.select("doc_id", "piece", "start", "length", "ids")
-        .withColumn("shard", F.floor(run / RUNS_PER_SHARD))
-        .repartition("shard")
+        pieces.repartition(shard)
         .sortWithinPartitions(run, F.desc("length"), "doc_id", "piece", "ids")
-        .mapInArrow(place, f"{PIECES}, sequence_id long, offset long")
+        .select(*columns, place_of(shard, "length").alias("place"))
+        .select(*columns, "place.*")
     )
 
 

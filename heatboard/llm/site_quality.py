@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatboard.llm.batches import list_column, padded_matrix, small_slices
+from heatboard.llm.batches import list_column, map_texts, padded_matrix, small_slices
 from heatboard.llm.columns import null_safe_key, text_or_empty
 from heatboard.operators.skew import salted_join
 from heatboard.workspace import stage
@@ -151,7 +151,7 @@ def _shapes(docs: DataFrame, host: Column | str, path: Column | str) -> DataFram
     typed = texts.selectExpr(
         "bigint(id) doc_id", "string(host) host", "string(path) path", "binary(text) text"
     )
-    shapes = typed.mapInArrow(measure, "doc_id long, host string, path string, shape array<float>")
+    shapes = map_texts(typed, measure, "doc_id long, host string, path string, shape array<float>")
     return shapes.withColumns({name: null_safe_key(name) for name in ("host", "path")})
 
 

@@ -7,58 +7,77 @@ from functools import partial
 from pathlib import Path
 from struct import pack
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from heatboard.llm.batches import small_slices
+from heatboard.llm.batches import BATCH_BYTES, map_texts, small_slices
 from heatboard.llm.columns import text_or_empty
 
 ID_BYTES = 4
-PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
-# What a worker remembers, in about 150 MB. Frequent words come early and so are among them.
-MAX_WORDS = 1_000_000
-MAX_WORD_BYTES = 32
+# What a worker remembers. Frequent words come early and so are among it.
+MEMO_BYTES = 32 << 20
 
 LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 LATIN_WORD = re.compile(f"[{LATIN_LETTERS}]+")
-MARK_AFTER_LETTER = re.compile(f"[{re.escape(string.punctuation)}](?<=[A-Za-z].)".encode())
-PROBE = "It's one\tword, (two)  words...\n\nThree: 3.14 Été!! größer".encode()
+PROBES = [b"It's one\tword, (two)  words...\n\n", "Three: 3.14 Été!! größer".encode()]
 
 
-class WordMemo(dict):
-    """The ids of words, for a tokenizer that drops white space and splits letters from marks.
+class WordEncoder:
+    """Encodes each word once, for a tokenizer that drops white space and splits letters from marks.
 
     A word of Latin letters is then one pre-token, normalised letter by letter in a way that the
     tokenizer is asked for once. Such words go straight to its model; all else takes the full way.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
         self._tokenizer, self._tokens_of = tokenizer, tokenizer.model.tokenize
         self._spelling = {ord(letter): self._prepared(letter) for letter in LATIN_LETTERS}
         self._ignores_case = self._prepared("A") == self._prepared("a")
         added = tokenizer.get_added_tokens_decoder().values()
         self._special = [token.content.encode().lower() for token in added]
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a text. Without case and marks, far fewer of its words are new."""
-        lowered = text.lower()
+        self._known_words = self._known_ids = pa.array([], pa.binary())
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each text."""
+        worded = pc.ascii_split_whitespace(self._simplified(texts))
+        words = worded.values.view(pa.binary()).dictionary_encode()
+        ids = self._ids_of(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(worded.offsets, ids), b"").to_pylist()
+
+    def _simplified(self, texts: list[bytes]) -> pa.StringArray:
+        """Texts with the same ids but fewer distinct words: in one case, their marks set apart."""
+        joined, offsets = b"".join(texts), np.cumsum([0, *map(len, texts)], dtype=np.int32)
+        lowered = joined.lower()
         if not any(token in lowered for token in self._special):
-            text = MARK_AFTER_LETTER.sub(rb" \g<0>", lowered if self._ignores_case else text)
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def __missing__(self, word: bytes) -> bytes:
+            after_letter = _is_among(joined, string.ascii_letters)[:-1]
+            marks = np.flatnonzero(after_letter & _is_among(joined, string.punctuation)[1:]) + 1
+            cased = np.frombuffer(lowered if self._ignores_case else joined, np.uint8)
+            joined = np.insert(cased, marks, ord(" "))
+            offsets += np.searchsorted(marks, offsets)
+        return pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(joined))
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        places = pc.index_in(self._known_words, value_set=distinct)
+        known = places.drop_null().to_numpy()
+        new = np.flatnonzero(np.bincount(known, minlength=len(distinct)) == 0)
+        new_words = distinct.take(new)
+        new_ids = pa.array(map(self._encode_word, new_words.to_numpy(False)), pa.binary())
+        ids = pa.concat_arrays([self._known_ids.filter(places.is_valid()), new_ids])
+        if self._known_words.nbytes + self._known_ids.nbytes < MEMO_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return ids.take(np.argsort(np.concatenate([known, new])))
+
+    def _encode_word(self, word: bytes) -> bytes:
         if letters := LATIN_WORD.fullmatch(word.decode(errors="replace")):
             tokens = self._tokens_of(letters[0].translate(self._spelling))
-            ids = _as_bytes([token.id for token in tokens])
-        else:
-            ids = _encode(self._tokenizer, word)
-        if len(word) <= MAX_WORD_BYTES and len(self) < MAX_WORDS:
-            self[word] = ids
-        return ids
+            return _as_bytes([token.id for token in tokens])
+        return _encode_whole(self._tokenizer, [word])[0]
 
     def _prepared(self, letter: str) -> str:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
@@ -66,16 +85,16 @@ class WordMemo(dict):
         return "".join(part for part, _ in splitter.pre_tokenize_str(normal))
 
 
-def make_encoder(definition: str, by_word: bool) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to its ids, as little-endian unsigned 32-bit integers.
+def make_encoder(definition: str, by_word: bool) -> Callable[[list[bytes]], list[bytes]]:
+    """A function from UTF-8 texts to their ids, as little-endian unsigned 32-bit integers.
 
-    `by_word` is several times faster. It raises for a tokenizer that is seen not to suit it.
+    `by_word` is many times faster. It raises for a tokenizer that is seen not to suit it.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    encode = WordMemo(tokenizer).encode if by_word else partial(_encode, tokenizer)
-    if encode(PROBE) != _encode(tokenizer, PROBE):
+    encode = WordEncoder(tokenizer).encode if by_word else partial(_encode_whole, tokenizer)
+    if encode(PROBES) != _encode_whole(tokenizer, PROBES):
         raise ValueError("This tokenizer does not encode words independently")
     return encode
 
@@ -98,8 +117,8 @@ def tokenize(
         if "encode" not in shared.value:
             shared.value["encode"] = make_encoder(shared.value["definition"], by_word)
         encode, end = shared.value["encode"], _as_bytes([end_id])
-        for rows in small_slices(batches, "text"):
-            encoded = [encode(text) + end for text in rows["text"].to_pylist()]
+        for rows in small_slices(batches, "text", BATCH_BYTES):
+            encoded = [ids + end for ids in encode(rows["text"].to_pylist())]
             places = [
                 (row, at) for row, ids in enumerate(encoded) for at in range(0, len(ids), step)
             ]
@@ -112,7 +131,7 @@ def tokenize(
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, piece int, ids binary").select(
+    return map_texts(texts, cut, "doc_id long, piece int, ids binary").select(
         "doc_id",
         "piece",
         (F.col("piece").cast("long") * max_length).alias("start"),
@@ -121,8 +140,13 @@ def tokenize(
     )
 
 
-def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
-    return _as_bytes(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+def _encode_whole(tokenizer: Tokenizer, texts: list[bytes]) -> list[bytes]:
+    decoded = (text.decode(errors="replace") for text in texts)
+    return [_as_bytes(tokenizer.encode(text, add_special_tokens=False).ids) for text in decoded]
+
+
+def _is_among(text: bytes, characters: str) -> np.ndarray:
+    return np.frombuffer(text.translate(bytes(chr(n) in characters for n in range(256))), bool)
 
 
 def _as_bytes(ids: list[int]) -> bytes:

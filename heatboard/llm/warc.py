@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatboard.llm.batches import SLICE_BYTES, small_slices
+from heatboard.llm.batches import SLICE_BYTES, map_texts, small_slices
 from heatboard.llm.columns import text_or_empty
 from heatboard.llm.member_files import MemberWriter, member_reader
 from heatboard.llm.urls import escape_blanks
@@ -75,7 +75,7 @@ def write_archives(
     hashed = target_urls(pages).withColumn("hash", F.unhex(F.sha2("payload", 256)))
     planned = hashed.join(_revisits(hashed, min_revisit_bytes), ["page_id", "hash"], "left")
     page = "page_id long, hash binary, url string, refers_to long"
-    written = planned.mapInArrow(write, f"{page}, offset long, length long, file string")
+    written = map_texts(planned, write, f"{page}, offset long, length long, file string")
     return _with_originals(stage(written))
 
 

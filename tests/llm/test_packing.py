@@ -54,9 +54,10 @@ def test_encoding_by_word_changes_no_id():
     by_word, whole = make_encoder(definition, True), make_encoder(definition, False)
     specials = "<|endoftext|>", "<|EndOfText|>"
     pieces = [*"  \n\x0b\x1c\x85 ̸́'.,<>|!aZsÉÿ×Σİß1😀\x00", "'LL", "word", *specials]
-    for _ in range(5000):
-        text = "".join(dice.choices(pieces, k=10)).encode()
-        assert by_word(text) == whole(text), text
+    for n_kinds in (len(pieces), len(pieces) - len(specials)) * 10:
+        texts = ["".join(dice.choices(pieces[:n_kinds], k=n % 20)).encode() for n in range(400)]
+        assert by_word(texts) == whole(texts)
+    assert by_word([b""]) == [b""]
 
 
 def test_a_tokenizer_that_keeps_spaces_cannot_go_by_word():
@@ -87,6 +88,7 @@ def test_many_shards_with_repeated_rows_on_any_partitioning(spark, corpus):
     )
     pieces = rows_of(packed)
     assert_same_rows(pieces, rows_of(again))
+    assert_same_rows(rows_of(packed.where("doc_id = 5")), grouped(pieces, "doc_id")[(5,)])
     assert sum(piece["piece"] == 0 for piece in pieces) == len(docs)
     assert len({piece["sequence_id"] >> 32 for piece in pieces}) > 1
     joined = [b"".join(piece["ids"] for piece in one) for one in sequences_of(pieces, 256)]
