@@ -44,7 +44,8 @@ def link_within_groups(members: DataFrame, test: PairTest, block_places: int) ->
         return _span_tiles(own_blocks, F.lit(0), test).drop("group")
 
     crowds = sized.where(F.isnotnull("n_blocks"))
-    anchors = top_per_group(crowds, ["group"], ["doc_id"], ANCHORS)
+    firsts = top_per_group(crowds, ["group"], ["doc_id"], ANCHORS, "anchor_no")
+    anchors = firsts.where((F.col("anchor_no") - 1) * places <= block_places / 4).drop("anchor_no")
     visits = anchors.withColumn("tile", _each_below(F.col("n_blocks")))
     first_links = stage(_span_tiles(own_blocks.unionByName(visits), F.lit(0), test))
     roots = (

@@ -31,8 +31,8 @@ def find_near_duplicates(
     blocks of about `block_places` documents at most, fewer if long; this changes no result.
 
     A text that is null or has no word is linked with nothing. So is a row without an id, which has
-    no component and is kept. Rows that share an id are one document, and each gets its result.
-    Other columns are ignored.
+    no component and is kept. Repeated rows each get their result, a pair exactly at the threshold
+    is linked, and other columns are ignored.
     """
     sketches = stage(_sketches(docs, minhash))
     can_link = F.isnotnull("doc_id") & (F.col("n_shingles") > 0)
