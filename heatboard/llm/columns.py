@@ -32,6 +32,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def near_the_least(draw: Column, n_rows: Column | int, wanted: int) -> Column:
+    """Whether a uniform 64-bit `draw` may be among the `wanted` least of `n_rows`, amply so.
+
+    Filtering by this first keeps the ranking of a sample small, however many rows there are.
+    """
+    return (draw / 2.0**64 + 0.5) * n_rows <= 2 * wanted + 100
+
+
 class Lookup:
     """A stored table of one narrow row per group, for joining onto rows of which one group is hot.
 

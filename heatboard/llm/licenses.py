@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from heatboard.llm import license_notices
 from heatboard.llm.batches import SLICE_ROWS, map_texts, small_slices
-from heatboard.llm.columns import text_or_empty
+from heatboard.llm.columns import near_the_least, text_or_empty
 from heatboard.llm.license_model import (
     UNKNOWN,
     LicenseModel,
@@ -33,10 +33,15 @@ def fit_licenses(
     docs: DataFrame, templates: Templates = license_notices.TEMPLATES, n_ordinary: int = 2000
 ) -> LicenseModel:
     """Train on the templates, and on at most `n_ordinary` lines of `docs` as the unknown class."""
-    lines = docs.select(F.split("text", "\n").alias("lines"))
-    drawn = lines.selectExpr("explode(slice(lines, pmod(hash(lines), size(lines)) + 1, 1)) line")
-    short = drawn.where(F.octet_length("line") <= MAX_EXAMPLE_BYTES)
-    sample = short.distinct().orderBy(F.xxhash64("line"), "line").take(n_ordinary)
+    draw, lines = F.xxhash64("doc_id"), F.split("text", "\n")
+    line = F.get(lines, F.pmod(draw, F.size(lines)).cast("int"))
+    sample = (
+        docs.where(near_the_least(draw, docs.count(), n_ordinary))
+        .select(draw.alias("draw"), line.alias("line"))
+        .where(F.octet_length("line") <= MAX_EXAMPLE_BYTES)
+        .orderBy("draw", "line")
+        .take(n_ordinary)
+    )
     return train_license_model([row.line for row in sample], templates)
 
 

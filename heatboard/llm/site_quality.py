@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatboard.llm.batches import list_column, map_texts, padded_matrix, small_slices
-from heatboard.llm.columns import null_safe_key, text_or_empty
+from heatboard.llm.columns import near_the_least, null_safe_key, text_or_empty
 from heatboard.operators.skew import salted_join
 from heatboard.workspace import stage
 
@@ -159,8 +159,10 @@ def _training_sample(
     shapes: DataFrame, labels: DataFrame, max_rows: int
 ) -> tuple[np.ndarray, np.ndarray]:
     known = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1)).distinct()
-    drawn = shapes.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "quality", "shape")
-    sample = drawn.limit(max_rows).select("shape", "quality").toArrow()
+    labelled, draw = shapes.join(known, "doc_id"), F.xxhash64("doc_id")
+    candidates = labelled.where(near_the_least(draw, labelled.count(), max_rows))
+    drawn = candidates.orderBy(draw, "quality", "shape").limit(max_rows)
+    sample = drawn.select("shape", "quality").toArrow()
     return padded_matrix(sample["shape"], N_FEATURES).astype(float), sample["quality"].to_numpy()
 
 

@@ -23,7 +23,7 @@ UNSEEN = {
     "© 1999 Example Ltd. All Rights Reserved.": "proprietary",
     "He lost his license after the public hearing.": "unknown",
     "Seats are reserved for all members of the general assembly.": "unknown",
-    "Researchers at MIT released version 3 of the survey.": "unknown",
+    "Researchers at MIT released version 3 of the atlas.": "unknown",
     "Licensed under the Imaginary Corporation Agreement.": "unknown",
 }
 
