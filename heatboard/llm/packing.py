@@ -97,11 +97,13 @@ def pack_pieces(pieces: DataFrame, n_runs: int, capacity: int, open_bins: int) -
 
     # A place depends on the rows before it, so the optimizer must not move a filter below it.
     place_of = F.arrow_udf(place, "sequence_id long, offset long").asNondeterministic()
-    run = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_runs))
-    shard, columns = F.floor(run / RUNS_PER_SHARD), ("doc_id", "piece", "start", "length", "ids")
+    columns = "doc_id", "piece", "start", "length", "ids"
+    shard = F.floor(F.col("run") / RUNS_PER_SHARD)
     return (
-        pieces.repartition(shard)
-        .sortWithinPartitions(run, F.desc("length"), "doc_id", "piece", "ids")
+        pieces.select(*columns)
+        .withColumn("run", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(n_runs)))
+        .repartition(shard)
+        .sortWithinPartitions("run", F.desc("length"), "doc_id", "piece", "ids")
         .select(*columns, place_of(shard, "length").alias("place"))
         .select(*columns, "place.*")
     )
