@@ -98,11 +98,12 @@ def pack_pieces(pieces: DataFrame, n_runs: int, capacity: int, open_bins: int) -
     # A place depends on the rows before it, so the optimizer must not move a filter below it.
     place_of = F.arrow_udf(place, "sequence_id long, offset long").asNondeterministic()
     columns = "doc_id", "piece", "start", "length", "ids"
-    shard = F.floor(F.col("run") / RUNS_PER_SHARD)
+    shard = F.floor(F.col("run") / RUNS_PER_SHARD).cast("int")
+    n_tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         pieces.select(*columns)
         .withColumn("run", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(n_runs)))
-        .repartition(shard)
+        .repartitionById(min(n_tasks, math.ceil(n_runs / RUNS_PER_SHARD)), shard)
         .sortWithinPartitions("run", F.desc("length"), "doc_id", "piece", "ids")
         .select(*columns, place_of(shard, "length").alias("place"))
         .select(*columns, "place.*")
