@@ -1,9 +1,10 @@
 """Exact top-k search by inner product, with block-at-a-time pruning.
 
-The index cuts the vectors, in id order, into small blocks. A block holds its vectors (its forward
-index) and the extremes of every component (its term maxima). A query sums those into a bound on
-each block's scores, visits the blocks from the highest bound down and stops when a bound falls
-below its k-th score. How much that skips depends on how alike neighbours are; the result does not.
+The index cuts the vectors into shards, puts alike ones of a shard side by side, and cuts that order
+into small blocks. A block holds its vectors (its forward index) and the extremes of every component
+(its term maxima). A query sums those into a bound on each block's scores, visits the blocks from
+the highest bound down and stops when a bound falls below its k-th score. How much that skips
+depends on how tightly the vectors cluster; the result does not.
 """
 
 import math
@@ -67,12 +68,13 @@ def build_block_index(
         for batch in batches:
             # The last block is filled up with its last vector, which leaves its extremes alone.
             places = np.arange(0, batch.num_rows, block_size)[:, None] + np.arange(block_size)
-            rows = np.minimum(places, batch.num_rows - 1)
-            forward = padded_matrix(batch["vector"], width)[rows]
+            matrix = padded_matrix(batch["vector"], width)
+            rows = similarity_order(matrix, block_size)[np.minimum(places, batch.num_rows - 1)]
+            forward = matrix[rows]
             yield pa.record_batch(
                 {
                     "ids": list_column(batch["vec_id"].to_numpy()[rows]),
-                    "size": (places == rows).sum(axis=1),
+                    "size": (places < batch.num_rows).sum(axis=1),
                     "forward": list_column(forward.reshape(len(rows), -1)),
                     "maxima": list_column(forward.max(axis=1)),
                     "minima": list_column(forward.min(axis=1)),
@@ -89,6 +91,23 @@ def build_block_index(
     return BlockIndex(blocks, (blocks.agg(F.max("shard")).first()[0] or 0) + 1, block_size, width)
 
 
+def similarity_order(vectors: np.ndarray, block_size: int) -> np.ndarray:
+    """An order that makes blocks tight, by halving again and again along a line of wide spread."""
+
+    def arranged(rows: np.ndarray) -> np.ndarray:
+        if len(rows) <= block_size:
+            return rows
+        points = vectors[rows] - vectors[rows].mean(axis=0)
+        line = points[np.abs(points).sum(axis=1).argmax()]
+        for _ in range(3):
+            line = np.sign(points @ line) @ points
+        along = rows[np.argsort(points @ line, kind="stable")]
+        half = block_size * math.ceil(len(rows) / block_size / 2)
+        return np.concatenate([arranged(along[:half]), arranged(along[half:])])
+
+    return arranged(np.arange(len(vectors)))
+
+
 def search_top_k(
     index: BlockIndex, queries: DataFrame, k: int, batch_cells: int = TASK_CELLS
 ) -> DataFrame:

@@ -6,7 +6,14 @@ import numpy as np
 import pytest
 
 from heatboard.llm import jobs
-from heatboard.llm.search import Blocks, build_block_index, quantize, search_blocks, search_top_k
+from heatboard.llm.search import (
+    Blocks,
+    build_block_index,
+    quantize,
+    search_blocks,
+    search_top_k,
+    similarity_order,
+)
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import frame, write_corpus
 
@@ -56,15 +63,28 @@ def test_fewer_candidates_than_asked_for_and_scores_beyond_64_bits(spark, tmp_pa
     assert sorted(map(tuple, found.collect())) == [(0, 1, 2, 2**63 - 1), (0, 2, 1, 1 - 2**63)]
 
 
-def test_blocks_of_alike_vectors_are_mostly_skipped():
-    dice = np.random.default_rng(13)
-    forward = dice.integers(-99, 99, (200, 1, 16)) + dice.integers(-5, 5, (200, 8, 16))
-    ids = np.arange(1600).reshape(200, 8)
+def share_scored(vectors: np.ndarray, order: np.ndarray) -> float:
+    """The share of blocks that random queries score on their way to the exact result."""
+    ids, forward = order.reshape(200, 8), vectors[order].reshape(200, 8, 16)
     blocks = Blocks(ids, np.full(200, 8), forward, forward.max(axis=1), forward.min(axis=1))
-    queries = dice.integers(-99, 99, (20, 16))
+    queries = np.random.default_rng(14).integers(-99, 99, (20, 16))
     _, scores, n_scored = search_blocks(blocks, queries, np.full(20, -1), 5)
-    assert (scores == -np.sort(-queries @ forward.reshape(-1, 16).T)[:, :5]).all()
-    assert n_scored < 0.05 * 20 * 200
+    assert (scores == -np.sort(-queries @ vectors.T)[:, :5]).all()
+    return n_scored / (20 * 200)
+
+
+def test_blocks_of_alike_vectors_are_mostly_skipped():
+    dice = np.random.default_rng(13)
+    vectors = dice.integers(-99, 99, (200, 1, 16)) + dice.integers(-5, 5, (200, 8, 16))
+    assert share_scored(vectors.reshape(-1, 16), np.arange(1600)) < 0.05
+
+
+def test_ordering_by_similarity_brings_scattered_clusters_into_blocks():
+    dice = np.random.default_rng(13)
+    centres = dice.integers(-99, 99, (40, 16))
+    vectors = centres[dice.integers(0, 40, 1600)] + dice.integers(-5, 5, (1600, 16))
+    assert share_scored(vectors, np.arange(1600)) > 0.9
+    assert share_scored(vectors, similarity_order(vectors, 8)) < 0.25
 
 
 def test_empty_table(spark, no_corpus_dir):
