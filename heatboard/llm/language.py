@@ -22,7 +22,7 @@ from heatboard.llm.batches import (
     small_slices,
     softmax,
 )
-from heatboard.llm.columns import MAX_BROADCAST_IDS, WORD, text_or_empty
+from heatboard.llm.columns import MAX_BROADCAST_IDS, WORD, Lookup, near_the_least, text_or_empty
 from heatboard.operators.skew import broadcast_if_few, top_per_group
 from heatboard.workspace import stage
 
@@ -162,8 +162,11 @@ def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
     """Each language's texts with the least hashes. Only hashes are shuffled to choose them."""
     usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     drawn = usable.select("lang", "text", F.xxhash64("text", "lang").alias("draw"))
-    draws = top_per_group(drawn.select("lang", "draw").distinct(), ["lang"], ["draw"], per_language)
-    chosen = broadcast_if_few(draws.select("draw"), MAX_BROADCAST_IDS)
+    draws = stage(drawn.select("lang", "draw").distinct())
+    counted = Lookup(draws.groupBy("lang").count(), ["lang"]).onto(draws, "draw")
+    candidates = counted.where(near_the_least(F.col("draw"), F.col("count"), per_language))
+    least = top_per_group(candidates, ["lang"], ["draw"], per_language)
+    chosen = broadcast_if_few(least.select("draw"), MAX_BROADCAST_IDS)
     return drawn.join(chosen, "draw", "left_semi").select("lang", "text").distinct()
 
 
