@@ -71,6 +71,12 @@ def due_codes(plan: DataFrame, as_of: Column) -> DataFrame:
     return plan.where((F.col("action") != "keep") | (F.col("oldest_window") <= horizon(as_of)))
 
 
+def bars_of_few(bars: DataFrame, due: DataFrame, most: int = 200) -> DataFrame:
+    """If no more than `most` codes were touched, name them in a filter that reaches the scan."""
+    touched = [code for (code,) in due.where("action != 'keep'").select("code").take(most + 1)]
+    return bars if len(touched) > most else bars.where(F.col("code").isin(touched))
+
+
 def refresh_records(
     summaries: DataFrame, bars: DataFrame, due: DataFrame, as_of: Column
 ) -> DataFrame:

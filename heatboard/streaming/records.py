@@ -1,6 +1,6 @@
 """Stored record tables that take batches of bars or of export files, from a stream or not."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatboard import schemas
@@ -58,8 +58,8 @@ class LiveExport(LiveTable):
         due = refresh.due_codes(plan, as_of)
         if sections := self.bars.log.sections_for(due):
             summaries = self.codes.read(lambda versions: versions.join(due, "code", "left_semi"))
-            changes = refresh.refresh_records(summaries, self.bars.log.read(sections), due, as_of)
-            self.journal.replace(changes, label)
+            bars = refresh.bars_of_few(self.bars.log.read(sections), due)
+            self.journal.replace(refresh.refresh_records(summaries, bars, due, as_of), label)
             self._carry_out_journal()
         self._follows_instruments = True
 
