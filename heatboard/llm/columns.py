@@ -68,5 +68,11 @@ def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def _filter_by_ids(docs: DataFrame, others: DataFrame, how: str) -> DataFrame:
-    ids = broadcast_if_few(others.select("doc_id").distinct(), MAX_BROADCAST_IDS)
-    return docs.join(ids, docs["doc_id"] == ids["doc_id"], how)
+    """The ids travel as a bitmap, 64 to a row. No text is shuffled while that fits a broadcast."""
+    ids = others.select(F.col("doc_id").cast("long"))
+    words = ids.groupBy(F.shiftright("doc_id", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(doc_id & 63))")).alias("bits")
+    )
+    bitmap, own_id = broadcast_if_few(words, MAX_BROADCAST_IDS), docs["doc_id"].cast("long")
+    is_set = F.bit_get(bitmap["bits"], own_id.bitwiseAND(63).cast("int")) == 1
+    return docs.join(bitmap, (F.shiftright(own_id, 6) == bitmap["word"]) & is_set, how)
