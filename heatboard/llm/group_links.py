@@ -3,10 +3,11 @@
 Pairs are tested inside tiles of bounded size, and a tile returns only a spanning forest. A group
 that is too large for one tile is cut into blocks, each of which gets the group's anchors. That
 gathers a crowd of alike members under one root in linear time. Only the members outside this core
-then meet all other blocks, so no connection is lost.
+then meet all other blocks, so no connection is lost. Where most members are strangers to each other,
+as in a bucket that boilerplate has filled, further keys split the group instead.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -29,10 +30,13 @@ PAIRS_AT_ONCE = 1 << 14
 PairTest = Callable[[list[bytes], np.ndarray], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 
-def link_within_groups(members: DataFrame, test: PairTest, block_places: int) -> DataFrame:
+def link_within_groups(
+    members: DataFrame, test: PairTest, block_places: int, split_by: Sequence[Column] = ()
+) -> DataFrame:
     """Links `doc_id`-`root` that connect the same ids as all pairs of a group that pass `test`.
 
-    `members` has a `group`, a `doc_id` and a binary `payload`.
+    `members` has a `group`, a `doc_id` and a binary `payload`. If there are keys to `split_by`, a
+    pair may go untested unless it agrees in one whose value is not the `group` itself.
     """
     members = stage(members)
     places = F.greatest(F.octet_length("payload") / PLACE_BYTES, F.lit(1.0))
@@ -56,27 +60,45 @@ def link_within_groups(members: DataFrame, test: PairTest, block_places: int) ->
     rooted = crowds.join(roots, ["group", "doc_id"], "left").withColumns(
         {"root": F.coalesce("found", "root"), "places": places}
     )
-    return first_links.union(_link_outsiders(stage(rooted), test, block_places)).drop("group")
+    return first_links.drop("group").union(_link_parts(stage(rooted), test, block_places, split_by))
 
 
-def _link_outsiders(rooted: DataFrame, test: PairTest, block_places: int) -> DataFrame:
-    """Test the members outside each group's largest part against each other and against it."""
+def _link_parts(
+    rooted: DataFrame, test: PairTest, block_places: int, split_by: Sequence[Column]
+) -> DataFrame:
+    """Connect what the anchors left apart, by tiles or by a split, whichever makes fewer copies."""
     parts = rooted.groupBy("group", "root").agg(F.sum("places").alias("places"))
     cores = parts.groupBy("group").agg(
         F.max(F.struct("places", "root"))["root"].alias("core"),
         F.ceil(F.max("places") / block_places).alias("n_inner"),
         F.ceil((F.sum("places") - F.max("places")) / block_places).alias("n_outer"),
     )
+    divided = Lookup(cores.where("n_outer > 0"), ["group"])
+    members, is_split = divided.onto(rooted, "doc_id"), F.col("n_outer") > len(split_by)
+    if not split_by or divided.rows.where(is_split).isEmpty():
+        return _link_outsiders(members, test)
+
+    subgroups = (
+        members.where(is_split)
+        .withColumn("key", F.explode(F.array(*split_by)))
+        .where(F.col("key") != F.col("group"))
+        .select(F.xxhash64("group", "key").alias("group"), "doc_id", "payload")
+    )
+    tiled = _link_outsiders(members.where(~is_split), test)
+    return tiled.union(link_within_groups(subgroups, test, block_places))
+
+
+def _link_outsiders(members: DataFrame, test: PairTest) -> DataFrame:
+    """Test the members outside each group's largest part against each other and against it."""
     in_core, n_inner, n_outer = F.col("root") == F.col("core"), F.col("n_inner"), F.col("n_outer")
     block, other = F.col("block"), F.col("other")
+    own_block = F.when(in_core, n_outer + _block(n_inner)).otherwise(_block(n_outer))
     tiles = (
-        Lookup(cores.where(n_outer > 0), ["group"])
-        .onto(rooted, "doc_id")
-        .withColumn("block", F.when(in_core, n_outer + _block(n_inner)).otherwise(_block(n_outer)))
+        members.withColumn("block", own_block)
         .withColumn("other", _each_below(F.when(in_core, n_outer).otherwise(n_outer + n_inner)))
         .withColumn("tile", F.array(F.least(block, other), F.greatest(block, other)))
     )
-    return _span_tiles(tiles, F.signum(block - other), test)
+    return _span_tiles(tiles, F.signum(block - other), test).drop("group")
 
 
 def _block(n_blocks: Column) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
-from itertools import accumulate, pairwise
+from itertools import accumulate, count, pairwise
 
 import numpy as np
 import xxhash
@@ -22,10 +22,11 @@ Test = Callable[[np.ndarray, np.ndarray], np.ndarray]
 class MinHash:
     """Documents are alike if the Jaccard similarity of their word shingles reaches `threshold`.
 
-    A signature keeps one byte of each of `n_hashes` minima. There are enough bands of `band_rows`
-    bytes for a pair at the threshold to share one, except with `miss_probability`. Signatures are
-    compared `batch_size` bytes at a time, and a pair is dropped once the posterior probability
-    that it reaches the threshold is below that batch's share of `miss_probability`.
+    A signature keeps one byte of each of `n_hashes` minima, in bands of `band_rows` bytes. A pair
+    is a candidate if it shares one of the first `n_bands` bands and any second one, which a pair at
+    the threshold does except with `miss_probability`. Signatures are compared `batch_size` bytes at
+    a time, and a pair is dropped once the posterior probability that it reaches the threshold is
+    below that batch's share of `miss_probability`.
     """
 
     shingle_words: int = 5
@@ -39,14 +40,18 @@ class MinHash:
     def __post_init__(self):
         if not (0 < self.threshold < 1 and 0 < self.miss_probability < 1):
             raise ValueError("threshold and miss_probability must lie between 0 and 1")
-        if self.n_bands * self.band_rows > self.n_hashes:
-            raise ValueError(f"{self.n_bands} bands are needed; raise n_hashes or lower band_rows")
+        if self._band_miss(self.all_bands) > self.miss_probability:
+            raise ValueError("More bands are needed; raise n_hashes or lower band_rows")
 
     @property
+    def all_bands(self) -> int:
+        """How many bands a signature holds."""
+        return self.n_hashes // self.band_rows
+
+    @cached_property
     def n_bands(self) -> int:
-        """The fewest bands that miss a pair at the threshold no more often than allowed."""
-        band_miss = 1 - self.threshold**self.band_rows
-        return math.ceil(math.log(self.miss_probability) / math.log(band_miss))
+        """The fewest first bands that miss a pair at the threshold no more often than allowed."""
+        return next(n for n in count(1) if self._band_miss(n) <= self.miss_probability)
 
     @cached_property
     def least_matches(self) -> list[int]:
@@ -122,10 +127,20 @@ class MinHash:
     def _matrix(self, signatures: list[bytes]) -> np.ndarray:
         return np.frombuffer(b"".join(signatures), np.uint8).reshape(-1, self.n_hashes)
 
+    def _band_miss(self, n_first: int) -> float:
+        """The chance that a pair at the threshold shares none of the first bands, or no second."""
+        hit = self.threshold**self.band_rows
+        return (1 - hit) ** n_first + n_first * hit * (1 - hit) ** (self.all_bands - 1)
+
     def _band_test(self, signatures: list[bytes]) -> Test:
-        banded = self._matrix(signatures)[:, : self.n_bands * self.band_rows]
+        banded = self._matrix(signatures)[:, : self.all_bands * self.band_rows]
         bands = banded.copy().view(f"V{self.band_rows}")
-        return lambda left, right: (bands[left] == bands[right]).any(axis=1)
+
+        def is_candidate(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            shared = bands[left] == bands[right]
+            return shared[:, : self.n_bands].any(axis=1) & (shared.sum(axis=1) > 1)
+
+        return is_candidate
 
     def _exact_test(self, sets: list[np.ndarray], tile_starts: np.ndarray) -> Test:
         sizes, bits = np.array([len(one) for one in sets]), _shared_bits(sets, tile_starts)

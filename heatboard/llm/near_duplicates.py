@@ -2,7 +2,8 @@
 
 1. Documents with equal shingle sets collapse into the one with the least id.
 2. In each band's buckets, signatures are compared batch by batch until the posterior rules a pair
-   out. The survivors connect documents into clusters of suspects. No text has moved so far.
+   out. A bucket full of unrelated documents is split by a second band first. The survivors connect
+   documents into clusters of suspects. No text has moved so far.
 3. Each suspect's text goes to its cluster, where the surviving pairs are verified on full sets.
 """
 
@@ -10,7 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatboard.llm.batches import map_texts, small_slices
@@ -41,8 +42,8 @@ def find_near_duplicates(
         .groupBy("fingerprint", "signature")
         .agg(F.min("doc_id").alias("doc_id"))
     )
-    buckets = _shared_buckets(distinct_sets, minhash)
-    survivors = link_within_groups(buckets, minhash.survival_test, block_places)
+    buckets, second_bands = _shared_buckets(distinct_sets, minhash), _band_keys("payload", minhash)
+    survivors = link_within_groups(buckets, minhash.survival_test, block_places, second_bands)
     clusters = _cluster_texts(docs, connected_components(survivors))
     roots = connected_components(link_within_groups(clusters, minhash.link_test, block_places))
 
@@ -85,14 +86,18 @@ def _sketches(docs: DataFrame, minhash: MinHash) -> DataFrame:
     return map_texts(_texts(docs), sketch, schema)
 
 
-def _shared_buckets(distinct_sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """The members of each bucket with two or more. Signatures join only after that filter."""
+def _band_keys(signature: str, minhash: MinHash) -> list[Column]:
     rows = minhash.band_rows
-    keys = [
-        f"xxhash64({band}, substring(signature, {band * rows + 1}, {rows}))"
-        for band in range(minhash.n_bands)
+    return [
+        F.expr(f"xxhash64({band}, substring({signature}, {band * rows + 1}, {rows}))")
+        for band in range(minhash.all_bands)
     ]
-    members = distinct_sets.selectExpr("doc_id", f"explode(array({', '.join(keys)})) AS `group`")
+
+
+def _shared_buckets(distinct_sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members of each bucket with two or more. Signatures join only after that filter."""
+    keys = _band_keys("signature", minhash)[: minhash.n_bands]
+    members = distinct_sets.select("doc_id", F.explode(F.array(*keys)).alias("group"))
     shared = members.groupBy("group").count().where("count > 1").select("group")
     signatures = distinct_sets.select("doc_id", F.col("signature").alias("payload"))
     return salted_join(members, shared, ["group"], ["doc_id"]).join(signatures, "doc_id")

@@ -6,8 +6,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from heatboard.llm import columns, jobs
+from heatboard.llm import columns, group_links, jobs
 from heatboard.llm.components import connected_components
 from heatboard.llm.group_links import link_within_groups
 from heatboard.llm.minhash import MinHash
@@ -83,6 +84,39 @@ def test_a_crowd_of_alike_members_takes_linear_work(spark):
     assert links.where("root = 0").distinct().count() == 19_999 and tested.value < 25_000
 
 
+def test_a_crowd_of_strangers_is_split_and_takes_linear_work(spark):
+    tested = spark.sparkContext.accumulator(0)
+
+    def equal_payloads(payloads, _starts):
+        tested.add(len(payloads))
+        values = np.array(payloads)
+        return lambda left, right: values[left] == values[right]
+
+    twins = "0L AS `group`", "id AS doc_id", "binary(string(id % 10000)) AS payload"
+    keys = [F.lit(0), F.xxhash64("payload")]
+    links = link_within_groups(spark.range(20_000).selectExpr(*twins), equal_payloads, 100, keys)
+    assert dict(links.collect()) == {at + 10_000: at for at in range(10_000)}
+    assert tested.value < 45_000
+
+
+def test_buckets_that_boilerplate_fills_are_split_and_lose_no_link(spark, monkeypatch):
+    dice, splits = random.Random(9), []
+    footer = some_words(dice, 40)
+    bodies = [some_words(dice, 40) for _ in range(500)]
+    bodies += [body[dice.randrange(8, 22) :] for body in bodies[:80]]
+    docs = [document(at, " ".join(body + footer)) for at, body in enumerate(bodies)]
+
+    def link_subgroups(*arguments):
+        splits.append(arguments)
+        return link_within_groups(*arguments)
+
+    monkeypatch.setattr(group_links, "link_within_groups", link_subgroups)
+    minhash = MinHash(n_hashes=96, band_rows=3)
+    groups = find_near_duplicates(frame(spark, docs), minhash, block_places=4)
+    assert_same_rows(rows_of(groups), all_pairs_groups(docs, 5, 80))
+    assert splits
+
+
 def test_repeated_rows_and_null_ids(spark):
     docs = [document(doc_id, "one and the same") for doc_id in (1, 1, 2, 2, None)]
     rows = rows_of(find_near_duplicates(frame(spark, docs)).sort("doc_id"))
