@@ -20,11 +20,14 @@ from heatboard.llm.batches import list_column, padded_matrix
 from heatboard.operators.skew import top_per_group
 from heatboard.workspace import stage
 
-# A task holds one shard and one batch of queries, each of about this many components.
-TASK_CELLS = 1 << 19
+# A task holds one shard and one batch of queries, each of up to about this many components. Shards
+# are copied once per batch and batches once per shard, so both are large and in narrow integers.
+TASK_CELLS = 1 << 22
+SMALL_SHARD_CELLS = 1 << 18
 QUERIES_AT_ONCE = 256
+BOUNDS_AT_ONCE = 1 << 20
 NO_SCORE = np.iinfo(np.int64).min
-BLOCKS = "ids array<long>, size long, forward array<long>, maxima array<long>, minima array<long>"
+INTEGER_TYPES = {8: "tinyint", 16: "smallint", 32: "int", 64: "bigint"}
 
 
 class BlockIndex(NamedTuple):
@@ -61,31 +64,34 @@ def build_block_index(
     vectors: DataFrame, block_size: int = 16, shard_cells: int = TASK_CELLS
 ) -> BlockIndex:
     """Index every row of `vec_id` and `vector`. Shorter vectors continue with zeros."""
-    n_rows, width = _shape(vectors)
-    n_shards = max(math.ceil(n_rows * width / shard_cells), 1)
+    n_rows, width, kind = _shape(vectors)
+    n_cells, n_cores = n_rows * width, vectors.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(math.ceil(n_cells / shard_cells), min(n_cells // SMALL_SHARD_CELLS, n_cores), 1)
 
     def cut_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        if parts := list(batches):
+            shard = pa.concat_batches(parts)
             # The last block is filled up with its last vector, which leaves its extremes alone.
-            places = np.arange(0, batch.num_rows, block_size)[:, None] + np.arange(block_size)
-            matrix = padded_matrix(batch["vector"], width)
-            rows = similarity_order(matrix, block_size)[np.minimum(places, batch.num_rows - 1)]
+            places = np.arange(0, shard.num_rows, block_size)[:, None] + np.arange(block_size)
+            matrix = padded_matrix(shard["vector"], width)
+            rows = similarity_order(matrix, block_size)[np.minimum(places, shard.num_rows - 1)]
             forward = matrix[rows]
             yield pa.record_batch(
                 {
-                    "ids": list_column(batch["vec_id"].to_numpy()[rows]),
-                    "size": (places < batch.num_rows).sum(axis=1),
+                    "ids": list_column(shard["vec_id"].to_numpy()[rows]),
+                    "size": (places < shard.num_rows).sum(axis=1),
                     "forward": list_column(forward.reshape(len(rows), -1)),
                     "maxima": list_column(forward.max(axis=1)),
                     "minima": list_column(forward.min(axis=1)),
                 }
             )
 
+    schema = f"ids array<long>, size long, forward {kind}, maxima {kind}, minima {kind}"
     blocks = stage(
-        vectors.select("vec_id", "vector")
+        vectors.select("vec_id", F.col("vector").cast(kind))
         .repartitionByRange(n_shards, "vec_id")
         .sortWithinPartitions("vec_id")
-        .mapInArrow(cut_blocks, BLOCKS)
+        .mapInArrow(cut_blocks, schema)
         .withColumn("shard", F.spark_partition_id())
     )
     return BlockIndex(blocks, (blocks.agg(F.max("shard")).first()[0] or 0) + 1, block_size, width)
@@ -119,7 +125,8 @@ def search_top_k(
     """
     scored_part = F.slice("vector", 1, index.width).alias("vector")
     queries = stage(queries.select("vec_id", scored_part).distinct())
-    n_batches = max(math.ceil(queries.count() * index.width / batch_cells), 1)
+    n_queries, _, kind = _shape(queries)
+    n_batches = max(math.ceil(n_queries * index.width / batch_cells), 1)
     block_size, width = index.block_size, index.width
 
     def search_shard(asked: pa.Table, shard: pa.Table) -> pa.Table:
@@ -132,14 +139,16 @@ def search_top_k(
         )
         own_ids, vectors = asked["vec_id"].to_numpy(), padded_matrix(asked["vector"], width)
         ids, scores = np.zeros((2, len(own_ids), k), np.int64)
-        for at in range(0, len(own_ids), QUERIES_AT_ONCE):
-            some = slice(at, at + QUERIES_AT_ONCE)
+        step = min(QUERIES_AT_ONCE, math.ceil(BOUNDS_AT_ONCE / max(shard.num_rows, 1)))
+        for at in range(0, len(own_ids), step):
+            some = slice(at, at + step)
             ids[some], scores[some], _ = search_blocks(blocks, vectors[some], own_ids[some], k)
         found = {"query_id": own_ids.repeat(k), "vec_id": ids.ravel(), "score": scores.ravel()}
         return pa.table(found).filter(scores.ravel() != NO_SCORE)
 
     batched = queries.withColumns(
         {
+            "vector": F.col("vector").cast(kind),
             "batch": F.pmod(F.hash("vec_id"), F.lit(n_batches)),
             "shard": F.explode(F.sequence(F.lit(0), F.lit(index.n_shards - 1))),
         }
@@ -198,6 +207,10 @@ def _saturated(scores: np.ndarray) -> np.ndarray:
     return (np.clip(scores, -limit, limit) if scores.dtype == object else scores).astype(np.int64)
 
 
-def _shape(vectors: DataFrame) -> tuple[int, int]:
-    n_rows, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    return n_rows, width or 1
+def _shape(vectors: DataFrame) -> tuple[int, int, str]:
+    """The number of vectors, their greatest length and the narrowest array type that holds them."""
+    extremes = F.min(F.array_min("vector")), F.max(F.array_max("vector"))
+    n_rows, width, low, high = vectors.agg(F.count("*"), F.max(F.size("vector")), *extremes).first()
+    needed = max(~(low or 0), high or 0).bit_length() + 1
+    narrowest = next(name for bits, name in INTEGER_TYPES.items() if bits >= needed)
+    return n_rows, width or 1, f"array<{narrowest}>"

@@ -63,6 +63,18 @@ def test_fewer_candidates_than_asked_for_and_scores_beyond_64_bits(spark, tmp_pa
     assert sorted(map(tuple, found.collect())) == [(0, 1, 2, 2**63 - 1), (0, 2, 1, 1 - 2**63)]
 
 
+@pytest.mark.parametrize(
+    ("low", "high", "kind"), [(-128, 127, "tinyint"), (-129, 0, "smallint"), (1, 2**15, "int")]
+)
+def test_the_index_is_as_narrow_as_its_values_and_takes_wider_queries(spark, low, high, kind):
+    schema = "vec_id long, vector array<long>"
+    index = build_block_index(spark.createDataFrame([(1, [low]), (2, [high])], schema))
+    found = search_top_k(index, spark.createDataFrame([(0, [-(2**40)])], schema), 2)
+    assert dict(index.blocks.dtypes)["forward"] == f"array<{kind}>"
+    expected = [(0, 1, 1, -(2**40) * low), (0, 2, 2, -(2**40) * high)]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def share_scored(vectors: np.ndarray, order: np.ndarray) -> float:
     """The share of blocks that random queries score on their way to the exact result."""
     ids, forward = order.reshape(200, 8), vectors[order].reshape(200, 8, 16)
