@@ -1,5 +1,7 @@
 """Bringing indicator records up to date without computing them all again."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +35,18 @@ RECORD_VALUES = ", ".join(
 )
 CODE_CHANGES = f"{CODE_SUMMARY}, fresh array<struct<{RECORD_VALUES}>>, stale array<date>"
 
+# Up to this many touched codes are named in a filter that reaches the scan.
+MAX_NAMED_CODES = 200
+
+
+class Scope(NamedTuple):
+    """A plan's date, whether any code is due, and how many are touched in which `sections`."""
+
+    as_of: Column
+    is_due: bool
+    n_touched: int
+    sections: list[int]
+
 
 def feed_bars(deliveries: DataFrame) -> DataFrame:
     """The latest row per bar of `daily_bars` or of `bar_updates`, in one shape for merging."""
@@ -71,10 +85,24 @@ def due_codes(plan: DataFrame, as_of: Column) -> DataFrame:
     return plan.where((F.col("action") != "keep") | (F.col("oldest_window") <= horizon(as_of)))
 
 
-def bars_of_few(bars: DataFrame, due: DataFrame, most: int = 200) -> DataFrame:
-    """If no more than `most` codes were touched, name them in a filter that reaches the scan."""
-    touched = [code for (code,) in due.where("action != 'keep'").select("code").take(most + 1)]
-    return bars if len(touched) > most else bars.where(F.col("code").isin(touched))
+def scope_of(plan: DataFrame, section: Column) -> Scope:
+    """Sum a plan up in one pass. Codes that only lose records need no bars, and add no section."""
+    is_touched, newest = F.col("action") != "keep", F.max("last_bar_date")
+    as_of, some_expire, n_touched, sections = plan.agg(
+        newest,
+        F.min("oldest_window") <= horizon(newest),
+        F.count_if(is_touched),
+        F.collect_set(F.when(is_touched, section)),
+    ).first()
+    return Scope(F.lit(as_of).cast("date"), bool(n_touched or some_expire), n_touched, sections)
+
+
+def bars_of_few(bars: DataFrame, plan: DataFrame, scope: Scope) -> DataFrame:
+    """If few codes were touched, name them in a filter that reaches the scan."""
+    if scope.n_touched > MAX_NAMED_CODES:
+        return bars
+    touched = plan.where("action != 'keep'").select("code").collect()
+    return bars.where(F.col("code").isin([code for (code,) in touched]))
 
 
 def refresh_records(

@@ -141,10 +141,6 @@ class Table(Output):
         """The sections in which a commit has rows, ascending."""
         return sorted(self._section_folders(commit.path))
 
-    def sections_for(self, rows: DataFrame) -> list[int]:
-        """The sections that `rows` belong in."""
-        return [section for (section,) in rows.selectExpr(self.section).distinct().collect()]
-
     def replace(
         self,
         rows: DataFrame,

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from heatboard import schemas
 from heatboard.operators import refresh
-from heatboard.operators.export import as_of_date
 from heatboard.operators.refresh import MERGE_ORDER, RECORD_VALUES
 from heatboard.operators.versions import current_records, dedup_latest
 from heatboard.schemas import BAR_KEY, MEASURES, RECORD_KEY
@@ -22,8 +21,8 @@ class LiveExport(LiveTable):
 
     A batch holds rows of `daily_bars` or of `bar_updates`. A summary of one row per code tells
     which codes it affects, and which were listed, delisted or renamed since. Bars lie in sections
-    by a hash of the code, and only the sections of those codes are read. Stored records are never
-    read, and only those that change are written.
+    by a hash of the code, and only the sections of those codes are read; records expire without any
+    bars. Stored records are never read, and only those that change are written.
     """
 
     def __init__(self, spark: SparkSession, folder: str, instruments: DataFrame):
@@ -54,12 +53,12 @@ class LiveExport(LiveTable):
 
     def _refresh(self, arrived: DataFrame, label: str) -> None:
         plan = stage(refresh.plan_refresh(self.codes.read(), arrived, self.instruments))
-        as_of = as_of_date(plan.selectExpr("last_bar_date AS trade_date"))
-        due = refresh.due_codes(plan, as_of)
-        if sections := self.bars.log.sections_for(due):
+        scope = refresh.scope_of(plan, F.expr(CODE_SECTION))
+        if scope.is_due:
+            due = refresh.due_codes(plan, scope.as_of)
             summaries = self.codes.read(lambda versions: versions.join(due, "code", "left_semi"))
-            bars = refresh.bars_of_few(self.bars.log.read(sections), due)
-            self.journal.replace(refresh.refresh_records(summaries, bars, due, as_of), label)
+            bars = refresh.bars_of_few(self.bars.log.read(scope.sections), plan, scope)
+            self.journal.replace(refresh.refresh_records(summaries, bars, due, scope.as_of), label)
             self._carry_out_journal()
         self._follows_instruments = True
 

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.errors import StreamingQueryException
 
 from heatboard.catalog import JOBS
@@ -177,8 +178,9 @@ def test_a_refresh_follows_the_instrument_list(spark, tmp_path, has_new_batch):
     check_job(name, rows_of(JOBS[name](spark, data_dir, out)), data_dir)
 
 
+@pytest.mark.parametrize("others_expire", [False, True])
 def test_an_update_of_one_code_reads_a_small_part_of_the_tables(
-    spark, crowded_dir, tmp_path, monkeypatch
+    spark, crowded_dir, tmp_path, monkeypatch, others_expire
 ):
     live = LiveExport(spark, str(tmp_path), read_table(spark, crowded_dir, "instruments"))
     bars = read_table(spark, crowded_dir, "daily_bars")
@@ -192,5 +194,8 @@ def test_an_update_of_one_code_reads_a_small_part_of_the_tables(
         return rows
 
     monkeypatch.setattr(Table, "_scan", watched_scan)
-    live.apply(bars.where("code = '7'").withColumnRenamed("bar_id", "update_id"), "second")
+    update = bars.where("code = '7'").withColumnRenamed("bar_id", "update_id")
+    day = F.add_months("trade_date", 36 if others_expire else 0)
+    live.apply(update.withColumn("trade_date", day), "second")
     assert 0 < len(opened & stored) <= len(stored) / 8
+    assert live.read().where("code != '7'").isEmpty() == others_expire
