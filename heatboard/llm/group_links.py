@@ -3,8 +3,8 @@
 Pairs are tested inside tiles of bounded size, and a tile returns only a spanning forest. A group
 that is too large for one tile is cut into blocks, each of which gets the group's anchors. That
 gathers a crowd of alike members under one root in linear time. Only the members outside this core
-then meet all other blocks, so no connection is lost. Where most members are strangers to each other,
-as in a bucket that boilerplate has filled, further keys split the group instead.
+then meet all other blocks, so no connection is lost. Where most members are unrelated, as in a
+bucket that boilerplate has filled, further keys split the group instead.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
