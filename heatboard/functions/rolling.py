@@ -27,6 +27,7 @@ ROW_NO = "_row_no"
 MOVES_HELD = 7
 
 Terms = Sequence[str]
+Fold = Callable[[Terms], str]
 
 
 def so_far(series: WindowSpec) -> WindowSpec:
@@ -59,9 +60,24 @@ def lagged(series: WindowSpec, *recents: Terms) -> dict[str, Column]:
     return {**lags, ROW_NO: F.row_number().over(series)}
 
 
-def _blocks(
-    recent: Terms, n: int, series: WindowSpec, fold: Callable[[Terms], str]
-) -> list[Column]:
+class NamedSums:
+    """A `Fold` that adds terms up in `columns` of their own, to be put beside the lagged values.
+
+    The window pass that lags the blocks then carries a few sums instead of all of those values.
+    """
+
+    def __init__(self) -> None:
+        self._names: dict[str, str] = {}
+
+    def __call__(self, terms: Terms) -> str:
+        return self._names.setdefault(" + ".join(terms), f"_sum_{len(self._names)}")
+
+    def columns(self) -> dict[str, Column]:
+        """The sums that have been asked for so far, by name."""
+        return {name: F.expr(total) for total, name in self._names.items()}
+
+
+def _blocks(recent: Terms, n: int, series: WindowSpec, fold: Fold) -> list[Column]:
     """The frame of n rows in folded pieces: its newest rows, then whole blocks further back."""
     newest = n % len(recent) or len(recent)
     older = range(newest, n, len(recent))
@@ -69,9 +85,9 @@ def _blocks(
     return [F.expr(fold(recent[:newest])), *(F.lag(block, back).over(series) for back in older)]
 
 
-def moving_sum(recent: Terms, n: int, series: WindowSpec) -> Column:
+def moving_sum(recent: Terms, n: int, series: WindowSpec, add: Fold = " + ".join) -> Column:
     """The sum of the last n values."""
-    return reduce(operator.add, _blocks(recent, n, series, " + ".join))
+    return reduce(operator.add, _blocks(recent, n, series, add))
 
 
 def moving_min(recent: Terms, n: int, series: WindowSpec) -> Column:
@@ -80,9 +96,9 @@ def moving_min(recent: Terms, n: int, series: WindowSpec) -> Column:
     return F.least(F.lit(None), *pieces)
 
 
-def sma(recent: Terms, n: int, series: WindowSpec) -> Column:
+def sma(recent: Terms, n: int, series: WindowSpec, add: Fold = " + ".join) -> Column:
     """The simple moving average of the last n values."""
-    return moving_sum(recent, n, series) / n
+    return moving_sum(recent, n, series, add) / n
 
 
 def gap_sums(recent: Terms) -> tuple[Column, Column]:
@@ -121,9 +137,11 @@ def rises_and_falls(closes: Terms) -> tuple[Terms, Terms]:
     return [f"greatest(0D, {move})" for move in moves], [f"greatest(0D, -{move})" for move in moves]
 
 
-def avg_gain_loss(closes: Terms, n: int, series: WindowSpec) -> tuple[Column, Column]:
+def avg_gain_loss(
+    closes: Terms, n: int, series: WindowSpec, add: Fold = " + ".join
+) -> tuple[Column, Column]:
     """The plain means of the last n rises and falls. Both start on row n."""
-    gain, loss = (sma(moves, n, series) for moves in rises_and_falls(closes))
+    gain, loss = (sma(moves, n, series, add) for moves in rises_and_falls(closes))
     is_full = F.col(ROW_NO) >= n
     return F.when(is_full, gain), F.when(is_full, loss)
 

@@ -48,16 +48,21 @@ def with_moving_averages(
     closes: rolling.Terms,
     series: WindowSpec,
     lengths: Sequence[int],
+    sums: rolling.NamedSums | None = None,
     **others: Column,
 ) -> DataFrame:
     """Add the mean `ma_<n>` of the lagged `closes` for each length, and `others` in the same pass.
 
     The mean of equal closes is that close exactly, which a floating-point sum does not promise.
+    `sums` holds the named sums that `others` refer to.
     """
-    means = {f"ma_{n}": rolling.sma(closes, n, series) for n in lengths}
+    sums = sums or rolling.NamedSums()
+    means = {f"ma_{n}": rolling.sma(closes, n, series, sums) for n in lengths}
     exact = {f"ma_{n}": F.expr(f"if(_flat >= {n}, {closes[0]}, ma_{n})") for n in lengths}
     flat = rolling.run_length(closes, series)
-    return bars.withColumns({**means, **others, "_flat": flat}).withColumns(exact).drop("_flat")
+    summed = bars.withColumns(sums.columns())
+    frame = summed.withColumns({**means, **others, "_flat": flat}).withColumns(exact)
+    return frame.drop("_flat", *sums.columns())
 
 
 def with_indicators(
@@ -74,15 +79,16 @@ def with_indicators(
     volumes = rolling.last_values("volume", min(CLOSES_HELD, periods.volume))
     lags = rolling.lagged(series, closes, volumes)
     band_mean, volume_mean = f"ma_{periods.band}", f"volume_ma_{periods.volume}"
-    gain, loss = rolling.avg_gain_loss(closes, periods.rsi, series)
+    sums, amounts = rolling.NamedSums(), [f"double({name})" for name in volumes]
+    gain, loss = rolling.avg_gain_loss(closes, periods.rsi, series, sums)
     frames = {
         "window_start": F.lag("trade_date", periods.warmup).over(series),
         "price_delta": rolling.price_delta(closes),
         "change_pct": pct_change(closes[0], closes[1]),
         "avg_gain": gain,
         "avg_loss": loss,
-        "bb_std": rolling.rolling_std(closes[: periods.band]),
-        volume_mean: rolling.sma([f"double({name})" for name in volumes], periods.volume, series),
+        "bb_std": F.col("_std"),
+        volume_mean: rolling.sma(amounts, periods.volume, series, sums),
     }
     lower, upper = rolling.bollinger_bands(band_mean, "bb_std", periods.band_reach)
     derived = {
@@ -95,6 +101,7 @@ def with_indicators(
         "volume_ratio": rolling.volume_ratio("volume", volume_mean),
     }
     lengths = [*periods.averages, periods.band]
-    frame = with_moving_averages(bars.withColumns(lags), closes, series, lengths, **frames)
+    lagged = bars.withColumns(lags).withColumn("_std", rolling.rolling_std(closes[: periods.band]))
+    frame = with_moving_averages(lagged, closes, series, lengths, sums, **frames)
     helpers = lags if periods.band in periods.averages else [*lags, band_mean]
-    return frame.withColumns(derived).drop(*helpers)
+    return frame.withColumns(derived).drop("_std", *helpers)

@@ -11,24 +11,26 @@ from heatboard.operators.export import (
     as_of_date,
     attach_names,
     horizon,
+    is_complete,
     lookback,
     newest_complete,
     to_records,
 )
 from heatboard.operators.indicators import bar_series, with_indicators
 from heatboard.operators.skew import split_heavy
-from heatboard.operators.versions import clean_bars, dedup_latest
+from heatboard.operators.versions import clean_bars, dedup_latest, latest_per_day
 from heatboard.schemas import BAR_KEY, INDICATORS, MEASURES
+from heatboard.workspace import stage
 
 # An update beats every bar of the first load, whatever their stamps.
 MERGE_ORDER = ("is_update", "fetched_at", "arrival_id")
 
 # What a refresh remembers of a code that has bars: the name under which its records are held (null
-# if it is not listed), its newest record with that record's first bar, the oldest bar in use, and
-# the dates of all its records, newest first.
+# if it is not listed), its newest record with that record's first bar, the oldest bar in use,
+# whether trimmed records have yet to come back, and the dates of all its records, newest first.
 CODE_SUMMARY = (
     "code string, sector_name string, last_bar_date date, newest_date date, newest_window date, "
-    "oldest_window date, held array<struct<trade_date date, window_start date>>"
+    "oldest_window date, is_short boolean, held array<struct<trade_date date, window_start date>>"
 )
 RECORD_VALUES = ", ".join(
     ["trade_date date", "window_start date", *(f"{name} double" for name in MEASURES)]
@@ -38,6 +40,9 @@ CODE_CHANGES = f"{CODE_SUMMARY}, fresh array<struct<{RECORD_VALUES}>>, stale arr
 # Up to this many touched codes are named in a filter that reaches the scan.
 MAX_NAMED_CODES = 200
 
+# More codes are hashed into this many slots, which bounds what is broadcast to the scan.
+CODE_SLOTS = 1 << 20
+
 
 class Scope(NamedTuple):
     """A plan's date, whether any code is due, and how many are touched in which `sections`."""
@@ -50,25 +55,27 @@ class Scope(NamedTuple):
 
 def feed_bars(deliveries: DataFrame) -> DataFrame:
     """The latest row per bar of `daily_bars` or of `bar_updates`, in one shape for merging."""
-    return dedup_latest(_as_feed(deliveries), BAR_KEY, MERGE_ORDER[1:])
+    return latest_per_day(_as_feed(deliveries), ["code"], MERGE_ORDER[1:])
 
 
 def plan_refresh(summaries: DataFrame, arrived: DataFrame, instruments: DataFrame) -> DataFrame:
     """Add to each code's summary its present name and its `action`, without reading any record.
 
-    A code that only gained later bars is to `continue` from its newest record's window. One whose
-    past or listing changed is to `rebuild`, since trimmed records may come back. All others `keep`
-    their records, as far as the lookback still covers them.
+    A code with new or corrected bars is to `continue` from its last record before them. One whose
+    listing changed, whose past lost a value or that is short of records is to `rebuild`, since
+    trimmed records may come back. All others `keep` their records, as far as the lookback still
+    covers them.
     """
     changed = arrived.groupBy("code").agg(
-        F.min("trade_date").alias("changed_from"), F.max("trade_date").alias("changed_to")
+        F.min("trade_date").alias("changed_from"),
+        F.max("trade_date").alias("changed_to"),
+        F.min(F.when(~is_complete(["close_price", "volume"]), F.col("trade_date"))).alias("gap"),
     )
     is_relisted = ~F.equal_null("sector_name", "held_name")
     action = (
-        F.when(is_relisted, "rebuild")
+        F.when(is_relisted | F.col("is_short") | (F.col("gap") <= F.col("newest_date")), "rebuild")
         .when(F.isnull("changed_from"), "keep")
-        .when(F.col("changed_from") > F.col("newest_date"), "continue")
-        .otherwise("rebuild")
+        .otherwise("continue")
     )
     return (
         summaries.drop("held")
@@ -105,42 +112,77 @@ def bars_of_few(bars: DataFrame, plan: DataFrame, scope: Scope) -> DataFrame:
     return bars.where(F.col("code").isin([code for (code,) in touched]))
 
 
+def bars_from(bars: DataFrame, starts: DataFrame) -> DataFrame:
+    """Join each code of `starts` to its bars from `resume_at` on, or to all if that is null.
+
+    Most other bars are dropped before the shuffle, by the earliest date that their slot needs.
+    """
+    slot = F.pmod(F.xxhash64("code"), F.lit(CODE_SLOTS))
+    earliest = F.when(F.bool_and(F.isnotnull("resume_at")), F.min("resume_at"))
+    slots = starts.groupBy(slot.alias("slot")).agg(earliest.alias("earliest"))
+    is_reached = F.expr("earliest IS NULL OR trade_date >= earliest")
+    return (
+        bars.join(F.broadcast(slots), (slot == F.col("slot")) & is_reached, "left_semi")
+        .join(starts.hint("shuffle_hash"), "code")
+        .where("resume_at IS NULL OR trade_date >= resume_at")
+    )
+
+
+def with_resume_points(due: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Add the `held` records and, to a code that continues, the last of them before its change.
+
+    That record has the date `resume_date` and the first bar `resume_at`. Both are null if there is
+    none, and the code is then computed from all of its bars.
+    """
+    earlier = F.filter("held", lambda record: record.trade_date < F.col("changed_from"))
+    unchanged = F.when(F.expr("changed_from > newest_date"), F.col("held")).otherwise(earlier)
+    last = F.when(F.col("action") == "continue", F.get(unchanged, 0))
+    return due.join(summaries.select("code", "held"), "code", "left").withColumns(
+        {"resume_date": last.trade_date, "resume_at": last.window_start}
+    )
+
+
 def refresh_records(
     summaries: DataFrame, bars: DataFrame, due: DataFrame, as_of: Column
 ) -> DataFrame:
     """The changes that make the records of the `due` codes equal a full export of `bars`.
 
     Each code gets its new summary, the `fresh` records to insert or replace, and the `stale` dates
-    to delete. `bars` may hold several versions of a bar, in the shape of `feed_bars`.
+    to delete. `bars` may hold several versions of a bar, in the shape of `feed_bars`. A code that
+    had a full set of records and lost some to a correction `is_short`, and due once more.
     """
     action = F.col("action")
-    resume_at = F.when(action == "continue", F.col("newest_window")).alias("resume_at")
+    due = stage(with_resume_points(due, summaries))
     touched = due.where((action != "keep") & F.isnotnull("sector_name"))
-    needed = (
-        lookback(bars, as_of)
-        .join(touched.select("code", "sector_name", resume_at), "code")
-        .where("resume_at IS NULL OR trade_date >= resume_at")
-    )
+    needed = bars_from(lookback(bars, as_of), touched.select("code", "sector_name", "resume_at"))
     current = dedup_latest(needed.repartition("code"), BAR_KEY, MERGE_ORDER)
     exported = newest_complete(with_indicators(current), bar_series(), INDICATORS)
     packed = F.sort_array(F.collect_list(F.struct("trade_date", "window_start", *MEASURES)), False)
     computed = to_records(exported, "window_start").groupBy("code").agg(packed.alias("computed"))
 
     def still_stands(record: Column) -> Column:
-        is_before_resuming = (action == "continue") & (record.trade_date < F.col("newest_date"))
-        return ((action == "keep") | is_before_resuming) & (record.window_start > horizon(as_of))
+        is_unchanged = (action == "keep") | (record.trade_date < F.col("resume_date"))
+        return is_unchanged & (record.window_start > horizon(as_of))
 
     def is_fresh(record: Column) -> Column:
-        is_held = F.array_contains("held.trade_date", record.trade_date)
+        # Before the first change, every complete record between the held ends is held.
+        oldest, newest = (F.try_element_at("held", F.lit(at)).trade_date for at in (-1, 1))
+        is_held = (F.size("held") > 0) & record.trade_date.between(oldest, newest)
         return F.col("is_relisted") | (record.trade_date >= F.col("changed_from")) | ~is_held
 
     renewed = F.arrays_zip("computed.trade_date", "computed.window_start")
     wanted = F.slice(F.concat(renewed, F.filter("held", still_stands)), 1, RECORDS_PER_CODE)
+    is_short = (
+        F.isnotnull("resume_at")
+        & (F.size("held") == RECORDS_PER_CODE)
+        & (F.size("wanted") < RECORDS_PER_CODE)
+        & (F.col("oldest_window") > horizon(as_of))
+    )
     return (
         due.join(computed, "code", "left")
-        .join(summaries.select("code", "held"), "code", "left")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("computed", "held")})
         .withColumn("wanted", wanted)
+        .withColumn("is_short", is_short)
         .select(
             "code",
             "sector_name",
@@ -148,6 +190,7 @@ def refresh_records(
             F.get("wanted", 0).trade_date.alias("newest_date"),
             F.get("wanted", 0).window_start.alias("newest_window"),
             F.array_min("wanted.window_start").alias("oldest_window"),
+            "is_short",
             "wanted",
             F.filter("computed", is_fresh).alias("fresh"),
             F.array_except("held.trade_date", "wanted.trade_date").alias("stale"),

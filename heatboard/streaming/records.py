@@ -40,17 +40,21 @@ class LiveExport(LiveTable):
         if not self.codes.has(label):
             self.bars.upsert(refresh.feed_bars(batch), label)
             self._refresh(self.bars.log.read_commit(label), label)
+        if self.journal.read().where("is_short").count():
+            self._refresh_without_bars("refill")
 
     def follow_instruments(self) -> None:
         """Bring the records in line with the instrument list, unless a batch has done that."""
         if not self._follows_instruments:
             self._carry_out_journal()
-            no_bars = self.bars.log.read().limit(0)
-            self._refresh(no_bars, f"instruments-{len(self.journal.commits())}")
+            self._refresh_without_bars("instruments")
 
     def read(self) -> DataFrame:
         return self.records.read().drop("window_start")
 
+    def _refresh_without_bars(self, reason: str) -> None:
+        self._refresh(self.bars.log.read().limit(0), f"{reason}-{len(self.journal.commits())}")
+
     def _refresh(self, arrived: DataFrame, label: str) -> None:
         plan = stage(refresh.plan_refresh(self.codes.read(), arrived, self.instruments))
         scope = refresh.scope_of(plan, F.expr(CODE_SECTION))
