@@ -5,6 +5,7 @@ small. A universe, a market day or the deliveries of one bar have no such bound,
 operators here instead of a bare window or join.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,8 @@ MIN_HEAVY_SETTING = "spark.heatboard.minHeavyRows"
 MIN_HEAVY_ROWS = 50_000
 SALTS = 1024
 MAX_BROADCAST_ROWS = 100_000
+TASK_ROWS_SETTING = "spark.heatboard.taskRows"
+TASK_ROWS = 500_000
 
 # A probe is large enough to hold this many rows of the smallest heavy group.
 PROBED_ROWS = 100
@@ -59,6 +62,17 @@ def split_heavy(rows: DataFrame, by: Sequence[str], light: Step, heavy: Step) ->
     return light(rows.where(~is_heavy)).unionByName(heavy(rows.where(is_heavy)))
 
 
+def tasks_for(rows: DataFrame) -> list[int]:
+    """The number of partitions that gives each a bounded share of `rows`, which are counted.
+
+    Spark sizes partitions by compressed bytes and never adds any, so narrow rows can fill a task's
+    memory. The list goes in front of the keys of a `repartition`, and is empty if all rows fit one.
+    """
+    spark = rows.sparkSession
+    needed = math.ceil(rows.count() / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS))))
+    return [max(needed, spark.sparkContext.defaultParallelism)] if needed > 1 else []
+
+
 def aggregate_within(rows: DataFrame, by: Sequence[str], aggregates: Step) -> DataFrame:
     """Run a chain of aggregates, all of whose keys include `by`, on a single shuffle.
 

@@ -13,7 +13,7 @@ from heatboard import schemas
 from heatboard.functions.dates import floor_minutes
 from heatboard.functions.signals import STATUSES, classify_status, status_counts
 from heatboard.operators.export import RUN_TIME
-from heatboard.operators.skew import salted_join
+from heatboard.operators.skew import SALTS, heavy_groups, salted_join, tasks_for
 from heatboard.operators.versions import clean_bars, dedup_latest, validate_records
 from heatboard.schemas import BAR_VERSION, RECORD_KEY, RECORD_VERSION
 from heatboard.sources.store import KeyedTable, Table
@@ -42,7 +42,7 @@ class LiveSummary(LiveTable):
     def apply(self, batch: DataFrame, label: str) -> None:
         if self.figures.has(label):
             return
-        self.ledger.append(batch.hint("rebalance", self.day), label)
+        self.ledger.append(self._in_day_ranges(batch), label)
         arrived = self.ledger.read_commit(label)
         # The batch's calendar days choose the ledger's months, and within them its row groups.
         months = dict(arrived.selectExpr(self.day, self.ledger.section).distinct().collect())
@@ -51,11 +51,16 @@ class LiveSummary(LiveTable):
             touched = arrived.select(*self.scope).distinct()
             rows = salted_join(rows, touched, self.scope, rows.columns, "left_semi")
         self.figures.upsert(self.summarise(rows), label)
-        self.ledger.fold(lambda copies: copies.distinct().hint("rebalance", self.day))
+        self.ledger.fold(lambda copies: self._in_day_ranges(copies).distinct())
 
     def read(self) -> DataFrame:
         return self.figures.read()
 
+    def _in_day_ranges(self, rows: DataFrame) -> DataFrame:
+        """Bounded ranges of few days each. The other columns cut a crowded day into several."""
+        others = [name for name in rows.columns if name != self.day]
+        return rows.repartitionByRange(*tasks_for(rows), self.day, *others)
+
 
 class LiveCandles(LiveSummary):
     """Candles of the prices that were polled on their own trading day, before the evening run."""
@@ -143,21 +148,32 @@ class LiveFeedHealth(LiveSummary):
         )
 
     def summarise(self, rows: DataFrame) -> DataFrame:
-        # Totals per code come first, so that a flooding code is one row by the time of the join.
-        return (
-            rows.distinct()
-            .groupBy("code", "fetch_date")
+        tasks, code_day = tasks_for(rows), ["code", "fetch_date"]
+        is_flood = heavy_groups(rows, code_day)
+        n_salts = F.lit(1) if is_flood is None else F.when(is_flood, SALTS).otherwise(1)
+        totals = [
+            F.max("max_delay_days").alias("max_delay_days"),
+            *(F.sum(name).alias(name) for name in ("n_deliveries", "n_late", "n_incomplete")),
+        ]
+        # Rows are dealt out before copies are dropped, so that no task holds more than its share.
+        per_code = (
+            rows.withColumn("salt", F.pmod(F.hash("bar_id"), n_salts))
+            .repartition(*tasks, *code_day, "salt")
+            .distinct()
+            .groupBy(*code_day, "salt")
             .agg(
                 F.count("*").alias("n_deliveries"),
                 F.count_if(F.col("delay") > 0).alias("n_late"),
-                F.max("delay").alias("delay"),
+                F.max("delay").alias("max_delay_days"),
                 F.count_if("is_incomplete").alias("n_incomplete"),
             )
-            .join(self.instruments, "code", "left")
+            .repartition(*tasks, "code")
+        )
+        if is_flood is not None:
+            per_code = per_code.groupBy(*code_day).agg(*totals)
+        # Totals per code come first, so that a flooding code is one row by the time of the join.
+        return (
+            per_code.join(self.instruments.repartition(*tasks, "code"), "code", "left")
             .groupBy(*self.key)
-            .agg(
-                F.count("*").alias("n_codes"),
-                F.max("delay").alias("max_delay_days"),
-                *(F.sum(name).alias(name) for name in ("n_deliveries", "n_late", "n_incomplete")),
-            )
+            .agg(F.count("*").alias("n_codes"), *totals)
         )
