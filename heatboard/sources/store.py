@@ -119,14 +119,21 @@ class Table(Output):
     """A Parquet table that is replaced whole or appended to.
 
     `section` is SQL for an integer by which rows go to separate folders, to be read selectively.
+    `codec` names a Parquet compression to use instead of the session's.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, section: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        section: str | None = None,
+        codec: str | None = None,
     ):
         super().__init__(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.section = section
+        self.codec = codec
 
     def read(self, sections: Sections = None) -> DataFrame:
         """The rows in force, of all sections or of some; none before the first commit."""
@@ -189,9 +196,10 @@ class Table(Output):
     def _write(self, rows: DataFrame, path: str) -> None:
         rows = rows.select(*self.schema.names)
         if self.section:
-            rows.withColumn(SECTION, F.expr(self.section)).write.parquet(path, partitionBy=SECTION)
+            writer = rows.withColumn(SECTION, F.expr(self.section)).write.partitionBy(SECTION)
         else:
-            rows.write.parquet(path)
+            writer = rows.write
+        writer.parquet(path, compression=self.codec)
 
     def _scan(self, paths: Sequence[str], sections: Sections = None) -> DataFrame:
         if sections is not None:

@@ -1,6 +1,7 @@
 """Results that depend on the order of arrival: live indicators and status alerts."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from heatboard import schemas
 from heatboard.functions.signals import NORMAL, classify_status
 from heatboard.operators.indicators import STANDARD_PERIODS, record_series, with_indicators
-from heatboard.operators.skew import top_per_group
+from heatboard.operators.skew import heavy_groups, tasks_for, top_per_group
 from heatboard.operators.versions import clean_bars, union_records, validate_records
 from heatboard.schemas import INDICATORS, SERIES_KEY
 from heatboard.sources.store import Table
@@ -19,24 +20,39 @@ from heatboard.workspace import materialize
 _RECORD = "record_id bigint, universe_id bigint, code string, trade_date date"
 
 
+class Arrivals(NamedTuple):
+    """A batch with one row per id: the `line` that continues the tails, and the `late` rest."""
+
+    line: DataFrame
+    late: DataFrame
+
+
 def advancing_rows(
     batch: DataFrame, tails: DataFrame, key: Sequence[str], arrival: str
-) -> DataFrame:
+) -> Arrivals:
     """The `tails`, and those rows of `batch` that bring their series a date later than all before.
 
-    `is_new` tells the two apart.
+    `is_new` tells the two apart. One shuffle by series finds them and the late rows. Of a series
+    that floods the feed, only each date's first row takes part in it; the others are late anyway.
     """
-    firsts = top_per_group(batch, [*key, "trade_date"], [arrival], 1)
+    tasks, is_heavy, repeats = tasks_for(batch), heavy_groups(batch, key), []
+    if is_heavy is not None:
+        flood = batch.where(is_heavy)
+        firsts = top_per_group(flood, [*key, "trade_date"], [arrival], 1)
+        repeats.append(flood.join(firsts, arrival, "left_anti").distinct())
+        batch = batch.where(~is_heavy).unionByName(firsts)
     rows = union_records(
-        tails.withColumn("is_new", F.lit(False)), firsts.withColumn("is_new", F.lit(True))
+        tails.withColumn("is_new", F.lit(False)), batch.withColumn("is_new", F.lit(True))
     )
     earlier = Window.partitionBy(*key).orderBy("is_new", arrival)
     reached = F.max("trade_date").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        rows.withColumn("reached", reached)
-        .where("NOT is_new OR reached IS NULL OR trade_date > reached")
-        .drop("reached")
-    )
+    previous_id = F.lag(F.when(F.col("is_new"), F.col(arrival))).over(earlier)
+    marks = {"reached": reached, "previous_id": previous_id}
+    marked = rows.repartition(*tasks, *key).withColumns(marks)
+    opens = F.isnull("reached") & (F.isnotnull("trade_date") | F.isnull("previous_id"))
+    advances = ~F.col("is_new") | opens | F.expr("(trade_date > reached) IS TRUE")
+    late = marked.where(~advances & ~F.equal_null("previous_id", arrival)).select(*batch.columns)
+    return Arrivals(marked.where(advances).drop(*marks), union_records(late, *repeats))
 
 
 class LiveIndicators(OrderedTable):
@@ -51,7 +67,7 @@ class LiveIndicators(OrderedTable):
         results = ", ".join(f"{name} double" for name in INDICATORS)
         self.tails = Tails(spark, f"{folder}/tails", delivery, ["code"], STANDARD_PERIODS.warmup)
         self.emitted = Table(
-            spark, f"{folder}/indicators", f"{delivery}, is_late boolean, {results}"
+            spark, f"{folder}/indicators", f"{delivery}, is_late boolean, {results}", codec="zstd"
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -60,13 +76,15 @@ class LiveIndicators(OrderedTable):
     def advance(self, rows: DataFrame, label: str) -> None:
         if self.tails.table.has(label):
             return
-        line = advancing_rows(rows, self.tails.of(rows), ["code"], "bar_id")
-        frame = materialize(with_indicators(line).select(*line.columns, *INDICATORS))
-        on_time = frame.where("is_new")
-        late = rows.join(on_time, "bar_id", "left_anti").distinct()
+        tails = self.tails.of(rows)
+        line, late = advancing_rows(rows, tails, ["code"], "bar_id")
+        on_time = with_indicators(line).select(*line.columns, *INDICATORS).where("is_new")
         flagged = union_records(on_time, late).withColumn("is_late", F.isnull("is_new"))
         self.emitted.append(flagged, label)
-        self.tails.save(frame, label)
+        # The new tails are read from what was emitted, and cut to length before their shuffle.
+        taken = self.emitted.read_commit(label).where("NOT is_late").select(*tails.columns)
+        order, length = [F.desc("trade_date")], self.tails.length
+        self.tails.save(top_per_group(tails.unionByName(taken), ["code"], order, length), label)
         self.emitted.fold()
 
     def read(self) -> DataFrame:
@@ -93,7 +111,7 @@ class LiveAlerts(OrderedTable):
         if self.tails.table.has(label):
             return
         previous_status = F.lag("status", default=NORMAL).over(record_series())
-        line = advancing_rows(rows, self.tails.of(rows), SERIES_KEY, "record_id")
+        line = advancing_rows(rows, self.tails.of(rows), SERIES_KEY, "record_id").line
         line = materialize(line.withColumn("previous_status", previous_status))
         self.alerts.append(line.where("is_new AND status != previous_status"), label)
         self.tails.save(line, label)

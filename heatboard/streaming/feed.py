@@ -78,7 +78,7 @@ class OrderedTable(LiveTable):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = f"{self.row_schema}, range_no int"
-        self.inbox = Table(spark, f"{folder}/inbox", schema, section="range_no")
+        self.inbox = Table(spark, f"{folder}/inbox", schema, section="range_no", codec="zstd")
 
     def source_options(self) -> dict[str, str]:
         return {}
