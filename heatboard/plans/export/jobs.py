@@ -92,7 +92,8 @@ def records_json_round_trip(
 ) -> DataFrame:
     """Write each universe's current records as JSON in export order, and read them back."""
     files = Output(spark, f"{output_folder(spark, out_dir)}/universe_exports")
-    records = read_current_records(spark, data_dir).select("universe_id", *RECORD_FIELDS)
+    order = ["universe_id", *export.export_order()]
+    records = read_current_records(spark, data_dir, order).select("universe_id", *RECORD_FIELDS)
     write_records(records, files, by=["universe_id"])
     return read_universe_exports(spark, files.current_path()).select(
         *RECORD_KEY, "line_no", "sector_name", *MEASURES, "updated_at"
