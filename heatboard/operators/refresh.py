@@ -112,17 +112,22 @@ def bars_of_few(bars: DataFrame, plan: DataFrame, scope: Scope) -> DataFrame:
     return bars.where(F.col("code").isin([code for (code,) in touched]))
 
 
+def bars_within_reach(bars: DataFrame, starts: DataFrame) -> DataFrame:
+    """Drop, without a shuffle, the bars before the earliest `resume_at` of their code's slot."""
+    slot = F.pmod(F.xxhash64("code"), F.lit(CODE_SLOTS))
+    earliest = F.when(F.bool_and(F.isnotnull("resume_at")), F.min("resume_at"))
+    slots = starts.groupBy(slot.alias("slot")).agg(earliest.alias("earliest"))
+    is_reached = F.expr("earliest IS NULL OR trade_date >= earliest")
+    return bars.join(F.broadcast(slots), (slot == F.col("slot")) & is_reached, "left_semi")
+
+
 def bars_from(bars: DataFrame, starts: DataFrame) -> DataFrame:
     """Join each code of `starts` to its bars from `resume_at` on, or to all if that is null.
 
     Most other bars are dropped before the shuffle, by the earliest date that their slot needs.
     """
-    slot = F.pmod(F.xxhash64("code"), F.lit(CODE_SLOTS))
-    earliest = F.when(F.bool_and(F.isnotnull("resume_at")), F.min("resume_at"))
-    slots = starts.groupBy(slot.alias("slot")).agg(earliest.alias("earliest"))
-    is_reached = F.expr("earliest IS NULL OR trade_date >= earliest")
     return (
-        bars.join(F.broadcast(slots), (slot == F.col("slot")) & is_reached, "left_semi")
+        bars_within_reach(bars, starts)
         .join(starts.hint("shuffle_hash"), "code")
         .where("resume_at IS NULL OR trade_date >= resume_at")
     )
@@ -142,6 +147,18 @@ def with_resume_points(due: DataFrame, summaries: DataFrame) -> DataFrame:
     )
 
 
+def earliest_starts(plan: DataFrame, summaries: DataFrame) -> DataFrame:
+    """For the `plan` of a whole backlog, the earliest `resume_at` that any of its batches needs.
+
+    No batch goes back beyond a code's last record before all the changes, unless it brings a gap
+    or that record is trimmed meanwhile. A code to which either could happen needs all its bars.
+    """
+    touched = plan.where((F.col("action") != "keep") & F.isnotnull("sector_name"))
+    stays_held = F.datediff("last_bar_date", "resume_date") < RECORDS_PER_CODE
+    start = F.when(F.isnull("gap") & stays_held, F.col("resume_at"))
+    return with_resume_points(touched, summaries).select("code", start.alias("resume_at"))
+
+
 def refresh_records(
     summaries: DataFrame, bars: DataFrame, due: DataFrame, as_of: Column
 ) -> DataFrame:

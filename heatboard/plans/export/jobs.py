@@ -51,8 +51,7 @@ def refresh_indicator_records(
     stored = LiveExport(spark, output_folder(spark, out_dir), instruments)
     first_load = fingerprint(spark, table_path(data_dir, "daily_bars"))
     stored.apply(read_table(spark, data_dir, "daily_bars"), first_load)
-    for label, batch in read_update_batches(spark, data_dir):
-        stored.apply(batch, label)
+    stored.apply_backlog(read_update_batches(spark, data_dir))
     stored.follow_instruments()
     return stored.read()
 

@@ -8,7 +8,7 @@ stopped job start again without doubling rows. An output has one writer at a tim
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -144,6 +144,11 @@ class Table(Output):
         paths = [commit.path for commit in self.commits() if commit.label == label]
         return self._scan(paths, sections)
 
+    def read_commits(self, labels: Collection[str], sections: Sections = None) -> DataFrame:
+        """The rows that the writes with these labels have brought so far, in one scan."""
+        paths = [commit.path for commit in self.commits() if commit.label in labels]
+        return self._scan(paths, sections)
+
     def sections_of(self, commit: Commit) -> list[int]:
         """The sections in which a commit has rows, ascending."""
         return sorted(self._section_folders(commit.path))

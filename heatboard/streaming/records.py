@@ -1,20 +1,28 @@
 """Stored record tables that take batches of bars or of export files, from a stream or not."""
 
+from collections.abc import Callable, Iterable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatboard import schemas
 from heatboard.operators import refresh
+from heatboard.operators.export import as_of_date, horizon
 from heatboard.operators.refresh import MERGE_ORDER, RECORD_VALUES
-from heatboard.operators.versions import current_records, dedup_latest
+from heatboard.operators.versions import clean_bars, current_records, dedup_latest, union_records
 from heatboard.schemas import BAR_KEY, MEASURES, RECORD_KEY
 from heatboard.sources.record_files import accepted_records, parse_record_files, rejected_files
-from heatboard.sources.store import KeyedTable, Table
+from heatboard.sources.store import MAX_LIVE_COMMITS, KeyedTable, Sections, Table
 from heatboard.streaming.feed import LiveTable
 from heatboard.workspace import materialize, stage
 
 CODE_SECTION = "pmod(xxhash64(code), 16)"
 
+# Setting bars aside costs a scan and a write, which fewer batches than this do not earn back.
+MIN_BACKLOG = 3
+
+BarReader = Callable[[Sections], DataFrame]
+
 
 class LiveExport(LiveTable):
     """Indicator records that equal a full export of all bars so far, in whatever order they came.
@@ -38,10 +46,20 @@ class LiveExport(LiveTable):
     def apply(self, batch: DataFrame, label: str) -> None:
         self._carry_out_journal()
         if not self.codes.has(label):
-            self.bars.upsert(refresh.feed_bars(batch), label)
-            self._refresh(self.bars.log.read_commit(label), label)
-        if self.journal.read().where("is_short").count():
-            self._refresh_without_bars("refill")
+            self._merge(batch, label, self.bars.log.read)
+        self._refill()
+
+    def apply_backlog(self, batches: Iterable[tuple[str, DataFrame]]) -> None:
+        """Apply labelled batches of one table in turn, sharing a scan of the stored bars."""
+        self._carry_out_journal()
+        pending = [(label, batch) for label, batch in batches if not self.codes.has(label)]
+        if not pending:
+            self._refill()
+        while len(pending) >= MIN_BACKLOG:
+            self._apply_on_one_scan(dict(pending[:MAX_LIVE_COMMITS]))
+            pending = pending[MAX_LIVE_COMMITS:]
+        for label, batch in pending:
+            self.apply(batch, label)
 
     def follow_instruments(self) -> None:
         """Bring the records in line with the instrument list, unless a batch has done that."""
@@ -52,16 +70,47 @@ class LiveExport(LiveTable):
     def read(self) -> DataFrame:
         return self.records.read().drop("window_start")
 
+    def _apply_on_one_scan(self, batches: Mapping[str, DataFrame]) -> None:
+        labelled = (batch.withColumn("label", F.lit(label)) for label, batch in batches.items())
+        backlog = stage(union_records(*labelled))
+        set_aside = stage(self._bars_needed_by(backlog))
+
+        def read_bars(sections: Sections) -> DataFrame:
+            return set_aside.unionByName(self.bars.log.read_commits(batches.keys(), sections))
+
+        for label in batches:
+            self._merge(backlog.where(F.col("label") == label).drop("label"), label, read_bars)
+            self._refill()
+
+    def _bars_needed_by(self, backlog: DataFrame) -> DataFrame:
+        plan, scope = self._plan(clean_bars(backlog))
+        as_of = as_of_date(self.codes.log.read().withColumnRenamed("last_bar_date", "trade_date"))
+        bars = refresh.bars_of_few(self.bars.log.read(scope.sections), plan, scope)
+        starts = refresh.earliest_starts(plan, self.codes.read())
+        return refresh.bars_within_reach(bars.where(F.col("trade_date") > horizon(as_of)), starts)
+
+    def _merge(self, batch: DataFrame, label: str, read_bars: BarReader) -> None:
+        self.bars.upsert(refresh.feed_bars(batch), label)
+        self._refresh(self.bars.log.read_commit(label), label, read_bars)
+
+    def _refill(self) -> None:
+        if self.journal.read().where("is_short").count():
+            self._refresh_without_bars("refill")
+
     def _refresh_without_bars(self, reason: str) -> None:
-        self._refresh(self.bars.log.read().limit(0), f"{reason}-{len(self.journal.commits())}")
+        label = f"{reason}-{len(self.journal.commits())}"
+        self._refresh(self.bars.log.read().limit(0), label, self.bars.log.read)
 
-    def _refresh(self, arrived: DataFrame, label: str) -> None:
+    def _plan(self, arrived: DataFrame) -> tuple[DataFrame, refresh.Scope]:
         plan = stage(refresh.plan_refresh(self.codes.read(), arrived, self.instruments))
-        scope = refresh.scope_of(plan, F.expr(CODE_SECTION))
+        return plan, refresh.scope_of(plan, F.expr(CODE_SECTION))
+
+    def _refresh(self, arrived: DataFrame, label: str, read_bars: BarReader) -> None:
+        plan, scope = self._plan(arrived)
         if scope.is_due:
             due = refresh.due_codes(plan, scope.as_of)
             summaries = self.codes.read(lambda versions: versions.join(due, "code", "left_semi"))
-            bars = refresh.bars_of_few(self.bars.log.read(scope.sections), plan, scope)
+            bars = refresh.bars_of_few(read_bars(scope.sections), plan, scope)
             self.journal.replace(refresh.refresh_records(summaries, bars, due, scope.as_of), label)
             self._carry_out_journal()
         self._follows_instruments = True

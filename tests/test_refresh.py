@@ -1,18 +1,21 @@
 """A refresh computes from few bars, and still equals a full export. All prices are made up."""
 
+import math
 from datetime import date
 
 import pytest
 
+from heatboard.catalog import JOBS
 from heatboard.operators import refresh
 from heatboard.operators.indicators import STANDARD_PERIODS, with_indicators
-from heatboard.sources.tables import read_table
+from heatboard.sources.tables import read_table, read_update_batches
 from heatboard.streaming.records import LiveExport
 from tests.brute_force import check_job
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.market import evening, weekdays, write_tables
 
 DAYS = weekdays(date(2023, 1, 2), date(2024, 6, 28))
+NEXT_DAYS = weekdays(date(2024, 7, 1), date(2024, 7, 3))
 
 
 @pytest.fixture
@@ -57,3 +60,68 @@ def test_trimmed_records_come_back_for_lost_ones_despite_a_stop(spark, data_dir,
     records = rows_of(resumed.read())
     assert len(records) == 250 and max(record["trade_date"] for record in records) == DAYS[-7]
     check_job("refresh_indicator_records", records, data_dir)
+
+
+@pytest.fixture
+def backlog_dir(tmp_path) -> str:
+    """Three days of updates, of which the last needs older bars than the others for some codes."""
+    codes = ["plain", "blanked", "trimmed", "levelled", "unlisted", None]
+    bars = [
+        (code, day, 100.0 + at % 7, 5, evening(day))
+        for code in codes
+        for at, day in enumerate(DAYS + NEXT_DAYS)
+    ]
+    last = evening(NEXT_DAYS[-1], 60)
+    corrections = [
+        ("blanked", NEXT_DAYS[0], math.nan, 5, last),
+        ("trimmed", DAYS[-249], 99.0, 5, last),
+        ("new", NEXT_DAYS[-1], None, None, last),
+        *((code, day, 90.0, 5, last) for code in ("trimmed", "levelled") for day in DAYS[-30:]),
+    ]
+    numbered = [(at, *bar) for at, bar in enumerate(bars + corrections)]
+    tables = {
+        "instruments": [(code, code, 1) for code in [*codes[:4], "new"]],
+        "daily_bars": [bar for bar in numbered if bar[-1].date() not in NEXT_DAYS],
+        "bar_updates": 2 * [bar for bar in numbered if bar[-1].date() in NEXT_DAYS],
+    }
+    return write_tables(tmp_path / "backlog", tables)
+
+
+def test_the_batches_of_a_backlog_do_not_scan_the_first_load(spark, backlog_dir, monkeypatch):
+    refresh_records, scans_first_load, plain_bars = refresh.refresh_records, [], []
+
+    def watched(summaries, bars, *others):
+        scans_first_load.append(any("/bars/00000001-" in file for file in bars.inputFiles()))
+        plain_bars.append(bars.where("code = 'plain'").count())
+        return refresh_records(summaries, bars, *others)
+
+    monkeypatch.setattr(refresh, "refresh_records", watched)
+    name = "refresh_indicator_records"
+    check_job(name, rows_of(JOBS[name](spark, backlog_dir)), backlog_dir)
+    assert scans_first_load[:4] == [True, False, False, False]
+    assert plain_bars[1:4] == [STANDARD_PERIODS.warmup + 1 + n_new for n_new in (1, 2, 3)]
+
+
+def test_a_backlog_stores_what_its_batches_store_one_by_one(spark, backlog_dir, tmp_path):
+    instruments = read_table(spark, backlog_dir, "instruments")
+    batches = list(read_update_batches(spark, backlog_dir))
+    together, singly = (LiveExport(spark, f"{tmp_path}/{name}", instruments) for name in "ab")
+    for stored in (together, singly):
+        stored.apply(read_table(spark, backlog_dir, "daily_bars"), "first")
+    together.apply_backlog(batches)
+    for label, batch in batches:
+        singly.apply(batch, label)
+        for tables in ((together.bars, singly.bars), (together.records, singly.records)):
+            assert_same_rows(*(rows_of(table.log.read_commit(label)) for table in tables))
+    together.apply_backlog(batches)
+    assert len(together.journal.commits()) == len(singly.journal.commits())
+
+
+def test_a_backlog_after_an_empty_first_load(spark, tmp_path):
+    updates = [
+        (at, "1", day, 100.0 + at % 7, 5, evening(NEXT_DAYS[at % 3])) for at, day in enumerate(DAYS)
+    ]
+    data_dir = write_tables(tmp_path, {"instruments": [("1", "one", 1)], "bar_updates": updates})
+    records = rows_of(JOBS["refresh_indicator_records"](spark, data_dir))
+    assert len(records) == 250
+    check_job("refresh_indicator_records", records, data_dir)
