@@ -62,14 +62,15 @@ def split_heavy(rows: DataFrame, by: Sequence[str], light: Step, heavy: Step) ->
     return light(rows.where(~is_heavy)).unionByName(heavy(rows.where(is_heavy)))
 
 
-def tasks_for(rows: DataFrame) -> list[int]:
-    """The number of partitions that gives each a bounded share of `rows`, which are counted.
+def tasks_for(rows: DataFrame, n_rows: int | None = None) -> list[int]:
+    """The number of partitions that gives each a bounded share of `rows`, counted if need be.
 
     Spark sizes partitions by compressed bytes and never adds any, so narrow rows can fill a task's
     memory. The list goes in front of the keys of a `repartition`, and is empty if all rows fit one.
     """
     spark = rows.sparkSession
-    needed = math.ceil(rows.count() / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS))))
+    n_rows = rows.count() if n_rows is None else n_rows
+    needed = math.ceil(n_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS))))
     return [max(needed, spark.sparkContext.defaultParallelism)] if needed > 1 else []
 
 

@@ -28,18 +28,20 @@ class Arrivals(NamedTuple):
 
 
 def advancing_rows(
-    batch: DataFrame, tails: DataFrame, key: Sequence[str], arrival: str
+    batch: DataFrame, tails: DataFrame, key: Sequence[str], arrival: str, n_rows: int | None = None
 ) -> Arrivals:
     """The `tails`, and those rows of `batch` that bring their series a date later than all before.
 
     `is_new` tells the two apart. One shuffle by series finds them and the late rows. Of a series
     that floods the feed, only each date's first row takes part in it; the others are late anyway.
+    `n_rows` is the size of the batch, if that is known.
     """
-    tasks, is_heavy, repeats = tasks_for(batch), heavy_groups(batch, key), []
+    tasks, is_heavy, repeats = tasks_for(batch, n_rows), heavy_groups(batch, key), []
     if is_heavy is not None:
-        flood = batch.where(is_heavy)
-        firsts = top_per_group(flood, [*key, "trade_date"], [arrival], 1)
-        repeats.append(flood.join(firsts, arrival, "left_anti").distinct())
+        # Firsts and repeats start from the same shuffle and columns, so a flood is scanned once.
+        flood = batch.where(is_heavy).repartition(*tasks, arrival).distinct()
+        firsts = top_per_group(flood, [*key, "trade_date"], [arrival, *flood.columns], 1)
+        repeats.append(flood.join(firsts, arrival, "left_anti"))
         batch = batch.where(~is_heavy).unionByName(firsts)
     rows = union_records(
         tails.withColumn("is_new", F.lit(False)), batch.withColumn("is_new", F.lit(True))
@@ -73,11 +75,11 @@ class LiveIndicators(OrderedTable):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return clean_bars(stream).drop("fetched_at")
 
-    def advance(self, rows: DataFrame, label: str) -> None:
+    def advance(self, rows: DataFrame, label: str, n_rows: int | None = None) -> None:
         if self.tails.table.has(label):
             return
         tails = self.tails.of(rows)
-        line, late = advancing_rows(rows, tails, ["code"], "bar_id")
+        line, late = advancing_rows(rows, tails, ["code"], "bar_id", n_rows)
         on_time = with_indicators(line).select(*line.columns, *INDICATORS).where("is_new")
         flagged = union_records(on_time, late).withColumn("is_late", F.isnull("is_new"))
         self.emitted.append(flagged, label)
@@ -107,11 +109,11 @@ class LiveAlerts(OrderedTable):
         records = validate_records(stream).select("record_id", *schemas.RECORD_KEY, "rsi", "pct_b")
         return records.withColumn("status", classify_status())
 
-    def advance(self, rows: DataFrame, label: str) -> None:
+    def advance(self, rows: DataFrame, label: str, n_rows: int | None = None) -> None:
         if self.tails.table.has(label):
             return
         previous_status = F.lag("status", default=NORMAL).over(record_series())
-        line = advancing_rows(rows, self.tails.of(rows), SERIES_KEY, "record_id").line
+        line = advancing_rows(rows, self.tails.of(rows), SERIES_KEY, "record_id", n_rows).line
         line = materialize(line.withColumn("previous_status", previous_status))
         self.alerts.append(line.where("is_new AND status != previous_status"), label)
         self.tails.save(line, label)

@@ -83,25 +83,30 @@ class OrderedTable(LiveTable):
     def source_options(self) -> dict[str, str]:
         return {}
 
-    def advance(self, rows: DataFrame, label: str) -> None:
-        """Take rows whose ids are above all earlier ones, unless this label is done already."""
+    def advance(self, rows: DataFrame, label: str, n_rows: int | None = None) -> None:
+        """Take rows whose ids are above all earlier ones, unless this label is done already.
+
+        `n_rows` is their number, if they have been counted.
+        """
         raise NotImplementedError
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self._work_off_inbox()
         if not self.inbox.has(label):
-            self.inbox.append(self._new_rows_in_ranges(batch), label)
-            self._work_off_inbox()
+            rows, range_size = self._new_rows_in_ranges(batch)
+            self.inbox.append(rows, label)
+            self._work_off_inbox(range_size)
 
-    def _work_off_inbox(self) -> None:
+    def _work_off_inbox(self, range_size: int | None = None) -> None:
         """Only the newest commit can hold ranges that a stop has left undone."""
         for commit in self.inbox.commits()[-1:]:
             for range_no in self.inbox.sections_of(commit) if commit.kind == "delta" else ():
                 rows = self.inbox.read_commit(commit.label, [range_no]).drop("range_no")
-                self.advance(rows, f"{commit.label}.{range_no}")
+                self.advance(rows, f"{commit.label}.{range_no}", range_size)
         self.inbox.fold()
 
-    def _new_rows_in_ranges(self, batch: DataFrame) -> DataFrame:
+    def _new_rows_in_ranges(self, batch: DataFrame) -> tuple[DataFrame, int | None]:
+        """The unseen rows with their `range_no`, and their number if the batch is one new range."""
         arrival = F.col(self.arrival)
         lowest, n_rows = batch.agg(F.min(arrival), F.count("*")).first()
         taken = self.inbox.read().select(arrival).where(arrival >= F.lit(lowest))
@@ -118,7 +123,8 @@ class OrderedTable(LiveTable):
         levels = [step / n_ranges for step in range(1, n_ranges)]
         cuts = levels and batch.agg(F.percentile_approx(arrival, levels)).first()[0]
         passed = F.filter(F.lit(cuts or []).cast("array<bigint>"), lambda cut: cut < arrival)
-        return batch.withColumn("range_no", F.size(passed))
+        range_size = n_rows if reached is None and n_ranges == 1 else None
+        return batch.withColumn("range_no", F.size(passed)), range_size
 
 
 def follow(live: LiveTable, data_dir: str, table: str) -> DataFrame:

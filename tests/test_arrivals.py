@@ -1,13 +1,20 @@
 """Live indicators are stored once, and come out the same for codes that flood the feed."""
 
+from collections import Counter
+from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
+
 from heatboard.catalog import JOBS
+from heatboard.sources.tables import read_table
+from heatboard.streaming.arrivals import LiveIndicators, advancing_rows
 from heatboard.streaming.feed import BATCH_ROWS_SETTING
 from heatboard.workspace import shared_folder
 from tests.brute_force import check_job
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
+from tests.market import evening, weekdays, write_tables
 
 
 def test_indicators_are_emitted_without_an_intermediate_copy(
@@ -19,3 +26,37 @@ def test_indicators_are_emitted_without_an_intermediate_copy(
     rows = rows_of(JOBS[name](spark, awkward_dir, str(tmp_path)))
     assert set(shared.iterdir()) <= before
     check_job(name, rows, awkward_dir)
+
+
+def test_a_batch_is_scanned_once_for_its_floods_and_once_for_the_rest(
+    spark, awkward_dir, tmp_path, configure, split_early
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+    live = LiveIndicators(spark, str(tmp_path))
+    batch = live.prepare(read_table(spark, awkward_dir, "daily_bars"))
+    line, late = advancing_rows(batch, live.tails.of(batch), ["code"], "bar_id")
+    assert plan_of(line.drop("is_new").unionByName(late)).count("FileScan") == 2
+
+
+def test_a_new_batch_is_not_counted_again(spark, awkward_dir, tmp_path, monkeypatch):
+    live = LiveIndicators(spark, str(tmp_path))
+    batch = live.prepare(read_table(spark, awkward_dir, "daily_bars"))
+    monkeypatch.setattr(type(batch), "count", lambda _: pytest.fail("the rows were counted again"))
+    live.apply(batch, "first")
+    check_job("stream_indicators", rows_of(live.read()), awkward_dir)
+
+
+def test_floods_with_copies_and_nulls(spark, tmp_path, split_early):
+    # Made-up floods of one code and of rows without any, each delivered twice.
+    first, second = weekdays(date(2024, 1, 1), date(2024, 1, 2))
+    days = [None, None, first, first, second, first, None]
+    bars = [
+        (base + at, code, day, None if at % 2 else 5.0, None, evening(second))
+        for base, code in ((0, "1"), (10, None))
+        for at, day in enumerate(days)
+    ]
+    data_dir = write_tables(tmp_path, {"daily_bars": 2 * bars})
+    rows = rows_of(JOBS["stream_indicators"](spark, data_dir))
+    assert Counter(tuple(row.values())[:5] for row in rows) == Counter(bar[:5] for bar in bars)
+    assert {row["bar_id"] for row in rows if not row["is_late"]} == {0, 2, 4, 10, 12, 14}
