Give provisional signals from one shuffle by code

Symptom: provisional_signals shuffled over six times its input: the bars by code, then all prices and all window sums again by code and date to join them.
Evidence: On 7.0 million bars (0.07 GB), the two sides of that join were 307 of the 440 MB shuffled, and its tasks held up to 302 MB.
Fix: Deliveries meet their sums in the partitions by code that choose the final bars, which are now sized by row count. Only codes that flood the feed are set aside and still take the salted join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 862 -> 844 s, shuffle 6.89 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 2.17 -> 1.57 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 470 -> 185 MB; at 6 GB of input CPU 4638 -> 4017 s, shuffle 27.75 -> 9.51 GB, spill 0.29 -> 0.00 GB, read 13.11 -> 9.44 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 1510 -> 843 MB; with hot keys, at 1 GB of input CPU 1004 -> 826 s, shuffle 6.08 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 2.03 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 537 -> 538 MB.

@@ -1,6 +1,6 @@
 """The signal of a price that is not final yet: an intraday poll, a draft or a later correction."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatboard.functions import rolling
@@ -8,34 +8,74 @@ from heatboard.functions.numeric import round_scaled
 from heatboard.functions.signals import classify_status
 from heatboard.operators.export import DECIMALS
 from heatboard.operators.indicators import STANDARD_PERIODS, Periods, bar_series
-from heatboard.operators.skew import salted_join
-from heatboard.operators.versions import clean_bars, current_bars
+from heatboard.operators.skew import heavy_groups, salted_join, tasks_for
+from heatboard.operators.versions import clean_bars, current_bars, union_records
 from heatboard.schemas import BAR_KEY
+from heatboard.workspace import stage
+
+PRICE = ("bar_id", *BAR_KEY, "close_price")
 
 
 def signal_per_delivery(deliveries: DataFrame, periods: Periods = STANDARD_PERIODS) -> DataFrame:
     """RSI, %B and status of every delivery, taken as the close that follows the final bars.
 
     The bars before a date are summed up once, and each delivery only adds its own close to the
-    sums. A code's deliveries therefore never meet in a window, however many there are.
+    sums. It meets them where the shuffle by code has put both. Only the deliveries of codes that
+    flood the feed are joined to their sums, so that they stay spread over all tasks.
     """
     close, gap, n = F.col("close_price"), F.col("close_price") - F.col("previous"), periods.band
     rise, fall = (F.expr(move) for (move,) in rolling.rises_and_falls(["close_price", "previous"]))
     rsi = rolling.rsi((F.col("rises") + rise) / periods.rsi, (F.col("falls") + fall) / periods.rsi)
     std = rolling.std_of_gaps(F.col("gaps") + gap, F.col("squares") + gap * gap, n)
     bands = rolling.bollinger_bands((F.col("total") + close) / n, std, periods.band_reach)
+    signal = [
+        *PRICE,
+        round_scaled(rsi, DECIMALS["rsi"]).alias("rsi"),
+        round_scaled(rolling.percent_b(close, *bands), DECIMALS["pct_b"]).alias("pct_b"),
+    ]
+
+    ordinary, floods = _split_off_floods(deliveries)
+    joined = _sums_by_join(floods, periods).select(*signal).dropDuplicates(["bar_id", *BAR_KEY])
+    by_code = ordinary.repartition(*tasks_for(deliveries), "code")
+    in_place = _sums_in_place(by_code, periods).select(*signal)
+    return in_place.unionByName(joined).withColumn("status", classify_status())
+
+
+def _split_off_floods(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The deliveries of ordinary codes, and those of heavy ones, stored as they are read often."""
+    is_heavy = heavy_groups(deliveries, ["code"])
+    if is_heavy is None:
+        return deliveries, deliveries.limit(0)
+    return deliveries.where(~is_heavy), stage(deliveries.where(is_heavy))
+
 
-    prices = clean_bars(deliveries).select("bar_id", *BAR_KEY, "close_price").dropna()
+def _sums_by_join(deliveries: DataFrame, periods: Periods) -> DataFrame:
+    """Every priced delivery, copies included, with the sums of the bars before its date."""
+    prices = clean_bars(deliveries).select(*PRICE).dropna()
     earlier = _earlier_bars(current_bars(deliveries), periods)
+    return salted_join(prices, earlier, BAR_KEY, ["bar_id"])
+
+
+def _sums_in_place(by_code: DataFrame, periods: Periods) -> DataFrame:
+    """Every priced delivery once, with the sums of the bars before its date.
+
+    A date's sums have no id, so they sort ahead of its deliveries and are carried on to them. Both
+    use the same columns of `by_code`, so that Spark writes its shuffle only once.
+    """
+    earlier = _earlier_bars(current_bars(by_code, is_by_code=True), periods)
+    sums = earlier.select(*BAR_KEY, F.struct(*earlier.drop(*BAR_KEY).columns).alias("sums"))
+    prices = clean_bars(by_code).select(*PRICE, "fetched_at")
+    day = Window.partitionBy(*BAR_KEY).orderBy("bar_id", F.desc("close_price"), "fetched_at")
+    marks = {
+        "sums": rolling.forward_fill("sums", day),
+        "is_copy": F.equal_null(F.lag("bar_id").over(day), "bar_id"),
+    }
     return (
-        salted_join(prices, earlier, BAR_KEY, ["bar_id"])
-        .select(
-            *prices.columns,
-            round_scaled(rsi, DECIMALS["rsi"]).alias("rsi"),
-            round_scaled(rolling.percent_b(close, *bands), DECIMALS["pct_b"]).alias("pct_b"),
-        )
-        .dropDuplicates(["bar_id", *BAR_KEY])
-        .withColumn("status", classify_status())
+        union_records(prices, sums)
+        .withColumns(marks)
+        .where("NOT is_copy")
+        .dropna(subset=[*PRICE, "sums"])
+        .select(*PRICE, "sums.*")
     )
 
 

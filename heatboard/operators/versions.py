@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from heatboard.functions.numeric import finite
 from heatboard.operators.skew import Order, split_heavy, tasks_for, top_per_group
-from heatboard.schemas import BAR_VERSION, MEASURES, RECORD_VERSION, SERIES_KEY
+from heatboard.schemas import BAR_KEY, BAR_VERSION, MEASURES, RECORD_VERSION, SERIES_KEY
 
 
 def dedup_latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -89,8 +89,13 @@ def clean_bars(deliveries: DataFrame) -> DataFrame:
     return deliveries.withColumn("close_price", finite("close_price"))
 
 
-def current_bars(deliveries: DataFrame) -> DataFrame:
-    """The latest delivery of each code and day, even if an older one had better values."""
+def current_bars(deliveries: DataFrame, is_by_code: bool = False) -> DataFrame:
+    """The latest delivery of each code and day, even if an older one had better values.
+
+    `is_by_code` says that the rows are partitioned by code already, and are to stay where they are.
+    """
+    if is_by_code:
+        return clean_bars(dedup_latest(deliveries, BAR_KEY, BAR_VERSION))
     return clean_bars(latest_per_day(deliveries, ["code"], BAR_VERSION))
 
 
