@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from heatboard.functions.rolling import throughout
@@ -92,16 +92,24 @@ def due_codes(plan: DataFrame, as_of: Column) -> DataFrame:
     return plan.where((F.col("action") != "keep") | (F.col("oldest_window") <= horizon(as_of)))
 
 
-def scope_of(plan: DataFrame, section: Column) -> Scope:
-    """Sum a plan up in one pass. Codes that only lose records need no bars, and add no section."""
+def scope_of(plan: DataFrame, section: Column) -> tuple[DataFrame, Scope]:
+    """The plan as a stored table, and its scope, which is summed up during that write.
+
+    Codes that only lose records need no bars, and add no section.
+    """
     is_touched, newest = F.col("action") != "keep", F.max("last_bar_date")
-    as_of, some_expire, n_touched, sections = plan.agg(
-        newest,
-        F.min("oldest_window") <= horizon(newest),
-        F.count_if(is_touched),
-        F.collect_set(F.when(is_touched, section)),
-    ).first()
-    return Scope(F.lit(as_of).cast("date"), bool(n_touched or some_expire), n_touched, sections)
+    figures = Observation()
+    observed = plan.observe(
+        figures,
+        newest.alias("as_of"),
+        (F.min("oldest_window") <= horizon(newest)).alias("some_expire"),
+        F.count_if(is_touched).alias("n_touched"),
+        F.collect_set(F.when(is_touched, section)).alias("sections"),
+    )
+    stored = stage(observed)
+    as_of, some_expire, n_touched, sections = figures.get.values()
+    is_due = bool(n_touched or some_expire)
+    return stored, Scope(F.lit(as_of).cast("date"), is_due, n_touched, sections)
 
 
 def bars_of_few(bars: DataFrame, plan: DataFrame, scope: Scope) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from heatboard import schemas
@@ -42,6 +42,7 @@ class LiveExport(LiveTable):
         self.codes = KeyedTable(spark, f"{folder}/codes", refresh.CODE_SUMMARY, ["code"])
         self.journal = Table(spark, f"{folder}/journal", refresh.CODE_CHANGES)
         self._follows_instruments = False
+        self._n_short: int | None = None
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self._carry_out_journal()
@@ -94,7 +95,10 @@ class LiveExport(LiveTable):
         self._refresh(self.bars.log.read_commit(label), label, read_bars)
 
     def _refill(self) -> None:
-        if self.journal.read().where("is_short").count():
+        """Rebuild the codes that are short of records. Only a restart has to count them anew."""
+        if self._n_short is None:
+            self._n_short = self.journal.read().where("is_short").count()
+        if self._n_short:
             self._refresh_without_bars("refill")
 
     def _refresh_without_bars(self, reason: str) -> None:
@@ -102,8 +106,8 @@ class LiveExport(LiveTable):
         self._refresh(self.bars.log.read().limit(0), label, self.bars.log.read)
 
     def _plan(self, arrived: DataFrame) -> tuple[DataFrame, refresh.Scope]:
-        plan = stage(refresh.plan_refresh(self.codes.read(), arrived, self.instruments))
-        return plan, refresh.scope_of(plan, F.expr(CODE_SECTION))
+        plan = refresh.plan_refresh(self.codes.read(), arrived, self.instruments)
+        return refresh.scope_of(plan, F.expr(CODE_SECTION))
 
     def _refresh(self, arrived: DataFrame, label: str, read_bars: BarReader) -> None:
         plan, scope = self._plan(arrived)
@@ -119,11 +123,14 @@ class LiveExport(LiveTable):
         """Records and summaries change from one journal entry, so a stop cannot set them apart."""
         for entry in self.journal.commits()[-1:]:
             if not self.codes.has(entry.label):
-                changes = self.journal.read()
+                self._n_short = None
+                changes, figures = self.journal.read(), Observation()
                 fresh = changes.select("code", "sector_name", F.inline("fresh"))
                 stale = changes.select("code", F.explode("stale").alias("trade_date"))
                 self.records.upsert(fresh, entry.label, delete=stale)
-                self.codes.upsert(changes, entry.label)
+                summaries = changes.observe(figures, F.count_if("is_short").alias("n_short"))
+                self.codes.upsert(summaries, entry.label)
+                self._n_short = figures.get["n_short"]
 
 
 class LiveArchive(LiveTable):

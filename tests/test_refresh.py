@@ -62,6 +62,15 @@ def test_trimmed_records_come_back_for_lost_ones_despite_a_stop(spark, data_dir,
     check_job("refresh_indicator_records", records, data_dir)
 
 
+def test_plan_and_journal_are_summed_up_as_they_are_written(spark, data_dir, live, monkeypatch):
+    updates = read_table(spark, data_dir, "bar_updates")
+    for action in ("count", "first"):
+        monkeypatch.setattr(type(updates), action, lambda _: pytest.fail("a table was read back"))
+    live.apply(updates, "second")
+    live.apply(updates.limit(0), "empty")
+    check_job("refresh_indicator_records", rows_of(live.read()), data_dir)
+
+
 @pytest.fixture
 def backlog_dir(tmp_path) -> str:
     """Three days of updates, of which the last needs older bars than the others for some codes."""
